@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.operators.chains import climb
-from docferry.operators.hierarchy import find_live_folders
+from docferry.operators.hierarchy import replaced_folders
 from docferry.operators.rows import live, lookup_table
 
 _UNKNOWN_ACCOUNT = "account_id IS NOT NULL AND known_account IS NULL"
@@ -65,12 +65,11 @@ def hidden_documents(doc_registry: DataFrame, doc_folders: DataFrame) -> DataFra
 
     Chains are followed once per folder, not per document, and stop at the first deleted row.
     """
-    deleted = doc_folders.where("deleted_at IS NOT NULL").selectExpr("id AS top", "account_id", "path AS wanted_path")
     below = climb(live(doc_folders).select("id", "parent_id")).where("NOT endless").select("id", "top", "hops")
     hidden = (
-        below.union(deleted.selectExpr("top AS id", "top", "0 AS hops"))
-        .join(find_live_folders(deleted, doc_folders), "top")
-        .selectExpr("id AS folder_id", "top AS deleted_folder_id", "hops AS distance", "found_id AS replacement_id")
+        below.union(doc_folders.where("deleted_at IS NOT NULL").selectExpr("id", "id AS top", "0 AS hops"))
+        .join(replaced_folders(doc_folders), F.expr("top = deleted_id"))
+        .selectExpr("id AS folder_id", "top AS deleted_folder_id", "hops AS distance", "replacement_id")
     )
     return live(doc_registry).join(hidden, "folder_id").select("id", "deleted_folder_id", "distance", "replacement_id")
 

@@ -50,6 +50,7 @@ def object_findings(file_manifest: DataFrame, store_objects: DataFrame) -> DataF
         .selectExpr(
             "object_key",
             f"{finding} AS finding",
+            "file.id",
             "file.document_id",
             "file.size_bytes AS expected_bytes",
             "size_bytes AS stored_bytes",

@@ -24,6 +24,12 @@ def find_live_folders(rows: DataFrame, doc_folders: DataFrame) -> DataFrame:
     return rows.join(folders.withColumnRenamed("path", "wanted_path"), ["account_id", "wanted_path"], "left")
 
 
+def replaced_folders(doc_folders: DataFrame) -> DataFrame:
+    """Each deleted folder's ``deleted_id``, with the ``replacement_id`` of the live folder at its path, or null."""
+    deleted = doc_folders.where("deleted_at IS NOT NULL").selectExpr("id", "account_id", "path AS wanted_path")
+    return find_live_folders(deleted, doc_folders).selectExpr("id AS deleted_id", "found_id AS replacement_id")
+
+
 def account_paths(folder_manifest: DataFrame, accounts: DataFrame) -> DataFrame:
     """Staged folders, created in the store or not, with each ``account_id`` that shows them and their ``path`` there."""
     below_customer = folder_manifest.withColumn("path", relative_path("folder_path")).where("path != ''")

@@ -71,3 +71,23 @@ def compare_rows(after: DataFrame, before: DataFrame, key: str = "id") -> DataFr
     earlier = before.select(F.col(key).alias("prior_id"), F.struct(*before.columns).alias("prior"))
     paired = after.join(earlier, F.col(key) == F.col("prior_id"), "left")
     return paired.withColumn("changed", ~F.struct(*before.columns).eqNullSafe(F.col("prior"))).drop("prior")
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The rows in which two versions of a table differ.
+
+    Each has its ``change`` (``insert``, ``update`` or ``delete``), its new values, and its earlier
+    values in columns that start with ``old_``.
+    """
+    values = [column for column in after.columns if column != key]
+    old, new = (rows.select(key, F.struct(*values).alias(name)) for name, rows in (("old", before), ("new", after)))
+    return (
+        old.join(new, key, "full")
+        .where("NOT old <=> new")
+        .selectExpr(
+            f"`{key}`",
+            "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
+            "new.*",
+            *(f"old.`{column}` AS `old_{column}`" for column in values),
+        )
+    )

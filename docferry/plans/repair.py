@@ -1,11 +1,16 @@
-"""Undoing and redoing one account's folders."""
+"""Jobs that put right what the audits find."""
 
 from __future__ import annotations
 
-from docferry.operators.hierarchy import remove_account_folders
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from docferry.audits.store import object_findings
+from docferry.operators.hierarchy import remove_account_folders, replaced_folders
 from docferry.operators.registry import clear_assignments
 from docferry.plans import steps
-from docferry.schemas import DOC_FOLDERS, DOC_REGISTRY
+from docferry.runtime import materialize
+from docferry.schemas import DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, Table
 from docferry.sources.state import StateStore
 
 
@@ -28,3 +33,36 @@ def backfill(state: StateStore, account_id: str | None = None) -> steps.StepResu
     """Build the folders of one account, or of all, and then file the documents. Returns the filing's result."""
     steps.build_hierarchy(state, account_id)
     return steps.file_documents(state, account_id)
+
+
+def reopen_damaged_copies(state: StateStore, store_objects: DataFrame) -> DataFrame:
+    """Make files pending again whose object is missing or damaged, so that the next run copies them.
+
+    Only the file that owns a key is reopened, not those it has overwritten. Returns their findings.
+    """
+    manifest = state[FILE_MANIFEST]
+    findings = object_findings(manifest, store_objects).where("finding IN ('missing', 'size_differs', 'type_differs')")
+    findings = materialize(findings, "damaged")
+    judged = manifest.join(findings.select("id", "finding"), "id", "left")
+    state.replace(FILE_MANIFEST, judged.withColumn("processed", F.expr("processed AND finding IS NULL")))
+    return findings
+
+
+def adopt_replaced_folders(state: StateStore) -> list[steps.StepResult]:
+    """Move the live subfolders and documents of each deleted folder into the live folder that took its path.
+
+    The sync makes a deleted folder again, but never changes a pointer that is set. Returns the
+    results for folders and for documents, whose moved rows have a ``moved_from``.
+    """
+    successors = materialize(replaced_folders(state[DOC_FOLDERS]).dropna(), "successors")
+
+    def repoint(table: Table, pointer: str) -> steps.StepResult:
+        def move(rows: DataFrame) -> DataFrame:
+            matched = rows.join(successors, F.col(pointer) == F.col("deleted_id"), "left")
+            moved = matched.withColumn(pointer, F.coalesce("replacement_id", pointer))
+            return moved.withColumnRenamed("deleted_id", "moved_from")
+
+        scope = F.expr(f"deleted_at IS NULL AND {pointer} IS NOT NULL")
+        return steps.revise(state, table, scope, move, **{f"{table.name}_moved": "count(moved_from)"})
+
+    return [repoint(DOC_FOLDERS, "parent_id"), repoint(DOC_REGISTRY, "folder_id")]

@@ -153,7 +153,7 @@ def build_hierarchy(state: StateStore, account_id: str | None = None) -> StepRes
     def link(unlinked: DataFrame) -> DataFrame:
         return hierarchy.link_parents(_with_new(unlinked, new), stored.unionByName(new), account_id)
 
-    return _revise(state, DOC_FOLDERS, hierarchy.lacks_parent(account_id), link, parents_linked="count_if(linked)")
+    return revise(state, DOC_FOLDERS, hierarchy.lacks_parent(account_id), link, parents_linked="count_if(linked)")
 
 
 def register_documents(state: StateStore, settings: RunSettings) -> StepResult:
@@ -171,7 +171,7 @@ def file_documents(state: StateStore, account_id: str | None = None) -> StepResu
         staged = registry.with_staging(unfiled, state[FILE_MANIFEST])
         return registry.file_documents(staged, state[DOC_FOLDERS], account_id)
 
-    result = _revise(state, DOC_REGISTRY, registry.lacks_folder(account_id), file, **_FILED)
+    result = revise(state, DOC_REGISTRY, registry.lacks_folder(account_id), file, **_FILED)
     _report_unresolved(state, result)
     return result
 
@@ -182,7 +182,7 @@ def propagate_groups(state: StateStore) -> StepResult:
     def propagate(ungrouped: DataFrame) -> DataFrame:
         return registry.propagate_groups(ungrouped, state[ACCOUNTS])
 
-    return _revise(state, DOC_REGISTRY, registry.lacks_group(), propagate, **_GROUPED)
+    return revise(state, DOC_REGISTRY, registry.lacks_group(), propagate, **_GROUPED)
 
 
 def enqueue_documents(state: StateStore, settings: RunSettings) -> StepResult:
@@ -191,7 +191,7 @@ def enqueue_documents(state: StateStore, settings: RunSettings) -> StepResult:
     def enqueue(waiting: DataFrame) -> DataFrame:
         return registry.enqueue(registry.with_staging(waiting, state[FILE_MANIFEST]), settings)
 
-    return _revise(state, DOC_REGISTRY, registry.awaits_queue(), enqueue, **_QUEUED)
+    return revise(state, DOC_REGISTRY, registry.awaits_queue(), enqueue, **_QUEUED)
 
 
 def catalogue_documents(state: StateStore, settings: RunSettings) -> StepResult:
@@ -203,7 +203,7 @@ def catalogue_documents(state: StateStore, settings: RunSettings) -> StepResult:
         return registry.enqueue(registry.propagate_groups(documents, state[ACCOUNTS]), settings)
 
     scope = registry.lacks_folder() | registry.lacks_group() | registry.awaits_queue()
-    result = _revise(state, DOC_REGISTRY, scope, catalogue, **_REGISTERED, **_FILED, **_GROUPED, **_QUEUED)
+    result = revise(state, DOC_REGISTRY, scope, catalogue, **_REGISTERED, **_FILED, **_GROUPED, **_QUEUED)
     _report_unresolved(state, result, settings.run_at)
     return result
 
@@ -213,7 +213,7 @@ def record_checkpoint(state: StateStore, settings: RunSettings) -> StepResult:
     return StepResult(state.replace(SYNC_STATE, manifests.set_checkpoint(state[SYNC_STATE], settings.run_at)))
 
 
-def _revise(
+def revise(
     state: StateStore, table: Table, scope: Column, change: Callable[[DataFrame], DataFrame], **metrics: str
 ) -> StepResult:
     """Replace a table's rows in ``scope`` by what ``change`` makes of them.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.audits import ownership
+from docferry.functions.paths import leaf_name, parent_path
+from docferry.operators.hierarchy import account_paths
 from docferry.queries import sql_parts as sql
 from docferry.schemas import ACCOUNTS, DOC_REGISTRY, FILE_MANIFEST, FOLDER_MANIFEST
 from docferry.sources.tables import DataFolder
@@ -23,6 +25,21 @@ MATCH_FILES_TO_ACCOUNTS_SQL = f"""
 """
 
 
+def match_folders_to_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each staged folder in every account that will display it, with its path, name and parent there."""
+    data = DataFolder(spark, data_dir)
+    return account_paths(data[FOLDER_MANIFEST], data[ACCOUNTS]).select(
+        "folder_id", "account_id", "path", leaf_name("path").alias("name"), parent_path("path").alias("parent_path")
+    )
+
+
+MATCH_FOLDERS_TO_ACCOUNTS_SQL = f"""
+    SELECT folder_id, a.id AS account_id, {sql.RELATIVE_PATH} AS path, string_split(path, '/')[-1] AS name,
+           nullif(regexp_replace(path, '/?[^/]*$', ''), '') AS parent_path
+    FROM folder_manifest JOIN accounts a ON starts_with(folder_path, root_path) WHERE path <> ''
+"""
+
+
 def unmatched_top_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the customer folders whose files are never registered because no account owns them."""
     data = DataFolder(spark, data_dir)

@@ -61,6 +61,27 @@ TRANSFER_FILES_SQL = sql.chain(
 )
 
 
+def store_inventory(spark: SparkSession, data_dir: str, settings: RunSettings = REHEARSAL) -> DataFrame:
+    """Create and copy all that is pending, and derive the store's new contents from the receipts, without listing it."""
+    work = Workspace(spark, data_dir)
+    destination = work.destination(inventory=True)
+    steps.create_folders(work.state, destination)
+    steps.copy_files(work.state, work.source(), destination, settings)
+    return destination.objects().drop("written_at")
+
+
+STORE_INVENTORY_SQL = f"""
+    SELECT object_key, size_bytes, content_type, md5
+    FROM (SELECT *, 0 AS turn FROM store_objects
+          UNION ALL BY NAME
+          SELECT folder_key AS object_key, 0 AS size_bytes, 1 AS turn FROM ({CREATE_FOLDERS_SQL}) WHERE processed
+          UNION ALL BY NAME
+          SELECT object_key, stored_bytes AS size_bytes, content_type, stored_md5 AS md5, 2 AS turn, id
+          FROM ({TRANSFER_FILES_SQL}) WHERE outcome = 'copied')
+    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY turn DESC, id DESC) = 1
+"""
+
+
 def detect_content_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each readable file's MIME type from its leading bytes, and whether that type is queued."""
     return detected_types(DataFolder(spark, data_dir)[SOURCE_BLOBS])

@@ -8,8 +8,8 @@ from docferry.operators.listings import latest_listing
 from docferry.operators.walk import walk
 from docferry.queries import sql_parts as sql
 from docferry.queries.workspace import REHEARSAL
-from docferry.reports import backlog, volume
-from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, SOURCE_ITEMS
+from docferry.reports import backlog, calls, volume
+from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, SOURCE_ITEMS, TRANSFER_CALLS
 from docferry.settings import RunSettings
 from docferry.sources.tables import DataFolder
 
@@ -112,3 +112,19 @@ SUBTREE_TOTALS_SQL = sql.chain(
         FROM items f LEFT JOIN descendants d ON d.ancestor = f.item_id WHERE f.type = 'folder' GROUP BY ALL
     """,
 )
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover from the call log what each past run tried, what retries saved, and how long it took."""
+    return calls.run_history(DataFolder(spark, data_dir)[TRANSFER_CALLS])
+
+
+RUN_HISTORY_SQL = """
+    SELECT run_at, operation, count(DISTINCT item_id) AS items,
+           count(DISTINCT item_id) FILTER (good) - count(DISTINCT item_id) FILTER (good AND attempt <= 0)
+               AS saved_by_retry,
+           items - count(DISTINCT item_id) FILTER (good) AS given_up,
+           max(epoch_ms(started_at) + coalesce(duration_ms, 0)) - min(epoch_ms(started_at)) AS elapsed_ms
+    FROM (SELECT *, status = 200 OR (status = 409 AND operation = 'create_folder') AS good FROM transfer_calls)
+    GROUP BY run_at, operation
+"""

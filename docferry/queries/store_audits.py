@@ -28,7 +28,7 @@ OBJECT_KEY_COLLISIONS_SQL = f"""
 def reconcile_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the file manifest with the store to find lost, stray, unmarked and damaged objects."""
     data = DataFolder(spark, data_dir)
-    return store.object_findings(data[FILE_MANIFEST], data[STORE_OBJECTS])
+    return store.object_findings(data[FILE_MANIFEST], data[STORE_OBJECTS]).drop("id")
 
 
 RECONCILE_OBJECTS_SQL = f"""

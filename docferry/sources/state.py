@@ -46,6 +46,9 @@ class StateStore:
     def tables(self) -> dict[Table, DataFrame]:
         return {table: self[table] for table in STATE_TABLES}
 
+    def has_written(self, table: Table) -> bool:
+        return self._stored(table).exists()
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         return self._stored(table).replace(rows)
 
@@ -59,7 +62,7 @@ class StateStore:
 
     def create_missing_tables(self) -> None:
         """Write each staging table that doesn't exist yet, empty and with its schema."""
-        missing = [table for table in STAGING_TABLES if table not in self.seed and not self._stored(table).exists()]
+        missing = [table for table in STAGING_TABLES if table not in self.seed and not self.has_written(table)]
         concurrently(self.spark, *(partial(self.replace, table, table.empty(self.spark)) for table in missing))
 
     def _stored(self, table: Table) -> VersionedTable:

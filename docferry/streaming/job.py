@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from docferry.schemas import Table
 from docferry.sources.tables import VersionedTable
 
+Merge = Callable[[DataFrame], DataFrame]
+
 COMPACT_AFTER = 16
 
 
@@ -18,17 +20,18 @@ class MergedTable:
     """A table into which a stream upserts, at a cost that follows the batch rather than the table.
 
     A batch's rows are added beside the stored ones, and ``merge`` reduces rows to one per key when
-    the table is read. Every so many batches the merged table is written out whole.
+    the table is read. Every so many batches the merged table is written out whole. Without
+    ``merge``, rows are only ever added.
     """
 
-    def __init__(self, stored: VersionedTable, merge: Callable[[DataFrame], DataFrame], compact_after: int = COMPACT_AFTER):
+    def __init__(self, stored: VersionedTable, merge: Merge | None, compact_after: int = COMPACT_AFTER):
         self._stored = stored
         self._merge = merge
         self._compact_after = compact_after
 
     def read(self) -> DataFrame:
         rows = self._stored.read()
-        return self._stored.table.conform(self._merge(rows)) if len(self._stored.tags()) > 1 else rows
+        return self._stored.table.conform(self._merge(rows)) if self._merge and len(self._stored.tags()) > 1 else rows
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch is in the table. After a crash Spark repeats the last batch, and only that."""
@@ -39,7 +42,7 @@ class MergedTable:
         if self.has(batch_id):
             # A stateful stream saves its state only as its batch is read.
             rows.write.format("noop").mode("append").save()
-        elif len(self._stored.tags()) < self._compact_after:
+        elif not self._merge or len(self._stored.tags()) < self._compact_after:
             self._stored.append(rows, str(batch_id))
         else:
             self._stored.replace(self._merge(self._stored.read().union(self._stored.table.conform(rows))), str(batch_id))
@@ -81,6 +84,6 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, table: Table, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> MergedTable:
-        """One of the job's tables; without ``merge``, rows are only ever added."""
+    def table(self, table: Table, merge: Merge | None = None) -> MergedTable:
+        """One of the job's tables."""
         return MergedTable(VersionedTable(self.spark, f"{self.location}/{table.name}", table), merge)

@@ -11,8 +11,8 @@ from docferry.functions.paths import object_key
 from docferry.functions.times import MICROSECOND, elapsed, utc_day
 from docferry.operators.prefixes import files_to_accounts
 from docferry.operators.rows import first_by
+from docferry.reports.calls import CALL_TOTALS
 from docferry.schemas import Table
-from docferry.sources.calls import ALREADY_EXISTS, OK, THROTTLED
 from docferry.streaming.job import StreamJob
 
 _INTAKE_TOTALS = {
@@ -21,17 +21,6 @@ _INTAKE_TOTALS = {
     "pending_files": "count_if(NOT processed)",
 }
 
-_SUCCEEDED = f"status = {OK} OR (operation = 'create_folder' AND status = {ALREADY_EXISTS})"
-
-CALL_TOTALS = {
-    "calls": "count(*)",
-    "retries": "count_if(attempt > 0)",
-    "throttled": f"count_if(status = {THROTTLED})",
-    "errors": f"count_if(({_SUCCEEDED}) IS NOT TRUE)",
-    "moved_bytes": f"sum(if(status = {OK}, coalesce(size_bytes, 0), 0))",
-    "slowest_ms": "max(duration_ms)",
-}
-
 ACCOUNT_INTAKE = Table("account_intake", {"account_id": "string", "day": "date", **dict.fromkeys(_INTAKE_TOTALS, "bigint")})
 
 CALL_HEALTH = Table("call_health", {"window_start": "timestamp", "operation": "string", **dict.fromkeys(CALL_TOTALS, "bigint")})
