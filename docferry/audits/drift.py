@@ -15,7 +15,7 @@ from docferry.runtime import materialize
 
 def drifted_files(tree: Tree, file_manifest: DataFrame) -> DataFrame:
     """Staged files that are now ``missing`` from the tree, or were ``renamed``, ``moved`` or ``edited``."""
-    current = tree.files.selectExpr(
+    current = tree.files().selectExpr(
         "item_id AS document_id", "name AS current_name", "path AS current_path", "size", "modified_at AS listed_time"
     )
     return (
@@ -37,7 +37,7 @@ def drifted_folders(tree: Tree, folder_manifest: DataFrame, file_manifest: DataF
     """Staged folders whose stored path is outdated. New files in them will look for a folder that was never built."""
     current = tree.folders.selectExpr("item_id AS folder_id", "path")
     contents = (
-        flag_new(tree.files, file_manifest, "document_id")
+        flag_new(tree.files(), file_manifest, "document_id")
         .groupBy(F.col("parent_id").alias("folder_id"))
         .agg(F.count("*").alias("files_inside"), F.count_if("is_new").alias("new_files"))
     )

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from docferry.functions.paths import lower_ascii, slash_count, top_folder, without_trailing_slashes
 from docferry.operators.chains import connected_components
-from docferry.operators.prefixes import account_roots, distinct_roots, files_to_accounts, match_roots, prefix_join
+from docferry.operators.prefixes import (
+    account_roots,
+    distinct_roots,
+    files_to_accounts,
+    match_roots,
+    prefix_join,
+    totals_by_root,
+)
 from docferry.operators.rows import live, lookup_table
 from docferry.runtime import materialize
 
@@ -49,8 +56,8 @@ def overlapping_roots(accounts: DataFrame, file_manifest: DataFrame) -> DataFram
     Distinct roots are matched and counted first; accounts come in only to name the pairs found.
     """
     roots = distinct_roots(accounts)
-    files = match_roots(file_manifest.groupBy("folder_path").count(), roots)
-    shared = files.groupBy("root_path").agg(F.sum("count").alias("shared_files"))
+    per_folder = file_manifest.groupBy("folder_path").agg(F.count("*").alias("shared_files"))
+    shared = totals_by_root(per_folder, accounts, ["shared_files"])
     inner = roots.join(shared, "root_path", "left").fillna(0).withColumnRenamed("root_path", "inner_root")
     pairs = prefix_join(inner, "inner_root", roots.selectExpr("root_path AS outer_root"), "outer_root")
     relation = """
@@ -73,9 +80,8 @@ def near_miss_roots(accounts: DataFrame, folder_manifest: DataFrame) -> DataFram
     blanked out, at the same place. Joining on those blanked forms finds every such pair and, hash
     collisions aside, no other, however many names resemble each other.
     """
-    paths = folder_manifest.select("folder_path").distinct()
-    roots = distinct_roots(accounts)
-    idle = roots.join(match_roots(paths, roots).select("root_path").distinct(), "root_path", "left_anti")
+    paths = folder_manifest.groupBy("folder_path").count()
+    idle = distinct_roots(accounts).join(totals_by_root(paths, accounts, ["count"]), "root_path", "left_anti")
     wanted = idle.withColumn("wanted", lower_ascii(without_trailing_slashes("root_path")))
     offered = paths.where(slash_count("folder_path") == 1).withColumn("offered", lower_ascii("folder_path"))
     close = (

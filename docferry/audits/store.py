@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.content_types import COMMON_FORMATS, Formats, detect_type, is_queueable
 from docferry.functions.paths import extension, folder_key, object_key, parent_path, with_slash
-from docferry.operators.prefixes import prefix_join
+from docferry.operators.prefixes import candidate_prefixes
 from docferry.operators.rows import lookup_table
 from docferry.runtime import materialize
 from docferry.sources.calls import OK
@@ -73,7 +73,7 @@ def folder_findings(folder_manifest: DataFrame, store_objects: DataFrame) -> Dat
 
     directory = with_slash(parent_path("object_key")).alias("directory")
     per_directory = store_objects.where(f"NOT {_IS_FOLDER}").groupBy(directory).count()
-    below = prefix_join(per_directory, "directory", findings, "folder_key")
+    below = candidate_prefixes(per_directory, "directory", findings, "folder_key")
     totals = below.groupBy("folder_key").agg(F.sum("count").alias("objects_below"))
     return findings.join(totals, "folder_key", "left").fillna(0)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.times import utc_day
-from docferry.operators.prefixes import account_roots, distinct_roots, match_roots
+from docferry.operators.prefixes import account_roots, totals_by_root
 
 _FAMILIES = {
     "pdfs": "content_type = 'application/pdf'",
@@ -79,13 +79,8 @@ def _busy_nights(file_manifest: DataFrame, accounts: DataFrame) -> DataFrame:
     per_folder = files.groupBy("folder_path", "day_no").agg(
         F.count("*").alias("files"), *(F.expr(f"count_if({test}) AS {family}") for family, test in _FAMILIES.items())
     )
-    return (
-        match_roots(per_folder, distinct_roots(accounts))
-        .groupBy("root_path", "day_no")
-        .agg(*(F.sum(count).alias(count) for count in ("files", *_FAMILIES)))
-        .withColumn("span", span.scalar())
-        .where("day_no > span.first_load")
-    )
+    nights = totals_by_root(per_folder, accounts, ["files", *_FAMILIES], by=["day_no"])
+    return nights.withColumn("span", span.scalar()).where("day_no > span.first_load")
 
 
 def _with_history(nights: DataFrame, limits: Sensitivity) -> DataFrame:

@@ -10,27 +10,26 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 MICROSECOND = timedelta(microseconds=1)
 
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-# Groups: date, hour and minute, seconds with their fraction, zone offset.
-_ISO_TIME = (
-    r"\A((?!0000)\d{4}-\d\d-\d\d)"
-    rf"(?:[T ]({_HOUR_MINUTE})(:[0-5]\d(?:\.\d+)?)?(?:Z|([+-]{_HOUR_MINUTE}))?)?\z"
-)
+_HOUR_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
+_ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d([T ]{_HOUR_MINUTE}(:[0-5]\d(\.\d+)?)?(Z|[+-]{_HOUR_MINUTE})?)?\z"
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(column: str) -> Column:
     """Read an ISO-8601 date or time; no zone means UTC, and anything malformed gives null.
 
     A plain cast would also accept a bare year or time of day, and would read text without a zone
-    in the session's zone.
+    in the session's zone. So the local part is filled up to whole seconds and read as UTC, and the
+    offset is taken off afterwards.
     """
-    date, clock, seconds, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3, 4))
-    clock = F.rpad(clock, 5, "00:00")
-    seconds = F.coalesce(F.nullif(seconds, F.lit("")), F.lit(":00"))
-    as_if_utc = F.concat(F.nullif(date, F.lit("")), F.lit("T"), clock, seconds, F.lit("Z")).try_cast("timestamp")
-    signed_hhmm = F.coalesce(F.replace(offset, F.lit(":")).try_cast("bigint"), F.lit(0))
-    offset_minutes = (signed_hhmm / 100).cast("bigint") * 60 + signed_hhmm % 100
-    return F.timestamp_micros(F.unix_micros(as_if_utc) - offset_minutes * 60_000_000)
+    text = f"`{column}`"
+    has_offset = f"length({text}) > 10 AND substring({text}, -6, 1) IN ('+', '-')"
+    local = f"if({has_offset}, left({text}, length({text}) - 6), replace({text}, 'Z'))"
+    as_if_utc = f"try_cast({local} || substring('0000-00-00T00:00:00', length({local}) + 1) || 'Z' AS timestamp_ltz)"
+    sign = f"if(substring({text}, -6, 1) = '-', -1, 1)"
+    hours, minutes = (f"try_cast(substring({text}, {start}, 2) AS int)" for start in (-5, -2))
+    offset = f"if({has_offset}, {sign} * ({hours} * 60 + {minutes}), 0)"
+    instant = f"timestamp_micros(unix_micros({as_if_utc}) - {offset} * 60000000L)"
+    return F.when(F.col(column).rlike(_ISO_TIME), F.expr(instant))
 
 
 def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:

@@ -45,7 +45,8 @@ def missing_folders(
     """
     if account_id is not None:
         accounts = accounts.where(F.col("id") == account_id)
-    wanted = account_paths(folder_manifest.select("folder_path"), accounts).select("account_id", "path").distinct()
+    staged = folder_manifest.select("folder_path").distinct()
+    wanted = account_paths(staged, accounts).select("account_id", "path").distinct()
     present = live(doc_folders).where(in_account(account_id)).select("account_id", "path").distinct()
     missing = wanted.join(present, ["account_id", "path"], "left_anti")
     new_id = derived_uuid(uuid.uuid4().hex, "account_id", "path")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +19,28 @@ _CANDIDATES = """
 """
 
 
-def prefix_join(rows: DataFrame, path: Column | str, prefixes: DataFrame, prefix: str) -> DataFrame:
-    """Pair each row with every row of ``prefixes`` whose ``prefix`` is a literal start of ``path``.
-
-    A prefix may end inside a name; an empty one matches everything and a null one nothing.
+def candidate_prefixes(rows: DataFrame, path: Column | str, prefixes: DataFrame, prefix: str) -> DataFrame:
+    """Repeat each row, with a new column ``prefix``, for each start of its path that could be in ``prefixes``.
 
     A prefix's shape is its number of slashes and of characters after the last. However many
     prefixes there are, they have few shapes: at most their greatest depth times their longest name.
-    Each path is cut to the shapes in use, and the pieces are joined by equality.
+    Each path is cut to the shapes in use.
+
+    Short candidates are shared by most rows. To total rows by prefix, aggregate the candidates
+    first and join afterwards.
     """
     shape = F.struct(slash_count(prefix).alias("slashes"), F.length(leaf_name(prefix)).alias("tail"))
     shapes = prefixes.where(F.col(prefix).isNotNull()).agg(F.collect_set(shape)).scalar()
     split = rows.withColumns({"shapes": shapes, "segments": F.split(path, "/")})
-    return split.select(*rows.columns, F.expr(_CANDIDATES).alias(prefix)).join(prefixes, prefix)
+    return split.select(*rows.columns, F.expr(_CANDIDATES).alias(prefix))
+
+
+def prefix_join(rows: DataFrame, path: Column | str, prefixes: DataFrame, prefix: str) -> DataFrame:
+    """Pair each row with every row of ``prefixes`` whose ``prefix`` is a literal start of ``path``.
+
+    A prefix may end inside a name; an empty one matches everything and a null one nothing.
+    """
+    return candidate_prefixes(rows, path, prefixes, prefix).join(prefixes, prefix)
 
 
 def account_roots(accounts: DataFrame) -> DataFrame:
@@ -49,6 +60,13 @@ def match_roots(folders: DataFrame, roots: DataFrame) -> DataFrame:
     return prefix_join(folders, with_slash("folder_path"), roots, "root_path")
 
 
+def totals_by_root(folders: DataFrame, accounts: DataFrame, sums: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Add up per-folder counts for each ``root_path`` that owns the ``folder_path``, and for any further columns."""
+    candidates = candidate_prefixes(folders, with_slash("folder_path"), accounts, "root_path")
+    totals = candidates.groupBy("root_path", *by).agg(*(F.sum(column).alias(column) for column in sums))
+    return totals.join(accounts.select("root_path").distinct(), "root_path", "left_semi")
+
+
 def files_to_accounts(files: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
     """Join files to the ``account_id`` of all their owners. Each folder is matched once, not once per file."""
     owners = match_roots(files.select("folder_path").distinct(), account_roots(accounts))

@@ -30,7 +30,7 @@ def ranking(order: Sequence[str], rest: Sequence[str] = ()) -> Column:
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The smallest row of each key, by ``order`` with nulls last.
 
-    Unlike a window, this reduces a key to one row per task before the shuffle.
+    As an aggregation, this reduces a key to one row per task before the shuffle.
     """
     rest = [column for column in rows.columns if column not in {*keys, *order}]
     smallest = rows.groupBy(*keys).agg(F.min(ranking(order, rest)).alias("kept"))

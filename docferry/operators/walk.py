@@ -28,16 +28,39 @@ _SIGHTING = ("item_id", "parent_id", "name", *_DETAILS)
 
 @dataclass(frozen=True)
 class Tree:
-    """The reached items: their kept sightings with ``path`` and ``depth``. A file has its folder's path."""
+    """The reached items of a listing: their kept sightings, with ``path`` and ``depth``.
+
+    The folders are stored. Files are worked out on demand, because most callers need few of them.
+    """
 
     folders: DataFrame
-    files: DataFrame
+    file_sightings: DataFrame
+    root_id: str
+    prefix: str
+
+    def files(self, among: DataFrame | None = None) -> DataFrame:
+        """All files, or those with the given ``item_id``s. A file has its folder's path."""
+        sightings = self.file_sightings if among is None else self.file_sightings.join(among, "item_id", "left_semi")
+        return first_by(self._reached(sightings), ["item_id"], ["depth", "path", "name", "parent_id", *_DETAILS])
+
+    def file_ids(self) -> DataFrame:
+        """The ``item_id`` of each file, for which no name or path has to be shuffled."""
+        return self._reached(self.file_sightings).select("item_id").distinct()
 
     def items(self) -> DataFrame:
         """Folders and files together, told apart by ``type``."""
-        columns = self.files.columns
-        folders = self.folders.selectExpr("'folder' AS type", *columns)
-        return folders.unionByName(self.files.selectExpr("'file' AS type", *columns))
+        files = self.files()
+        folders = self.folders.selectExpr("'folder' AS type", *files.columns)
+        return folders.union(files.selectExpr("'file' AS type", "*"))
+
+    def _reached(self, sightings: DataFrame) -> DataFrame:
+        parents = self.folders.selectExpr("item_id AS parent_id", "path", "depth")
+        place = [F.coalesce("path", F.lit(self.prefix)).alias("path"), F.expr("coalesce(depth, 0) + 1 AS depth")]
+        return (
+            sightings.join(parents, "parent_id", "left")
+            .where(F.col("depth").isNotNull() | (F.col("parent_id") == self.root_id))
+            .select(*_SIGHTING, *place)
+        )
 
 
 @dataclass(frozen=True)
@@ -61,16 +84,7 @@ def walk(listing: DataFrame, root_id: str = ROOT_ID, prefix: str = PATH_PREFIX,
     path = F.concat(F.lit(prefix), "trail") if prefix else F.expr("substring(trail, 2)")
     reached = folder_graph(listing, root_id, lineage).reached.withColumnsRenamed({"id": "item_id", "hops": "depth"})
     folders = reached.select(*_SIGHTING, path.alias("path"), "depth", *(["lineage"] if lineage else []))
-    folders = materialize(folders, "folders")
-
-    parents = folders.selectExpr("item_id AS parent_id", "path", "depth")
-    sightings = (
-        listing.where("type = 'file'")
-        .join(parents, "parent_id", "left")
-        .where(F.col("depth").isNotNull() | (F.col("parent_id") == root_id))
-        .select(*_SIGHTING, F.coalesce("path", F.lit(prefix)).alias("path"), F.expr("coalesce(depth, 0) + 1 AS depth"))
-    )
-    return Tree(folders, first_by(sightings, ["item_id"], ["depth", "path", "name", "parent_id", *_DETAILS]))
+    return Tree(materialize(folders, "folders"), listing.where("type = 'file'"), root_id, prefix)
 
 
 def folder_graph(listing: DataFrame, root_id: str = ROOT_ID, lineage: bool = False) -> FolderGraph:

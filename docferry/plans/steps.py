@@ -77,13 +77,21 @@ def walk_listing(state: StateStore, listing: Listing, settings: RunSettings) ->
 
 
 def stage_files(state: StateStore, tree: Tree, settings: RunSettings) -> StepResult:
-    """Add the tree's new files to the file manifest, as pending. The result's rows are those files."""
-    return _stage(state, FILE_MANIFEST, tree.files, manifests.file_records, "files_seen", settings)
+    """Add the tree's new files to the file manifest, as pending. The result's rows are those files.
+
+    On most nights nearly all files are known, so only their ids are compared with the manifest.
+    """
+    new_ids, seen = _unseen(state, FILE_MANIFEST, tree.file_ids())
+    new = materialize(tree.files(among=new_ids), "new-files")
+    _add_pending(state, FILE_MANIFEST, manifests.file_records(new), settings)
+    return StepResult(new, {"files_seen": seen})
 
 
 def stage_folders(state: StateStore, tree: Tree, settings: RunSettings) -> StepResult:
     """Add the tree's new folders to the folder manifest, as pending. The result's rows are those folders."""
-    return _stage(state, FOLDER_MANIFEST, tree.folders, manifests.folder_records, "folders_seen", settings)
+    new, seen = _unseen(state, FOLDER_MANIFEST, tree.folders)
+    _add_pending(state, FOLDER_MANIFEST, manifests.folder_records(new), settings)
+    return StepResult(new, {"folders_seen": seen})
 
 
 def stage_tree(state: StateStore, tree: Tree, settings: RunSettings) -> list[StepResult]:
@@ -91,21 +99,6 @@ def stage_tree(state: StateStore, tree: Tree, settings: RunSettings) -> list[Ste
     return concurrently(state.spark, *(partial(stage, state, tree, settings) for stage in (stage_files, stage_folders)))
 
 
-def _stage(
-    state: StateStore,
-    table: Table,
-    items: DataFrame,
-    as_records: Callable[[DataFrame], DataFrame],
-    metric: str,
-    settings: RunSettings,
-) -> StepResult:
-    manifest = state[table]
-    seen, counts = measured(manifests.flag_new(items, manifest, table.source_key), **{metric: "count(*)"})
-    new = materialize(seen.where("is_new").drop("is_new"), "new-items")
-    state.append(table, manifests.as_pending_rows(as_records(new), manifest, table.source_key, settings.run_at))
-    return StepResult(new, counts.get)
-
-
 def create_folders(state: StateStore, destination: Destination) -> DataFrame:
     """Create the pending folders in the store. They stay pending until ``mark_folders`` gets the outcomes."""
     return store_folders.create_folders(manifests.pending(state[FOLDER_MANIFEST]), destination)
@@ -227,6 +220,16 @@ def revise(
     return StepResult(revised, counts.get, untouched)
 
 
+def _unseen(state: StateStore, table: Table, items: DataFrame) -> tuple[DataFrame, int]:
+    """The items that a manifest lacks, and the number of all items."""
+    flagged, counts = measured(manifests.flag_new(items, state[table], table.source_key), items="count(*)")
+    return materialize(flagged.where("is_new").drop("is_new"), "new-items"), counts.get["items"]
+
+
+def _add_pending(state: StateStore, table: Table, records: DataFrame, settings: RunSettings) -> None:
+    state.append(table, manifests.as_pending_rows(records, state[table], table.source_key, settings.run_at))
+
+
 def _with_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docferry.functions.times import EPOCH, elapsed, parse_instant
 from docferry.operators import registry
 from docferry.operators.manifests import CHECKPOINT_KEY, creatable_folders, pending
-from docferry.operators.prefixes import account_roots, distinct_roots, match_roots
+from docferry.operators.prefixes import account_roots, distinct_roots, match_roots, totals_by_root
 from docferry.operators.rows import live, lookup_table
 from docferry.settings import RunSettings
 
@@ -67,9 +67,7 @@ def progress_by_account(
         "pending_bytes": "sum(if(processed, 0, size_bytes))",
     }
     per_folder = file_manifest.groupBy("folder_path").agg(*(F.expr(sql).alias(name) for name, sql in file_totals.items()))
-    files = match_roots(per_folder, distinct_roots(accounts)).groupBy("root_path").agg(
-        *(F.sum(name).alias(name) for name in file_totals)
-    )
+    files = totals_by_root(per_folder, accounts, list(file_totals))
     documents = live(doc_registry).groupBy("account_id").agg(
         F.count("*").alias("documents"), F.count("folder_id").alias("filed"), F.count("enqueued_at").alias("queued")
     )

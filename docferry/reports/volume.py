@@ -58,7 +58,7 @@ def folder_totals(tree: Tree) -> DataFrame:
 
     Files are totalled per folder first; only those totals are passed to each ancestor.
     """
-    direct = tree.files.groupBy(F.col("parent_id").alias("item_id")).agg(
+    direct = tree.files().groupBy(F.col("parent_id").alias("item_id")).agg(
         F.count("*").alias("own_files"), F.sum("size").alias("own_bytes")
     )
     contributions = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 from typing import Protocol
@@ -53,8 +53,9 @@ class Connection:
     page_size: int = 1000
     pages_per_visit: int = 16
 
-    def pacer(self) -> Pacer:
-        return Pacer(self.spacing, self.tasks, self.clock)
+    def open(self) -> tuple[SourceClient, Pacer]:
+        """A task's own client, and its share of the rate limit."""
+        return self.client(), Pacer(self.spacing, self.tasks, self.clock)
 
 
 class RemoteSource(Source):
@@ -85,8 +86,9 @@ class RemoteSource(Source):
         visits = self._first_visits(self._spark.range(1, numPartitions=1).select(F.lit(root_id).alias("folder_id")))
         waiting = 1
         while waiting:
-            spread = visits.repartition(min(waiting, self._connection.tasks), "folder_id", "page_offset")
-            requests = map_records(spread, partial(_visit_folders, self._connection), _REQUESTS.ddl)
+            busy = replace(self._connection, tasks=min(waiting, self._connection.tasks))
+            spread = visits.repartition(busy.tasks, "folder_id", "page_offset")
+            requests = map_records(spread, partial(_visit_folders, busy), _REQUESTS.ddl)
             made = log.append(requests.withColumn("request_id", F.xxhash64("folder_id", "page_offset", "attempt")))
             found = made.select(F.explode("subfolders").alias("folder_id")).distinct()
             unlisted = found.join(log.read().where("page_offset = 0"), "folder_id", "left_anti")
@@ -110,7 +112,7 @@ class RemoteSource(Source):
 
 
 def _downloader(connection: Connection) -> Callable[[Record], Iterable[bytes]]:
-    client, pacer = connection.client(), connection.pacer()
+    client, pacer = connection.open()
 
     def download(file: Record) -> Iterable[bytes]:
         pacer.wait_turn()
@@ -120,7 +122,7 @@ def _downloader(connection: Connection) -> Callable[[Record], Iterable[bytes]]:
 
 
 def _visit_folders(connection: Connection, visits: Iterator[Record]) -> Iterator[Record]:
-    client, pacer = connection.client(), connection.pacer()
+    client, pacer = connection.open()
     for page in visits:
         for _ in range(connection.pages_per_visit):
             attempts = _request_page(connection, client, pacer, page)

@@ -101,8 +101,8 @@ class FolderHierarchy(StreamJob):
         self._folders = self.table(FOLDER_HIERARCHY, self._combined)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        staged = account_paths(batch.selectExpr("folder_path", "exported_at AS first_staged_at"), self._accounts)
-        arrived = materialize(FOLDER_HIERARCHY.conform(self._combined(FOLDER_HIERARCHY.conform(staged))), "arrived")
+        staged = batch.groupBy("folder_path").agg(F.min("exported_at").alias("first_staged_at"))
+        arrived = materialize(FOLDER_HIERARCHY.conform(account_paths(staged, self._accounts)), "arrived")
         stored = self._folders.read()
         orphans = stored.where("parent_path IS NULL")
         changes = arrived.union(self._linked(arrived, stored.union(arrived))).union(self._linked(orphans, arrived))

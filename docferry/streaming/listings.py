@@ -30,8 +30,8 @@ class FirstSightings(StreamJob):
         self._sightings = self.table(FIRST_SIGHTINGS, self._earliest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = files_and_folders(batch).join(self._known, list(_ITEM), "left_anti")
-        self._sightings.add(self._earliest(FIRST_SIGHTINGS.conform(new)), batch_id)
+        earliest = self._earliest(FIRST_SIGHTINGS.conform(files_and_folders(batch)))
+        self._sightings.add(earliest.join(self._known, list(_ITEM), "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self._sightings.read()

@@ -1 +1,5 @@
 """Made-up tables, stand-in services and comparisons that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.tables")

@@ -62,12 +62,17 @@ def lookup(rows: DataFrame, key: str, *values: str) -> dict:
     return found
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the rows have been collected, as adaptive execution has revised it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """A statement's result in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
