@@ -61,8 +61,14 @@ def change_feed(source_items: DataFrame) -> DataFrame:
     neighbours = {"previous_at": F.lag("listed_at").over(in_order), "next_at": F.lead("listed_at").over(in_order)}
     listings = materialize(source_items.select("listed_at").distinct().withColumns(neighbours), "listings")
 
-    sightings = files_and_folders(source_items).withColumn("seen", ranking(["parent_id", "name", "size", "modified_at"]))
-    roles = "stack(2, if(previous_at IS NULL, NULL, listed_at), seen, NULL, next_at, NULL, seen) AS (night, now, before)"
+    seen = ranking(["parent_id", "name", "size", "modified_at"])
+    sightings = files_and_folders(source_items).withColumn("seen", seen)
+    roles = """
+        stack(2,
+            if(previous_at IS NULL, NULL, listed_at), seen, NULL,
+            next_at, NULL, seen
+        ) AS (night, now, before)
+    """
     change = """
         CASE WHEN before IS NULL THEN 'added'
              WHEN now IS NULL THEN 'removed'

@@ -62,7 +62,7 @@ def overlapping_roots(accounts: DataFrame, file_manifest: DataFrame) -> DataFram
     pairs = prefix_join(inner, "inner_root", roots.selectExpr("root_path AS outer_root"), "outer_root")
     relation = """
         CASE WHEN outer_root = inner_root THEN 'equal'
-             WHEN outer_root = '' OR endswith(outer_root, '/') OR startswith(inner_root, outer_root || '/') THEN 'nested'
+             WHEN right(outer_root, 1) IN ('', '/') OR startswith(inner_root, outer_root || '/') THEN 'nested'
              ELSE 'partial_name' END
     """
     return (

@@ -13,7 +13,7 @@ from docferry.settings import ROOT_ID
 
 
 def unreachable(listing: DataFrame, root_id: str = ROOT_ID) -> DataFrame:
-    """The items with no way up to the root. The ``cause`` is a ``cycle`` if one lies above, else a ``missing_ancestor``."""
+    """The items with no way up to the root, with their ``cause``: a ``cycle`` above, or a ``missing_ancestor``."""
     graph = folder_graph(listing, root_id)
     lost = materialize(graph.chains.join(graph.reached, "id", "left_anti").select("id", "top", "endless"), "lost")
     parents = materialize(

@@ -34,7 +34,8 @@ def retry_verdicts(transfer_calls: DataFrame) -> DataFrame:
 def _verdict(policy: RetryPolicy) -> Column:
     hint = f"if(previous.status = {THROTTLED}, previous.retry_after, NULL)" if policy.obeys_hints else "NULL"
     wait_seconds = f"coalesce({hint}, shiftleft(1L, attempt - 1))"
-    waited_micros = "unix_micros(started_at) - unix_micros(previous.started_at) - coalesce(previous.duration_ms, 0) * 1000"
+    ended_micros = "unix_micros(previous.started_at) + coalesce(previous.duration_ms, 0) * 1000"
+    waited_micros = f"unix_micros(started_at) - ({ended_micros})"
     return F.expr(f"""
         CASE WHEN attempt > {policy.retries} THEN 'over_limit'
              WHEN previous IS NULL THEN 'no_previous'

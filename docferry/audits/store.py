@@ -80,7 +80,8 @@ def folder_findings(folder_manifest: DataFrame, store_objects: DataFrame) -> Dat
 
 def checksum_verdicts(file_manifest: DataFrame, source_blobs: DataFrame, store_objects: DataFrame) -> DataFrame:
     """Whether each copied file's object has the bytes the source has now. Only checksums are shuffled."""
-    at_source = source_blobs.where(f"status = {OK}").selectExpr("document_id", "md5(coalesce(content, X'')) AS source_md5")
+    readable = source_blobs.where(f"status = {OK}")
+    at_source = readable.selectExpr("document_id", "md5(coalesce(content, X'')) AS source_md5")
     in_store = store_objects.selectExpr("object_key", "md5", "true AS stored")
     verdict = """
         CASE WHEN stored IS NULL THEN 'no_object'

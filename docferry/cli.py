@@ -39,12 +39,12 @@ from docferry.sources.tables import DataFolder
 
 DATABASE_VARIABLE = "DOCFERRY_JDBC_URL"
 
-# Each command's job, its help, and whether it needs an account.
+# Each command's jobs, its help, and whether it needs an account.
 _ACCOUNT_COMMANDS = {
-    "backfill-folders": (steps.build_hierarchy, "build folder hierarchies from the folder manifest", False),
-    "backfill-documents": (steps.file_documents, "file unfiled documents into existing folders", False),
-    "rollback": (repair.rollback_account, "remove an account's folders and unfile its documents", True),
-    "rebuild": (repair.rebuild_account, "roll an account back and run both backfills", True),
+    "backfill-folders": ([steps.build_hierarchy], "build folder hierarchies from the folder manifest", False),
+    "backfill-documents": ([steps.file_documents], "file unfiled documents into existing folders", False),
+    "rollback": ([repair.rollback_account], "remove an account's folders and unfile its documents", True),
+    "rebuild": ([repair.rollback_account, repair.backfill], "roll an account back and run both backfills", True),
 }
 
 
@@ -61,10 +61,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of ``docferry.queries`` that takes a data folder."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
+    """Every function of ``docferry.queries`` that takes a data folder."""
+    found = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: query for name, query in functions if name[0] != "_" and "data_dir" in inspect.signature(query).parameters}
+    return {name: query for name, query in functions if "data_dir" in inspect.signature(query).parameters}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     stateful = argparse.ArgumentParser(add_help=False)
-    stateful.add_argument("--state", required=True, metavar="URI", help="where state tables, metrics and issues are kept")
+    stateful.add_argument("--state", required=True, metavar="URI", help="where state, metrics and issues are kept")
     origin = stateful.add_mutually_exclusive_group()
     origin.add_argument("--seed", metavar="URI", help="a folder of <table>.parquet for tables that the state lacks")
     origin.add_argument("--database", action="store_true", help=f"read and update the database at ${DATABASE_VARIABLE}")
@@ -83,10 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     sync.set_defaults(run=_sync)
     _add_sync_options(sync)
 
-    for name, (job, purpose, needs_account) in _ACCOUNT_COMMANDS.items():
+    for name, (jobs, purpose, needs_account) in _ACCOUNT_COMMANDS.items():
         command = commands.add_parser(name, parents=[stateful], help=purpose)
         command.add_argument("--account", required=needs_account, help="the id of the one account to work on")
-        command.set_defaults(run=partial(_for_account, job))
+        command.set_defaults(run=partial(_for_account, jobs))
 
     snapshot = commands.add_parser("snapshot", parents=[stateful], help="validate the state and save it as one version")
     snapshot.add_argument("--to", required=True, metavar="URI")
@@ -114,11 +115,12 @@ def _add_sync_options(sync: argparse.ArgumentParser) -> None:
     sync.add_argument("--run-at", type=datetime.fromisoformat, help="the run's time with a zone, instead of now")
     sync.add_argument("--skip-discovery", action="store_true", help="only finish what earlier runs staged")
     sync.add_argument("--stop-after", choices=[milestone.value for milestone in Milestone])
+    sync.add_argument("--copy-slices", type=int, default=1, help="copy and mark the backlog in this many parts")
     sync.add_argument("--all-formats", action="store_true", help="also detect office, camera, audio and video formats")
     sync.add_argument("--strict", action="store_true", help="refuse manifests that hold an item twice")
-    sync.add_argument("--connections", type=int, default=Connection.tasks, help="tasks that call the REST source at once")
-    sync.add_argument("--call-spacing", type=float, default=Connection.spacing, help="seconds between its calls, overall")
-    sync.add_argument("--retries", type=int, default=SOURCE_POLICY.retries, help="retries per listing, download or upload")
+    sync.add_argument("--connections", type=int, default=Connection.tasks, help="tasks calling the REST source at once")
+    sync.add_argument("--call-spacing", type=float, default=Connection.spacing, help="seconds between any two calls")
+    sync.add_argument("--retries", type=int, default=SOURCE_POLICY.retries, help="retries per page, download or upload")
 
 
 def _state(spark: SparkSession, options: argparse.Namespace) -> AbstractContextManager[StateStore]:
@@ -149,6 +151,7 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
         prefix=options.prefix,
         link_prefix=options.link_prefix,
         formats=ALL_FORMATS if options.all_formats else COMMON_FORMATS,
+        copy_slices=options.copy_slices,
         strict=options.strict,
     )
     destination = Destination(
@@ -163,9 +166,11 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
         run_sync(state, source, destination, settings, discover=not options.skip_discovery, stop_after=stop_after)
 
 
-def _for_account(job: Callable[[StateStore, str], object], spark: SparkSession, options: argparse.Namespace) -> None:
-    with _state(spark, options) as state:
-        job(state, options.account)
+def _for_account(jobs: Sequence[Callable], spark: SparkSession, options: argparse.Namespace) -> None:
+    """A database takes each job's changes in turn: it may refuse a new folder until the old one is gone."""
+    for job in jobs:
+        with _state(spark, options) as state:
+            job(state, options.account)
 
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -57,12 +57,11 @@ def intake_anomalies(file_manifest: DataFrame, accounts: DataFrame, limits: Sens
         return F.when(applies & (score >= limits.min_surprise), F.struct(*fields))
 
     day_no, files = F.col("day_no"), F.col("files")
+    overdue = day_no + tolerated
     findings = F.array(
         finding("bulk_drop", files >= limits.min_bulk_files, day_no, files, _volume_surprise()),
         finding("unusual_mix", F.col("past_nights") > 0, day_no, files, _mix_surprise()),
-        finding(
-            "silence", day_no + tolerated < F.col("next_busy"), day_no + tolerated, F.expr("0L"), tolerated * quiet_surprise
-        ),
+        finding("silence", overdue < F.col("next_busy"), overdue, F.expr("0L"), tolerated * quiet_surprise),
     )
     return (
         nights.where(F.col("past_days") >= limits.min_history_days)

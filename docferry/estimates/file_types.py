@@ -65,7 +65,8 @@ class TypeModel:
     def predict(self, files: DataFrame) -> DataFrame:
         """Add ``predicted_type`` and ``confidence``. A model that saw no examples returns no rows."""
         described = _with_features(files)
-        matching = described.select(*_FEATURES).distinct().selectExpr("*", _CONTEXTS).join(self.rules, ["context", "detail"])
+        contexts = described.select(*_FEATURES).distinct().selectExpr("*", _CONTEXTS)
+        matching = contexts.join(self.rules, ["context", "detail"])
         best = lookup_table(matching, _FEATURES, rule="max(struct(detail > 0, confidence, -detail, predicted_type))")
         return described.join(best, _FEATURES).select(*files.columns, "rule.predicted_type", "rule.confidence")
 

@@ -34,7 +34,8 @@ class KeySummary:
         block_count = max(math.ceil(rows.count() / _KEYS_PER_BLOCK), 1)
         words = F.array(*(F.expr(f"bit_or(shiftleft(1L, {_bit(key, word)}))") for word in range(_WORDS)))
         blocks = rows.groupBy(_block(key, block_count)).agg(words.alias("words"))
-        return cls(write_parquet(blocks.withColumn("block_count", F.lit(block_count).cast("bigint")), path), block_count)
+        blocks = blocks.withColumn("block_count", F.lit(block_count).cast("bigint"))
+        return cls(write_parquet(blocks, path), block_count)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KeySummary:

@@ -33,7 +33,10 @@ def transfer_costs(transfer_calls: DataFrame, file_manifest: DataFrame) -> DataF
     return (
         calls.join(F.broadcast(lines), "operation")
         .groupBy("operation", "base_ms", "ms_per_mb")
-        .agg(F.expr("count(*) AS calls"), F.expr("sqrt(avg(pow(duration_ms - base_ms - ms_per_mb * megabytes, 2))) AS rmse_ms"))
+        .agg(
+            F.expr("count(*) AS calls"),
+            F.expr("sqrt(avg(pow(duration_ms - base_ms - ms_per_mb * megabytes, 2))) AS rmse_ms"),
+        )
         .withColumn("backlog", backlog.scalar())
         .withColumn("backlog_hours", F.expr("(base_ms * backlog.files + ms_per_mb * backlog.megabytes) / 3600000"))
         .select("operation", "calls", "base_ms", "ms_per_mb", "rmse_ms", "backlog_hours")

@@ -18,5 +18,6 @@ def sample_by_account(doc_registry: DataFrame, per_account: int = 5) -> DataFram
     draw = F.row_number().over(Window.partitionBy("account_id").orderBy(F.md5("id"), "id"))
     picks = documents.withColumn("pick_no", draw).where(F.col("pick_no") <= per_account)
     population = F.count("*")
-    weights = documents.groupBy("account_id").agg((population / F.least(population, F.lit(per_account))).alias("weight"))
+    weight = population / F.least(population, F.lit(per_account))
+    weights = documents.groupBy("account_id").agg(weight.alias("weight"))
     return picks.join(weights, "account_id").select("id", "account_id", "document_id", "pick_no", "weight")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +34,13 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder with a new, random name in this one, and remove that folder when the block ends."""
+        own = self._path.suffix(f"/temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._files.delete(own, True)

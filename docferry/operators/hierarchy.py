@@ -31,7 +31,7 @@ def replaced_folders(doc_folders: DataFrame) -> DataFrame:
 
 
 def account_paths(folder_manifest: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Staged folders, created in the store or not, with each ``account_id`` that shows them and their ``path`` there."""
+    """Staged folders, pending or not, with each ``account_id`` that shows them and their ``path`` there."""
     below_customer = folder_manifest.withColumn("path", relative_path("folder_path")).where("path != ''")
     return folders_to_accounts(below_customer, accounts)
 

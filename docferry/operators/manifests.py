@@ -10,10 +10,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.paths import folder_key, slash_count
+from docferry.functions.paths import folder_key, object_key, slash_count
 from docferry.functions.times import parse_instant
 from docferry.operators.numbering import number_rows
-from docferry.operators.rows import lookup_table, upsert
+from docferry.operators.rows import lookup_table
 
 CHECKPOINT_KEY = "last_sync_completed_at"
 
@@ -23,6 +23,13 @@ def pending(manifest: DataFrame) -> DataFrame:
     return manifest.where("NOT processed")
 
 
+def pending_slices(file_manifest: DataFrame, count: int) -> list[DataFrame]:
+    """All pending files, in so many parts. Files that share an object key share a part."""
+    files = pending(file_manifest)
+    part = F.pmod(F.xxhash64(object_key()), F.lit(count))
+    return [files] if count == 1 else [files.where(part == number) for number in range(count)]
+
+
 def creatable_folders(folder_manifest: DataFrame, store_errors: DataFrame) -> DataFrame:
     """The pending folders that the store isn't known to refuse, with their ``depth``."""
     refused = lookup_table(store_errors, ["object_key"])
@@ -87,4 +94,4 @@ def set_checkpoint(sync_state: DataFrame, run_at: datetime) -> DataFrame:
         F.lit(run_at.astimezone(timezone.utc).isoformat()).alias("value"),
         F.lit(run_at).alias("updated_at"),
     )
-    return upsert(sync_state, entry, "key")
+    return sync_state.where(F.col("key") != CHECKPOINT_KEY).unionByName(entry)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.expressions import named
+
 # Hashes of this many keys make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -44,18 +46,17 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> Dat
     shuffles. Grouping by a struct stops Spark from reusing the aggregation's partitioning instead.
     """
     key = F.struct(*keys).alias("lookup_key")
-    values = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-    grouped = rows.groupBy(key).agg(*values) if values else rows.select(key).distinct()
+    grouped = rows.groupBy(key).agg(*named(aggregates)) if aggregates else rows.select(key).distinct()
     return grouped.select("lookup_key.*", *aggregates)
 
 
-def prefilter(wide: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def prefilter(wide: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
     """Drop rows that can't match ``wanted`` before a join has to shuffle them.
 
-    The wanted keys are counted first. If they are few, their 8-byte hashes are broadcast into the
-    scan; otherwise ``wide`` is returned whole. Either way the join that follows decides.
+    If the wanted rows are few, the 8-byte hashes of their keys are broadcast into the scan;
+    otherwise ``wide`` is returned whole. Either way the join that follows decides.
     """
-    if wanted.count() > max_keys:
+    if wanted_count > MAX_BROADCAST_KEYS:
         return wide
     hashes = wanted.select(F.xxhash64(key).alias("wanted_hash"))
     return wide.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")

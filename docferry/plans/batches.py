@@ -20,7 +20,8 @@ def file_batches(file_manifest: DataFrame, after_id: int = 0, size: int = FILE_B
     numbered = number_rows(pending(file_manifest).where(F.col("id") > after_id).select("id", "size_bytes"), ["id"])
     # A batch's last file also counts towards the next batch, as its cursor.
     members = numbered.select(_batch_no("row_no", size), "id", "size_bytes")
-    cursors = numbered.where(F.col("row_no") % size == 0).select(_batch_no("row_no + 1", size), F.col("id").alias("cursor"))
+    last_files = numbered.where(F.col("row_no") % size == 0)
+    cursors = last_files.select(_batch_no("row_no + 1", size), F.col("id").alias("cursor"))
     return (
         members.unionByName(cursors, allowMissingColumns=True)
         .groupBy("batch_no")

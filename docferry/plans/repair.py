@@ -58,7 +58,7 @@ def adopt_replaced_folders(state: StateStore) -> list[steps.StepResult]:
 
     def repoint(table: Table, pointer: str) -> steps.StepResult:
         def move(rows: DataFrame) -> DataFrame:
-            matched = rows.join(successors, F.col(pointer) == F.col("deleted_id"), "left")
+            matched = rows.join(successors, F.expr(f"{pointer} = deleted_id AND id != replacement_id"), "left")
             moved = matched.withColumn(pointer, F.coalesce("replacement_id", pointer))
             return moved.withColumnRenamed("deleted_id", "moved_from")
 

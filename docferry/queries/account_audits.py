@@ -66,7 +66,8 @@ OVERLAPPING_ACCOUNT_ROOTS_SQL = """
                 WHEN right(o.root_path, 1) IN ('', '/') OR i.root_path[length(o.root_path) + 1] = '/' THEN 'nested'
                 ELSE 'partial_name' END AS relation,
            (SELECT count(*) FROM file_manifest WHERE starts_with(folder_path || '/', i.root_path)) AS shared_files
-    FROM accounts o JOIN accounts i ON starts_with(i.root_path, o.root_path) AND (o.root_path, o.id) < (i.root_path, i.id)
+    FROM accounts o
+    JOIN accounts i ON starts_with(i.root_path, o.root_path) AND (o.root_path, o.id) < (i.root_path, i.id)
 """
 
 
@@ -82,7 +83,9 @@ NEAR_MISS_ACCOUNT_ROOTS_SQL = sql.chain(
         SELECT id AS account_id, root_path, {sql.lower_ascii("rtrim(root_path, '/')")} AS a FROM accounts
         WHERE root_path IS NOT NULL AND NOT EXISTS (FROM folder_manifest WHERE {sql.OWNS_FILE})
     """,
-    tops=f"SELECT DISTINCT folder_path, {sql.lower_ascii('folder_path')} AS b FROM folder_manifest WHERE {sql.DEPTH} = 1",
+    tops=f"""
+        SELECT DISTINCT folder_path, {sql.lower_ascii("folder_path")} AS b FROM folder_manifest WHERE {sql.DEPTH} = 1
+    """,
     select="""
         SELECT account_id, folder_path, root_path, (a <> b)::INTEGER AS distance
         FROM idle JOIN tops ON levenshtein(a, b) <= 4

@@ -37,7 +37,7 @@ _BROKEN_WHEN = {
                               AND o.document_id = r.document_id AND o.account_id = r.account_id)""",
     ("doc_folders", "unknown_account"): _UNKNOWN_ACCOUNT,
     ("doc_folders", "unknown_parent"): "parent_id NOT IN (SELECT id FROM doc_folders)",
-    ("doc_folders", "foreign_parent"): "account_id <> (SELECT p.account_id FROM doc_folders p WHERE p.id = r.parent_id)",
+    ("doc_folders", "foreign_parent"): "account_id <> (SELECT account_id FROM doc_folders WHERE id = r.parent_id)",
     ("doc_folders", "deleted_parent"): "parent_id IN (SELECT p.id FROM doc_folders p WHERE p.deleted_at IS NOT NULL)",
 }
 

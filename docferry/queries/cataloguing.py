@@ -67,7 +67,9 @@ _SHOW_FOLDERS = """
 """
 
 BACKFILL_FOLDERS_SQL = sql.chain(built=sql.built_folders(), select=_SHOW_FOLDERS)
-BACKFILL_FOLDERS_ONE_ACCOUNT_SQL = sql.chain(built=sql.built_folders(scope=sql.IN_LARGEST_ACCOUNT), select=_SHOW_FOLDERS)
+BACKFILL_FOLDERS_ONE_ACCOUNT_SQL = sql.chain(
+    built=sql.built_folders(scope=sql.IN_LARGEST_ACCOUNT), select=_SHOW_FOLDERS
+)
 
 
 def backfill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,9 @@ def rollback_account(spark: SparkSession, data_dir: str, account_id: str | None
     """Undo both backfills for one account, by default the largest, and return what is left of both tables."""
     state = Workspace(spark, data_dir).state
     repair.rollback_account(state, account_id or _largest_account(state))
-    folders = state[DOC_FOLDERS].selectExpr("'doc_folders' AS table_name", "id", "account_id", "parent_id AS folder_ref")
+    folders = state[DOC_FOLDERS].selectExpr(
+        "'doc_folders' AS table_name", "id", "account_id", "parent_id AS folder_ref"
+    )
     return folders.union(state[DOC_REGISTRY].selectExpr("'doc_registry'", "id", "account_id", "folder_id"))
 
 

@@ -54,7 +54,8 @@ TRANSFER_FILES_SQL = sql.chain(
     tried=sql.transfers(),
     kept="SELECT object_key, outcome, arg_max(bytes, id) AS held FROM tried WHERE outcome = 'copied' GROUP BY ALL",
     select="""
-        SELECT id, document_id, object_key, outcome, if(outcome = 'copied', detected_type, content_type) AS content_type,
+        SELECT id, document_id, object_key, outcome,
+               if(outcome = 'copied', detected_type, content_type) AS content_type,
                md5(held) AS stored_md5, octet_length(held) AS stored_bytes
         FROM tried LEFT JOIN kept USING (object_key, outcome)
     """,
@@ -62,7 +63,7 @@ TRANSFER_FILES_SQL = sql.chain(
 
 
 def store_inventory(spark: SparkSession, data_dir: str, settings: RunSettings = REHEARSAL) -> DataFrame:
-    """Create and copy all that is pending, and derive the store's new contents from the receipts, without listing it."""
+    """Create and copy all that is pending, and tell the store's new contents from receipts, without listing it."""
     work = Workspace(spark, data_dir)
     destination = work.destination(inventory=True)
     steps.create_folders(work.state, destination)

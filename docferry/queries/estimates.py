@@ -69,7 +69,8 @@ def predict_file_types(spark: SparkSession, data_dir: str, cutoff: datetime = TR
     location = scratch_path(spark, "type-model")
     training, others = file_types.split_by_time(DataFolder(spark, data_dir)[FILE_MANIFEST], cutoff)
     predicted = file_types.TypeModel.train(training, f"{location}/rules").predict(others)
-    predicted = materialize(predicted.select("document_id", "actual_type", "predicted_type", "confidence"), "predictions")
+    predicted = predicted.select("document_id", "actual_type", "predicted_type", "confidence")
+    predicted = materialize(predicted, "predictions")
     held_out_files, accuracy = write_parquet(file_types.accuracy(predicted), f"{location}/accuracy").first()
     log.info("accuracy on %d held-out files: %s", held_out_files, accuracy)
     return predicted

@@ -83,7 +83,8 @@ def carry_over_work(spark: SparkSession, data_dir: str, settings: RunSettings =
 
 CARRY_OVER_WORK_SQL = sql.chain(
     waiting=f"""
-        SELECT 'create' AS stage, folder_id AS item_id, exported_at AS staged_at FROM folder_manifest WHERE NOT processed
+        SELECT 'create' AS stage, folder_id AS item_id, exported_at AS staged_at
+        FROM folder_manifest WHERE NOT processed
         UNION ALL
         SELECT 'copy', document_id, exported_at FROM file_manifest WHERE NOT processed
         UNION ALL

@@ -40,5 +40,5 @@ ADOPT_REPLACED_FOLDERS_SQL = """
           SELECT 'doc_registry', id, folder_id FROM doc_registry WHERE deleted_at IS NULL) r
     JOIN doc_folders gone ON gone.id = pointer AND gone.deleted_at IS NOT NULL
     JOIN doc_folders heir ON heir.account_id = gone.account_id AND heir.path = gone.path AND heir.deleted_at IS NULL
-    GROUP BY ALL
+    GROUP BY ALL HAVING moved_to <> r.id
 """

@@ -21,7 +21,7 @@ def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 FILE_DRIFT_SQL = f"""
     SELECT document_id, t.item_id IS NULL AS missing, coalesce(name <> filename, false) AS renamed,
            coalesce(path <> folder_path, false) AS moved,
-           coalesce(size <> size_bytes, false) OR coalesce({sql.instant("t.modified_at")} > m.modified_at, false) AS edited,
+           coalesce(size <> size_bytes OR {sql.instant("t.modified_at")} > m.modified_at, false) AS edited,
            name AS current_name, path AS current_path
     FROM file_manifest m LEFT JOIN ({sql.tree()}) t ON t.type = 'file' AND t.item_id = document_id
     WHERE missing OR renamed OR moved OR edited

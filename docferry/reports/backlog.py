@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.expressions import named
 from docferry.functions.times import EPOCH, elapsed, parse_instant
 from docferry.operators import registry
 from docferry.operators.manifests import CHECKPOINT_KEY, creatable_folders, pending
@@ -16,7 +17,9 @@ from docferry.operators.rows import live, lookup_table
 from docferry.settings import RunSettings
 
 
-def status(sync_state: DataFrame, file_manifest: DataFrame, folder_manifest: DataFrame, store_errors: DataFrame) -> DataFrame:
+def status(
+    sync_state: DataFrame, file_manifest: DataFrame, folder_manifest: DataFrame, store_errors: DataFrame
+) -> DataFrame:
     """One row: the last sync, both backlogs, and the depth at which creating folders will start.
 
     Without a readable checkpoint, the last sync is taken to be the last time anything was staged.
@@ -66,7 +69,7 @@ def progress_by_account(
         "copied_files": "count_if(processed)",
         "pending_bytes": "sum(if(processed, 0, size_bytes))",
     }
-    per_folder = file_manifest.groupBy("folder_path").agg(*(F.expr(sql).alias(name) for name, sql in file_totals.items()))
+    per_folder = file_manifest.groupBy("folder_path").agg(*named(file_totals))
     files = totals_by_root(per_folder, accounts, list(file_totals))
     documents = live(doc_registry).groupBy("account_id").agg(
         F.count("*").alias("documents"), F.count("folder_id").alias("filed"), F.count("enqueued_at").alias("queued")
@@ -82,7 +85,9 @@ def progress_by_account(
     )
 
 
-def queue_load(doc_registry: DataFrame, accounts: DataFrame, file_manifest: DataFrame, settings: RunSettings) -> DataFrame:
+def queue_load(
+    doc_registry: DataFrame, accounts: DataFrame, file_manifest: DataFrame, settings: RunSettings
+) -> DataFrame:
     """What waits for downstream processing per match group and priority, once a run has grouped and queued."""
     unprocessed = live(doc_registry).where(F.col("status") == registry.NEW_STATUS)
     grouped = registry.propagate_groups(unprocessed, accounts)

@@ -10,6 +10,8 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from itertools import islice
 from pathlib import Path
 from typing import Any
@@ -17,10 +19,10 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docferry.functions.expressions import named
 from docferry.locations import Location
 
 Record = dict[str, Any]
@@ -28,13 +30,27 @@ Record = dict[str, Any]
 _RECORDS_PER_BATCH = 512
 _shipped: set[tuple[str, str]] = set()
 _shipping = threading.Lock()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder that ``spark.checkpoint.dir`` names.
+    """A new path in the shared folder that ``spark.checkpoint.dir`` names."""
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
-    Only a single-machine session may leave that setting out.
-    """
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends. Nothing that outlives it may read them."""
+    with Location(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder. Only a single-machine session needn't name one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -42,7 +58,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="docferry-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/docferry-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/docferry-{context.applicationId}"
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -63,13 +79,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Attach SQL aggregates that are computed as the rows are written, without a second pass."""
     observation = Observation()
-    return rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), observation
+    return rows.observe(observation, *named(aggregates)), observation
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, wait for all and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -86,7 +102,7 @@ def ship_package(spark: SparkSession, package: str) -> None:
             with zipfile.ZipFile(content, "w") as archive:
                 for module in sorted(folder.rglob("*.py")):
                     archive.writestr(module.relative_to(folder.parent).as_posix(), module.read_bytes())
-            target = Location(spark, scratch_path(spark, "code") + ".zip")
+            target = Location(spark, f"{_application_folder(spark)}/code-{uuid.uuid4().hex}.zip")
             target.create(content.getvalue())
             context.addPyFile(target.qualified())
         _shipped.add((context.applicationId, package))

@@ -24,6 +24,8 @@ class RunSettings:
         source_label: The registry's ``source`` for documents that came through the sync.
         priority: The queue priority of such documents.
         formats: The signatures by which content types are detected.
+        copy_slices: In how many parts the pending files are copied and marked. A crash repeats at
+            most one part, but each part rewrites the manifest, so this is for long first loads.
         strict: Whether an item staged twice stops the run instead of causing a warning.
     """
 
@@ -34,8 +36,11 @@ class RunSettings:
     source_label: str = "GCS"
     priority: int = 2
     formats: Formats = COMMON_FORMATS
+    copy_slices: int = 1
     strict: bool = False
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is None:
             raise ValueError("run_at needs a time zone")
+        if self.copy_slices < 1:
+            raise ValueError("copy_slices must be at least 1")

@@ -78,5 +78,7 @@ class Destination:
         files = self.file_receipts.read().where("result = 'written'")
         folders = self.folder_receipts.read().where("cause IS NULL").withColumn("size_bytes", F.lit(0))
         writes = STORE_OBJECTS.conform(files).union(STORE_OBJECTS.conform(folders))
-        last = writes.groupBy("object_key").agg(F.expr("max(struct(written_at, size_bytes, content_type, md5)) AS last"))
+        last = writes.groupBy("object_key").agg(
+            F.expr("max(struct(written_at, size_bytes, content_type, md5)) AS last")
+        )
         return upsert(self._inventory, last.select("object_key", "last.*"), "object_key")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from docferry.sources.base import Downloads, Listing, Source
 from docferry.sources.calls import OK, ServiceError
 from docferry.sources.pages import read_pages
 
+# Writing objects is bound by calls rather than bytes, and a lost task has to repeat all of its calls.
+FILES_PER_TASK = 10_000
+
 
 class LandedSource(Source):
     """Listings in a ``source_items`` table, of which the newest counts, and contents in ``source_blobs``."""
@@ -28,10 +32,9 @@ class LandedSource(Source):
         return files.join(self._blobs.where(f"status = {OK}"), "document_id", "left_semi")
 
     def distribute(self, files: DataFrame) -> DataFrame:
-        # Writing objects is bound by calls, not bytes, so small partitions must not be merged.
-        spark = files.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        blobs = prefilter(self._blobs, files, "document_id")
+        count = files.count()
+        tasks = max(math.ceil(count / FILES_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)
+        blobs = prefilter(self._blobs, files, "document_id", count)
         return files.repartition(tasks, "document_id").join(blobs, "document_id", "left")
 
     def downloads(self) -> Downloads:

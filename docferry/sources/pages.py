@@ -67,7 +67,7 @@ class Pages:
             F.expr("sum(requests) AS requests"),
             F.expr("max(last_offset) IS NOT NULL AS ended"),
         )
-        outcome = "CASE WHEN failed_offset IS NOT NULL THEN 'abandoned' WHEN ended THEN 'complete' ELSE 'unfinished' END"
+        outcome = "if(ended, if(failed_offset IS NULL, 'complete', 'abandoned'), 'unfinished')"
         return totals.selectExpr(
             "folder_id", f"{outcome} AS outcome", "pages", "entries", "failed_offset", "failed_status", "requests"
         )

@@ -34,7 +34,13 @@ FILE_OUTCOMES = Table(
 
 FOLDER_HIERARCHY = Table(
     "folder_hierarchy",
-    {"account_id": "string", "path": "string", "name": "string", "parent_path": "string", "first_staged_at": "timestamp"},
+    {
+        "account_id": "string",
+        "path": "string",
+        "name": "string",
+        "parent_path": "string",
+        "first_staged_at": "timestamp",
+    },
 )
 
 
@@ -42,7 +48,12 @@ class FileTransfers(StreamJob):
     """Copies pending files as they are staged. Of the files that share a key, the highest id's bytes stay."""
 
     def __init__(
-        self, spark: SparkSession, location: str, source: Source, destination: Destination, formats: Formats = COMMON_FORMATS
+        self,
+        spark: SparkSession,
+        location: str,
+        source: Source,
+        destination: Destination,
+        formats: Formats = COMMON_FORMATS,
     ):
         super().__init__(spark, location)
         self._source = source
@@ -70,9 +81,14 @@ class FileTransfers(StreamJob):
 
 
 class Registrations(StreamJob):
-    """Registers, groups and queues copied files as they arrive. Its table holds the registry rows it adds."""
+    """Registers, groups and queues copied files as they arrive. Its table holds the registry rows it adds.
+
+    Each batch is a run of its own, so its time replaces the ``run_at`` of the settings.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, accounts: DataFrame, doc_registry: DataFrame, settings: RunSettings):
+    def __init__(
+        self, spark: SparkSession, location: str, accounts: DataFrame, doc_registry: DataFrame, settings: RunSettings
+    ):
         super().__init__(spark, location)
         self._accounts = accounts
         self._doc_registry = doc_registry

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from docferry.runtime import temporary_scratch
 from docferry.schemas import Table
 from docferry.sources.tables import VersionedTable
 
@@ -45,7 +46,8 @@ class MergedTable:
         elif not self._merge or len(self._stored.tags()) < self._compact_after:
             self._stored.append(rows, str(batch_id))
         else:
-            self._stored.replace(self._merge(self._stored.read().union(self._stored.table.conform(rows))), str(batch_id))
+            everything = self._stored.read().union(self._stored.table.conform(rows))
+            self._stored.replace(self._merge(everything), str(batch_id))
 
 
 class StreamJob(ABC):
@@ -75,8 +77,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``"5 minutes"``, or else stop after what is there now."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scratch(self.spark):
+                self.process(batch, batch_id)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process)
         return writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:

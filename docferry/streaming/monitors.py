@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.functions.expressions import named
 from docferry.functions.paths import object_key
 from docferry.functions.times import MICROSECOND, elapsed, utc_day
 from docferry.operators.prefixes import files_to_accounts
@@ -21,15 +22,19 @@ _INTAKE_TOTALS = {
     "pending_files": "count_if(NOT processed)",
 }
 
-ACCOUNT_INTAKE = Table("account_intake", {"account_id": "string", "day": "date", **dict.fromkeys(_INTAKE_TOTALS, "bigint")})
+ACCOUNT_INTAKE = Table(
+    "account_intake", {"account_id": "string", "day": "date", **dict.fromkeys(_INTAKE_TOTALS, "bigint")}
+)
 
-CALL_HEALTH = Table("call_health", {"window_start": "timestamp", "operation": "string", **dict.fromkeys(CALL_TOTALS, "bigint")})
+CALL_HEALTH = Table(
+    "call_health", {"window_start": "timestamp", "operation": "string", **dict.fromkeys(CALL_TOTALS, "bigint")}
+)
 
 WRITE_NOTICES = Table("write_notices", {"object_key": "string", "written_at": "timestamp"})
 
 COPY_VERDICTS = Table(
     "copy_verdicts",
-    {"id": "bigint", "document_id": "string", "object_key": "string", "exported_at": "timestamp", "written_at": "timestamp"},
+    {"id": "bigint", "document_id": "string", "exported_at": "timestamp", **WRITE_NOTICES.types},
 )
 
 
@@ -45,8 +50,7 @@ class AccountIntake(StreamJob):
         return stream.select("folder_path", utc_day("exported_at").alias("day"), "size_bytes", "processed")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        totals = (F.expr(sql).alias(name) for name, sql in _INTAKE_TOTALS.items())
-        per_folder = batch.groupBy("folder_path", "day").agg(*totals)
+        per_folder = batch.groupBy("folder_path", "day").agg(*named(_INTAKE_TOTALS))
         self._totals.add(self._summed(files_to_accounts(per_folder, self._accounts, "left")), batch_id)
 
     def result(self) -> DataFrame:
@@ -78,7 +82,7 @@ class CallHealth(StreamJob):
         return (
             stream.dropDuplicates(["call_id", "started_at"])
             .groupBy(F.window("started_at", self._window), "operation")
-            .agg(*(F.expr(sql).alias(name) for name, sql in CALL_TOTALS.items()))
+            .agg(*named(CALL_TOTALS))
             .withColumn("window_start", F.col("window.start"))
         )
 

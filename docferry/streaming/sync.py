@@ -48,7 +48,7 @@ class ContinuousSync(StreamJob):
         self._destination = destination
         self._settings = settings
         self._landed = self.table(SOURCE_ITEMS)
-        self._runs = self.table(RUNS, lambda runs: runs.groupBy("listed_micros").agg(F.max("batch_id").alias("batch_id")))
+        self._runs = self.table(RUNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._runs.has(batch_id):
@@ -78,7 +78,7 @@ class ContinuousSync(StreamJob):
 
     def _finished_runs(self) -> dict[int, int]:
         """For each listing, the batch in which it was last run."""
-        return dict(self._runs.read().collect())
+        return dict(self._runs.read().groupBy("listed_micros").max("batch_id").collect())
 
     def _state_after(self, runs: dict[int, int]) -> StateStore:
         if not runs:

@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from docferry.runtime import ship_package
 from docferry.session import build_session
 from tests.support.odd_tables import write_odd_tables
+from tests.support.tables import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def checked_writes(monkeypatch):
+    """Checks the plan of every table that is written during a test."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the test ends."""

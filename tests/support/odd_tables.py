@@ -134,8 +134,9 @@ class _OddTables:
             for offset in range(0, len(entries) + self.pick([0, 1, 7]), size):
                 whole = json.dumps({"offset": offset, "limit": size, "entries": entries[offset : offset + size]})
                 # These bodies are corrupted on purpose.
-                broken = [whole[:-1], whole[:-9], whole + "}", f"[{whole}]", "{'entries': []}", '{"entries": {}}', "", None]
-                final = (200, whole) if folder == "0" else self.pick([(200, whole)] * 9 + [(200, self.pick(broken)), (None, whole)])
+                broken = [whole[:-1], whole[:-9], whole + "}", f"[{whole}]", "{'entries': []}", '{"entries": {}}', ""]
+                bad = [] if folder == "0" else [(200, self.pick([*broken, None])), (None, whole)]
+                final = self.pick([(200, whole)] * 9 + bad)
                 for attempt, reply in enumerate([(503, "{}")] * self.pick([0, 0, 1]) + [final]):
                     rows.append((len(rows), folder, offset, size, attempt, NIGHT, *reply))
         return self._repeating(rows)
@@ -145,7 +146,8 @@ class _OddTables:
 
     def _document(self, number: int) -> tuple:
         document_id = self.pick([None, *[str(self.random.randrange(260))] * 9])
-        described = ("name", None, self._time(), self.pick(SIZES), "upload", self.pick([None, *[self._account_id()] * 9]))
+        account_id = self.pick([None, *[self._account_id()] * 9])
+        described = ("name", None, self._time(), self.pick(SIZES), "upload", account_id)
         folder_id = self.pick([None, f"folder-{self.random.randrange(95)}"])
         handled = (self.pick(["New", "New", "new", "Done", None]), folder_id, self.pick([None, None, "", "by hand"]))
         queue = (self._sometimes(self._time()), self.pick([None, 2, 5]))
@@ -153,7 +155,8 @@ class _OddTables:
 
     def _application_folder(self, number: int) -> tuple:
         names = [self.pick(NAMES[:3] * 6 + [""]) for _ in range(self.pick([1, 1, 2, 3]))]
-        parent_id = self.pick([None, None, *(f"folder-{n}" for n in (number - 1, number + 1, self.random.randrange(95)))])
+        nearby = (f"folder-{other}" for other in (number - 1, number + 1, self.random.randrange(95)))
+        parent_id = self.pick([None, None, *nearby])
         return f"folder-{number}", self._account_id(), names[-1], "/".join(names), parent_id, self._sometimes(NIGHT)
 
     def _object(self, key: str) -> tuple:
@@ -164,4 +167,5 @@ class _OddTables:
         subject = (self.pick(["download", "upload", "create_folder"]), self.pick("12345"), self.random.randrange(6))
         started_at = NIGHT + timedelta(seconds=self.pick([0, 1, 2, 3, 5, 9, 600, -1]))
         status = self.pick([None, 200, 200, 404, 409, 429, 429, 502, 503])
-        return number, NIGHT, *subject, started_at, status, self.pick([None, 0, 3]), self.pick([None, 0, 1000]), self.pick(SIZES)
+        retry_after, duration_ms = self.pick([None, 0, 3]), self.pick([None, 0, 1000])
+        return number, NIGHT, *subject, started_at, status, retry_after, duration_ms, self.pick(SIZES)

@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from docferry.plans.sync import RunReport, run_sync
 from docferry.queries.workspace import with_folder_path
@@ -66,8 +66,12 @@ def blob_rows(blobs: dict[str, bytes | int]) -> list[tuple]:
     return [(id_, None, answer) if isinstance(answer, int) else (id_, answer, 200) for id_, answer in blobs.items()]
 
 
-def landed(spark: SparkSession, items: list[tuple] = ITEMS, blobs: dict[str, bytes | int] = BLOBS) -> LandedSource:
-    return LandedSource(frame(spark, SOURCE_ITEMS, listed(items)), frame(spark, SOURCE_BLOBS, blob_rows(blobs)))
+def landed_tables(spark: SparkSession, items=ITEMS, blobs=BLOBS) -> tuple[DataFrame, DataFrame]:
+    return frame(spark, SOURCE_ITEMS, listed(items)), frame(spark, SOURCE_BLOBS, blob_rows(blobs))
+
+
+def landed(spark: SparkSession, items=ITEMS, blobs=BLOBS) -> LandedSource:
+    return LandedSource(*landed_tables(spark, items, blobs))
 
 
 def sync(state: StateStore, items=ITEMS, blobs=BLOBS, run_at: datetime = NIGHT, **options) -> RunReport:

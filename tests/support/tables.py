@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
@@ -31,7 +32,8 @@ Rows = Iterable[tuple | Mapping]
 def arrow_table(table: Table, rows: Rows) -> pa.Table:
     """Rows given as dicts or as tuples of leading columns; whatever is left out is null."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.types.items()})
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows], schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Rows) -> DataFrame:
@@ -48,9 +50,11 @@ def read_rows(data_dir: str, table: Table) -> list[dict]:
 
 
 def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
-    """The rows as a multiset of tuples, with times in UTC and floats cut to seven digits."""
+    """The rows as a multiset of tuples, with times in UTC and floats cut to seven digits. Checks the plan too."""
     if isinstance(rows, DataFrame):
-        rows = (rows.selectExpr(*columns) if columns else rows).toArrow()
+        rows = rows.selectExpr(*columns) if columns else rows
+        assert_scalable(rows)
+        rows = rows.toArrow()
     return Counter(zip(*([_comparable(value) for value in column.to_pylist()] for column in rows.columns)))
 
 
@@ -67,6 +71,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """No plan may pair all rows with all others, or call Python for a column."""
+    assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython", physical_plan(rows))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """A statement's result in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -77,7 +77,7 @@ def test_sketches_keep_their_bounds_with_far_more_keys_than_counters(spark):
     items = spark.range(300_000, numPartitions=7).selectExpr(
         "'file' AS type",
         "string(id % 170000) AS item_id",
-        "string(CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN int(sqrt(id % 1000)) ELSE id + 100 END) AS parent_id",
+        "string(if(id % 3 = 0, -1, if(id % 10 = 1, int(sqrt(id % 1000)), id + 100))) AS parent_id",
         "timestamp_seconds(id div 100000) AS listed_at",
     )
     sightings = items.toArrow().to_pylist()
@@ -160,8 +160,8 @@ def test_a_forecast_needs_two_weeks_of_history(spark, history_days, forecast_day
 
 
 def test_transfer_costs_need_two_different_sizes(spark):
-    points = [("download", 300, 1_000_000), ("download", 700, 3_000_000), ("upload", 5, 100_000), ("upload", 9, 100_000)]
-    calls = [(id_, NIGHT, operation, "7", 0, NIGHT, 200, None, *point) for id_, (operation, *point) in enumerate(points)]
+    points = [("download", 300, 10**6), ("download", 700, 3 * 10**6), ("upload", 5, 10**5), ("upload", 9, 10**5)]
+    calls = [(id_, NIGHT, kind, "7", 0, NIGHT, 200, None, *point) for id_, (kind, *point) in enumerate(points)]
     costs = regressions.transfer_costs(frame(spark, TRANSFER_CALLS, calls * 2), FILE_MANIFEST.empty(spark))
     assert bag(costs) == Counter([("download", 2, 100, 200, 0, 0), ("upload", 2, None, None, None, None)])
 
@@ -172,14 +172,15 @@ def test_planted_anomalies_are_found_and_ordinary_nights_are_not(spark):
     files = [file for customer in customers for file in staged(90, 2000, customer)]
     for days_ago in range(90):
         for customer in customers:
-            resting = days_ago % 7 > 4 or (customer == "Silent" and days_ago < 21) or (customer == "Sparse" and days_ago % 30)
+            resting = days_ago % 7 > 4 or {"Silent": days_ago < 21, "Sparse": days_ago % 30}.get(customer)
             if not resting:
                 files += staged(days_ago, noise.randrange(5, 30), customer)
                 files += staged(days_ago, noise.randrange(3), customer, "image/png")
     files += staged(10, 900, "Bulk") + staged(10, 50, "Bulk", "image/png") + staged(3, 25, "Mixed", "application/zip")
     accounts = frame(spark, ACCOUNTS, [(customer, f"Clients/{customer}/") for customer in customers])
 
-    found = lookup(anomalies.intake_anomalies(frame(spark, FILE_MANIFEST, files), accounts), "account_id", "kind", "day")
+    flags = anomalies.intake_anomalies(frame(spark, FILE_MANIFEST, files), accounts)
+    found = lookup(flags, "account_id", "kind", "day")
     kind, day = found.pop("Silent")
     assert kind == "silence" and 7 <= (NIGHT.date() - day).days <= 16
     assert found == {

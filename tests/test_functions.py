@@ -55,7 +55,8 @@ def test_extension_lowers_only_ascii(spark):
 def test_accepted_times_agree_with_the_standard_library(spark):
     clocks = ["T00:00", " 23:59", "T10:15:07", "T10:15:07.5", "T10:15:07.123456789"]
     zones = ["", "Z", "+00:00", "-00:30", "+05:45", "-23:59"]
-    texts = [day + rest for day in ("2024-02-29", "1500-01-01") for rest in ["", *(c + z for c in clocks for z in zones)]]
+    endings = ["", *(clock + zone for clock in clocks for zone in zones)]
+    texts = [day + ending for day in ("2024-02-29", "1500-01-01") for ending in endings]
     parsed = {text: datetime.fromisoformat(text) for text in texts}
     expected = {text: value if value.tzinfo else value.replace(tzinfo=timezone.utc) for text, value in parsed.items()}
     assert evaluate(spark, "string", texts, parse_instant("x")) == expected

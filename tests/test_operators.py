@@ -10,7 +10,7 @@ from docferry.audits.ownership import near_miss_roots
 from docferry.operators import chains
 from docferry.operators.numbering import number_rows
 from docferry.operators.prefixes import prefix_join
-from docferry.operators.rows import first_by, prefilter, row_changes
+from docferry.operators.rows import MAX_BROADCAST_KEYS, first_by, prefilter, row_changes
 from docferry.operators.walk import walk
 from docferry.runtime import materialize
 from docferry.schemas import ACCOUNTS, FOLDER_MANIFEST, SOURCE_ITEMS, Table
@@ -81,8 +81,8 @@ def test_first_by_sorts_nulls_last(spark):
 
 def test_prefilter_broadcasts_only_a_counted_few(spark):
     wide, wanted = spark.range(100), spark.range(3)
-    assert prefilter(wide, wanted, "id", max_keys=3).count() == 3
-    assert prefilter(wide, wanted, "id", max_keys=2) is wide
+    assert prefilter(wide, wanted, "id", 3).count() == 3
+    assert prefilter(wide, spark.range(MAX_BROADCAST_KEYS + 1), "id", MAX_BROADCAST_KEYS + 1) is wide
 
 
 def test_row_changes_tell_null_values_from_absent_rows(spark):
@@ -114,7 +114,7 @@ def test_a_loop_does_not_cut_short_a_chain_that_just_outlasts_a_pass(spark, leng
 
 def test_ancestors_stop_before_a_repeat(spark, parents):
     lines = {node: chain_of(node, parents)[0] for node in parents}
-    expected = Counter((node, above, steps) for node, line in lines.items() for steps, above in enumerate(line) if steps)
+    expected = Counter((node, line[steps], steps) for node, line in lines.items() for steps in range(1, len(line)))
     links = frame(spark, LINKS, parents.items())
     assert bag(chains.ancestors(links).where("ancestor_id NOT BETWEEN 990 AND 999")) == expected
 
@@ -155,7 +155,8 @@ def walk_level_by_level(rows, root, prefix):
 def test_walk_of_a_tangled_listing(spark, seed, root, prefix):
     pick = random.Random(seed).choice
     ids = [str(number) for number in range(60)]
-    rows = [(pick(ids), pick(ids), pick(["folder", "folder", "file"]), pick(["a", "a b", "a!", "b"])) for _ in range(220)]
+    kinds, names = ["folder", "folder", "file"], ["a", "a b", "a!", "b"]
+    rows = [(pick(ids), pick(ids), pick(kinds), pick(names)) for _ in range(220)]
     rows += [(pick(ids), root, "folder", name) for name in ("a", "a", "a b")]
     expected = walk_level_by_level(rows, root, prefix)
     items = walk(frame(spark, SOURCE_ITEMS, rows), root, prefix).items()

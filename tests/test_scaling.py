@@ -31,7 +31,7 @@ HOT_JOINS = {
     ).files(),
     "retries to earlier attempts": lambda hot, even: retry_verdicts(
         TRANSFER_CALLS.conform(
-            hot.selectExpr("id AS call_id", "item_id", "'upload' AS operation", "now() AS run_at", "sign(id) AS attempt")
+            hot.selectExpr("id AS call_id", "item_id", "'copy' AS operation", "now() AS run_at", "sign(id) AS attempt")
         )
     ),
 }

@@ -179,6 +179,7 @@ def test_a_late_row_of_an_earlier_listing_is_synced_as_if_it_had_been_on_time(sp
     assert new_file() == Counter([("draft.pdf", second)])
 
     state = new_job().state()
-    assert office.documents(state) == office.DOCUMENTS + Counter([("f8", "A", "application/pdf", "Tax/2024", "G1", True)])
+    late = ("f8", "A", "application/pdf", "Tax/2024", "G1", True)
+    assert office.documents(state) == office.DOCUMENTS + Counter([late])
     assert lookup(state[schemas.SYNC_STATE], "key", "updated_at") == {"last_sync_completed_at": third}
     assert len(list((tmp_path / "job/state").iterdir())) == 3 + 2

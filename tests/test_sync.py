@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from docferry.locations import Location
 from docferry.plans import repair, steps
-from docferry.plans.sync import Milestone
+from docferry.plans.sync import Milestone, run_sync
 from docferry.queries.workspace import with_folder_path
+from docferry.runtime import materialize, scratch_path
 from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, FOLDER_MANIFEST, SYNC_STATE
 from docferry.settings import RunSettings
 from docferry.sources.destination import Destination
+from docferry.sources.landed import LandedSource
 from docferry.sources.state import InvalidState, StateStore
 from tests.support import office
 from tests.support.office import BLOBS, DOCUMENTS, ITEMS
@@ -123,7 +126,8 @@ def test_a_deleted_document_stays_deleted_but_a_deleted_folder_is_made_again(sta
 
 
 def test_a_new_file_in_a_renamed_folder_is_queued_and_reported_as_unresolved(state):
-    items = [item for item in ITEMS if item[0] != "d2"] + [("d2", "d1", "folder", "Taxes"), ("f8", "d2", "file", "n.pdf")]
+    items = [item for item in ITEMS if item[0] != "d2"]
+    items += [("d2", "d1", "folder", "Taxes"), ("f8", "d2", "file", "new.pdf")]
     report = office.sync(state, items, {**BLOBS, "f8": PDF}, NEXT_NIGHT)
     assert office.documents(state) - DOCUMENTS == Counter([("f8", "A", "application/pdf", None, "G1", True)])
     assert bag(report.issues().where("step = 'file_documents'"), "path") == Counter([("Taxes",)])
@@ -178,6 +182,35 @@ def test_a_crash_in_the_middle_of_a_write_is_recovered_from(spark, tmp_path, fir
     assert bag(state[FILE_MANIFEST]) == bag(first_run.state[FILE_MANIFEST])
 
 
+def test_a_load_in_slices_keeps_the_slices_that_were_done_before_a_crash(spark, tmp_path, first_run):
+    class FailingSource(LandedSource):
+        slices = 0
+
+        def distribute(self, files):
+            self.slices += 1
+            if self.slices == 2:
+                raise ConnectionError
+            return super().distribute(files)
+
+    source = FailingSource(*office.landed_tables(spark))
+    state, settings = office.new_state(spark, tmp_path), RunSettings(NIGHT, copy_slices=2)
+    with pytest.raises(ConnectionError):
+        run_sync(state, source, Destination(spark, str(tmp_path)), settings)
+    kept = state[FILE_MANIFEST].where("processed").count()
+    report = run_sync(state, source, Destination(spark, str(tmp_path)), settings)
+    assert 0 < kept < 5 and report.metrics["files_copied"] == 5 - kept
+    assert office.documents(state) == DOCUMENTS
+    assert bag(state[FILE_MANIFEST]) == bag(first_run.state[FILE_MANIFEST])
+
+
+def test_a_run_removes_its_own_scratch_tables_and_no_others(spark, state):
+    other = materialize(spark.range(3), "other")
+    everything = Location(spark, scratch_path(spark, "").rpartition("/")[0] + "/*")
+    before = everything.matches()
+    office.sync(state)
+    assert (everything.matches(), other.count()) == (before, 3)
+
+
 def test_the_four_catalogue_steps_in_turn_equal_the_combined_step(spark, tmp_path):
     state, settings = office.new_state(spark, tmp_path), RunSettings(NIGHT)
     office.sync(state, stop_after=Milestone.HIERARCHY_BUILT)
