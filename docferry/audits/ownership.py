@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.paths import lower_ascii, slash_count, top_folder, without_trailing_slashes
@@ -85,8 +85,8 @@ def near_miss_roots(accounts: DataFrame, folder_manifest: DataFrame) -> DataFram
     wanted = idle.withColumn("wanted", lower_ascii(without_trailing_slashes("root_path")))
     offered = paths.where(slash_count("folder_path") == 1).withColumn("offered", lower_ascii("folder_path"))
     close = (
-        wanted.withColumn("blanked", _blanked_forms("wanted"))
-        .join(offered.withColumn("blanked", _blanked_forms("offered")), "blanked")
+        _with_blanks(wanted, "wanted")
+        .join(_with_blanks(offered, "offered"), "blanked")
         .select("root_path", "folder_path", F.levenshtein("wanted", "offered").alias("distance"))
         .where("distance <= 1")
         .distinct()
@@ -99,10 +99,11 @@ def misrouted(file_manifest: DataFrame, accounts: DataFrame, doc_registry: DataF
 
     Registration skips a file as soon as any account has it, so an owner that came later is blocked.
     """
-    registered = file_manifest.select("document_id", "folder_path").join(
-        doc_registry.select("document_id").distinct(), "document_id", "left_semi"
+    owners = (
+        files_to_accounts(file_manifest.select("document_id", "folder_path"), accounts)
+        .join(doc_registry.select("document_id").distinct(), "document_id", "left_semi")
+        .withColumn("owns", F.lit(True))
     )
-    owners = files_to_accounts(registered, accounts).withColumn("owns", F.lit(True))
     holdings = doc_registry.where("account_id IS NOT NULL AND document_id IS NOT NULL")
     holders = holdings.join(file_manifest, "document_id").selectExpr(
         "document_id", "account_id", "folder_path", "deleted_at IS NULL AS holds_live"
@@ -136,8 +137,8 @@ def sharing_groups(doc_registry: DataFrame) -> DataFrame:
     )
 
 
-def _blanked_forms(text: str) -> Column:
-    """One row per character and per gap of the text: a hash of what stands before and after it."""
-    before = f"left({text}, place)"
-    forms = f"array(xxhash64({before}, substring({text}, place + 1)), xxhash64({before}, substring({text}, place + 2)))"
-    return F.expr(f"explode(flatten(transform(sequence(0, length({text})), place -> {forms})))")
+def _with_blanks(rows: DataFrame, text: str) -> DataFrame:
+    """One row per character and per gap of the text, with ``blanked``: a hash of what stands before and after it."""
+    places = rows.withColumn("place", F.expr(f"explode(sequence(0, 2 * length({text})))"))
+    blanked = f"xxhash64(left({text}, int(place / 2)), substring({text}, int((place + 1) / 2) + 1))"
+    return places.withColumn("blanked", F.expr(blanked)).drop("place")

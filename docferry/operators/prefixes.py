@@ -10,14 +10,6 @@ from pyspark.sql import functions as F
 from docferry.functions.paths import leaf_name, slash_count, with_slash
 from docferry.operators.rows import lookup_table
 
-# For each shape that fits the path: its first whole segments, and the start of the next one.
-_CANDIDATES = """
-    explode(transform(
-        filter(shapes, shape -> length(get(segments, shape.slashes)) >= shape.tail),
-        shape -> concat_ws('/', slice(segments, 1, shape.slashes), left(segments[shape.slashes], shape.tail))
-    ))
-"""
-
 
 def candidate_prefixes(rows: DataFrame, path: Column | str, prefixes: DataFrame, prefix: str) -> DataFrame:
     """Repeat each row, with a new column ``prefix``, for each start of its path that could be in ``prefixes``.
@@ -31,8 +23,13 @@ def candidate_prefixes(rows: DataFrame, path: Column | str, prefixes: DataFrame,
     """
     shape = F.struct(slash_count(prefix).alias("slashes"), F.length(leaf_name(prefix)).alias("tail"))
     shapes = prefixes.where(F.col(prefix).isNotNull()).agg(F.collect_set(shape)).scalar()
-    split = rows.withColumns({"shapes": shapes, "segments": F.split(path, "/")})
-    return split.select(*rows.columns, F.expr(_CANDIDATES).alias(prefix))
+    cut = F.expr("concat_ws('/', slice(segments, 1, slashes), left(get(segments, slashes), tail))")
+    return (
+        rows.withColumns({"shapes": shapes, "segments": F.split(path, "/")})
+        .select(*rows.columns, "segments", F.inline("shapes"))
+        .where("length(get(segments, slashes)) >= tail")
+        .select(*rows.columns, cut.alias(prefix))
+    )
 
 
 def prefix_join(rows: DataFrame, path: Column | str, prefixes: DataFrame, prefix: str) -> DataFrame:

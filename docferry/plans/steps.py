@@ -235,7 +235,7 @@ def _with_new(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _new_documents(state: StateStore, settings: RunSettings) -> DataFrame:
-    files = registry.unregistered_files(state[FILE_MANIFEST], state[DOC_REGISTRY])
+    files = materialize(registry.unregistered_files(state[FILE_MANIFEST], state[DOC_REGISTRY]), "unregistered")
     return registry.new_documents(files, state[ACCOUNTS], settings)
 
 

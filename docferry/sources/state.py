@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docferry.locations import Location
 from docferry.runtime import concurrently, write_parquet
@@ -69,28 +69,16 @@ class StateStore:
         return VersionedTable(self.spark, f"{self.location}/{table.name}", table)
 
 
-def violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The number of ``offending_rows`` for each ``table_name``, ``column_name`` and ``rule`` that is broken.
+class _Rule(NamedTuple):
+    """A column that must not be ``null`` or must not be ``repeated``."""
 
-    All tables are checked in one job: a null in a required column offends alone, a key if it repeats.
-    """
-
-    def observations(table: Table, rows: DataFrame) -> DataFrame:
-        checks = [f"if(`{column}` IS NULL, array('{column}', 'required', ''), NULL)" for column in table.required]
-        keys = {"key": table.key, "source_key": table.source_key}
-        checks += [f"array('{column}', '{rule}', string(`{column}`))" for rule, column in keys.items() if column]
-        return rows.selectExpr(f"'{table.name}' AS table_name", f"explode(array({', '.join(checks)})) AS seen")
+    table: Table
+    column: str
+    fault: str
 
-    return (
-        reduce(DataFrame.union, (observations(table, rows) for table, rows in tables.items()))
-        .selectExpr("table_name", "seen[0] AS column_name", "seen[1] AS rule", "seen[2] AS value")
-        .where("value IS NOT NULL")
-        .groupBy("table_name", "column_name", "rule", "value")
-        .count()
-        .where("rule = 'required' OR count > 1")
-        .groupBy("table_name", "column_name", "rule")
-        .agg(F.sum("count").alias("offending_rows"))
-    )
+    def evidence(self) -> str:
+        """SQL for what a row contributes: its key, or a constant if it lacks a required value."""
+        return f"string(`{self.column}`)" if self.fault == "repeated" else f"if(`{self.column}` IS NULL, '', NULL)"
 
 
 def validate(tables: Mapping[Table, DataFrame], strict: bool = False) -> None:
@@ -100,9 +88,9 @@ def validate(tables: Mapping[Table, DataFrame], strict: bool = False) -> None:
     or the same error if ``strict`` is set.
     """
     refusals = []
-    for table, column, rule, count in sorted(violations(tables).collect()):
-        problem = f"{table}.{column} is {'null' if rule == 'required' else 'repeated'} in {count} rows"
-        if rule == "source_key" and not strict:
+    for rule, count in _offences(tables).items():
+        problem = f"{rule.table.name}.{rule.column} is {rule.fault} in {count} rows"
+        if rule == (rule.table, rule.table.source_key, "repeated") and not strict:
             log.warning(problem)
         else:
             refusals.append(problem)
@@ -110,6 +98,21 @@ def validate(tables: Mapping[Table, DataFrame], strict: bool = False) -> None:
         raise InvalidState("; ".join(refusals))
 
 
+def _offences(tables: Mapping[Table, DataFrame]) -> dict[_Rule, int]:
+    """The number of offending rows for each rule that is broken, from one job over all tables."""
+    rules = [_Rule(table, key, "repeated") for table in tables for key in (table.key, table.source_key) if key]
+    key_rules = len(rules)
+    rules += [_Rule(table, column, "null") for table in tables for column in table.required]
+
+    def evidence(table: Table) -> DataFrame:
+        pairs = [f"{number}, {rule.evidence()}" for number, rule in enumerate(rules) if rule.table is table]
+        return tables[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule_no, value)")
+
+    values = reduce(DataFrame.union, map(evidence, tables)).dropna().groupBy("rule_no", "value").count()
+    offending = values.where(f"count > 1 OR rule_no >= {key_rules}").groupBy("rule_no").sum("count")
+    return {rules[number]: count for number, count in sorted(offending.collect())}
+
+
 def save_snapshot(state: StateStore, location: str, strict: bool = False) -> DataFolder:
     """Validate the state and save all of it as one new version, which counts only once it is complete."""
     tables = state.tables()

@@ -100,8 +100,9 @@ class Registrations(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         settings = replace(self._settings, run_at=datetime.now(timezone.utc))
-        files = registry.unregistered_files(batch, self._doc_registry.unionByName(self._added.read()))
-        documents = registry.with_staging(registry.new_documents(files, self._accounts, settings), batch)
+        known = self._doc_registry.unionByName(self._added.read())
+        files = materialize(registry.unregistered_files(batch, known), "unregistered")
+        documents = registry.with_staging(registry.new_documents(files, self._accounts, settings), files)
         self._added.add(registry.enqueue(registry.propagate_groups(documents, self._accounts), settings), batch_id)
 
     def result(self) -> DataFrame:
