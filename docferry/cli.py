@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docferry import queries
 from docferry.functions.content_types import ALL_FORMATS, COMMON_FORMATS
 from docferry.plans import repair, steps
+from docferry.plans.directory_copy import copy_tree
 from docferry.plans.sync import Milestone, run_sync
 from docferry.schemas import LISTING_PAGES, SOURCE_BLOBS, SOURCE_ITEMS, STATE_TABLES
 from docferry.session import build_session
@@ -36,6 +37,7 @@ from docferry.sources.rest import RestClient
 from docferry.sources.state import StateStore, save_snapshot
 from docferry.sources.stores import open_store
 from docferry.sources.tables import DataFolder
+from docferry.streaming.sync import ContinuousSync
 
 DATABASE_VARIABLE = "DOCFERRY_JDBC_URL"
 
@@ -81,8 +83,19 @@ def _parser() -> argparse.ArgumentParser:
     stateful.add_argument("--names", type=Path, metavar="FILE", help="JSON with the database's table and column names")
 
     sync = commands.add_parser("sync", parents=[stateful], help="run the nightly job")
+    _add_run_options(sync)
+    sync.add_argument("--run-at", type=datetime.fromisoformat, help="the run's time with a zone, instead of now")
+    sync.add_argument("--skip-discovery", action="store_true", help="only finish what earlier runs staged")
+    sync.add_argument("--stop-after", choices=[milestone.value for milestone in Milestone])
     sync.set_defaults(run=_sync)
-    _add_sync_options(sync)
+
+    watch = commands.add_parser("watch", help="run the job for each listing that lands in a folder")
+    _add_run_options(watch)
+    watch.add_argument("--listings", required=True, metavar="URI", help="the folder whose source_items table grows")
+    watch.add_argument("--state", required=True, metavar="URI", help="where the stream keeps its progress and state")
+    watch.add_argument("--seed", required=True, metavar="URI", help="a folder with the tables to start from")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '10 minutes'")
+    watch.set_defaults(run=_watch, database=False)
 
     for name, (jobs, purpose, needs_account) in _ACCOUNT_COMMANDS.items():
         command = commands.add_parser(name, parents=[stateful], help=purpose)
@@ -93,6 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--to", required=True, metavar="URI")
     snapshot.set_defaults(run=_snapshot)
 
+    copy = commands.add_parser("copy-tree", help="copy a directory tree once, without any state")
+    copy.add_argument("source", metavar="SOURCE_URI")
+    copy.add_argument("destination", metavar="DESTINATION_URI")
+    copy.set_defaults(run=_copy_tree)
+
     query = commands.add_parser("query", help="run a report, an audit or the rehearsal of a job")
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", metavar="URI", help="a folder of <table>.parquet")
@@ -101,26 +119,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_sync_options(sync: argparse.ArgumentParser) -> None:
-    source = sync.add_mutually_exclusive_group(required=True)
+def _add_run_options(job: argparse.ArgumentParser) -> None:
+    source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--api", metavar="URL", help="read a live REST source")
     source.add_argument("--directory", metavar="URI", help="read a directory tree")
     source.add_argument("--landed", metavar="URI", help="read the tables source_items and source_blobs")
     source.add_argument("--landed-pages", metavar="URI", help="read the tables listing_pages and source_blobs")
-    sync.add_argument("--token-url", metavar="URL", help="where the REST source issues access tokens")
-    sync.add_argument("--destination", required=True, metavar="URI", help="the root below which objects are written")
-    sync.add_argument("--root-id", default=RunSettings.root_id, help="the source folder to start at")
-    sync.add_argument("--prefix", default=RunSettings.prefix, help="the path given to that folder")
-    sync.add_argument("--link-prefix", default=RunSettings.link_prefix, help="put before a file's id to link to it")
-    sync.add_argument("--run-at", type=datetime.fromisoformat, help="the run's time with a zone, instead of now")
-    sync.add_argument("--skip-discovery", action="store_true", help="only finish what earlier runs staged")
-    sync.add_argument("--stop-after", choices=[milestone.value for milestone in Milestone])
-    sync.add_argument("--copy-slices", type=int, default=1, help="copy and mark the backlog in this many parts")
-    sync.add_argument("--all-formats", action="store_true", help="also detect office, camera, audio and video formats")
-    sync.add_argument("--strict", action="store_true", help="refuse manifests that hold an item twice")
-    sync.add_argument("--connections", type=int, default=Connection.tasks, help="tasks calling the REST source at once")
-    sync.add_argument("--call-spacing", type=float, default=Connection.spacing, help="seconds between any two calls")
-    sync.add_argument("--retries", type=int, default=SOURCE_POLICY.retries, help="retries per page, download or upload")
+    job.add_argument("--token-url", metavar="URL", help="where the REST source issues access tokens")
+    job.add_argument("--destination", required=True, metavar="URI", help="the root below which objects are written")
+    job.add_argument("--root-id", default=RunSettings.root_id, help="the source folder to start at")
+    job.add_argument("--prefix", default=RunSettings.prefix, help="the path given to that folder")
+    job.add_argument("--link-prefix", default=RunSettings.link_prefix, help="put before a file's id to link to it")
+    job.add_argument("--copy-slices", type=int, default=1, help="copy and mark the backlog in this many parts")
+    job.add_argument("--all-formats", action="store_true", help="also detect office, camera, audio and video formats")
+    job.add_argument("--strict", action="store_true", help="refuse manifests that hold an item twice")
+    job.add_argument("--connections", type=int, default=Connection.tasks, help="tasks calling the REST source at once")
+    job.add_argument("--call-spacing", type=float, default=Connection.spacing, help="seconds between any two calls")
+    job.add_argument("--retries", type=int, default=SOURCE_POLICY.retries, help="retries per page, download or upload")
 
 
 def _state(spark: SparkSession, options: argparse.Namespace) -> AbstractContextManager[StateStore]:
@@ -144,9 +159,8 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     return LandedPagesSource(landed[LISTING_PAGES], landed[SOURCE_BLOBS])
 
 
-def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = RunSettings(
-        run_at=options.run_at or datetime.now(timezone.utc),
+def _settings(options: argparse.Namespace) -> RunSettings:
+    return RunSettings(
         root_id=options.root_id,
         prefix=options.prefix,
         link_prefix=options.link_prefix,
@@ -154,18 +168,29 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
         copy_slices=options.copy_slices,
         strict=options.strict,
     )
-    destination = Destination(
-        spark,
-        options.state,
-        store=open_store(options.destination),
-        upload_policy=replace(UPLOAD_POLICY, retries=options.retries),
-    )
+
+
+def _destination(spark: SparkSession, options: argparse.Namespace) -> Destination:
+    """Objects go to the destination, and their receipts stay with the state."""
+    policy = replace(UPLOAD_POLICY, retries=options.retries)
+    return Destination(spark, options.state, store=open_store(options.destination), upload_policy=policy)
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    source, destination = _source(spark, options), _destination(spark, options)
+    settings = replace(_settings(options), run_at=options.run_at or datetime.now(timezone.utc))
     stop_after = Milestone(options.stop_after) if options.stop_after else None
     with _state(spark, options) as state:
-        source = _source(spark, options)
         run_sync(state, source, destination, settings, discover=not options.skip_discovery, stop_after=stop_after)
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    source, destination = _source(spark, options), _destination(spark, options)
+    with _state(spark, options) as initial:
+        job = ContinuousSync(spark, f"{options.state}/stream", initial, source, destination, _settings(options))
+        job.start(DataFolder(spark, options.listings).stream(SOURCE_ITEMS), options.every).awaitTermination()
+
+
 def _for_account(jobs: Sequence[Callable], spark: SparkSession, options: argparse.Namespace) -> None:
     """A database takes each job's changes in turn: it may refuse a new folder until the old one is gone."""
     for job in jobs:
@@ -178,6 +203,13 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
         print(save_snapshot(state, options.to).location)
 
 
+def _copy_tree(spark: SparkSession, options: argparse.Namespace) -> None:
+    failures = copy_tree(spark, options.source, options.destination).where("cause IS NOT NULL")
+    if count := failures.count():
+        failures.select("path", "cause").show(truncate=False)
+        raise SystemExit(f"{count} entries were not copied")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = available_queries()[options.name](spark, options.data_dir)
     if options.output:

@@ -15,6 +15,7 @@ from pyarrow import fs
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BUCKET_TYPES = {"s3", "gcs", "abfs"}
 _MAX_NAME_BYTES = 255
+_MAX_FOLDER_BYTES = 1536
 _FILE_ESCAPES = str.maketrans({"%": "%25", "\0": "%00"})
 _FOLDER_ESCAPES = str.maketrans({"%": "%25", "\0": "%00", ".": "%2E"})
 
@@ -92,15 +93,17 @@ class FileStore:
 def _escaped(key: str) -> str:
     """A relative path of its own for every key, equal to the key for ordinary names.
 
-    Keys can have empty, overlong or ``..`` segments, and one key can be the folder of another. So
-    that a file never needs a folder's name, file names always get a dot and folder names never do.
+    Keys can be of any length, can have empty or ``..`` segments, and one can be the folder of another.
+    So that a file never needs a folder's name, file names always get a dot and folder names never do.
     """
     *folders, name = key.split("/")
-    segments = [_shortened(folder.translate(_FOLDER_ESCAPES) or "%", "") for folder in folders]
+    folder = "".join(_shortened(segment.translate(_FOLDER_ESCAPES) or "%", "") + "/" for segment in folders)
+    if len(folder.encode()) > _MAX_FOLDER_BYTES:
+        folder = f"%deep/{hashlib.sha256(folder.encode()).hexdigest()}/"
     name = name.translate(_FILE_ESCAPES)
     if "." not in name or name in (".", ".."):
         name += ".%"
-    return "/".join([*segments, _shortened(name, ".%")])
+    return folder + _shortened(name, ".%")
 
 
 def _shortened(name: str, ending: str) -> str:

@@ -100,7 +100,9 @@ class Registrations(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         settings = replace(self._settings, run_at=datetime.now(timezone.utc))
-        known = self._doc_registry.unionByName(self._added.read())
+        registered = self._doc_registry.unionByName(self._added.read()).select("document_id").distinct()
+        # When the batch is small, Spark applies this join in the scan and the registry isn't shuffled.
+        known = registered.join(batch, "document_id", "left_semi")
         files = materialize(registry.unregistered_files(batch, known), "unregistered")
         documents = registry.with_staging(registry.new_documents(files, self._accounts, settings), files)
         self._added.add(registry.enqueue(registry.propagate_groups(documents, self._accounts), settings), batch_id)
@@ -120,7 +122,7 @@ class FolderHierarchy(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         staged = batch.groupBy("folder_path").agg(F.min("exported_at").alias("first_staged_at"))
         arrived = materialize(FOLDER_HIERARCHY.conform(account_paths(staged, self._accounts)), "arrived")
-        stored = self._folders.read()
+        stored = self._folders.unmerged()
         orphans = stored.where("parent_path IS NULL")
         changes = arrived.union(self._linked(arrived, stored.union(arrived))).union(self._linked(orphans, arrived))
         self._folders.add(self._combined(changes), batch_id)
@@ -130,10 +132,10 @@ class FolderHierarchy(StreamJob):
 
     @staticmethod
     def _linked(children: DataFrame, parents: DataFrame) -> DataFrame:
-        """Those of the children whose parent is among the given folders, with the link set."""
+        """Those of the children whose parent is among the given folders, with the link set. Rows can repeat."""
         offered = parents.selectExpr("account_id", "path AS parent_path")
         wanting = children.withColumn("parent_path", parent_path("path"))
-        return wanting.join(offered, ["account_id", "parent_path"], "left_semi").select(*children.columns)
+        return wanting.join(offered, ["account_id", "parent_path"]).select(*children.columns)
 
     @staticmethod
     def _combined(folders: DataFrame) -> DataFrame:

@@ -31,9 +31,14 @@ class MergedTable:
         self._compact_after = compact_after
 
     def read(self) -> DataFrame:
-        rows = self._stored.read()
+        """One row per key."""
+        rows = self.unmerged()
         return self._stored.table.conform(self._merge(rows)) if self._merge and len(self._stored.tags()) > 1 else rows
 
+    def unmerged(self) -> DataFrame:
+        """The stored rows, superseded ones included. Unlike ``read``, this never shuffles the table."""
+        return self._stored.read()
+
     def has(self, batch_id: int) -> bool:
         """Whether this batch is in the table. After a crash Spark repeats the last batch, and only that."""
         return str(batch_id) in self._stored.tags()

@@ -121,7 +121,7 @@ class CopyConfirmations(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         files, notices = batch.where("id IS NOT NULL"), WRITE_NOTICES.conform(batch.where("id IS NULL"))
         self._notices.add(notices, batch_id)
-        revised = self._confirmed(self._verdicts.read().where("written_at IS NULL"), notices)
+        revised = self._confirmed(self._verdicts.unmerged(), notices)
         verdicts = files.unionByName(self._confirmed(files, self._notices.read())).unionByName(revised)
         self._verdicts.add(self._earliest_write(verdicts), batch_id)
 

@@ -30,8 +30,8 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def checked_writes(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def checked_writes():
     """Checks the plan of every table that is written during a test."""
     write = DataFrameWriter.parquet
 
@@ -39,7 +39,9 @@ def checked_writes(monkeypatch):
         assert_scalable(writer._df)
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
 
 
 @pytest.fixture

@@ -4,7 +4,7 @@ import pytest
 
 from docferry import cli
 from docferry.queries.reports import STORAGE_ROLLUP_SQL
-from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, SYNC_STATE
+from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, SOURCE_BLOBS, SOURCE_ITEMS, SYNC_STATE
 from docferry.sources.state import StateStore, latest_snapshot
 from tests.support import office
 from tests.support.services import PDF, files_below
@@ -17,12 +17,17 @@ def run(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-def test_sync_from_a_directory_then_roll_back_backfill_and_snapshot(spark, run, tmp_path):
+@pytest.fixture
+def seed(tmp_path):
     for table, rows in ((ACCOUNTS, office.ACCOUNT_ROWS), (DOC_REGISTRY, []), (DOC_FOLDERS, [])):
         write_table(tmp_path / f"seed/{table.name}.parquet", table, rows)
+    return tmp_path / "seed"
+
+
+def test_sync_from_a_directory_then_roll_back_backfill_and_snapshot(spark, run, seed, tmp_path):
     (tmp_path / "share/Acme/Tax").mkdir(parents=True)
     (tmp_path / "share/Acme/Tax/a.txt").write_bytes(PDF)
-    state, options = office.new_state(spark, tmp_path), ("--state", tmp_path / "state", "--seed", tmp_path / "seed")
+    state, options = office.new_state(spark, tmp_path), ("--state", tmp_path / "state", "--seed", seed)
     filed = Counter([("/Acme/Tax/a.txt", "A", "application/pdf", "Tax", "G1", True)])
 
     run("sync", *options, "--directory", tmp_path / "share", "--destination", tmp_path / "bucket")
@@ -47,6 +52,19 @@ def test_sync_from_landed_pages_can_stop_after_staging(spark, run, sample_dir, t
     assert not state.has_written(SYNC_STATE)
 
 
+def test_watching_syncs_the_listings_that_have_landed(run, seed, tmp_path):
+    write_table(seed / "source_items.parquet/1.parquet", SOURCE_ITEMS, office.listed(office.ITEMS))
+    write_table(seed / "source_blobs.parquet", SOURCE_BLOBS, office.blob_rows(office.BLOBS))
+    places = ("--state", tmp_path / "state", "--destination", tmp_path / "bucket")
+    run("watch", *places, "--seed", seed, "--listings", seed, "--landed", seed, "--prefix", "")
+    assert files_below(tmp_path / "bucket")["Nobody/stray.pdf"] == PDF
+
+
+def test_copying_a_tree_fails_if_anything_is_left_out(run, tmp_path):
+    with pytest.raises(SystemExit, match="1 entries were not copied"):
+        run("copy-tree", tmp_path / "absent", tmp_path / "copy")
+
+
 def test_a_query_writes_its_result(spark, run, sample_dir, tmp_path):
     run("query", "storage_rollup", sample_dir, "--output", tmp_path / "result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), STORAGE_ROLLUP_SQL, sample_dir)

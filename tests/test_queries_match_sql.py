@@ -6,6 +6,7 @@ import pytest
 
 from docferry.cli import available_queries
 from docferry.queries import streams
+from docferry.runtime import concurrently
 from tests.support.tables import assert_matches_sql
 
 QUERIES = available_queries()
@@ -14,8 +15,11 @@ STATEMENTS["stream_sync"] = streams.THREE_NIGHTS_SYNC_SQL
 
 
 @pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(spark, sample_dir, odd_dir, name):
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    concurrently(spark, lambda: compare(sample_dir), lambda: compare(odd_dir))
 
 
 def test_queries_without_sql_are_the_ones_tested_by_other_means():
