@@ -28,7 +28,10 @@ def unregistered_files(file_manifest: DataFrame, doc_registry: DataFrame) -> Dat
 
 
 def new_documents(files: DataFrame, accounts: DataFrame, settings: RunSettings) -> DataFrame:
-    """A registry row for each of the given manifest rows and each account that owns it."""
+    """A registry row for each of the given manifest rows and each account that owns it.
+
+    The rows already have the columns that ``with_staging`` adds.
+    """
     rows = files_to_accounts(files, accounts).select(
         derived_uuid(settings.run_at.isoformat(), "document_id", "account_id").alias("id"),
         "document_id",
@@ -40,8 +43,10 @@ def new_documents(files: DataFrame, accounts: DataFrame, settings: RunSettings)
         "account_id",
         F.col("content_type").alias("file_type"),
         F.lit(NEW_STATUS).alias("status"),
+        F.col("folder_path").alias("staged_path"),
+        F.col("exported_at").alias("staged_at"),
     )
-    return DOC_REGISTRY.conform(rows)
+    return DOC_REGISTRY.conform(rows, keep=("staged_path", "staged_at"))
 
 
 def with_staging(documents: DataFrame, file_manifest: DataFrame) -> DataFrame:

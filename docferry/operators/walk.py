@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.operators.chains import climb
-from docferry.operators.rows import first_by
+from docferry.operators.rows import first_by, lookup_table
 from docferry.runtime import materialize, measured
 from docferry.settings import PATH_PREFIX, ROOT_ID
 
@@ -90,8 +90,9 @@ def walk(listing: DataFrame, root_id: str = ROOT_ID, prefix: str = PATH_PREFIX,
 def folder_graph(listing: DataFrame, root_id: str = ROOT_ID, lineage: bool = False) -> FolderGraph:
     """Work out which folders hang below ``root_id``, and where the others lead."""
     sightings = listing.where("type = 'folder'").where(F.col("item_id") != root_id).select(*_SIGHTING)
-    parent_counts = sightings.groupBy("item_id").agg(F.expr("min(parent_id) != max(parent_id) AS forked"))
-    edges = first_by(sightings, ["item_id", "parent_id"], ["name", *_DETAILS]).join(parent_counts, "item_id")
+    fork_ids = lookup_table(sightings, ["item_id"], forked="min(parent_id) != max(parent_id)").where("forked")
+    edges = first_by(sightings, ["item_id", "parent_id"], ["name", *_DETAILS])
+    edges = edges.join(fork_ids, "item_id", "left").fillna(False, "forked")
     edges, found = measured(edges.withColumnRenamed("item_id", "id"), forks="count_if(forked)")
 
     steps = {"trail": F.expr("concat('/', name)"), **({"lineage": F.array("id")} if lineage else {})}

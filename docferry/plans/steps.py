@@ -161,8 +161,7 @@ def file_documents(state: StateStore, account_id: str | None = None) -> StepResu
     """File the unfiled documents of one account, or of all, and report those whose folder is missing."""
 
     def file(unfiled: DataFrame) -> DataFrame:
-        staged = registry.with_staging(unfiled, state[FILE_MANIFEST])
-        return registry.file_documents(staged, state[DOC_FOLDERS], account_id)
+        return registry.file_documents(_with_staging(state, unfiled), state[DOC_FOLDERS], account_id)
 
     result = revise(state, DOC_REGISTRY, registry.lacks_folder(account_id), file, **_FILED)
     _report_unresolved(state, result)
@@ -182,7 +181,7 @@ def enqueue_documents(state: StateStore, settings: RunSettings) -> StepResult:
     """Queue the new PDFs and images that came through the sync."""
 
     def enqueue(waiting: DataFrame) -> DataFrame:
-        return registry.enqueue(registry.with_staging(waiting, state[FILE_MANIFEST]), settings)
+        return registry.enqueue(_with_staging(state, waiting), settings)
 
     return revise(state, DOC_REGISTRY, registry.awaits_queue(), enqueue, **_QUEUED)
 
@@ -191,7 +190,7 @@ def catalogue_documents(state: StateStore, settings: RunSettings) -> StepResult:
     """Register, file, group and queue, as those four steps would in turn, but writing the registry once."""
 
     def catalogue(unfinished: DataFrame) -> DataFrame:
-        documents = registry.with_staging(_with_new(unfinished, _new_documents(state, settings)), state[FILE_MANIFEST])
+        documents = _with_new(_with_staging(state, unfinished), _new_documents(state, settings))
         documents = registry.file_documents(documents, state[DOC_FOLDERS])
         return registry.enqueue(registry.propagate_groups(documents, state[ACCOUNTS]), settings)
 
@@ -234,6 +233,12 @@ def _with_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
+def _with_staging(state: StateStore, documents: DataFrame) -> DataFrame:
+    """Unfinished documents are few, so the manifest is narrowed to them before it is aggregated."""
+    staged = state[FILE_MANIFEST].join(documents.select("document_id").distinct(), "document_id", "left_semi")
+    return registry.with_staging(documents, staged)
+
+
 def _new_documents(state: StateStore, settings: RunSettings) -> DataFrame:
     files = materialize(registry.unregistered_files(state[FILE_MANIFEST], state[DOC_REGISTRY]), "unregistered")
     return registry.new_documents(files, state[ACCOUNTS], settings)

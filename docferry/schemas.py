@@ -28,12 +28,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Project rows onto exactly the declared columns; those they lack become null."""
+    def conform(self, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Project rows onto the declared columns, and any to ``keep``. Those they lack become null."""
         given = {column: f"`{column}`" for column in rows.columns}
-        return rows.selectExpr(
-            *(f"CAST({given.get(column, 'NULL')} AS {kind}) AS `{column}`" for column, kind in self.types.items())
-        )
+        casts = (f"CAST({given.get(column, 'NULL')} AS {kind}) AS `{column}`" for column, kind in self.types.items())
+        return rows.selectExpr(*casts, *keep)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(0).select().limit(0))

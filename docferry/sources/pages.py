@@ -38,7 +38,8 @@ class Pages:
 
     def entries(self) -> DataFrame:
         """One typed row per entry of a page that counts."""
-        listed = self._counted().selectExpr("folder_id", "page_offset", "posexplode(entries) AS (position, entry)")
+        counted = self._with_last_offset().where("counted")
+        listed = counted.selectExpr("folder_id", "page_offset", "posexplode(entries) AS (position, entry)")
         parsed = listed.withColumn("entry", F.from_json("entry", ENTRY_SCHEMA, _STRICT_JSON))
         return parsed.select("folder_id", "page_offset", "position", "entry.*").withColumnRenamed("id", "item_id")
 
@@ -57,24 +58,22 @@ class Pages:
 
     def folder_outcomes(self) -> DataFrame:
         """Per folder, whether its listing is ``complete``, was ``abandoned`` or is ``unfinished``."""
-        last = "page_offset = last_offset"
-        failed = f"{last} AND entry_count IS NULL"
-        totals = self._with_last_offset().groupBy("folder_id").agg(
-            F.expr("count_if(counted) AS pages"),
-            F.expr("sum(if(counted, entry_count, 0)) AS entries"),
-            F.expr(f"max(if({failed}, page_offset, NULL)) AS failed_offset"),
-            F.expr(f"max(if({failed}, status, NULL)) AS failed_status"),
-            F.expr("sum(requests) AS requests"),
-            F.expr("max(last_offset) IS NOT NULL AS ended"),
+        failed = "page_offset = last_offset AND entry_count IS NULL"
+        totals = lookup_table(
+            self._with_last_offset(),
+            ["folder_id"],
+            pages="count_if(counted)",
+            entries="sum(if(counted, entry_count, 0))",
+            failed_offset=f"max(if({failed}, page_offset, NULL))",
+            failed_status=f"max(if({failed}, status, NULL))",
+            requests="sum(requests)",
+            ended="max(last_offset) IS NOT NULL",
         )
         outcome = "if(ended, if(failed_offset IS NULL, 'complete', 'abandoned'), 'unfinished')"
         return totals.selectExpr(
             "folder_id", f"{outcome} AS outcome", "pages", "entries", "failed_offset", "failed_status", "requests"
         )
 
-    def _counted(self) -> DataFrame:
-        return self._with_last_offset().where("counted")
-
     def _with_last_offset(self) -> DataFrame:
         closing = self.replies.where("entry_count IS NULL OR entry_count < page_size")
         ends = lookup_table(closing, ["folder_id"], last_offset="min(page_offset)")

@@ -104,7 +104,7 @@ class Registrations(StreamJob):
         # When the batch is small, Spark applies this join in the scan and the registry isn't shuffled.
         known = registered.join(batch, "document_id", "left_semi")
         files = materialize(registry.unregistered_files(batch, known), "unregistered")
-        documents = registry.with_staging(registry.new_documents(files, self._accounts, settings), files)
+        documents = registry.new_documents(files, self._accounts, settings)
         self._added.add(registry.enqueue(registry.propagate_groups(documents, self._accounts), settings), batch_id)
 
     def result(self) -> DataFrame:

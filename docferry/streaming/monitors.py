@@ -74,29 +74,30 @@ class CallHealth(StreamJob):
         super().__init__(spark, location)
         self._window = window
         self._lateness = lateness
-        self._windows = self.table(CALL_HEALTH, self._fullest)
+        self._windows = self.table(CALL_HEALTH, self._combined)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Each call of a batch once, with the times of the first and the latest batch that held it.
+
+        Unlike ``dropDuplicates``, an aggregation merges a call's copies before it shuffles them.
+        """
         if self._lateness:
             stream = stream.withWatermark("started_at", self._lateness)
-        return (
-            stream.dropDuplicates(["call_id", "started_at"])
-            .groupBy(F.window("started_at", self._window), "operation")
-            .agg(*named(CALL_TOTALS))
-            .withColumn("window_start", F.col("window.start"))
-        )
+        calls = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+        return calls.agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("latest_batch"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.add(batch, batch_id)
+        new_calls = batch.where("first_batch = latest_batch")
+        totals = new_calls.groupBy(F.window("started_at", self._window), "operation").agg(*named(CALL_TOTALS))
+        self._windows.add(totals.withColumn("window_start", F.col("window.start")), batch_id)
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
     @staticmethod
-    def _fullest(windows: DataFrame) -> DataFrame:
-        """A window only gains calls, so its row with the most calls is its newest."""
-        newest = F.max_by(F.struct(*CALL_TOTALS), "calls").alias("newest")
-        return windows.groupBy("window_start", "operation").agg(newest).select("window_start", "operation", "newest.*")
+    def _combined(totals: DataFrame) -> DataFrame:
+        merged = {name: f"sum({name})" for name in CALL_TOTALS} | {"slowest_ms": "max(slowest_ms)"}
+        return totals.groupBy("window_start", "operation").agg(*named(merged))
 
 
 class CopyConfirmations(StreamJob):
