@@ -68,23 +68,22 @@ def as_pending_rows(records: DataFrame, manifest: DataFrame, source_key: str, ru
     return numbered.withColumns({"id": F.col("id") + highest, "exported_at": F.lit(run_at), "processed": F.lit(False)})
 
 
-def mark_folders(folder_manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Mark the pending folders that now exist. Finished rows pass through without a shuffle."""
+def mark_folders(folders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Mark those of the given pending folders that now exist."""
     present = outcomes.where("outcome != 'failed'").selectExpr("id", "true AS processed")
-    marked = pending(folder_manifest).drop("processed").join(present, "id", "left").fillna(False, "processed")
-    return folder_manifest.where("processed").unionByName(marked)
+    return folders.drop("processed").join(present, "id", "left").fillna(False, "processed")
 
 
-def mark_files(file_manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Mark copied files and give them their detected type, drop gone ones and leave the others pending."""
-    tried = pending(file_manifest).join(outcomes.select("id", "outcome", "detected_type"), "id", "left")
+def mark_files(files: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Of the given pending files, mark the copied and give them their detected type, and drop the gone."""
+    tried = files.join(outcomes.select("id", "outcome", "detected_type"), "id", "left")
     marked = tried.where("NOT outcome <=> 'gone'").withColumns(
         {
             "processed": F.expr("outcome <=> 'copied'"),
             "content_type": F.expr("if(outcome = 'copied', detected_type, content_type)"),
         }
     )
-    return file_manifest.where("processed").unionByName(marked.select(*file_manifest.columns))
+    return marked.select(*files.columns)
 
 
 def set_checkpoint(sync_state: DataFrame, run_at: datetime) -> DataFrame:

@@ -48,21 +48,19 @@ def reopen_damaged_copies(state: StateStore, store_objects: DataFrame) -> DataFr
     return findings
 
 
-def adopt_replaced_folders(state: StateStore) -> list[steps.StepResult]:
+def adopt_replaced_folders(state: StateStore) -> DataFrame:
     """Move the live subfolders and documents of each deleted folder into the live folder that took its path.
 
-    The sync makes a deleted folder again, but never changes a pointer that is set. Returns the
-    results for folders and for documents, whose moved rows have a ``moved_from``.
+    The sync makes a deleted folder again, but never changes a pointer that is set. Returns each
+    moved row's ``table_name`` and ``id``, and the folders it was ``moved_from`` and ``moved_to``.
     """
-    successors = materialize(replaced_folders(state[DOC_FOLDERS]).dropna(), "successors")
+    successors = replaced_folders(state[DOC_FOLDERS]).dropna().toDF("moved_from", "moved_to")
+    successors = materialize(successors, "successors")
 
-    def repoint(table: Table, pointer: str) -> steps.StepResult:
-        def move(rows: DataFrame) -> DataFrame:
-            matched = rows.join(successors, F.expr(f"{pointer} = deleted_id AND id != replacement_id"), "left")
-            moved = matched.withColumn(pointer, F.coalesce("replacement_id", pointer))
-            return moved.withColumnRenamed("deleted_id", "moved_from")
+    def repoint(table: Table, pointer: str) -> DataFrame:
+        applies = F.expr(f"{pointer} = moved_from AND deleted_at IS NULL AND id != moved_to")
+        matched = state[table].join(successors, applies, "left")
+        state.replace(table, matched.withColumn(pointer, F.coalesce("moved_to", pointer)))
+        return matched.select(F.lit(table.name).alias("table_name"), "id", "moved_from", "moved_to").dropna()
 
-        scope = F.expr(f"deleted_at IS NULL AND {pointer} IS NOT NULL")
-        return steps.revise(state, table, scope, move, **{f"{table.name}_moved": "count(moved_from)"})
-
-    return [repoint(DOC_FOLDERS, "parent_id"), repoint(DOC_REGISTRY, "folder_id")]
+    return repoint(DOC_FOLDERS, "parent_id").union(repoint(DOC_REGISTRY, "folder_id"))

@@ -110,7 +110,8 @@ def mark_folders(state: StateStore, outcomes: DataFrame, settings: RunSettings)
         outcomes, folders_pending="count(*)", folders_created="count_if(cause IS NULL)", folder_errors="count(cause)"
     )
     outcomes = materialize(outcomes, "folder-outcomes")
-    state.replace(FOLDER_MANIFEST, manifests.mark_folders(state[FOLDER_MANIFEST], outcomes))
+    folders = manifests.pending(state[FOLDER_MANIFEST])
+    state.replace_unfinished(FOLDER_MANIFEST, manifests.mark_folders(folders, outcomes))
     if counts.get["folder_errors"]:
         failures = outcomes.where("cause IS NOT NULL").selectExpr("folder_id AS item_id", "folder_key AS path", "cause")
         report_issues(state, "create_folders", failures, settings.run_at)
@@ -128,7 +129,8 @@ def mark_files(state: StateStore, outcomes: DataFrame, settings: RunSettings) ->
         outcomes, files_pending="count(*)", files_copied="count_if(cause IS NULL)", file_errors="count(cause)"
     )
     outcomes = materialize(outcomes, "file-outcomes")
-    state.replace(FILE_MANIFEST, manifests.mark_files(state[FILE_MANIFEST], outcomes))
+    files = manifests.pending(state[FILE_MANIFEST])
+    state.replace_unfinished(FILE_MANIFEST, manifests.mark_files(files, outcomes))
     if counts.get["file_errors"]:
         failures = outcomes.where("cause IS NOT NULL").selectExpr(
             "document_id AS item_id", "object_key AS path", "concat(outcome, ', ', cause) AS cause"
@@ -146,7 +148,7 @@ def build_hierarchy(state: StateStore, account_id: str | None = None) -> StepRes
     def link(unlinked: DataFrame) -> DataFrame:
         return hierarchy.link_parents(_with_new(unlinked, new), stored.unionByName(new), account_id)
 
-    return revise(state, DOC_FOLDERS, hierarchy.lacks_parent(account_id), link, parents_linked="count_if(linked)")
+    return _revise(state, DOC_FOLDERS, hierarchy.lacks_parent(account_id), link, parents_linked="count_if(linked)")
 
 
 def register_documents(state: StateStore, settings: RunSettings) -> StepResult:
@@ -163,7 +165,7 @@ def file_documents(state: StateStore, account_id: str | None = None) -> StepResu
     def file(unfiled: DataFrame) -> DataFrame:
         return registry.file_documents(_with_staging(state, unfiled), state[DOC_FOLDERS], account_id)
 
-    result = revise(state, DOC_REGISTRY, registry.lacks_folder(account_id), file, **_FILED)
+    result = _revise(state, DOC_REGISTRY, registry.lacks_folder(account_id), file, **_FILED)
     _report_unresolved(state, result)
     return result
 
@@ -174,7 +176,7 @@ def propagate_groups(state: StateStore) -> StepResult:
     def propagate(ungrouped: DataFrame) -> DataFrame:
         return registry.propagate_groups(ungrouped, state[ACCOUNTS])
 
-    return revise(state, DOC_REGISTRY, registry.lacks_group(), propagate, **_GROUPED)
+    return _revise(state, DOC_REGISTRY, registry.lacks_group(), propagate, **_GROUPED)
 
 
 def enqueue_documents(state: StateStore, settings: RunSettings) -> StepResult:
@@ -183,7 +185,7 @@ def enqueue_documents(state: StateStore, settings: RunSettings) -> StepResult:
     def enqueue(waiting: DataFrame) -> DataFrame:
         return registry.enqueue(_with_staging(state, waiting), settings)
 
-    return revise(state, DOC_REGISTRY, registry.awaits_queue(), enqueue, **_QUEUED)
+    return _revise(state, DOC_REGISTRY, registry.awaits_queue(), enqueue, **_QUEUED)
 
 
 def catalogue_documents(state: StateStore, settings: RunSettings) -> StepResult:
@@ -195,7 +197,7 @@ def catalogue_documents(state: StateStore, settings: RunSettings) -> StepResult:
         return registry.enqueue(registry.propagate_groups(documents, state[ACCOUNTS]), settings)
 
     scope = registry.lacks_folder() | registry.lacks_group() | registry.awaits_queue()
-    result = revise(state, DOC_REGISTRY, scope, catalogue, **_REGISTERED, **_FILED, **_GROUPED, **_QUEUED)
+    result = _revise(state, DOC_REGISTRY, scope, catalogue, **_REGISTERED, **_FILED, **_GROUPED, **_QUEUED)
     _report_unresolved(state, result, settings.run_at)
     return result
 
@@ -205,17 +207,14 @@ def record_checkpoint(state: StateStore, settings: RunSettings) -> StepResult:
     return StepResult(state.replace(SYNC_STATE, manifests.set_checkpoint(state[SYNC_STATE], settings.run_at)))
 
 
-def revise(
+def _revise(
     state: StateStore, table: Table, scope: Column, change: Callable[[DataFrame], DataFrame], **metrics: str
 ) -> StepResult:
-    """Replace a table's rows in ``scope`` by what ``change`` makes of them.
-
-    Most rows were finished long ago. They go from the old version to the new without a shuffle.
-    """
+    """Replace the rows in ``scope``, which must all be unfinished, by what ``change`` makes of them."""
     stored = state[table]
     revised, counts = measured(change(stored.where(scope)), **metrics)
     revised, untouched = materialize(revised, table.name), stored.where(~scope)
-    state.replace(table, untouched.unionByName(table.conform(revised)))
+    state.replace_unfinished(table, untouched.where(table.unfinished).unionByName(table.conform(revised)))
     return StepResult(revised, counts.get, untouched)
 
 

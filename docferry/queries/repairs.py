@@ -26,11 +26,7 @@ REOPEN_DAMAGED_COPIES_SQL = f"""
 
 def adopt_replaced_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move what is left in deleted folders into the folders that replaced them, and return the moves."""
-    folders, documents = repair.adopt_replaced_folders(Workspace(spark, data_dir).state)
-    moves = folders.rows.selectExpr("'doc_folders' AS table_name", "id", "moved_from", "parent_id AS moved_to").union(
-        documents.rows.selectExpr("'doc_registry'", "id", "moved_from", "folder_id")
-    )
-    return moves.where("moved_from IS NOT NULL")
+    return repair.adopt_replaced_folders(Workspace(spark, data_dir).state)
 
 
 ADOPT_REPLACED_FOLDERS_SQL = """

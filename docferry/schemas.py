@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name, its column types and the rules its rows obey.
 
-    ``key`` is the primary key. ``source_key`` is the source's own id of a staged item.
+    Attributes:
+        key: The primary key.
+        source_key: The source's own id of a staged item.
+        unfinished: A SQL condition for the rows that a run may still change. Stored versions are
+            read by it, so a table must be written out whole before the condition is altered.
     """
 
     name: str
@@ -19,6 +23,7 @@ class Table:
     required: tuple[str, ...] = ()
     key: str | None = None
     source_key: str | None = None
+    unfinished: str = "true"
 
     @property
     def columns(self) -> list[str]:
@@ -34,6 +39,9 @@ class Table:
         casts = (f"CAST({given.get(column, 'NULL')} AS {kind}) AS `{column}`" for column, kind in self.types.items())
         return rows.selectExpr(*casts, *keep)
 
+    def finished(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"({self.unfinished}) IS NOT TRUE")
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return self.conform(spark.range(0).select().limit(0))
 
@@ -91,6 +99,7 @@ FILE_MANIFEST = Table(
     required=("id", "document_id", "filename", "folder_path", "exported_at", "processed"),
     key="id",
     source_key="document_id",
+    unfinished="NOT processed",
 )
 
 FOLDER_MANIFEST = Table(
@@ -105,6 +114,7 @@ FOLDER_MANIFEST = Table(
     required=("id", "folder_id", "folder_path", "exported_at", "processed"),
     key="id",
     source_key="folder_id",
+    unfinished="NOT processed",
 )
 
 SYNC_STATE = Table(
@@ -142,6 +152,7 @@ DOC_REGISTRY = Table(
     },
     required=("id",),
     key="id",
+    unfinished="folder_id IS NULL OR match_group_id IS NULL OR (enqueued_at IS NULL AND status <=> 'New')",
 )
 
 DOC_FOLDERS = Table(
@@ -156,6 +167,7 @@ DOC_FOLDERS = Table(
     },
     required=("id", "account_id", "name", "path"),
     key="id",
+    unfinished="parent_id IS NULL AND contains(path, '/')",
 )
 
 STORE_OBJECTS = Table(

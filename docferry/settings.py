@@ -25,7 +25,7 @@ class RunSettings:
         priority: The queue priority of such documents.
         formats: The signatures by which content types are detected.
         copy_slices: In how many parts the pending files are copied and marked. A crash repeats at
-            most one part, but each part rewrites the manifest, so this is for long first loads.
+            most one part, but each part rewrites the backlog, so this is for long first loads.
         strict: Whether an item staged twice stops the run instead of causing a warning.
     """
 

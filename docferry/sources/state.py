@@ -16,6 +16,8 @@ from docferry.sources.tables import SUCCESS_MARKER, DataFolder, VersionedTable
 
 log = logging.getLogger(__name__)
 
+MAX_PIECES = 16
+
 
 class InvalidState(ValueError):
     """The stored state breaks a rule that the jobs depend on."""
@@ -52,6 +54,18 @@ class StateStore:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         return self._stored(table).replace(rows)
 
+    def replace_unfinished(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the table's unfinished rows.
+
+        Most rows were finished long ago. They are written again only to take over a seeded table,
+        or to gather one that has come to lie in many pieces.
+        """
+        stored = self._stored(table)
+        if 0 < len(stored.tags()) < MAX_PIECES:
+            stored.replace_unfinished(rows)
+        else:
+            stored.replace(table.finished(self[table]).unionByName(table.conform(rows)))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones. A seeded table is taken over on its first write."""
         stored = self._stored(table)

@@ -48,18 +48,19 @@ class DataFolder:
 class _Write:
     path: str
     number: int
-    whole: bool
+    kind: str
     tag: str
 
 
 class VersionedTable:
     """A table that changes by adding numbered Parquet directories, so that a crash can't damage it.
 
-    A directory holds either the whole table or rows to add to it, and counts only once Spark has
-    marked it successful. Nothing is overwritten or removed. There must be one writer at a time.
+    A directory holds the ``whole`` table, rows ``added`` to it, or what became of its ``unfinished``
+    rows, and counts only once Spark has marked it successful. Nothing is overwritten or removed.
+    There must be one writer at a time.
     """
 
-    _NAME = re.compile(r"/v(\d+)-(whole|added)-?([^/]*)$")
+    _NAME = re.compile(r"/v(\d+)-(whole|added|unfinished)-?([^/]*)$")
 
     def __init__(self, spark: SparkSession, location: str, table: Table):
         self.spark = spark
@@ -71,8 +72,13 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't change the result. Empty if nothing was written."""
-        paths = [write.path for write in self._current()]
-        return self.spark.read.schema(self.table.ddl).parquet(*paths) if paths else self.table.empty(self.spark)
+        writes = self._current()
+        if not writes:
+            return self.table.empty(self.spark)
+        cut = _last_of_kind(writes, "unfinished")
+        if not cut:
+            return self._scan(writes)
+        return self.table.finished(self._scan(writes[:cut])).union(self._scan(writes[cut:]))
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -82,10 +88,17 @@ class VersionedTable:
         """Add ``rows`` to the table, and return them as written."""
         return self._write(rows, "added", tag)
 
+    def replace_unfinished(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all unfinished rows, without writing the finished ones again."""
+        self._write(rows, "unfinished", "")
+
     def tags(self) -> list[str]:
         """The tag of each write that is part of the table now, oldest first."""
         return [write.tag for write in self._current()]
 
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        return self.spark.read.schema(self.table.ddl).parquet(*(write.path for write in writes))
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         number = max((write.number for write in self._writes()), default=0) + 1
         name = f"v{number:08d}-{kind}-{tag}".rstrip("-")
@@ -94,9 +107,13 @@ class VersionedTable:
     def _writes(self, marker: str = "") -> list[_Write]:
         paths = (path.removesuffix(marker) for path in Location(self.spark, f"{self.location}/v*{marker}").matches())
         names = ((path, self._NAME.search(path)) for path in paths)
-        return [_Write(path, int(name[1]), name[2] == "whole", name[3]) for path, name in names if name]
+        return [_Write(path, int(name[1]), name[2], name[3]) for path, name in names if name]
 
     def _current(self) -> list[_Write]:
-        finished = self._writes(f"/{SUCCESS_MARKER}")
-        start = max((index for index, write in enumerate(finished) if write.whole), default=0)
-        return finished[start:]
+        complete = self._writes(f"/{SUCCESS_MARKER}")
+        return complete[_last_of_kind(complete, "whole") :]
+
+
+def _last_of_kind(writes: list[_Write], kind: str) -> int:
+    """The index of the newest such write, or 0."""
+    return max((index for index, write in enumerate(writes) if write.kind == kind), default=0)

@@ -9,7 +9,7 @@ from docferry.schemas import ACCOUNTS, FILE_MANIFEST, STATE_TABLES, SYNC_STATE
 from docferry.sources.state import InvalidState, StateStore, latest_snapshot, save_snapshot, validate
 from docferry.sources.tables import DataFolder, VersionedTable
 from tests.support import office
-from tests.support.tables import NIGHT, bag, frame, write_table
+from tests.support.tables import NIGHT, bag, frame, lookup, write_table
 
 
 def accounts(spark, ids):
@@ -31,6 +31,20 @@ def test_a_table_is_its_last_whole_version_and_what_was_added_since(spark, tmp_p
     assert (ids(earlier), ids(table.read())) == ("ab", "bc")
 
 
+def test_replacing_unfinished_rows_keeps_the_finished_of_every_piece(spark, tmp_path, monkeypatch):
+    def files(*rows):
+        return frame(spark, FILE_MANIFEST, [{"id": id_, "processed": processed} for id_, processed in rows])
+
+    monkeypatch.setattr("docferry.sources.state.MAX_PIECES", 4)
+    state = StateStore(spark, str(tmp_path), {FILE_MANIFEST: files((0, True), (1, False), (99, False))})
+    for night in range(1, 5):
+        state.replace_unfinished(FILE_MANIFEST, files((night, True), (-night, False)))
+        state.append(FILE_MANIFEST, files((night + 1, False)))
+        finished = dict.fromkeys(range(night + 1), True)
+        assert lookup(state[FILE_MANIFEST], "id", "processed") == {**finished, -night: False, night + 1: False}
+    assert len(list(tmp_path.glob("file_manifest/*whole"))) == 2
+
+
 def test_a_half_written_version_is_neither_read_nor_reused(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ACCOUNTS)
     table.replace(accounts(spark, "a"))

@@ -102,6 +102,18 @@ def test_renames_removals_and_reruns_change_only_the_checkpoint(state):
     assert lookup(state[SYNC_STATE], "key", "updated_at") == {"last_sync_completed_at": NEXT_NIGHT}
 
 
+def test_a_later_run_does_not_write_finished_rows_again(spark, state, tmp_path):
+    earlier = set(tmp_path.glob("state/*/v*"))
+    office.sync(state, run_at=NEXT_NIGHT)
+
+    def written(table):
+        versions = set(tmp_path.glob(f"state/{table.name}/v*")) - earlier
+        return {row.document_id for row in spark.read.parquet(*map(str, versions)).collect()}
+
+    assert written(FILE_MANIFEST) == {"f6", "f7"}
+    assert "f1" not in written(DOC_REGISTRY)
+
+
 def test_old_work_is_finished_without_discovery(spark, state):
     state.append(ACCOUNTS, frame(spark, ACCOUNTS, [("E", "Clients/Nobody/")]))
     report = office.sync(state, [], {"f7": PDF}, NEXT_NIGHT, discover=False)
@@ -168,9 +180,9 @@ def test_each_stop_keeps_its_work_and_leaves_the_checkpoint_alone(spark, tmp_pat
 @pytest.mark.parametrize("table", [FILE_MANIFEST, DOC_FOLDERS, DOC_REGISTRY], ids=lambda table: table.name)
 def test_a_crash_in_the_middle_of_a_write_is_recovered_from(spark, tmp_path, first_run, table):
     class CrashingState(StateStore):
-        def replace(self, written, rows):
+        def replace_unfinished(self, written, rows):
             crash = F.expr(f"if({table.key} IS NULL, true, raise_error('power cut'))")
-            return super().replace(written, rows.where(crash) if written is table else rows)
+            super().replace_unfinished(written, rows.where(crash) if written is table else rows)
 
     state = office.new_state(spark, tmp_path)
     with pytest.raises(Exception, match="power cut"):
