@@ -30,6 +30,7 @@ class Sensitivity:
         history_days: How far back an account's usual intake is learned.
         min_history_days: How many days must have passed since the first load before anything is flagged.
         min_bulk_files: The fewest files that can be a bulk drop.
+        min_regularity: The share of nights with files from which an account can fall silent.
         min_surprise: The negative natural logarithm of how likely a night may be and still be flagged.
             The default is about one night in 20,000.
     """
@@ -37,6 +38,7 @@ class Sensitivity:
     history_days: int = 56
     min_history_days: int = 14
     min_bulk_files: int = 20
+    min_regularity: float = 0.4
     min_surprise: float = 10.0
 
 
@@ -58,10 +60,12 @@ def intake_anomalies(file_manifest: DataFrame, accounts: DataFrame, limits: Sens
 
     day_no, files = F.col("day_no"), F.col("files")
     overdue = day_no + tolerated
+    regular = F.col("past_nights") >= F.col("past_days") * limits.min_regularity
+    fell_silent = regular & (overdue < F.col("next_busy"))
     findings = F.array(
         finding("bulk_drop", files >= limits.min_bulk_files, day_no, files, _volume_surprise()),
         finding("unusual_mix", F.col("past_nights") > 0, day_no, files, _mix_surprise()),
-        finding("silence", overdue < F.col("next_busy"), overdue, F.expr("0L"), tolerated * quiet_surprise),
+        finding("silence", fell_silent, overdue, F.expr("0L"), tolerated * quiet_surprise),
     )
     return (
         nights.where(F.col("past_days") >= limits.min_history_days)
@@ -98,9 +102,11 @@ def _with_history(nights: DataFrame, limits: Sensitivity) -> DataFrame:
 
 
 def _volume_surprise() -> Column:
-    """Busy nights are taken as log-normal. A prior worth four nights of unit variance steadies short histories."""
-    variance = "(past_nights * log_var + 4) / (past_nights + 4)"
-    return F.expr(f"pow(greatest(ln(files) - log_mean, 0), 2) / (2 * {variance})")
+    """Busy nights are taken as exponential, so a night's surprise is its multiple of their mean.
+
+    One imagined night of four files steadies a short history.
+    """
+    return F.expr("files * (past_nights + 1) / (past_files + 4)")
 
 
 def _mix_surprise() -> Column:

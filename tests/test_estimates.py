@@ -189,6 +189,12 @@ def test_planted_anomalies_are_found_and_ordinary_nights_are_not(spark):
     }
 
 
+def test_an_occasional_account_does_not_fall_silent_but_can_have_a_bulk_drop(spark):
+    files = [file for days_ago in (700, 650, 640, 630) for file in staged(days_ago, 1)] + staged(0, 70)
+    flags = anomalies.intake_anomalies(frame(spark, FILE_MANIFEST, files), frame(spark, ACCOUNTS, [("A", "Clients/")]))
+    assert bag(flags, "kind", "day") == Counter([("bulk_drop", NIGHT.date())])
+
+
 def test_flagged_nights_state_the_accounts_true_intake(spark, sample_dir):
     roots = {account["id"]: account["root_path"] for account in read_rows(sample_dir, ACCOUNTS)}
     files = read_rows(sample_dir, FILE_MANIFEST)
