@@ -14,7 +14,7 @@ from docferry.functions.ids import derived_uuid
 from docferry.functions.paths import relative_path
 from docferry.operators.hierarchy import find_live_folders
 from docferry.operators.prefixes import files_to_accounts
-from docferry.operators.rows import in_account, lookup_table
+from docferry.operators.rows import first_by, in_account, lookup_table
 from docferry.schemas import DOC_REGISTRY
 from docferry.settings import RunSettings
 
@@ -22,9 +22,10 @@ NEW_STATUS = "New"
 
 
 def unregistered_files(file_manifest: DataFrame, doc_registry: DataFrame) -> DataFrame:
-    """Copied files that no registry row names. A deleted document counts, so it doesn't come back."""
+    """Copied files that no registry row names, each once. A deleted document counts, so it doesn't come back."""
     registered = doc_registry.select("document_id").distinct()
-    return file_manifest.where("processed").join(registered, "document_id", "left_anti")
+    unregistered = file_manifest.where("processed").join(registered, "document_id", "left_anti")
+    return first_by(unregistered, ["document_id"], ["id"])
 
 
 def new_documents(files: DataFrame, accounts: DataFrame, settings: RunSettings) -> DataFrame:

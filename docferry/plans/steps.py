@@ -81,17 +81,20 @@ def stage_files(state: StateStore, tree: Tree, settings: RunSettings) -> StepRes
 
     On most nights nearly all files are known, so only their ids are compared with the manifest.
     """
-    new_ids, seen = _unseen(state, FILE_MANIFEST, tree.file_ids())
-    new = materialize(tree.files(among=new_ids), "new-files")
-    _add_pending(state, FILE_MANIFEST, manifests.file_records(new), settings)
-    return StepResult(new, {"files_seen": seen})
+    new_ids, counts = _unseen(state, FILE_MANIFEST, tree.file_ids())
+    new = tree.files(among=new_ids)
+    if counts["new"]:
+        new = materialize(new, "new-files")
+        _add_pending(state, FILE_MANIFEST, manifests.file_records(new), settings)
+    return StepResult(new, {"files_seen": counts["seen"]})
 
 
 def stage_folders(state: StateStore, tree: Tree, settings: RunSettings) -> StepResult:
     """Add the tree's new folders to the folder manifest, as pending. The result's rows are those folders."""
-    new, seen = _unseen(state, FOLDER_MANIFEST, tree.folders)
-    _add_pending(state, FOLDER_MANIFEST, manifests.folder_records(new), settings)
-    return StepResult(new, {"folders_seen": seen})
+    new, counts = _unseen(state, FOLDER_MANIFEST, tree.folders)
+    if counts["new"]:
+        _add_pending(state, FOLDER_MANIFEST, manifests.folder_records(new), settings)
+    return StepResult(new, {"folders_seen": counts["seen"]})
 
 
 def stage_tree(state: StateStore, tree: Tree, settings: RunSettings) -> list[StepResult]:
@@ -218,10 +221,11 @@ def _revise(
     return StepResult(revised, counts.get, untouched)
 
 
-def _unseen(state: StateStore, table: Table, items: DataFrame) -> tuple[DataFrame, int]:
-    """The items that a manifest lacks, and the number of all items."""
-    flagged, counts = measured(manifests.flag_new(items, state[table], table.source_key), items="count(*)")
-    return materialize(flagged.where("is_new").drop("is_new"), "new-items"), counts.get["items"]
+def _unseen(state: StateStore, table: Table, items: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The items that a manifest lacks, and how many items were ``seen`` and are ``new``."""
+    flagged = manifests.flag_new(items, state[table], table.source_key)
+    flagged, counts = measured(flagged, seen="count(*)", new="count_if(is_new)")
+    return materialize(flagged.where("is_new").drop("is_new"), "new-items"), counts.get
 
 
 def _add_pending(state: StateStore, table: Table, records: DataFrame, settings: RunSettings) -> None:

@@ -27,6 +27,7 @@ from docferry.locations import Location
 
 Record = dict[str, Any]
 
+_CONCURRENT_ACTIONS = 8
 _RECORDS_PER_BATCH = 512
 _shipped: set[tuple[str, str]] = set()
 _shipping = threading.Lock()
@@ -84,7 +85,7 @@ def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, wait for all and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.times import from_micros
+from docferry.operators.walk import Tree, walk
 from docferry.plans.sync import run_sync
+from docferry.runtime import concurrently
 from docferry.schemas import DOC_REGISTRY, SOURCE_ITEMS, Table
 from docferry.settings import RunSettings
-from docferry.sources.base import Listing, Source
+from docferry.sources.base import Source
 from docferry.sources.destination import Destination
 from docferry.sources.state import StateStore
 from docferry.streaming.job import StreamJob
@@ -61,11 +64,12 @@ class ContinuousSync(StreamJob):
         finished = self._finished_runs()
         due = sorted(touched | {micros for micros in finished if micros > min(touched)})
         state = self._state_after({micros: run for micros, run in finished.items() if micros < due[0]})
-        for micros in due:
+        # Walks don't depend on the state, so only the runs have to wait for each other.
+        trees = concurrently(self.spark, *(partial(self._walk, micros) for micros in due))
+        for micros, tree in zip(due, trees):
             state = StateStore(self.spark, self._run_location(micros, batch_id), state.tables())
             settings = replace(self._settings, run_at=from_micros(micros))
-            listing = Listing(self._landed.read().where(F.col("listed_at") == settings.run_at))
-            run_sync(state, self._source, self._destination, settings, listing=listing)
+            run_sync(state, self._source, self._destination, settings, tree=tree)
         runs = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(due)).alias("listed_micros"))
         self._runs.add(runs.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
@@ -76,6 +80,10 @@ class ContinuousSync(StreamJob):
     def result(self) -> DataFrame:
         return self.state()[DOC_REGISTRY]
 
+    def _walk(self, micros: int) -> Tree:
+        listing = self._landed.read().where(F.col("listed_at") == from_micros(micros))
+        return walk(listing, self._settings.root_id, self._settings.prefix)
+
     def _finished_runs(self) -> dict[int, int]:
         """For each listing, the batch in which it was last run."""
         return dict(self._runs.read().groupBy("listed_micros").max("batch_id").collect())

@@ -234,6 +234,14 @@ def test_the_four_catalogue_steps_in_turn_equal_the_combined_step(spark, tmp_pat
         assert office.documents(state) == DOCUMENTS
 
 
+def test_a_file_that_was_staged_twice_becomes_one_document(spark, state):
+    copies = [(100, "f9", "Clients/Acme/Tax"), (101, "f9", "Clients/Acme/Empty"), (102, "f2", "Clients/Acme/Tax")]
+    rows = [(id_, file, "a.txt", path, 1, "text/plain", None, NIGHT, True) for id_, file, path in copies]
+    state.append(FILE_MANIFEST, frame(spark, FILE_MANIFEST, rows))
+    steps.catalogue_documents(state, RunSettings(NEXT_NIGHT))
+    assert office.documents(state) == DOCUMENTS + Counter([("f9", "A", "text/plain", "Tax", "G1", False)])
+
+
 def test_damaged_state_stops_a_run_before_it_changes_anything(state):
     state.append(DOC_REGISTRY, state[DOC_REGISTRY].where("document_id = 'f1'"))
     before = contents(state)
