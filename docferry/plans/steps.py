@@ -66,7 +66,10 @@ class StepResult:
 def report_issues(state: StateStore, step: str, issues: DataFrame, run_at: datetime | None = None) -> None:
     """Add rows with an ``item_id``, a ``cause`` and perhaps a ``path`` to the state's ``run_issues`` table."""
     stamp = {"run_at": F.lit(run_at or datetime.now(timezone.utc)), "step": F.lit(step)}
-    state.append(RUN_ISSUES, issues.withColumns(stamp))
+    stamped, counts = measured(issues.withColumns(stamp), issues="count(*)")
+    state.append(RUN_ISSUES, stamped)
+    if counts.get["issues"]:
+        log.warning("%s: %d issues, listed in %s/%s", step, counts.get["issues"], state.location, RUN_ISSUES.name)
 
 
 def walk_listing(state: StateStore, listing: Listing, settings: RunSettings) -> Tree:

@@ -13,6 +13,7 @@ from docferry.runtime import write_parquet
 from docferry.schemas import Table
 
 SUCCESS_MARKER = "_SUCCESS"
+GATHER_AFTER = 256
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,9 @@ class VersionedTable:
         return self._write(rows, "whole", tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ``rows`` to the table, and return them as written."""
+        """Add ``rows`` to the table, and return them as written. A table in too many pieces is gathered first."""
+        if len(tags := self.tags()) >= GATHER_AFTER:
+            self.replace(self.read(), tags[-1])
         return self._write(rows, "added", tag)
 
     def replace_unfinished(self, rows: DataFrame) -> None:

@@ -1,3 +1,4 @@
+import json
 from collections import Counter
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from docferry import cli
 from docferry.queries.reports import STORAGE_ROLLUP_SQL
 from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, SOURCE_BLOBS, SOURCE_ITEMS, SYNC_STATE
+from docferry.sources.rest import CREDENTIALS_VARIABLE
 from docferry.sources.state import StateStore, latest_snapshot
 from tests.support import office
 from tests.support.services import PDF, files_below
@@ -52,6 +54,26 @@ def test_sync_from_landed_pages_can_stop_after_staging(spark, run, sample_dir, t
     assert not state.has_written(SYNC_STATE)
 
 
+def test_sync_from_a_rest_source_whose_replies_are_files(run, seed, tmp_path, monkeypatch, spark, caplog):
+    listing = {"entries": [{"type": "file", "id": 7, "name": "a.pdf"}, {"type": "folder", "id": 8, "name": "Locked"}]}
+    replies = {
+        "token": b'{"access_token": "made up"}',
+        "folders/5/items?offset=0&limit=1000&fields=id,type,name,size,content_type,modified_at": json.dumps(listing),
+        "files/7/content": PDF,
+    }
+    for resource, reply in replies.items():
+        (tmp_path / "api" / resource).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "api" / resource).write_bytes(reply if isinstance(reply, bytes) else reply.encode())
+    # These credentials are made up for the test.
+    monkeypatch.setitem(spark.sparkContext.environment, CREDENTIALS_VARIABLE, "client_id=someone")
+
+    api = (tmp_path / "api").as_uri()
+    places = ("--state", tmp_path / "state", "--seed", seed, "--destination", tmp_path / "bucket")
+    run("sync", *places, "--api", api, "--token-url", f"{api}/token", "--root-id", 5, "--connections", 2)
+    assert files_below(tmp_path / "bucket") == {"Clients/a.pdf": PDF}
+    assert "list: 1 issues" in caplog.text
+
+
 def test_watching_syncs_the_listings_that_have_landed(run, seed, tmp_path):
     write_table(seed / "source_items.parquet/1.parquet", SOURCE_ITEMS, office.listed(office.ITEMS))
     write_table(seed / "source_blobs.parquet", SOURCE_BLOBS, office.blob_rows(office.BLOBS))

@@ -31,6 +31,14 @@ def test_a_table_is_its_last_whole_version_and_what_was_added_since(spark, tmp_p
     assert (ids(earlier), ids(table.read())) == ("ab", "bc")
 
 
+def test_many_additions_are_gathered_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("docferry.sources.tables.GATHER_AFTER", 3)
+    table = VersionedTable(spark, str(tmp_path), ACCOUNTS)
+    for letter in "abcd":
+        assert ids(table.append(accounts(spark, letter), tag=letter)) == letter
+    assert (ids(table.read()), table.tags()) == ("abcd", ["c", "d"])
+
+
 def test_replacing_unfinished_rows_keeps_the_finished_of_every_piece(spark, tmp_path, monkeypatch):
     def files(*rows):
         return frame(spark, FILE_MANIFEST, [{"id": id_, "processed": processed} for id_, processed in rows])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docferry.locations import Location
 from docferry.plans import repair, steps
 from docferry.plans.sync import Milestone, run_sync
-from docferry.queries.workspace import with_folder_path
+from docferry.queries.workspace import Workspace, with_folder_path
 from docferry.runtime import materialize, scratch_path
 from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, FOLDER_MANIFEST, SYNC_STATE
 from docferry.settings import RunSettings
@@ -102,6 +102,14 @@ def test_renames_removals_and_reruns_change_only_the_checkpoint(state):
     assert lookup(state[SYNC_STATE], "key", "updated_at") == {"last_sync_completed_at": NEXT_NIGHT}
 
 
+def test_a_second_run_on_awkward_tables_changes_nothing(spark, odd_dir):
+    work, after = Workspace(spark, odd_dir), []
+    for run_at in (NIGHT, NEXT_NIGHT):
+        run_sync(work.state, work.source(), work.destination(), RunSettings(run_at, strict=True))
+        after.append(contents(work.state))
+    assert after[0] == after[1]
+
+
 def test_a_later_run_does_not_write_finished_rows_again(spark, state, tmp_path):
     earlier = set(tmp_path.glob("state/*/v*"))
     office.sync(state, run_at=NEXT_NIGHT)
