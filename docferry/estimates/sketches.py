@@ -21,7 +21,7 @@ _REGISTER_BITS = 14
 
 def size_quantiles(file_manifest: DataFrame) -> DataFrame:
     """Typical and extreme file sizes per content type."""
-    sized = file_manifest.where("size_bytes IS NOT NULL").groupBy("content_type")
+    sized = _one_task_per_core(file_manifest).where("size_bytes IS NOT NULL").groupBy("content_type")
     return sized.agg(F.count("*").alias("files"), F.max("size_bytes").alias("max_bytes"), *_quantiles("size_bytes"))
 
 
@@ -31,6 +31,7 @@ def enqueue_delays(doc_registry: DataFrame, file_manifest: DataFrame) -> DataFra
         with_staging(doc_registry.where("enqueued_at IS NOT NULL"), file_manifest)
         .withColumn("delay", elapsed("staged_at", "enqueued_at", timedelta(seconds=1)))
         .where("delay >= 0")
+        .transform(_one_task_per_core)
         .groupBy(F.trunc(utc_day("staged_at"), "month").alias("month"))
         .agg(F.count("*").alias("documents"), *_quantiles("delay"))
     )
@@ -38,7 +39,7 @@ def enqueue_delays(doc_registry: DataFrame, file_manifest: DataFrame) -> DataFra
 
 def listing_census(source_items: DataFrame) -> DataFrame:
     """Distinct files and occupied folders per listing. A sudden drop gives away an incomplete listing."""
-    sketches = source_items.where("type = 'file'").groupBy("listed_at").agg(
+    sketches = _one_task_per_core(source_items).where("type = 'file'").groupBy("listed_at").agg(
         F.count("*").alias("sightings"),
         F.hll_sketch_agg(F.xxhash64("item_id"), _REGISTER_BITS).alias("file_ids"),
         F.hll_sketch_agg(F.xxhash64("parent_id"), _REGISTER_BITS).alias("parent_ids"),
@@ -62,13 +63,19 @@ def hot_folders(source_items: DataFrame, share: float = 0.002) -> DataFrame:
     """
     top = f"approx_top_k(parent_id, {math.ceil(2 / share)}, {math.ceil(17.5 / share)})"
     return (
-        source_items.agg(F.expr(top).alias("top"), F.count("*").alias("total"))
+        _one_task_per_core(source_items)
+        .agg(F.expr(top).alias("top"), F.count("*").alias("total"))
         .selectExpr("total", "inline(top)")
         .where(F.col("count") >= F.col("total") * (0.75 * share))
         .selectExpr("item AS parent_id", "count AS sightings")
     )
 
 
+def _one_task_per_core(rows: DataFrame) -> DataFrame:
+    """A single task merges a group's sketches, so their number should follow the cluster and not the data."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _quantiles(column: str) -> list[Column]:
     estimates = F.percentile_approx(column, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return [estimates[index].alias(name) for index, name in enumerate(_QUANTILES)]

@@ -15,7 +15,7 @@ from docferry.schemas import ACCOUNTS, FILE_MANIFEST, FOLDER_MANIFEST, SOURCE_IT
 from docferry.sources.destination import Destination
 from docferry.sources.tables import DataFolder, VersionedTable
 from docferry.streaming.ingest import FileTransfers, FolderHierarchy, Registrations
-from docferry.streaming.job import MergedTable
+from docferry.streaming.job import COMPACT_AFTER, MergedTable
 from docferry.streaming.listings import FirstSightings, LatestItems
 from docferry.streaming.monitors import AccountIntake, CallHealth, CopyConfirmations
 from docferry.streaming.sync import ContinuousSync
@@ -27,11 +27,12 @@ PIECES = 3
 
 
 class Landing(DataFolder):
-    """A folder in which files land one after another."""
+    """A folder in which files land one after another, each whole at once."""
 
     def add(self, table, rows):
         folder = self.location / f"{table.name}.parquet"
-        write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+        write_table(folder / ".arriving", table, rows)
+        (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -130,6 +131,20 @@ def test_account_intake(spark, work, odd_dir, run_in_pieces):
     assert_matches_sql(result, streams.STREAM_ACCOUNT_INTAKE_SQL, odd_dir)
 
 
+def test_a_running_job_takes_one_file_per_batch_through_a_compaction(spark, work, odd_dir, landing):
+    rows, files = read_rows(odd_dir, FILE_MANIFEST), COMPACT_AFTER + 2
+    landing.add(FILE_MANIFEST, rows[::files])
+    job = AccountIntake(spark, work.location, work.data[ACCOUNTS])
+    query = job.start(landing.stream(FILE_MANIFEST, files_per_batch=1), every="10 milliseconds")
+    try:
+        for piece in range(1, files):
+            landing.add(FILE_MANIFEST, rows[piece::files])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), streams.STREAM_ACCOUNT_INTAKE_SQL, odd_dir)
+
+
 def test_call_health(spark, work, odd_dir, run_in_pieces):
     result = run_in_pieces(lambda: CallHealth(spark, work.location), TRANSFER_CALLS)
     assert_matches_sql(result, streams.STREAM_CALL_HEALTH_SQL, odd_dir)
