@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docferry.runtime import materialize, measured
 
 # Each pass joins this often against the previous pass's table, whose shuffle the joins share.
+# Rows that a pass finishes stay in its table and take no further part, except as links.
 _JUMPS_PER_PASS = 3
 
 # A finished row needs no partner. It joins on its own id, so that finished rows don't pile up on one key.
@@ -36,9 +37,10 @@ def climb(links: DataFrame, trails: Sequence[str] = (), passable: str = "true")
         *(f"if(done OR via IS NULL, {column}, {value}) AS {column}" for column, value in extended.items()),
         "done OR via IS NULL OR via_done AS done",
     ]
-    reach = 1
+    as_link = ["id AS via", *(f"{column} AS via_{column}" for column in (*extended, "done"))]
+    finished, reach = chains.limit(0), 1
     while True:
-        above = chains.where(passable).selectExpr("id AS via", *(f"{c} AS via_{c}" for c in (*extended, "done")))
+        above = chains.unionByName(finished).where(passable).selectExpr(*as_link)
         for _ in range(_JUMPS_PER_PASS):
             chains = chains.join(above, F.expr(_NEXT_LINK), "left").selectExpr(*after_jump)
         reach *= _JUMPS_PER_PASS + 1
@@ -47,7 +49,8 @@ def climb(links: DataFrame, trails: Sequence[str] = (), passable: str = "true")
         # Every chain shorter than the reach is done. A longer one that ends would pass a row of each
         # smaller length, so once a length is missing, all open rows lead into loops.
         if not progress.get["open"] or progress.get["longest"] < reach - 1:
-            return chains.withColumn("endless", ~F.col("done")).drop("done")
+            return chains.unionByName(finished).withColumn("endless", ~F.col("done")).drop("done")
+        finished, chains = chains.where("done").unionByName(finished), chains.where("NOT done")
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -59,8 +62,9 @@ def ancestors(links: DataFrame) -> DataFrame:
     chains = links.where("parent_id != id").selectExpr(
         "id", "array(parent_id) AS line", "parent_id AS top", "false AS done"
     )
+    finished = chains.limit(0)
     while True:
-        above = chains.selectExpr("id AS via", "line AS via_line", "done AS via_done")
+        above = chains.union(finished).selectExpr("id AS via", "line AS via_line", "done AS via_done")
         for _ in range(_JUMPS_PER_PASS):
             joined = chains.join(above, F.expr(_NEXT_LINK), "left").selectExpr(
                 "id",
@@ -73,8 +77,9 @@ def ancestors(links: DataFrame) -> DataFrame:
             )
         chains, progress = measured(chains, open="count_if(NOT done)")
         chains = materialize(chains, "ancestors")
+        finished, chains = chains.where("done").union(finished), chains.where("NOT done")
         if not progress.get["open"]:
-            pairs = chains.selectExpr("id", "posexplode(line) AS (steps, ancestor_id)")
+            pairs = finished.selectExpr("id", "posexplode(line) AS (steps, ancestor_id)")
             return pairs.selectExpr("id", "ancestor_id", "steps + 1 AS distance")
 
 

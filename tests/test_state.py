@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from docferry.queries.discovery import stage_files, stage_folders
+from docferry.queries.operations import record_checkpoint
 from docferry.runtime import scratch_path
-from docferry.schemas import ACCOUNTS, FILE_MANIFEST, STATE_TABLES, SYNC_STATE
+from docferry.schemas import ACCOUNTS, FILE_MANIFEST, SOURCE_ITEMS, STATE_TABLES, SYNC_STATE
 from docferry.sources.state import InvalidState, StateStore, latest_snapshot, save_snapshot, validate
 from docferry.sources.tables import DataFolder, VersionedTable
 from tests.support import office
@@ -71,6 +73,13 @@ def test_staging_tables_start_empty_but_the_applications_must_exist(spark, tmp_p
         state.tables()
 
 
+def test_single_steps_start_from_missing_staging_tables(spark, tmp_path):
+    write_table(tmp_path / "source_items.parquet", SOURCE_ITEMS, office.listed(office.ITEMS))
+    for stage in (stage_files, stage_folders):
+        assert lookup(stage(spark, str(tmp_path)), "id", "processed") == dict.fromkeys(range(1, 8), False)
+    assert lookup(record_checkpoint(spark, str(tmp_path)), "key", "updated_at") == {"last_sync_completed_at": NIGHT}
+
+
 def test_a_seeded_table_stands_alone_after_its_first_write(spark, tmp_path):
     StateStore(spark, str(tmp_path), {ACCOUNTS: accounts(spark, "a")}).append(ACCOUNTS, accounts(spark, "b"))
     assert ids(StateStore(spark, str(tmp_path))[ACCOUNTS]) == "ab"
