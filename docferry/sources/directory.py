@@ -124,8 +124,11 @@ def _children(files: fs.FileSystem, root: str, path: str) -> Iterator[Record]:
 
 
 def _read_file(files: fs.FileSystem, root: str, file: Record) -> Iterator[bytes]:
+    path = file["document_id"]
+    if not path.startswith("/") or ".." in path.split("/"):
+        raise ValueError("the id is not a path below the source's root")
     try:
-        stream = files.open_input_stream(root + file["document_id"], compression=None)
+        stream = files.open_input_stream(root + path, compression=None)
     except FileNotFoundError:
         raise ServiceError(NOT_FOUND) from None
     with stream:

@@ -3,10 +3,13 @@ from collections import Counter
 
 import pytest
 
+from docferry.operators.transfer import transfer_files
 from docferry.plans.directory_copy import copy_tree
+from docferry.schemas import FILE_MANIFEST
+from docferry.sources.destination import Destination
 from docferry.sources.directory import DirectorySource
 from tests.support.services import PDF, PNG, files_below, folders_below
-from tests.support.tables import bag, lookup
+from tests.support.tables import bag, frame, lookup
 
 FILES = {
     "top.gz": b"not compressed",
@@ -48,6 +51,14 @@ def test_the_listing_is_the_same_however_it_is_shared_out(spark, tree, entries_p
     assert lookup(items, "item_id", "parent_id", "name")["/Acme"] == ("root", "Acme")
 
 
+def test_a_vanished_file_is_gone_but_an_id_from_elsewhere_only_fails(spark, tree, tmp_path):
+    (tmp_path / "private").write_bytes(PDF)
+    expected = {"/top.gz": "copied", "/vanished": "gone", "/../private": "failed", "12345": "failed"}
+    files = frame(spark, FILE_MANIFEST, [(id_, path, f"{id_}.bin", "") for id_, path in enumerate(expected)])
+    outcomes = transfer_files(files, DirectorySource(spark, str(tree)), Destination(spark, str(tmp_path / "store")))
+    assert lookup(outcomes, "document_id", "outcome") == expected
+
+
 def test_links_are_not_followed_and_what_cannot_be_listed_is_reported(spark, tree):
     (tree / "Acme/loop").symlink_to(tree)
     # This name is invalid on purpose.
