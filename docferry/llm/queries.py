@@ -7,14 +7,35 @@ from pyspark.sql import functions as F
 
 from docferry.llm.columns import computed_once
 from docferry.llm.decontamination import find_contamination
+from docferry.llm.embedding_duplicates import embedding_duplicates
 from docferry.llm.license_scan import BASE_TEMPLATES, find_licenses
+from docferry.llm.near_duplicates import near_duplicate_classes
+from docferry.llm.packing import cut_pieces, pack_pieces
+from docferry.llm.pseudo_likelihood import fit_language_model, score_pseudo_likelihood
 from docferry.llm.secret_scan import BASE_RULES, find_secrets
+from docferry.llm.token_counts import count_tokens
+from docferry.llm.token_files import read_token_files, write_token_files
+from docferry.llm.tokenizing import tokenizer_path
+from docferry.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from docferry.llm.unigram_trie import Vocabulary, sentencepiece_log_probs
+from docferry.runtime import scratch_path
+
+END_ID = 0
+PACKING_TOKENIZER = "word_bpe_49k.json"
+FILE_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+# The fifth of the documents whose labels are kept for evaluation.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 13-word windows of the benchmark, of which items, and if that is 5% or more."""
     findings = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -56,6 +77,18 @@ FROM docs LEFT JOIN found USING (doc_id)
 """
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies (bags of 5-word shingles, at least 0.8 similar), and whether it is kept."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, by a model that hasn't seen the labels of the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, a count of each base kind of secret, a digest of their spans, and all spans as ``kind:start:end``."""
 
@@ -74,6 +107,41 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of each document with a checksum of its ids, and its place in a sequence of at most 2,048 tokens."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER), END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens in its likeliest segmentation into the pieces of a 32,000-piece vocabulary."""
+    vocabulary = Vocabulary(sentencepiece_log_probs(tokenizer_path(COUNTING_VOCABULARY)))
+    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+
+
+def token_file_index(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write the corpus as compressed token ids, and return each document's place, length and checksum as read back.
+
+    The files go to the new folder ``location``, or else to scratch space.
+    """
+    location = location or scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), location, tokenizer_path(FILE_TOKENIZER), END_ID)
+    stored = read_token_files(spark, location)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood and perplexity under a masked model trained on all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_pseudo_likelihood(docs, fit_language_model(docs))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its component, whether it is kept, and the audited recall."""
+    found = embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where the base phrases stand, the labels of all notices found, and the best notice's score."""
 
