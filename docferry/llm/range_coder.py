@@ -31,6 +31,9 @@ _MAX_TRUST = (1 << _TRUST_BITS) - 1
 _TRUST_PER_HIT = 5
 _WEIGHT_BITS = 8
 _STEPS_PER_REFRESH = 64
+# After this many ids the model has mostly settled, and learns from only some of the steps.
+_SETTLING_IDS = 1 << 18
+_STEPS_PER_LESSON = 4
 
 
 class CorruptBlockError(ValueError):
@@ -150,8 +153,9 @@ class _MixingModel:
         index = symbols.astype(np.int64)
         start = self._base_weight * self._starts.take(index) + below[0] + below[1]
         size = self._base_weight * self._frequencies.take(index) + own[0] + own[1]
-        self._learn(symbols, index, hits)
-        self._predict()
+        if self._steps * len(symbols) < _SETTLING_IDS or self._steps % _STEPS_PER_LESSON == 0:
+            self._learn(symbols, index, hits)
+        self._advance(symbols)
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
@@ -183,12 +187,14 @@ class _MixingModel:
         # Of the lanes that share a context, the last one's update stays.
         self._slots[self._contexts.ravel()] = entries.ravel()
 
-        self._contexts[0] = index + _ORDER_2_SLOTS
+    def _advance(self, symbols: np.ndarray) -> None:
+        self._contexts[0] = symbols + _ORDER_2_SLOTS
         self._contexts[1] = (self._previous * 40503 + symbols) & (_ORDER_2_SLOTS - 1)
         self._previous = symbols
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % _STEPS_PER_REFRESH == 0:
             self._refresh()
+        self._predict()
 
     def _refresh(self) -> None:
         """Turn the counts into coding tables. Every symbol keeps a frequency, and order 0 a weight, of at least 1."""

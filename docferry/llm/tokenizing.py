@@ -8,7 +8,6 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -126,23 +125,25 @@ class Encoder:
 
     def _pool_ids_of(self, chunks: pa.Array) -> np.ndarray:
         """Ask the library for the chunks' ids and add them to the pool. Plain words go straight to its model."""
-        plain = np.zeros(len(chunks), bool)
-        encoded = []
+        plain, ids, ends = np.zeros(len(chunks), bool), [], [0]
         if self._fold_words:
             plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-            folded = self._fold_words("|".join(chunks.filter(plain).to_pylist())).encode()
+            folded = self._fold_words("|".join(chunks.filter(plain).to_numpy(zero_copy_only=False))).encode()
             words = codecs.charmap_decode(folded, "strict", _BYTE_SPELLING)[0].split("|") if folded else []
-            encoded = [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, words)]
-        encoded += [self._tokenizer.encode(text, add_special_tokens=False).ids for text in chunks.filter(~plain).to_pylist()]
-
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        places = self._pooled + offsets_of(counts)
+            for tokens in map(self._tokenizer.model.tokenize, words):
+                ids += [token.id for token in tokens]
+                ends.append(len(ids))
+        for text in chunks.filter(~plain).to_pylist():
+            ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
+
+        places = self._pooled + np.array(ends)
         if places[-1] > len(self._pool):
             self._pool = np.pad(self._pool, (0, places[-1] - len(self._pool)))
-        self._pool[self._pooled : places[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        self._pool[self._pooled : places[-1]] = ids
         self._pooled = places[-1]
         located = np.empty((len(chunks), 2), np.uint32)
-        located[np.argsort(~plain, kind="stable")] = np.column_stack([places[:-1], counts])
+        located[np.argsort(~plain, kind="stable")] = np.column_stack([places[:-1], np.diff(places)])
         return located
 
 
@@ -163,6 +164,9 @@ def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8).copy()
     # What follows a text's last byte belongs to another text and must not count.
     classes[text_offsets[text_offsets < len(data)]] &= 0xFF ^ _SOLID
+    # What C3 leads is a Latin letter, but for the signs of multiplication and division.
+    second_bytes = np.flatnonzero(data[:-1] == 0xC3) + 1
+    classes[second_bytes[data[second_bytes] | 0x20 != 0xB7]] |= _ALPHANUMERIC
     this, solid_next = classes[:-1], classes[1:] >= _SOLID
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = (this & _BLANK != 0) & solid_next
