@@ -32,13 +32,17 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit. The two penalties, per training row, drive a feature's weight or its factors to zero."""
+    """Settings of the fit. The penalties weigh against the loss of all rows together.
+
+    That on weights is their absolute value, which zeroes those of chance features. That on factors is
+    their square, because factors that are once zero could never grow again.
+    """
 
     rank: int = 4
     steps: int = 500
     batch_rows: int = 192
     rate: float = 0.5
-    weight_penalty: float = 0.5
+    weight_penalty: float = 0.25
     factor_penalty: float = 8.0
     seed: int = 0
 
@@ -60,15 +64,16 @@ class FactorizationMachine:
         parameters = (model.bias, model.weights, model.factors)
         squares = [np.full(block.shape[1], 1e-4) for block in parameters]
         rates = (training.rate, training.rate, training.rate / 5)
-        penalties = np.array([0, training.weight_penalty, training.factor_penalty]) / max(len(rows), 1)
         for _ in range(training.steps if len(rows) else 0):
             batch = random.integers(len(rows), size=training.batch_rows)
-            gradients = model._gradients(rows.take(batch), labels[batch])
-            for block, gradient, square, rate, penalty in zip(parameters, gradients, squares, rates, penalties):
+            gradients, steps = model._gradients(rows.take(batch), labels[batch]), []
+            for block, gradient, square, rate in zip(parameters, gradients, squares, rates):
                 square += (gradient**2).mean(axis=0)
-                step = rate / np.sqrt(square)
-                block -= step * gradient
-                block *= np.maximum(0, 1 - step * penalty / (np.linalg.norm(block, axis=0) + 1e-12))
+                steps.append(rate / np.sqrt(square))
+                block -= steps[-1] * gradient
+            shrinkage = steps[1] * training.weight_penalty / len(rows)
+            model.weights[:] -= np.clip(model.weights, -shrinkage, shrinkage)
+            model.factors[:] /= 1 + steps[2] * training.factor_penalty / len(rows)
         return model
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
