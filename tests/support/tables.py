@@ -45,6 +45,13 @@ def write_table(path: Path, table: Table, rows: Rows) -> None:
     pq.write_table(arrow_table(table, rows), path)
 
 
+def write_folder(folder: Path, tables: Mapping[Table, Rows]) -> str:
+    """Write a data folder with the given tables, and return its path."""
+    for table, rows in tables.items():
+        write_table(folder / f"{table.name}.parquet", table, rows)
+    return str(folder)
+
+
 def read_rows(data_dir: str, table: Table) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
 
@@ -58,6 +65,10 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(zip(*([_comparable(value) for value in column.to_pylist()] for column in rows.columns)))
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    assert bag(result) == Counter(expected)
+
+
 def lookup(rows: DataFrame, key: str, *values: str) -> dict:
     """A dict from a unique column to one other column, or to a tuple of several."""
     pairs = list(bag(rows, key, *values).elements())
