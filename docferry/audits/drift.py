@@ -14,20 +14,21 @@ from docferry.runtime import materialize
 
 
 def drifted_files(tree: Tree, file_manifest: DataFrame) -> DataFrame:
-    """Staged files that are now ``missing`` from the tree, or were ``renamed``, ``moved`` or ``edited``."""
-    current = tree.files().selectExpr(
-        "item_id AS document_id", "name AS current_name", "path AS current_path", "size", "modified_at AS listed_time"
-    )
+    """Manifest rows whose file is now ``missing`` from the tree, or was ``renamed``, ``moved`` or ``edited``.
+
+    They gain these flags, and the file's ``current_name``, ``current_path``, ``current_size`` and
+    ``current_modified_at``.
+    """
+    current = tree.files().select("item_id", "name", "path", "size", parse_instant("modified_at"))
+    current = current.toDF("document_id", "current_name", "current_path", "current_size", "current_modified_at")
     return (
-        file_manifest.join(current.withColumn("listed_time", parse_instant("listed_time")), "document_id", "left")
+        file_manifest.join(current, "document_id", "left")
         .selectExpr(
-            "document_id",
+            "*",
             "current_name IS NULL AS missing",
             "(current_name != filename) IS TRUE AS renamed",
             "(current_path != folder_path) IS TRUE AS moved",
-            "(size != size_bytes OR listed_time > modified_at) IS TRUE AS edited",
-            "current_name",
-            "current_path",
+            "(current_size != size_bytes OR current_modified_at > modified_at) IS TRUE AS edited",
         )
         .where("missing OR renamed OR moved OR edited")
     )

@@ -17,13 +17,16 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docferry import queries
 from docferry.functions.content_types import ALL_FORMATS, COMMON_FORMATS
+from docferry.locations import Location
 from docferry.plans import repair, steps
+from docferry.plans.batched_backfill import JOBS, BatchedBackfill
 from docferry.plans.directory_copy import copy_tree
 from docferry.plans.sync import Milestone, run_sync
-from docferry.schemas import LISTING_PAGES, SOURCE_BLOBS, SOURCE_ITEMS, STATE_TABLES
+from docferry.schemas import LISTING_PAGES, SOURCE_BLOBS, SOURCE_ITEMS, STATE_TABLES, STORE_OBJECTS
 from docferry.session import build_session
 from docferry.settings import RunSettings
 from docferry.sources.base import Source
@@ -49,6 +52,11 @@ _ACCOUNT_COMMANDS = {
     "rebuild": ([repair.rollback_account, repair.backfill], "roll an account back and run both backfills", True),
 }
 
+_REPAIR_COMMANDS = {
+    "adopt-replaced-folders": (repair.adopt_replaced_folders, "move what is in deleted folders to their successors"),
+    "create-wanted-folders": (repair.create_wanted_folders, "create the folders that unresolved documents lack"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -57,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--api needs --token-url")
     if getattr(options, "database", False) and DATABASE_VARIABLE not in os.environ:
         parser.error(f"--database needs the variable {DATABASE_VARIABLE}")
+    if options.run is _query and (unused := _query_arguments(options).keys() - _parameters(options.name)):
+        parser.error(f"{options.name} takes no {' or '.join(sorted(unused))}")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     options.run(build_session(options.master), options)
@@ -84,11 +94,14 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = commands.add_parser("sync", parents=[stateful], help="run the nightly job")
     _add_run_options(sync)
-    sync.add_argument("--run-at", type=datetime.fromisoformat, help="the run's time with a zone, instead of now")
     sync.add_argument("--skip-discovery", action="store_true", help="only finish what earlier runs staged")
     sync.add_argument("--stop-after", choices=[milestone.value for milestone in Milestone])
     sync.set_defaults(run=_sync)
 
+    changed = commands.add_parser("sync-changed", parents=[stateful], help="copy renamed, moved and edited files again")
+    _add_run_options(changed)
+    changed.set_defaults(run=_sync_changed)
+
     watch = commands.add_parser("watch", help="run the job for each listing that lands in a folder")
     _add_run_options(watch)
     watch.add_argument("--listings", required=True, metavar="URI", help="the folder whose source_items table grows")
@@ -102,6 +115,20 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--account", required=needs_account, help="the id of the one account to work on")
         command.set_defaults(run=partial(_for_account, jobs))
 
+    batched = commands.add_parser("backfill-batches", parents=[stateful], help="run both backfills in resumable batches")
+    batched.add_argument("--name", default="backfill", help="the backfill to start or to go on with")
+    batched.add_argument("--account", help="the id of the one account to work on")
+    for job in JOBS:
+        batched.add_argument(f"--{job}", nargs=2, type=int, metavar=("FIRST", "LAST"), help="apply only these batches")
+    batched.set_defaults(run=_backfill_batches)
+
+    for name, (job, purpose) in _REPAIR_COMMANDS.items():
+        commands.add_parser(name, parents=[stateful], help=purpose).set_defaults(run=partial(_repair, job))
+
+    reopen = commands.add_parser("reopen-damaged", parents=[stateful], help="make files with bad objects pending again")
+    reopen.add_argument("--inventory", required=True, metavar="URI", help="a folder with the table store_objects")
+    reopen.set_defaults(run=_reopen_damaged)
+
     snapshot = commands.add_parser("snapshot", parents=[stateful], help="validate the state and save it as one version")
     snapshot.add_argument("--to", required=True, metavar="URI")
     snapshot.set_defaults(run=_snapshot)
@@ -115,10 +142,23 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", metavar="URI", help="a folder of <table>.parquet")
     query.add_argument("--output", metavar="URI", help="write the result to this new path instead of showing its start")
+    query.add_argument("--account", help="the account, for queries that work on one")
+    query.add_argument("--location", metavar="URI", help="where the query keeps its model, summary or side tables")
+    _add_tree_options(query)
     query.set_defaults(run=_query)
     return parser
 
 
+def _add_tree_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument("--root-id", default=RunSettings.root_id, help="the source folder to start at")
+    job.add_argument("--prefix", default=RunSettings.prefix, help="the path given to that folder")
+    job.add_argument("--run-at", type=datetime.fromisoformat, help="the run's time with a zone, instead of now")
+    job.add_argument("--link-prefix", default=RunSettings.link_prefix, help="put before a file's id to link to it")
+    job.add_argument("--copy-slices", type=int, default=1, help="copy and mark the backlog in this many parts")
+    job.add_argument("--common-formats", action="store_true", help="detect only PDF, six image formats, zip and gzip")
+    job.add_argument("--allow-repeats", action="store_true", help="only warn of manifests that hold an item twice")
+
+
 def _add_run_options(job: argparse.ArgumentParser) -> None:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--api", metavar="URL", help="read a live REST source")
@@ -127,12 +167,7 @@ def _add_run_options(job: argparse.ArgumentParser) -> None:
     source.add_argument("--landed-pages", metavar="URI", help="read the tables listing_pages and source_blobs")
     job.add_argument("--token-url", metavar="URL", help="where the REST source issues access tokens")
     job.add_argument("--destination", required=True, metavar="URI", help="the root below which objects are written")
-    job.add_argument("--root-id", default=RunSettings.root_id, help="the source folder to start at")
-    job.add_argument("--prefix", default=RunSettings.prefix, help="the path given to that folder")
-    job.add_argument("--link-prefix", default=RunSettings.link_prefix, help="put before a file's id to link to it")
-    job.add_argument("--copy-slices", type=int, default=1, help="copy and mark the backlog in this many parts")
-    job.add_argument("--all-formats", action="store_true", help="also detect office, camera, audio and video formats")
-    job.add_argument("--strict", action="store_true", help="refuse manifests that hold an item twice")
+    _add_tree_options(job)
     job.add_argument("--connections", type=int, default=Connection.tasks, help="tasks calling the REST source at once")
     job.add_argument("--call-spacing", type=float, default=Connection.spacing, help="seconds between any two calls")
     job.add_argument("--retries", type=int, default=SOURCE_POLICY.retries, help="retries per page, download or upload")
@@ -161,29 +196,35 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
 
 def _settings(options: argparse.Namespace) -> RunSettings:
     return RunSettings(
+        run_at=options.run_at or datetime.now(timezone.utc),
         root_id=options.root_id,
         prefix=options.prefix,
         link_prefix=options.link_prefix,
-        formats=ALL_FORMATS if options.all_formats else COMMON_FORMATS,
+        formats=COMMON_FORMATS if options.common_formats else ALL_FORMATS,
         copy_slices=options.copy_slices,
-        strict=options.strict,
+        strict=not options.allow_repeats,
     )
 
 
 def _destination(spark: SparkSession, options: argparse.Namespace) -> Destination:
     """Objects go to the destination, and their receipts stay with the state."""
     policy = replace(UPLOAD_POLICY, retries=options.retries)
-    return Destination(spark, options.state, store=open_store(options.destination), upload_policy=policy)
+    store = open_store(Location(spark, options.destination).qualified())
+    return Destination(spark, options.state, store=store, upload_policy=policy)
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
-    source, destination = _source(spark, options), _destination(spark, options)
-    settings = replace(_settings(options), run_at=options.run_at or datetime.now(timezone.utc))
+    source, destination, settings = _source(spark, options), _destination(spark, options), _settings(options)
     stop_after = Milestone(options.stop_after) if options.stop_after else None
     with _state(spark, options) as state:
         run_sync(state, source, destination, settings, discover=not options.skip_discovery, stop_after=stop_after)
 
 
+def _sync_changed(spark: SparkSession, options: argparse.Namespace) -> None:
+    with _state(spark, options) as state:
+        repair.recopy_changed_files(state, _source(spark, options), _destination(spark, options), _settings(options))
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     source, destination = _source(spark, options), _destination(spark, options)
     with _state(spark, options) as initial:
@@ -198,6 +239,28 @@ def _for_account(jobs: Sequence[Callable], spark: SparkSession, options: argpars
             job(state, options.account)
 
 
+def _backfill_batches(spark: SparkSession, options: argparse.Namespace) -> None:
+    chosen = {job: batches for job in JOBS if (batches := getattr(options, job))}
+    with _state(spark, options) as state:
+        backfill = BatchedBackfill(state, options.name, options.account)
+        for job, (first, last) in chosen.items():
+            backfill.apply(job, first, last)
+        if not chosen:
+            backfill.finish()
+        backfill.report().groupBy("job").agg(F.count("*").alias("finished_batches"), F.max("running_total")).show()
+
+
+def _repair(job: Callable[[StateStore], DataFrame], spark: SparkSession, options: argparse.Namespace) -> None:
+    with _state(spark, options) as state:
+        job(state).show(truncate=60)
+
+
+def _reopen_damaged(spark: SparkSession, options: argparse.Namespace) -> None:
+    inventory = DataFolder(spark, options.inventory)[STORE_OBJECTS]
+    receipts = Destination(spark, options.state).file_receipts.read()
+    _repair(partial(repair.reopen_damaged_copies, store_objects=inventory, receipts=receipts), spark, options)
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     with _state(spark, options) as state:
         print(save_snapshot(state, options.to).location)
@@ -210,8 +273,17 @@ def _copy_tree(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"{count} entries were not copied")
 
 
+def _parameters(query_name: str) -> set[str]:
+    return set(inspect.signature(available_queries()[query_name]).parameters)
+
+
+def _query_arguments(options: argparse.Namespace) -> dict:
+    return {name: value for name, value in (("account_id", options.account), ("location", options.location)) if value}
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = available_queries()[options.name](spark, options.data_dir)
+    settings = {"settings": _settings(options)} if "settings" in _parameters(options.name) else {}
+    result = available_queries()[options.name](spark, options.data_dir, **_query_arguments(options), **settings)
     if options.output:
         result.write.parquet(options.output)
     else:

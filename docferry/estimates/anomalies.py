@@ -89,9 +89,8 @@ def _busy_nights(file_manifest: DataFrame, accounts: DataFrame) -> DataFrame:
 def _with_history(nights: DataFrame, limits: Sensitivity) -> DataFrame:
     in_order = Window.partitionBy("root_path").orderBy("day_no")
     past = in_order.rangeBetween(-limits.history_days, -1)
-    sums = {f"past_{count}": F.sum(count) for count in ("files", *_FAMILIES)}
-    moments = {"past_nights": F.count("*"), "log_mean": F.avg(F.log("files")), "log_var": F.var_pop(F.log("files"))}
-    history = {name: F.coalesce(aggregate.over(past), F.lit(0)) for name, aggregate in {**sums, **moments}.items()}
+    sums = {f"past_{count}": F.sum(count) for count in ("files", *_FAMILIES)} | {"past_nights": F.count("*")}
+    history = {name: F.coalesce(aggregate.over(past), F.lit(0)) for name, aggregate in sums.items()}
     return nights.withColumns(
         {
             **history,

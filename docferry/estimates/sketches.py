@@ -18,10 +18,13 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# The scan's tasks each make a sketch. They are merged in this many lots first, so that no task merges them all.
+_LOTS = 64
+
 
 def size_quantiles(file_manifest: DataFrame) -> DataFrame:
     """Typical and extreme file sizes per content type."""
-    sized = _one_task_per_core(file_manifest).where("size_bytes IS NOT NULL").groupBy("content_type")
+    sized = file_manifest.where("size_bytes IS NOT NULL").groupBy("content_type")
     return sized.agg(F.count("*").alias("files"), F.max("size_bytes").alias("max_bytes"), *_quantiles("size_bytes"))
 
 
@@ -31,7 +34,6 @@ def enqueue_delays(doc_registry: DataFrame, file_manifest: DataFrame) -> DataFra
         with_staging(doc_registry.where("enqueued_at IS NOT NULL"), file_manifest)
         .withColumn("delay", elapsed("staged_at", "enqueued_at", timedelta(seconds=1)))
         .where("delay >= 0")
-        .transform(_one_task_per_core)
         .groupBy(F.trunc(utc_day("staged_at"), "month").alias("month"))
         .agg(F.count("*").alias("documents"), *_quantiles("delay"))
     )
@@ -39,11 +41,14 @@ def enqueue_delays(doc_registry: DataFrame, file_manifest: DataFrame) -> DataFra
 
 def listing_census(source_items: DataFrame) -> DataFrame:
     """Distinct files and occupied folders per listing. A sudden drop gives away an incomplete listing."""
-    sketches = _one_task_per_core(source_items).where("type = 'file'").groupBy("listed_at").agg(
+    lots = _with_lot(source_items.where("type = 'file'")).groupBy("listed_at", "lot").agg(
         F.count("*").alias("sightings"),
         F.hll_sketch_agg(F.xxhash64("item_id"), _REGISTER_BITS).alias("file_ids"),
         F.hll_sketch_agg(F.xxhash64("parent_id"), _REGISTER_BITS).alias("parent_ids"),
     )
+    sketches = lots.groupBy("listed_at").agg(
+        F.sum("sightings").alias("sightings"), *(F.hll_union_agg(ids).alias(ids) for ids in ("file_ids", "parent_ids"))
+    )
     # This window spans one sketch per listing.
     so_far = F.hll_union_agg("file_ids").over(Window.orderBy("listed_at"))
     return sketches.select(
@@ -61,19 +66,22 @@ def hot_folders(source_items: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch with m counters errs by under 3.5 / m of the rows, here a fifth of
     ``share``. Cutting at three quarters of it leaves more than that on either side.
     """
-    top = f"approx_top_k(parent_id, {math.ceil(2 / share)}, {math.ceil(17.5 / share)})"
+    counters = math.ceil(17.5 / share)
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(2 / share)})"
     return (
-        _one_task_per_core(source_items)
-        .agg(F.expr(top).alias("top"), F.count("*").alias("total"))
+        _with_lot(source_items)
+        .groupBy("lot")
+        .agg(F.expr(f"approx_top_k_accumulate(parent_id, {counters}) AS sketch"), F.count("*").alias("sightings"))
+        .groupBy(F.lit("all").alias("lots"))
+        .agg(F.expr(top).alias("top"), F.sum("sightings").alias("total"))
         .selectExpr("total", "inline(top)")
         .where(F.col("count") >= F.col("total") * (0.75 * share))
         .selectExpr("item AS parent_id", "count AS sightings")
     )
 
 
-def _one_task_per_core(rows: DataFrame) -> DataFrame:
-    """A single task merges a group's sketches, so their number should follow the cluster and not the data."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def _with_lot(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lot", F.spark_partition_id() % _LOTS)
 
 
 def _quantiles(column: str) -> list[Column]:

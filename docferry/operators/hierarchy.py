@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from docferry.functions.ids import derived_uuid
 from docferry.functions.paths import leaf_name, parent_path, relative_path
 from docferry.operators.chains import ancestors
 from docferry.operators.prefixes import folders_to_accounts
-from docferry.operators.rows import in_account, live, lookup_table
+from docferry.operators.rows import in_account, join_where_set, live, lookup_table
+from docferry.runtime import materialize, measured
 from docferry.schemas import DOC_FOLDERS
 
 
@@ -21,7 +22,7 @@ def find_live_folders(rows: DataFrame, doc_folders: DataFrame) -> DataFrame:
     If there are several, it is the smallest id.
     """
     folders = lookup_table(live(doc_folders), ["account_id", "path"], found_id="min(id)")
-    return rows.join(folders.withColumnRenamed("path", "wanted_path"), ["account_id", "wanted_path"], "left")
+    return join_where_set(rows, folders.withColumnRenamed("path", "wanted_path"), "wanted_path", "account_id")
 
 
 def replaced_folders(doc_folders: DataFrame) -> DataFrame:
@@ -36,21 +37,35 @@ def account_paths(folder_manifest: DataFrame, accounts: DataFrame) -> DataFrame:
     return folders_to_accounts(below_customer, accounts)
 
 
-def missing_folders(
-    doc_folders: DataFrame, folder_manifest: DataFrame, accounts: DataFrame, account_id: str | None = None
-) -> DataFrame:
-    """New, unlinked rows for the staged folders that an account has no live row for.
-
-    A deleted folder is made again. Ids are seeded anew on each call, so it gets an id of its own.
-    """
+def staged_paths(folder_manifest: DataFrame, accounts: DataFrame, account_id: str | None = None) -> DataFrame:
+    """Each ``account_id`` and ``path`` that the manifest calls for, once, in the given account or in all."""
     if account_id is not None:
         accounts = accounts.where(F.col("id") == account_id)
     staged = folder_manifest.select("folder_path").distinct()
-    wanted = account_paths(staged, accounts).select("account_id", "path").distinct()
-    present = live(doc_folders).where(in_account(account_id)).select("account_id", "path").distinct()
-    missing = wanted.join(present, ["account_id", "path"], "left_anti")
-    new_id = derived_uuid(uuid.uuid4().hex, "account_id", "path")
-    return DOC_FOLDERS.conform(missing.withColumns({"id": new_id, "name": leaf_name("path")}))
+    return account_paths(staged, accounts).select("account_id", "path").distinct()
+
+
+def without_live_folder(paths: DataFrame, doc_folders: DataFrame) -> DataFrame:
+    """The rows whose ``account_id`` has no live folder at their ``path``. A deleted folder doesn't count."""
+    return paths.join(live(doc_folders).select("account_id", "path").distinct(), ["account_id", "path"], "left_anti")
+
+
+def missing_folders(paths: DataFrame, doc_folders: DataFrame) -> DataFrame:
+    """New, unlinked rows, already stored, for those of the distinct paths that have no live folder.
+
+    An id follows from the account and path alone. If a folder that was since deleted or renamed has it,
+    the path's next id is tried.
+    """
+    taken = doc_folders.selectExpr("id", "true AS taken")
+    waiting, named = without_live_folder(paths, doc_folders), DOC_FOLDERS.empty(paths.sparkSession)
+    for generation in itertools.count():
+        proposed = waiting.select("account_id", "path", derived_uuid(f"folder {generation}", "account_id", "path").alias("id"))
+        proposed, found = measured(proposed.join(taken, "id", "left"), taken="count(taken)")
+        proposed = materialize(proposed, "new-folders")
+        named = named.union(DOC_FOLDERS.conform(proposed.where("taken IS NULL").withColumn("name", leaf_name("path"))))
+        if not found.get["taken"]:
+            return named
+        waiting = proposed.where("taken")
 
 
 def lacks_parent(account_id: str | None = None) -> Column:

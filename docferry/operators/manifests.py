@@ -69,9 +69,9 @@ def as_pending_rows(records: DataFrame, manifest: DataFrame, source_key: str, ru
 
 
 def mark_folders(folders: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Mark those of the given pending folders that now exist."""
-    present = outcomes.where("outcome != 'failed'").selectExpr("id", "true AS processed")
-    return folders.drop("processed").join(present, "id", "left").fillna(False, "processed")
+    """Mark those of the given pending folders that now exist, and add the columns of their outcomes."""
+    tried = folders.join(outcomes.drop("folder_id"), "id", "left")
+    return tried.withColumn("processed", F.expr("(outcome != 'failed') IS TRUE"))
 
 
 def mark_files(files: DataFrame, outcomes: DataFrame) -> DataFrame:

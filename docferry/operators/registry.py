@@ -34,7 +34,7 @@ def new_documents(files: DataFrame, accounts: DataFrame, settings: RunSettings)
     The rows already have the columns that ``with_staging`` adds.
     """
     rows = files_to_accounts(files, accounts).select(
-        derived_uuid(settings.run_at.isoformat(), "document_id", "account_id").alias("id"),
+        derived_uuid("document", "document_id", "account_id").alias("id"),
         "document_id",
         F.col("filename").alias("file_name"),
         F.concat(F.lit(settings.link_prefix), "document_id").alias("source_url"),
@@ -64,7 +64,8 @@ def lacks_folder(account_id: str | None = None) -> Column:
 
 
 def lacks_group() -> Column:
-    return F.col("match_group_id").isNull()
+    """Documents, deleted ones too, that have an account but no match group."""
+    return F.expr("match_group_id IS NULL AND account_id IS NOT NULL")
 
 
 def awaits_queue() -> Column:

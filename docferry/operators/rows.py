@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from docferry.functions.expressions import named
 
-# Hashes of this many keys make a broadcast table of about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def live(rows: DataFrame) -> DataFrame:
     """The rows that aren't soft-deleted."""
@@ -50,16 +47,17 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> Dat
     return grouped.select("lookup_key.*", *aggregates)
 
 
-def prefilter(wide: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
-    """Drop rows that can't match ``wanted`` before a join has to shuffle them.
+def join_where_set(rows: DataFrame, lookup: DataFrame, key: str, *more_keys: str) -> DataFrame:
+    """A left join on a text ``key`` that is null in many rows. Those can't match, and mustn't pile up in one task.
 
-    If the wanted rows are few, the 8-byte hashes of their keys are broadcast into the scan;
-    otherwise ``wide`` is returned whole. Either way the join that follows decides.
+    Each is shuffled under a stand-in of its own, while its null keeps it from matching.
     """
-    if wanted_count > MAX_BROADCAST_KEYS:
-        return wide
-    hashes = wanted.select(F.xxhash64(key).alias("wanted_hash"))
-    return wide.join(F.broadcast(hashes), F.xxhash64(key) == F.col("wanted_hash"), "left_semi")
+    stand_in = F.coalesce(key, F.xxhash64(*rows.columns).cast("string"))
+    keyed = rows.withColumns({"join_key": stand_in, "key_is_set": F.col(key).isNotNull()})
+    offered = lookup.withColumnsRenamed({column: f"offered_{column}" for column in (key, *more_keys)})
+    equal = [f"join_key = offered_{key}", "key_is_set", *(f"{column} = offered_{column}" for column in more_keys)]
+    found = [column for column in lookup.columns if column not in (key, *more_keys)]
+    return keyed.join(offered, F.expr(" AND ".join(equal)), "left").select(*rows.columns, *found)
 
 
 def upsert(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:

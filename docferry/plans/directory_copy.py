@@ -12,7 +12,7 @@ from docferry.runtime import materialize, scratch_path
 from docferry.settings import ROOT_ID
 from docferry.sources.destination import Destination
 from docferry.sources.directory import DirectorySource
-from docferry.sources.stores import FileStore, file_system
+from docferry.sources.stores import open_store
 
 
 def copy_tree(spark: SparkSession, source_root: str, destination_root: str) -> DataFrame:
@@ -26,15 +26,15 @@ def copy_tree(spark: SparkSession, source_root: str, destination_root: str) -> D
         listed or copied have a ``cause``.
     """
     source = DirectorySource(spark, source_root)
-    mirror = FileStore(*file_system(Location(spark, destination_root).qualified()), escape=False)
+    mirror = open_store(Location(spark, destination_root).qualified())
     destination = Destination(spark, scratch_path(spark, "receipts"), store=mirror)
 
     listing = source.listing(ROOT_ID)
-    entries = listing.items.selectExpr("item_id", "type", "substring(item_id, 2) AS path")
+    entries = listing.items.selectExpr("item_id", "type", "size", "substring(item_id, 2) AS path")
     entries = materialize(entries.withColumn("id", F.monotonically_increasing_id()), "entries")
     folders = entries.where("type = 'folder'").selectExpr("id", "item_id AS folder_id", "path AS folder_path")
     files = entries.where("type = 'file'").selectExpr(
-        "id", "item_id AS document_id", "'' AS folder_path", "path AS filename"
+        "id", "item_id AS document_id", "'' AS folder_path", "path AS filename", "size AS size_bytes"
     )
 
     created = create_folders(folders, destination).selectExpr(

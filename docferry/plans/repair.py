@@ -5,14 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.audits.catalogue import unresolved_causes
+from docferry.audits.drift import drifted_files
 from docferry.audits.store import object_findings
 from docferry.operators.hierarchy import remove_account_folders, replaced_folders
 from docferry.operators.registry import clear_assignments
+from docferry.operators.rows import lookup_table, upsert
 from docferry.plans import steps
 from docferry.runtime import materialize
-from docferry.schemas import DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, Table
+from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, FOLDER_MANIFEST, REOPENED_FILES, Table
+from docferry.settings import RunSettings
+from docferry.sources.base import Source
+from docferry.sources.destination import Destination
 from docferry.sources.state import StateStore
 
+# The manifest's columns that follow the source, and the registry's that follow the manifest.
+_AS_LISTED = {
+    "filename": "current_name",
+    "folder_path": "current_path",
+    "size_bytes": "current_size",
+    "modified_at": "current_modified_at",
+}
+_AS_STAGED = {
+    "file_name": "filename",
+    "file_size_bytes": "size_bytes",
+    "uploaded_date": "modified_at",
+    "file_type": "content_type",
+}
+
 
 def rollback_account(state: StateStore, account_id: str) -> None:
     """Take an account's documents out of their folders, then remove its folders.
@@ -35,19 +55,78 @@ def backfill(state: StateStore, account_id: str | None = None) -> steps.StepResu
     return steps.file_documents(state, account_id)
 
 
-def reopen_damaged_copies(state: StateStore, store_objects: DataFrame) -> DataFrame:
+def reopen_damaged_copies(state: StateStore, store_objects: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
     """Make files pending again whose object is missing or damaged, so that the next run copies them.
 
     Only the file that owns a key is reopened, not those it has overwritten. Returns their findings.
+
+    Args:
+        receipts: The destination's file receipts. An object that is just as its file's receipt says is
+            sound, even if the file had another size when it was staged. So repairing comes to an end.
     """
     manifest = state[FILE_MANIFEST]
     findings = object_findings(manifest, store_objects).where("finding IN ('missing', 'size_differs', 'type_differs')")
+    if receipts is not None:
+        held = store_objects.selectExpr("object_key", "size_bytes", "md5 AS held_md5", "content_type AS held_type")
+        as_written = "result = 'written' AND coalesce(held_md5, md5) = md5 AND (held_type <=> content_type OR NOT has_type)"
+        sound = receipts.join(held, ["object_key", "size_bytes"]).where(as_written)
+        findings = findings.join(sound, ["object_key", "document_id"], "left_anti")
     findings = materialize(findings, "damaged")
+    state.append(REOPENED_FILES, findings)
     judged = manifest.join(findings.select("id", "finding"), "id", "left")
     state.replace(FILE_MANIFEST, judged.withColumn("processed", F.expr("processed AND finding IS NULL")))
     return findings
 
 
+def create_wanted_folders(state: StateStore) -> DataFrame:
+    """Run both backfills, then create the folders that documents still lack, with their ancestors, and file those.
+
+    A folder is lacking when it was renamed at the source, or is its account's root. Documents that
+    are in the wrong account stay unfiled, and are listed in ``run_issues`` with that cause.
+
+    Returns:
+        The folders that the repair added.
+    """
+    causes = unresolved_causes(backfill(state).rows, state[ACCOUNTS], state[FOLDER_MANIFEST])
+    causes = materialize(causes.withColumn("repairable", F.expr("cause IN ('folder_not_staged', 'at_deep_root')")), "causes")
+    wanted = causes.where("repairable").select("account_id", "wanted_path").distinct()
+    prefixes = "transform(split(wanted_path, '/'), (name, depth) -> substring_index(wanted_path, '/', depth + 1))"
+    added = steps.add_folders(state, wanted.selectExpr("account_id", f"explode({prefixes}) AS path").distinct())
+    steps.file_documents(state, among=causes.where("repairable").select("id"))
+    hopeless = causes.where("NOT repairable").selectExpr("id AS item_id", "wanted_path AS path", "cause")
+    steps.report_issues(state, "create_wanted_folders", hopeless)
+    return added.rows.where("is_new").select(*DOC_FOLDERS.columns)
+
+
+def recopy_changed_files(state: StateStore, source: Source, destination: Destination, settings: RunSettings) -> DataFrame:
+    """Copy the files that were renamed, moved or edited since their copy to their current keys, and update their rows.
+
+    Objects are written first, then the live documents, and the manifest last, so a rerun after a stop
+    still finds whatever is unfinished. Documents keep their account, folder and place in the queue.
+    Files that are gone or fail change nothing and are reported. No object is removed.
+
+    Returns:
+        Each changed file's outcome, as ``transfer_files`` gives it.
+    """
+    tree = steps.walk_listing(state, source.listing(settings.root_id), settings)
+    drifted = drifted_files(tree, state[FILE_MANIFEST].where("processed")).where("NOT missing")
+    changed = FILE_MANIFEST.conform(drifted.withColumns({name: F.col(now) for name, now in _AS_LISTED.items()}))
+    changed = materialize(changed, "changed-files")
+    outcomes = materialize(steps.copy_files(state, source, destination, settings, changed), "file-outcomes")
+    types = outcomes.where("outcome = 'copied'").selectExpr("id", "detected_type AS content_type")
+    copied = changed.drop("content_type").join(types, "id")
+
+    news = lookup_table(copied, ["document_id"], staged=f"max(struct({', '.join(_AS_STAGED.values())}))")
+    updates = {
+        column: F.expr(f"if(staged IS NOT NULL AND deleted_at IS NULL, staged.{staged}, {column})")
+        for column, staged in _AS_STAGED.items()
+    }
+    state.replace(DOC_REGISTRY, state[DOC_REGISTRY].join(news, "document_id", "left").withColumns(updates))
+    state.replace(FILE_MANIFEST, upsert(state[FILE_MANIFEST], copied, "id"))
+    steps.report_uncopied(state, outcomes, settings)
+    return outcomes
+
+
 def adopt_replaced_folders(state: StateStore) -> DataFrame:
     """Move the live subfolders and documents of each deleted folder into the live folder that took its path.
 

@@ -23,8 +23,10 @@ from docferry.schemas import (
     DOC_REGISTRY,
     FILE_MANIFEST,
     FOLDER_MANIFEST,
+    REOPENED_FILES,
     RUN_ISSUES,
     SYNC_STATE,
+    TRANSFER_CALLS,
     Table,
 )
 from docferry.settings import RunSettings
@@ -69,7 +71,15 @@ def report_issues(state: StateStore, step: str, issues: DataFrame, run_at: datet
     stamped, counts = measured(issues.withColumns(stamp), issues="count(*)")
     state.append(RUN_ISSUES, stamped)
     if counts.get["issues"]:
-        log.warning("%s: %d issues, listed in %s/%s", step, counts.get["issues"], state.location, RUN_ISSUES.name)
+        log.warning("%s: %d issues, listed in %s", step, counts.get["issues"], state.path(RUN_ISSUES))
+
+
+def report_uncopied(state: StateStore, outcomes: DataFrame, settings: RunSettings) -> None:
+    """Report each file that a transfer didn't copy, with its outcome and cause."""
+    failures = outcomes.where("cause IS NOT NULL").selectExpr(
+        "document_id AS item_id", "object_key AS path", "concat(outcome, ', ', cause) AS cause"
+    )
+    report_issues(state, "transfer_files", failures, settings.run_at)
 
 
 def walk_listing(state: StateStore, listing: Listing, settings: RunSettings) -> Tree:
@@ -87,7 +97,6 @@ def stage_files(state: StateStore, tree: Tree, settings: RunSettings) -> StepRes
     new_ids, counts = _unseen(state, FILE_MANIFEST, tree.file_ids())
     new = tree.files(among=new_ids)
     if counts["new"]:
-        new = materialize(new, "new-files")
         _add_pending(state, FILE_MANIFEST, manifests.file_records(new), settings)
     return StepResult(new, {"files_seen": counts["seen"]})
 
@@ -105,32 +114,43 @@ def stage_tree(state: StateStore, tree: Tree, settings: RunSettings) -> list[Ste
     return concurrently(state.spark, *(partial(stage, state, tree, settings) for stage in (stage_files, stage_folders)))
 
 
-def create_folders(state: StateStore, destination: Destination) -> DataFrame:
+def create_folders(state: StateStore, destination: Destination, settings: RunSettings) -> DataFrame:
     """Create the pending folders in the store. They stay pending until ``mark_folders`` gets the outcomes."""
-    return store_folders.create_folders(manifests.pending(state[FOLDER_MANIFEST]), destination)
+    return store_folders.create_folders(manifests.pending(state[FOLDER_MANIFEST]), destination, run_at=settings.run_at)
 
 
 def mark_folders(state: StateStore, outcomes: DataFrame, settings: RunSettings) -> StepResult:
     """Record in the manifest which folders now exist, and report the others."""
-    outcomes, counts = measured(
-        outcomes, folders_pending="count(*)", folders_created="count_if(cause IS NULL)", folder_errors="count(cause)"
+    marked, counts = measured(
+        manifests.mark_folders(manifests.pending(state[FOLDER_MANIFEST]), outcomes),
+        folders_pending="count(outcome)",
+        folders_created="count_if(processed)",
+        folder_errors="count(cause)",
     )
-    outcomes = materialize(outcomes, "folder-outcomes")
-    folders = manifests.pending(state[FOLDER_MANIFEST])
-    state.replace_unfinished(FOLDER_MANIFEST, manifests.mark_folders(folders, outcomes))
+    outcomes = state.replace_unfinished(FOLDER_MANIFEST, marked).where("outcome IS NOT NULL").select(*outcomes.columns)
     if counts.get["folder_errors"]:
         failures = outcomes.where("cause IS NOT NULL").selectExpr("folder_id AS item_id", "folder_key AS path", "cause")
         report_issues(state, "create_folders", failures, settings.run_at)
     return StepResult(outcomes, counts.get)
 
 
-def copy_files(state: StateStore, source: Source, destination: Destination, settings: RunSettings) -> DataFrame:
-    """Write the pending files to the store. They stay pending until ``mark_files`` gets the outcomes."""
-    return transfer.transfer_files(manifests.pending(state[FILE_MANIFEST]), source, destination, settings.formats)
+def copy_files(
+    state: StateStore, source: Source, destination: Destination, settings: RunSettings, files: DataFrame | None = None
+) -> DataFrame:
+    """Write the pending files, or the given ones of them, to the store. ``mark_files`` takes the outcomes."""
+    files = manifests.pending(state[FILE_MANIFEST]) if files is None else files
+    return transfer.transfer_files(files, source, destination, settings.formats, run_at=settings.run_at)
 
 
 def mark_files(state: StateStore, outcomes: DataFrame, settings: RunSettings) -> StepResult:
-    """Record in the manifest which files were copied or are gone, and report those not copied."""
+    """Record in the manifest which files were copied or are gone, and report those not copied.
+
+    A file that a repair reopened has documents. If it is gone, it stays pending and is reported as ``lost``.
+    """
+    if state.has_written(REOPENED_FILES):
+        reopened = state[REOPENED_FILES].distinct().withColumn("reopened", F.lit(True))
+        outcome = F.expr("if(reopened AND outcome = 'gone', 'lost', outcome)")
+        outcomes = outcomes.join(reopened, "id", "left").withColumn("outcome", outcome).drop("reopened")
     outcomes, counts = measured(
         outcomes, files_pending="count(*)", files_copied="count_if(cause IS NULL)", file_errors="count(cause)"
     )
@@ -138,18 +158,23 @@ def mark_files(state: StateStore, outcomes: DataFrame, settings: RunSettings) ->
     files = manifests.pending(state[FILE_MANIFEST])
     state.replace_unfinished(FILE_MANIFEST, manifests.mark_files(files, outcomes))
     if counts.get["file_errors"]:
-        failures = outcomes.where("cause IS NOT NULL").selectExpr(
-            "document_id AS item_id", "object_key AS path", "concat(outcome, ', ', cause) AS cause"
-        )
-        report_issues(state, "transfer_files", failures, settings.run_at)
+        report_uncopied(state, outcomes, settings)
     return StepResult(outcomes, counts.get)
 
 
-def build_hierarchy(state: StateStore, account_id: str | None = None) -> StepResult:
-    """Add the missing folders of one account, or of all, and link every unlinked folder to its parent."""
+def build_hierarchy(state: StateStore, account_id: str | None = None, among: DataFrame | None = None) -> StepResult:
+    """Add the missing folders of one account, or of all, and link every unlinked folder to its parent.
+
+    With ``among``, only the manifest rows with its ``id``s add folders.
+    """
+    staged = state[FOLDER_MANIFEST] if among is None else state[FOLDER_MANIFEST].join(among, "id", "left_semi")
+    return add_folders(state, hierarchy.staged_paths(staged, state[ACCOUNTS], account_id), account_id)
+
+
+def add_folders(state: StateStore, paths: DataFrame, account_id: str | None = None) -> StepResult:
+    """Add a folder for each distinct ``account_id`` and ``path`` that has no live one, and link all unlinked folders."""
     stored = state[DOC_FOLDERS]
-    new = hierarchy.missing_folders(stored, state[FOLDER_MANIFEST], state[ACCOUNTS], account_id)
-    new = materialize(new, "new-folders")
+    new = hierarchy.missing_folders(paths, stored)
 
     def link(unlinked: DataFrame) -> DataFrame:
         return hierarchy.link_parents(_with_new(unlinked, new), stored.unionByName(new), account_id)
@@ -160,16 +185,21 @@ def build_hierarchy(state: StateStore, account_id: str | None = None) -> StepRes
 def register_documents(state: StateStore, settings: RunSettings) -> StepResult:
     """Add a document for each copied, unregistered file and each account that owns it."""
     new, counts = measured(_new_documents(state, settings), documents_registered="count(*)")
-    new = materialize(new, "new-documents")
-    state.append(DOC_REGISTRY, new)
-    return StepResult(new, counts.get)
+    return StepResult(state.append(DOC_REGISTRY, new), counts.get)
+
 
+def file_documents(state: StateStore, account_id: str | None = None, among: DataFrame | None = None) -> StepResult:
+    """File the unfiled documents of one account, or of all, and report those whose folder is missing.
 
-def file_documents(state: StateStore, account_id: str | None = None) -> StepResult:
-    """File the unfiled documents of one account, or of all, and report those whose folder is missing."""
+    With ``among``, only the documents with its ``id``s are tried.
+    """
 
     def file(unfiled: DataFrame) -> DataFrame:
-        return registry.file_documents(_with_staging(state, unfiled), state[DOC_FOLDERS], account_id)
+        tried = unfiled if among is None else unfiled.join(among, "id", "left_semi")
+        filing = registry.file_documents(with_staging(state, tried), state[DOC_FOLDERS], account_id)
+        if among is None:
+            return filing
+        return filing.unionByName(unfiled.join(among, "id", "left_anti"), allowMissingColumns=True)
 
     result = _revise(state, DOC_REGISTRY, registry.lacks_folder(account_id), file, **_FILED)
     _report_unresolved(state, result)
@@ -189,7 +219,7 @@ def enqueue_documents(state: StateStore, settings: RunSettings) -> StepResult:
     """Queue the new PDFs and images that came through the sync."""
 
     def enqueue(waiting: DataFrame) -> DataFrame:
-        return registry.enqueue(_with_staging(state, waiting), settings)
+        return registry.enqueue(with_staging(state, waiting), settings)
 
     return _revise(state, DOC_REGISTRY, registry.awaits_queue(), enqueue, **_QUEUED)
 
@@ -198,7 +228,7 @@ def catalogue_documents(state: StateStore, settings: RunSettings) -> StepResult:
     """Register, file, group and queue, as those four steps would in turn, but writing the registry once."""
 
     def catalogue(unfinished: DataFrame) -> DataFrame:
-        documents = _with_new(_with_staging(state, unfinished), _new_documents(state, settings))
+        documents = _with_new(with_staging(state, unfinished), _new_documents(state, settings))
         documents = registry.file_documents(documents, state[DOC_FOLDERS])
         return registry.enqueue(registry.propagate_groups(documents, state[ACCOUNTS]), settings)
 
@@ -208,20 +238,34 @@ def catalogue_documents(state: StateStore, settings: RunSettings) -> StepResult:
     return result
 
 
+def record_calls(state: StateStore, destination: Destination, settings: RunSettings) -> DataFrame:
+    """Add every attempt of this run's copies and folders to the state's ``transfer_calls``, and return those."""
+    calls = destination.calls().where(F.col("run_at") == settings.run_at)
+    state.append(TRANSFER_CALLS, calls)
+    return calls
+
+
 def record_checkpoint(state: StateStore, settings: RunSettings) -> StepResult:
     """Close a run by recording its start time."""
     return StepResult(state.replace(SYNC_STATE, manifests.set_checkpoint(state[SYNC_STATE], settings.run_at)))
 
 
+def with_staging(state: StateStore, documents: DataFrame) -> DataFrame:
+    """Unfinished documents are few, so the manifest is narrowed to them before it is aggregated."""
+    staged = state[FILE_MANIFEST].join(documents.select("document_id").distinct(), "document_id", "left_semi")
+    return registry.with_staging(documents, staged)
+
+
 def _revise(
     state: StateStore, table: Table, scope: Column, change: Callable[[DataFrame], DataFrame], **metrics: str
 ) -> StepResult:
     """Replace the rows in ``scope``, which must all be unfinished, by what ``change`` makes of them."""
     stored = state[table]
-    revised, counts = measured(change(stored.where(scope)), **metrics)
-    revised, untouched = materialize(revised, table.name), stored.where(~scope)
-    state.replace_unfinished(table, untouched.where(table.unfinished).unionByName(table.conform(revised)))
-    return StepResult(revised, counts.get, untouched)
+    revised, untouched = change(stored.where(scope)), stored.where(~scope)
+    marked = revised.withColumn("revised", F.lit(True))
+    unfinished, counts = measured(marked.unionByName(untouched.where(table.unfinished), True), **metrics)
+    written = state.replace_unfinished(table, unfinished)
+    return StepResult(written.where("revised").select(*revised.columns), counts.get, untouched)
 
 
 def _unseen(state: StateStore, table: Table, items: DataFrame) -> tuple[DataFrame, dict[str, int]]:
@@ -239,12 +283,6 @@ def _with_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
-def _with_staging(state: StateStore, documents: DataFrame) -> DataFrame:
-    """Unfinished documents are few, so the manifest is narrowed to them before it is aggregated."""
-    staged = state[FILE_MANIFEST].join(documents.select("document_id").distinct(), "document_id", "left_semi")
-    return registry.with_staging(documents, staged)
-
-
 def _new_documents(state: StateStore, settings: RunSettings) -> DataFrame:
     files = materialize(registry.unregistered_files(state[FILE_MANIFEST], state[DOC_REGISTRY]), "unregistered")
     return registry.new_documents(files, state[ACCOUNTS], settings)

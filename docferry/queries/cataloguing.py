@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from docferry.audits.catalogue import unresolved_causes
 from docferry.operators.rows import in_account
 from docferry.plans import repair, steps
+from docferry.plans.batched_backfill import BatchedBackfill
 from docferry.queries import sql_parts as sql
+from docferry.queries.operations import PLAN_BACKFILL_BATCHES_SQL
 from docferry.queries.workspace import REHEARSAL, Workspace, with_folder_path
 from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FOLDER_MANIFEST
 from docferry.settings import RunSettings
@@ -26,7 +28,7 @@ def register_documents(spark: SparkSession, data_dir: str, settings: RunSettings
 REGISTER_DOCUMENTS_SQL = f"""
     SELECT document_id, account_id, (digest[:12] || '3' || digest[14:16] || '8' || digest[18:])::UUID::VARCHAR AS id,
            {", ".join(_ADDED_COLUMNS)}
-    FROM (SELECT *, md5(to_json(['{REHEARSAL.run_at.isoformat()}', document_id, account_id])::VARCHAR) AS digest
+    FROM (SELECT *, md5(to_json(['document', document_id, account_id])::VARCHAR) AS digest
           FROM ({sql.new_documents()}))
 """
 
@@ -89,6 +91,52 @@ BACKFILL_DOCUMENTS_SQL = sql.chain(filing=sql.filed(), select=_SHOW_FILING)
 BACKFILL_DOCUMENTS_ONE_ACCOUNT_SQL = sql.chain(filing=sql.filed(scope=sql.IN_LARGEST_ACCOUNT), select=_SHOW_FILING)
 
 
+def apply_backfill_batches(spark: SparkSession, data_dir: str, account_id: str | None = None) -> DataFrame:
+    """Apply both backfills in batches of 500, and report what each batch inserted, linked and filed.
+
+    As a recovery drill, each job is stopped half way and taken up again from the stored state alone.
+    """
+    state = Workspace(spark, data_dir).state
+    for job, count in BatchedBackfill(state).batch_counts.items():
+        for last in (count // 2, count):
+            BatchedBackfill(state, account_id=account_id).apply(job, 1, last)
+    return BatchedBackfill(state, account_id=account_id).report()
+
+
+# A folder batch's counts are the difference between the whole state after it and that after the batch before.
+APPLY_BACKFILL_BATCHES_SQL = sql.chain(
+    members=f"SELECT job, batch_no, unnest(ids) AS item FROM ({PLAN_BACKFILL_BATCHES_SQL})",
+    batches="SELECT DISTINCT batch_no FROM members WHERE job = 'folders'",
+    stored="SELECT batch_no, account_id, path, parent_id FROM batches, doc_folders WHERE deleted_at IS NULL",
+    added=f"""
+        SELECT b.batch_no, a.id AS account_id, {sql.RELATIVE_PATH} AS path
+        FROM batches b JOIN members m ON job = 'folders' AND m.batch_no <= b.batch_no
+        JOIN folder_manifest f ON f.id::VARCHAR = item JOIN accounts a ON starts_with(folder_path, root_path)
+        WHERE path <> '' EXCEPT SELECT batch_no, account_id, path FROM stored
+    """,
+    states="SELECT *, false AS is_new FROM stored UNION ALL SELECT *, NULL, true FROM added",
+    totals="""
+        SELECT batch_no, count(*) FILTER (is_new) AS inserts,
+               count(*) FILTER (parent_id IS NULL AND contains(path, '/') AND EXISTS (
+                   FROM states p WHERE p.batch_no = c.batch_no AND p.account_id = c.account_id
+                                   AND p.path = regexp_replace(c.path, '/[^/]*$', ''))) AS links
+        FROM batches LEFT JOIN states c USING (batch_no) GROUP BY batch_no
+    """,
+    built=sql.built_folders("(FROM folder_manifest WHERE id > 0)"),
+    filing=sql.filed(folders="built"),
+    select="""
+        SELECT 'folders' AS job, batch_no, inserts - lag(inserts, 1, 0) OVER (ORDER BY batch_no) AS inserted,
+               links - lag(links, 1, 0) OVER (ORDER BY batch_no) AS linked, 0 AS filed, 0 AS unresolved,
+               links AS running_total
+        FROM totals
+        UNION ALL
+        SELECT job, batch_no, 0, 0, count(*) FILTER (outcome = 'filed'), count(*) FILTER (outcome = 'unresolved'),
+               (sum(count(*) FILTER (outcome = 'filed')) OVER (ORDER BY batch_no))::BIGINT
+        FROM members JOIN filing ON job = 'documents' AND id = item GROUP BY job, batch_no
+    """,
+)
+
+
 def explain_unresolved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both backfills for all accounts, and explain each document that still finds no folder."""
     state = Workspace(spark, data_dir).state

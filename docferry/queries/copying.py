@@ -18,7 +18,7 @@ from docferry.sources.tables import DataFolder
 def create_folders(spark: SparkSession, data_dir: str, settings: RunSettings = REHEARSAL) -> DataFrame:
     """Create all pending folders, shallower ones first, mark those that now exist, and return each one's outcome."""
     work = Workspace(spark, data_dir)
-    outcomes = steps.create_folders(work.state, work.destination(inventory=True))
+    outcomes = steps.create_folders(work.state, work.destination(inventory=True), settings)
     return steps.mark_folders(work.state, outcomes, settings).rows.selectExpr(
         "id", "folder_id", "folder_key", "depth", "outcome", "outcome != 'failed' AS processed"
     )
@@ -66,7 +66,7 @@ def store_inventory(spark: SparkSession, data_dir: str, settings: RunSettings =
     """Create and copy all that is pending, and tell the store's new contents from receipts, without listing it."""
     work = Workspace(spark, data_dir)
     destination = work.destination(inventory=True)
-    steps.create_folders(work.state, destination)
+    steps.create_folders(work.state, destination, settings)
     steps.copy_files(work.state, work.source(), destination, settings)
     return destination.objects().drop("written_at")
 
@@ -97,7 +97,7 @@ DETECT_CONTENT_TYPES_SQL = f"""
 def detect_further_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect office documents, camera images, audio, video and further archives too.
 
-    ``common_type`` is what the sync detects by default, so the rows show what ``ALL_FORMATS`` would change.
+    ``common_type`` is what the nine common formats give, so the rows show what ``ALL_FORMATS`` changes.
     """
     readable = DataFolder(spark, data_dir)[SOURCE_BLOBS].where(f"status = {OK}")
     typed = readable.select(

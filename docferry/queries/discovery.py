@@ -10,7 +10,7 @@ from docferry.operators.walk import walk
 from docferry.plans import steps
 from docferry.queries import sql_parts as sql
 from docferry.queries.workspace import REHEARSAL, Workspace
-from docferry.runtime import concurrently, materialize
+from docferry.runtime import concurrently, output_path, write_parquet
 from docferry.schemas import FILE_MANIFEST, FOLDER_MANIFEST, LISTING_PAGES, SOURCE_ITEMS, Table
 from docferry.settings import RunSettings
 from docferry.sources.pages import read_pages
@@ -26,11 +26,11 @@ _PAGES = """
 """
 
 
-def scan_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the source's paged JSON replies into typed entries, setting the bad pages aside in a table."""
+def scan_listing_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Turn the source's paged JSON replies into typed entries. Bad pages are set aside in ``location``/bad_pages."""
     pages = read_pages(DataFolder(spark, data_dir)[LISTING_PAGES])
-    materialize(pages.bad_pages(), "bad-pages")
-    return pages.entries()
+    aside = f"{output_path(spark, location, 'pages')}/bad_pages"
+    return concurrently(spark, pages.entries, lambda: write_parquet(pages.bad_pages(), aside))[0]
 
 
 SCAN_LISTING_PAGES_SQL = f"""
@@ -44,7 +44,7 @@ SCAN_LISTING_PAGES_SQL = f"""
 
 def listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which folders were listed completely, so that silently skipped files come to light."""
-    return read_pages(DataFolder(spark, data_dir)[LISTING_PAGES]).folder_outcomes()
+    return read_pages(DataFolder(spark, data_dir)[LISTING_PAGES], keep_entries=False).folder_outcomes()
 
 
 LISTING_OUTCOMES_SQL = sql.chain(
@@ -86,15 +86,16 @@ DISCOVER_FROM_PAGES_SQL = sql.chain(
 )
 
 
-def normalize_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all listings' files and folders apart, with their modification times parsed, and return both."""
+def normalize_listing(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Parse all listings' times, write ``file_records`` and ``folder_records`` below ``location``, and return both."""
+    location = output_path(spark, location, "records")
     items = typed_items(DataFolder(spark, data_dir)[SOURCE_ITEMS]).select(
         "listed_at", "type", "item_id", "parent_id", "name", "size", "content_type", "modified_at", "bad_time"
     )
     files, folders = concurrently(
         spark,
-        lambda: materialize(items.where("type = 'file'"), "file-records"),
-        lambda: materialize(items.where("type = 'folder'"), "folder-records"),
+        lambda: write_parquet(items.where("type = 'file'"), f"{location}/file_records"),
+        lambda: write_parquet(items.where("type = 'folder'"), f"{location}/folder_records"),
     )
     return files.union(folders)
 

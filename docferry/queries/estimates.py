@@ -8,12 +8,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.estimates import anomalies, file_types, regressions, sampling, sketches
+from docferry.estimates.file_types import TypeModel
 from docferry.estimates.membership import KeySummary
 from docferry.queries import sql_parts as sql
 from docferry.queries.reports import DAILY_INTAKE_SQL
-from docferry.runtime import materialize, scratch_path, write_parquet
+from docferry.runtime import materialize, output_path, write_parquet
 from docferry.schemas import ACCOUNTS, DOC_REGISTRY, FILE_MANIFEST, SOURCE_ITEMS, TRANSFER_CALLS
-from docferry.sources.tables import DataFolder
+from docferry.sources.tables import DataFolder, is_complete
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +42,16 @@ def approx_hot_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hot_folders(DataFolder(spark, data_dir)[SOURCE_ITEMS])
 
 
-def approx_new_file_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a compact summary of the manifest and screen all listed files with it, to spot new ones without a lookup."""
-    data = DataFolder(spark, data_dir)
-    summary = KeySummary.build(data[FILE_MANIFEST], "document_id", scratch_path(spark, "manifest-summary"))
+def approx_new_file_screen(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Screen all listed files with a compact summary of the manifest, to spot new ones without a lookup.
+
+    The summary is saved at ``location``. If one is there already it is used, and answers for the manifest of its time.
+    """
+    data, location = DataFolder(spark, data_dir), output_path(spark, location, "manifest-summary")
+    if is_complete(spark, location):
+        summary = KeySummary.load(spark, location)
+    else:
+        summary = KeySummary.build(data[FILE_MANIFEST], "document_id", location)
     return summary.screen(data[SOURCE_ITEMS].where("type = 'file'").select("item_id").distinct(), "item_id")
 
 
@@ -61,17 +68,22 @@ AUDIT_SAMPLE_SQL = """
 """
 
 
-def predict_file_types(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def predict_file_types(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF, location: str | None = None
+) -> DataFrame:
     """Learn real types from the files copied before the cutoff, and predict all others.
 
-    The model is saved together with its accuracy on the copied files that it wasn't trained on.
+    The model is saved below ``location``, together with its accuracy on the copied files that it wasn't
+    trained on. If a model is there already, it is used instead.
     """
-    location = scratch_path(spark, "type-model")
+    location = output_path(spark, location, "type-model")
+    rules, report = f"{location}/rules", f"{location}/accuracy"
     training, others = file_types.split_by_time(DataFolder(spark, data_dir)[FILE_MANIFEST], cutoff)
-    predicted = file_types.TypeModel.train(training, f"{location}/rules").predict(others)
-    predicted = predicted.select("document_id", "actual_type", "predicted_type", "confidence")
+    model = TypeModel.load(spark, rules) if is_complete(spark, rules) else TypeModel.train(training, rules)
+    predicted = model.predict(others).select("document_id", "actual_type", "predicted_type", "confidence")
     predicted = materialize(predicted, "predictions")
-    held_out_files, accuracy = write_parquet(file_types.accuracy(predicted), f"{location}/accuracy").first()
+    measures = file_types.accuracy(predicted)
+    held_out_files, accuracy = (measures if is_complete(spark, report) else write_parquet(measures, report)).first()
     log.info("accuracy on %d held-out files: %s", held_out_files, accuracy)
     return predicted
 

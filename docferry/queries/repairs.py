@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docferry.operators.rows import live, lookup_table
 from docferry.plans import repair
+from docferry.queries import sql_parts as sql
+from docferry.queries.cataloguing import EXPLAIN_UNRESOLVED_DOCUMENTS_SQL
+from docferry.queries.source_audits import FILE_DRIFT_SQL
 from docferry.queries.store_audits import RECONCILE_OBJECTS_SQL
-from docferry.queries.workspace import Workspace
-from docferry.schemas import FILE_MANIFEST, STORE_OBJECTS
+from docferry.queries.workspace import REHEARSAL, Workspace, with_folder_path
+from docferry.schemas import DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, STORE_OBJECTS
+from docferry.settings import RunSettings
 
 
 def reopen_damaged_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +43,68 @@ ADOPT_REPLACED_FOLDERS_SQL = """
     JOIN doc_folders heir ON heir.account_id = gone.account_id AND heir.path = gone.path AND heir.deleted_at IS NULL
     GROUP BY ALL HAVING moved_to <> r.id
 """
+
+
+def repair_unresolved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the folders that documents still lack after both backfills, and return each with what was filed in it."""
+    state = Workspace(spark, data_dir).state
+    added = repair.create_wanted_folders(state)
+    contents = lookup_table(state[DOC_REGISTRY].selectExpr("folder_id AS id"), ["id"], documents="count(*)")
+    shown = with_folder_path(added, state[DOC_FOLDERS], "parent_id", "parent_path").join(contents, "id", "left")
+    return shown.selectExpr("account_id", "path", "name", "parent_path", "coalesce(documents, 0) AS documents")
+
+
+REPAIR_UNRESOLVED_DOCUMENTS_SQL = sql.chain(
+    repairable=f"""
+        SELECT account_id, wanted_path, string_split(wanted_path, '/') AS names
+        FROM ({EXPLAIN_UNRESOLVED_DOCUMENTS_SQL}) WHERE cause IN ('folder_not_staged', 'at_deep_root')
+    """,
+    lacking=f"""
+        SELECT account_id, unnest([array_to_string(names[:n], '/') FOR n IN range(1, len(names) + 1)]) AS path
+        FROM repairable EXCEPT SELECT account_id, path FROM ({sql.built_folders()}) WHERE deleted_at IS NULL
+    """,
+    select="""
+        SELECT account_id, path, string_split(path, '/')[-1] AS name,
+               if(contains(path, '/'), regexp_replace(path, '/[^/]*$', ''), NULL) AS parent_path,
+               (SELECT count(*) FROM repairable r WHERE r.account_id = l.account_id AND wanted_path = path) AS documents
+        FROM lacking l
+    """,
+)
+
+_FILE_COLUMNS = ("filename", "folder_path", "size_bytes", "modified_at", "content_type")
+
+
+def sync_changed_files(spark: SparkSession, data_dir: str, settings: RunSettings = REHEARSAL) -> DataFrame:
+    """Copy again what was renamed, moved or edited at the source, and return each such file as it is recorded now."""
+    work = Workspace(spark, data_dir)
+    outcomes = repair.recopy_changed_files(work.state, work.source(), work.destination(), settings)
+    documents = lookup_table(live(work.state[DOC_REGISTRY]), ["document_id"], documents="count(*)")
+    files = outcomes.join(work.state[FILE_MANIFEST].select("id", *_FILE_COLUMNS), "id")
+    return files.join(documents, "document_id", "left").selectExpr(
+        "id",
+        "document_id",
+        "object_key",
+        "outcome",
+        "stored_md5",
+        *_FILE_COLUMNS,
+        "if(outcome = 'copied', coalesce(documents, 0), 0) AS documents",
+    )
+
+
+SYNC_CHANGED_FILES_SQL = sql.chain(
+    changed=f"""
+        SELECT id, document_id, name AS filename, path AS folder_path, size AS size_bytes,
+               {sql.instant("t.modified_at")} AS modified_at, false AS processed
+        FROM (FROM file_manifest WHERE processed) SEMI JOIN ({FILE_DRIFT_SQL}) USING (document_id)
+        JOIN ({sql.tree()}) t ON t.type = 'file' AND t.item_id = document_id
+    """,
+    tried=f"SELECT *, detected_type AS content_type FROM ({sql.transfers('changed')})",
+    select=f"""
+        SELECT id, t.document_id, object_key, outcome,
+               if(outcome = 'copied', md5(arg_max(bytes, id) OVER (PARTITION BY object_key, outcome)), NULL) AS stored_md5,
+               {", ".join(f"if(outcome = 'copied', t.{column}, m.{column}) AS {column}" for column in _FILE_COLUMNS)},
+               (SELECT count(*) FROM doc_registry r
+                WHERE outcome = 'copied' AND r.document_id = t.document_id AND deleted_at IS NULL) AS documents
+        FROM tried t JOIN file_manifest m USING (id)
+    """,
+)

@@ -95,9 +95,10 @@ DAILY_INTAKE_SQL = sql.chain(
 )
 
 
-def subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def subtree_totals(spark: SparkSession, data_dir: str, settings: RunSettings = REHEARSAL) -> DataFrame:
     """Size every source folder with all that lies below it, to plan a migration and spot empty branches."""
-    return volume.folder_totals(walk(latest_listing(DataFolder(spark, data_dir)[SOURCE_ITEMS]), lineage=True))
+    listing = latest_listing(DataFolder(spark, data_dir)[SOURCE_ITEMS])
+    return volume.folder_totals(walk(listing, settings.root_id, settings.prefix, lineage=True))
 
 
 SUBTREE_TOTALS_SQL = sql.chain(

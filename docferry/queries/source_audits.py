@@ -8,14 +8,19 @@ from docferry.audits import drift, reachability, retries
 from docferry.operators.listings import latest_listing
 from docferry.operators.walk import walk
 from docferry.queries import sql_parts as sql
+from docferry.queries.workspace import REHEARSAL
 from docferry.schemas import FILE_MANIFEST, FOLDER_MANIFEST, SOURCE_ITEMS, TRANSFER_CALLS
+from docferry.settings import RunSettings
 from docferry.sources.tables import DataFolder
 
 
-def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_drift(spark: SparkSession, data_dir: str, settings: RunSettings = REHEARSAL) -> DataFrame:
     """Find staged files that were since renamed, moved, edited or removed at the source."""
     data = DataFolder(spark, data_dir)
-    return drift.drifted_files(walk(latest_listing(data[SOURCE_ITEMS])), data[FILE_MANIFEST])
+    tree = walk(latest_listing(data[SOURCE_ITEMS]), settings.root_id, settings.prefix)
+    return drift.drifted_files(tree, data[FILE_MANIFEST]).select(
+        "document_id", "missing", "renamed", "moved", "edited", "current_name", "current_path"
+    )
 
 
 FILE_DRIFT_SQL = f"""
@@ -28,10 +33,11 @@ FILE_DRIFT_SQL = f"""
 """
 
 
-def folder_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_drift(spark: SparkSession, data_dir: str, settings: RunSettings = REHEARSAL) -> DataFrame:
     """Find staged folders whose stored path is outdated, and count the files now in them."""
     data = DataFolder(spark, data_dir)
-    return drift.drifted_folders(walk(latest_listing(data[SOURCE_ITEMS])), data[FOLDER_MANIFEST], data[FILE_MANIFEST])
+    tree = walk(latest_listing(data[SOURCE_ITEMS]), settings.root_id, settings.prefix)
+    return drift.drifted_folders(tree, data[FOLDER_MANIFEST], data[FILE_MANIFEST])
 
 
 FOLDER_DRIFT_SQL = sql.chain(
@@ -76,9 +82,9 @@ LISTING_CHANGES_SQL = sql.chain(
 )
 
 
-def unreachable_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreachable_items(spark: SparkSession, data_dir: str, settings: RunSettings = REHEARSAL) -> DataFrame:
     """Find the newest listing's items that the walk never reaches, and say why."""
-    return reachability.unreachable(latest_listing(DataFolder(spark, data_dir)[SOURCE_ITEMS]))
+    return reachability.unreachable(latest_listing(DataFolder(spark, data_dir)[SOURCE_ITEMS]), settings.root_id)
 
 
 UNREACHABLE_ITEMS_SQL = f"""

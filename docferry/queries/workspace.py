@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docferry.operators.rows import compare_rows
+from docferry.operators.rows import compare_rows, join_where_set
 from docferry.runtime import scratch_path
 from docferry.schemas import (
     DOC_FOLDERS,
@@ -57,7 +57,7 @@ class Workspace:
 
 def with_folder_path(rows: DataFrame, doc_folders: DataFrame, pointer: str, name: str) -> DataFrame:
     """Add, under ``name``, the path of the folder that the ``pointer`` column names."""
-    return rows.join(doc_folders.selectExpr(f"id AS {pointer}", f"path AS {name}"), pointer, "left")
+    return join_where_set(rows, doc_folders.selectExpr(f"id AS {pointer}", f"path AS {name}"), pointer)
 
 
 def registry_after(state: StateStore) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import io
+import logging
+import os
 import sys
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -25,8 +26,12 @@ from pyspark.sql.types import StructType
 from docferry.functions.expressions import named
 from docferry.locations import Location
 
+log = logging.getLogger(__name__)
+
 Record = dict[str, Any]
 
+SCRATCH_VARIABLE = "DOCFERRY_SCRATCH_DIR"
+
 _CONCURRENT_ACTIONS = 8
 _RECORDS_PER_BATCH = 512
 _shipped: set[tuple[str, str]] = set()
@@ -39,6 +44,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_temporary_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, location: str | None, label: str) -> str:
+    """Where a job keeps something for later: ``location`` if one is given, else a new scratch path, which is logged."""
+    if not location:
+        location = scratch_path(spark, label)
+        log.info("writing %s to %s", label, location)
+    return location
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that a block makes when it ends. Nothing that outlives it may read them."""
@@ -51,14 +64,16 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    """This application's part of the shared folder. Only a single-machine session needn't name one."""
+    """This application's part of the shared folder.
+
+    Only a single-machine session needn't name one. It then uses ``DOCFERRY_SCRATCH_DIR``, or else its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="docferry-"))
-        root = context.getCheckpointDir()
+        root = os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/docferry-{context.applicationId}"
 
 

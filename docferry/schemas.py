@@ -152,7 +152,13 @@ DOC_REGISTRY = Table(
     },
     required=("id",),
     key="id",
-    unfinished="folder_id IS NULL OR match_group_id IS NULL OR (enqueued_at IS NULL AND status <=> 'New')",
+    unfinished="""
+        account_id IS NOT NULL AND (
+            match_group_id IS NULL
+            OR deleted_at IS NULL AND folder_id IS NULL
+            OR deleted_at IS NULL AND enqueued_at IS NULL AND status = 'New'
+               AND (file_type = 'application/pdf' OR startswith(file_type, 'image/')))
+    """,
 )
 
 DOC_FOLDERS = Table(
@@ -167,7 +173,7 @@ DOC_FOLDERS = Table(
     },
     required=("id", "account_id", "name", "path"),
     key="id",
-    unfinished="parent_id IS NULL AND contains(path, '/')",
+    unfinished="deleted_at IS NULL AND parent_id IS NULL AND contains(path, '/')",
 )
 
 STORE_OBJECTS = Table(
@@ -207,6 +213,9 @@ RUN_ISSUES = Table(
     {"run_at": "timestamp", "step": "string", "item_id": "string", "path": "string", "cause": "string"},
 )
 
+# Files that were copied once and then made pending again by a repair.
+REOPENED_FILES = Table("reopened_files", {"id": "bigint"})
+
 RUN_METRICS = Table("run_metrics", {"run_at": "timestamp", "metric": "string", "value": "bigint"})
 
 # The sync owns the staging tables and creates them on its first run. The others belong to the application.

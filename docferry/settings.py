@@ -37,7 +37,7 @@ class RunSettings:
     priority: int = 2
     formats: Formats = COMMON_FORMATS
     copy_slices: int = 1
-    strict: bool = False
+    strict: bool = True
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is None:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docferry.runtime import Record
+from docferry.runtime import Record, materialize, measured
 from docferry.sources.calls import Clock, RetryPolicy
 
+# A lost copy task has to repeat all of its calls, so it gets about this much at most.
+FILES_PER_TASK = 1000
+BYTES_PER_TASK = 16 << 30
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -45,8 +51,11 @@ class Source(ABC):
         """At least everything below the given folder."""
 
     @abstractmethod
-    def distribute(self, files: DataFrame) -> DataFrame:
-        """Spread rows with a ``document_id`` over copy tasks, adding what ``downloads`` needs."""
+    def distribute(self, files: DataFrame) -> Iterable[DataFrame]:
+        """Spread rows with a ``document_id`` over copy tasks, adding what ``downloads`` needs.
+
+        The result is at least one wave of tasks. Waves are run one after another.
+        """
 
     @abstractmethod
     def downloads(self) -> Downloads:
@@ -55,3 +64,18 @@ class Source(ABC):
     def known_readable(self, files: DataFrame) -> DataFrame | None:
         """The files that can be read, or None if only trying will tell."""
         return None
+
+
+def spread(files: DataFrame, connections: int | None) -> Iterator[DataFrame]:
+    """Deal files into as many tasks as their number and ``size_bytes`` call for, in waves of at most ``connections``.
+
+    Files with the same ``lane`` share a task, which takes them in the order of their ids.
+    """
+    files, load = measured(files, files="count(*)", bytes="coalesce(sum(double(size_bytes)), 0)")
+    files = materialize(files, "copies")
+    by_bytes = min(load.get["bytes"] / BYTES_PER_TASK, load.get["files"])
+    tasks = math.ceil(max(load.get["files"] / FILES_PER_TASK, by_bytes, 1))
+    width = connections or max(tasks, files.sparkSession.sparkContext.defaultParallelism)
+    waves = math.ceil(tasks / width)
+    for wave in range(waves):
+        yield files.where(F.pmod("lane", waves) == wave).repartition(width, "lane").sortWithinPartitions("id")

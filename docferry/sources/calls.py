@@ -8,6 +8,7 @@ import random
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import TypeVar
 
 from pyspark import TaskContext
@@ -19,6 +20,12 @@ NOT_FOUND = 404
 ALREADY_EXISTS = 409
 THROTTLED = 429
 
+# The attempts that ``RetryPolicy.run`` logs, as a column type.
+CALLS_TYPE = (
+    "array<struct<operation:string,attempt:int,started_at:timestamp,status:int,retry_after:int,"
+    "duration_ms:bigint,size_bytes:bigint,wait_seconds:int>>"
+)
+
 
 class ServiceError(Exception):
     """A service's refusal. Clients raise it with the HTTP status, and the seconds to wait if the service named any."""
@@ -60,25 +67,32 @@ class RetryPolicy:
     jitter: float = 1.0
     obeys_hints: bool = False
 
-    def allows(self, attempt: int, error: Exception) -> bool:
-        """Whether the given attempt, counted from 0, may be repeated after this error."""
-        return attempt < self.retries and isinstance(error, ServiceError) and error.status in self.statuses
-
-    def wait(self, attempt: int, error: ServiceError) -> float:
-        """The seconds to wait before it is."""
-        if self.obeys_hints and error.status == THROTTLED:
-            return 2**attempt if error.retry_after is None else error.retry_after
-        return 2**attempt + self.jitter * random.random()
-
-    def run(self, call: Callable[[], Result], clock: Clock) -> Result:
-        """Return what ``call`` returns, or raise its last error."""
+    def run(self, call: Callable[[], Result], clock: Clock, log: list | None = None, operation: str = "") -> Result:
+        """Return what ``call`` returns, or raise its last error. Each attempt is added to ``log``."""
         for attempt in itertools.count():
+            started = clock.now()
+            entry = {"operation": operation, "attempt": attempt, "started_at": datetime.fromtimestamp(started, timezone.utc)}
+            if log is not None:
+                log.append(entry)
             try:
-                return call()
+                result = call()
+                entry["status"] = OK
+                return result
             except ServiceError as error:
-                if not self.allows(attempt, error):
+                entry |= {"status": error.status, "retry_after": error.retry_after and int(error.retry_after)}
+                if attempt >= self.retries or error.status not in self.statuses:
                     raise
-                clock.sleep(self.wait(attempt, error))
+                wait, jitter = self._wait(attempt, error)
+                entry["wait_seconds"] = int(wait)
+            finally:
+                entry["duration_ms"] = int((clock.now() - started) * 1000)
+            clock.sleep(wait + jitter * random.random())
+
+    def _wait(self, attempt: int, error: ServiceError) -> tuple[float, float]:
+        """The seconds to wait after an attempt, counted from 0, and the most jitter to add."""
+        if self.obeys_hints and error.status == THROTTLED:
+            return 2**attempt if error.retry_after is None else error.retry_after, 0.0
+        return 2**attempt, self.jitter
 
 
 # The statuses that each service gives for a passing fault, and how often a call is repeated.

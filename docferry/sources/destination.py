@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.locations import Location
 from docferry.operators.rows import lookup_table, upsert
+from docferry.runtime import Record
 from docferry.schemas import STORE_ERRORS, STORE_OBJECTS, Table
-from docferry.sources.calls import FOLDER_POLICY, UPLOAD_POLICY, Clock, RetryPolicy
+from docferry.sources.calls import CALLS_TYPE, FOLDER_POLICY, UPLOAD_POLICY, Clock, RetryPolicy
 from docferry.sources.stores import ObjectStore, open_store
 from docferry.sources.tables import VersionedTable
 
+# ``stored_path`` is where the object is below the store's root. It is the key, unless that can't be a path there.
+_WRITE = {
+    "object_key": "string",
+    "stored_path": "string",
+    "cause": "string",
+    "calls": CALLS_TYPE,
+    "run_at": "timestamp",
+    "written_at": "timestamp",
+}
+
 FILE_RECEIPTS = Table(
     "file_receipts",
     {
         "id": "bigint",
         "document_id": "string",
-        "object_key": "string",
         "result": "string",
         "content_type": "string",
+        "has_type": "boolean",
         "size_bytes": "bigint",
         "md5": "string",
-        "cause": "string",
-        "written_at": "timestamp",
+        **_WRITE,
     },
 )
 
-FOLDER_RECEIPTS = Table("folder_receipts", {"object_key": "string", "cause": "string", "written_at": "timestamp"})
+FOLDER_RECEIPTS = Table("folder_receipts", {"id": "bigint", "folder_id": "string", **_WRITE})
 
 
 class Destination:
@@ -39,6 +51,9 @@ class Destination:
         inventory: What the store held before this location was first used, as ``store_objects`` rows.
         refused: Keys that the store is known to refuse, as ``store_errors`` rows. They fail without a call.
         connections: The most tasks that create folders at once; by default the cluster's cores.
+        once_per_key: Whether manifest rows that share a key share one write. Otherwise each folder, and
+            each file of a live source, makes its own calls, as a store that keeps versions may want.
+            One task then writes all files of a key in turn.
     """
 
     def __init__(
@@ -53,17 +68,32 @@ class Destination:
         upload_policy: RetryPolicy = UPLOAD_POLICY,
         folder_policy: RetryPolicy = FOLDER_POLICY,
         clock: Clock | None = None,
+        once_per_key: bool = True,
     ):
         self.store = store or open_store(Location(spark, f"{location}/objects").qualified())
         self.connections = connections or spark.sparkContext.defaultParallelism
         self.upload_policy = upload_policy
         self.folder_policy = folder_policy
         self.clock = clock or Clock()
+        self.once_per_key = once_per_key
         self.file_receipts = VersionedTable(spark, f"{location}/{FILE_RECEIPTS.name}", FILE_RECEIPTS)
         self.folder_receipts = VersionedTable(spark, f"{location}/{FOLDER_RECEIPTS.name}", FOLDER_RECEIPTS)
         self._inventory = STORE_OBJECTS.empty(spark) if inventory is None else inventory
         self._refused = STORE_ERRORS.empty(spark) if refused is None else refused
 
+    def store_for(self) -> Callable[[Record], ObjectStore]:
+        """How a task finds the store for a row. This is pickled into the tasks."""
+        store = self.store
+        return lambda row: store
+
+    def calls(self) -> DataFrame:
+        """Every attempt on the receipts, as ``transfer_calls`` rows with the manifest's ``id`` and ``wait_seconds``."""
+        shared = ("id", "run_at", "written_at", "inline(calls)")
+        files = self.file_receipts.read().selectExpr("document_id AS item_id", *shared)
+        attempts = files.union(self.folder_receipts.read().selectExpr("folder_id", *shared))
+        call_id = F.xxhash64("written_at", "operation", "id", "attempt", "started_at")
+        return attempts.withColumn("call_id", call_id).drop("written_at")
+
     def with_refusals(self, rows: DataFrame) -> DataFrame:
         """Add ``refusal``: the status with which the store turns down the ``object_key``, else null."""
         return rows.join(lookup_table(self._refused, ["object_key"], refusal="min(status)"), "object_key", "left")

@@ -19,7 +19,7 @@ from docferry.functions.paths import leaf_name, parent_path
 from docferry.locations import Location
 from docferry.runtime import Record, map_records, measured, scratch_path
 from docferry.schemas import Table
-from docferry.sources.base import Downloads, Listing, Source
+from docferry.sources.base import Downloads, Listing, Source, spread
 from docferry.sources.calls import NOT_FOUND, ServiceError, describe
 from docferry.sources.stores import file_system
 from docferry.sources.tables import VersionedTable
@@ -37,14 +37,14 @@ class DirectorySource(Source):
     An item's id is its path from the root, starting with a slash.
 
     Args:
-        tasks: How many tasks list or copy at once; by default the cluster's cores.
+        tasks: The most tasks that list or copy at once; by default the cluster alone limits them.
         entries_per_task: After this many entries, a task leaves deeper directories to be shared out again.
     """
 
     def __init__(self, spark: SparkSession, root: str, tasks: int | None = None, entries_per_task: int = 2000):
         self._spark = spark
         self._files, self._root = file_system(Location(spark, root).qualified())
-        self._tasks = tasks or spark.sparkContext.defaultParallelism
+        self._tasks = tasks
         self._entries_per_task = entries_per_task
 
     def listing(self, root_id: str) -> Listing:
@@ -53,7 +53,8 @@ class DirectorySource(Source):
         explore = partial(_explore, self._files, self._root, self._entries_per_task)
         folders, waiting = self._spark.range(1, numPartitions=1).selectExpr("'' AS path"), 1
         while waiting:
-            found = map_records(folders.repartition(min(waiting, self._tasks), "path"), explore, _ENTRIES.ddl)
+            tasks = min(waiting, self._tasks or self._spark.sparkContext.defaultParallelism)
+            found = map_records(folders.repartition(tasks, "path"), explore, _ENTRIES.ddl)
             found, progress = measured(found, unlisted="count_if(type = 'unlisted')")
             folders = log.append(found).where("type = 'unlisted'").select("path")
             waiting = progress.get["unlisted"]
@@ -69,8 +70,8 @@ class DirectorySource(Source):
         )
         return Listing(items, entries.where("type = 'unreadable'").select("item_id", "cause"))
 
-    def distribute(self, files: DataFrame) -> DataFrame:
-        return files.repartition(self._tasks, "document_id")
+    def distribute(self, files: DataFrame) -> Iterator[DataFrame]:
+        return spread(files, self._tasks)
 
     def downloads(self) -> Downloads:
         read = partial(_read_file, self._files, self._root)

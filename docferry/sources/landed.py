@@ -1,21 +1,45 @@
-"""Sources whose listings and contents have already been landed as tables."""
+"""Sources whose listings and contents have already been landed as tables.
+
+Contents are copied by the tasks that scan them, and never enter a shuffle, a sort or a broadcast.
+It is the orders that travel: they learn from ids alone which landed file holds their content, and
+are then broadcast to the scans of those files, a bounded number at a time.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from docferry.operators.listings import latest_listing
-from docferry.operators.rows import prefilter
-from docferry.runtime import Record
-from docferry.sources.base import Downloads, Listing, Source
+from docferry.runtime import Record, materialize
+from docferry.sources.base import FILES_PER_TASK, Downloads, Listing, Source
 from docferry.sources.calls import OK, ServiceError
 from docferry.sources.pages import read_pages
 
-# Writing objects is bound by calls rather than bytes, and a lost task has to repeat all of its calls.
-FILES_PER_TASK = 10_000
+ORDERS_PER_SCAN = 200_000
+
+
+@dataclass
+class Scan:
+    """One job's part of the contents.
+
+    Attributes:
+        paths: The landed files that it reads.
+        readers: How many tasks share each split of them. More than one is for splits with very many small contents.
+        turn, turns: Its share of the orders, if one landed file has more than a job may broadcast.
+    """
+
+    paths: list[str]
+    orders: int
+    readers: int
+    turn: int = 0
+    turns: int = 1
 
 
 class LandedSource(Source):
@@ -31,11 +55,15 @@ class LandedSource(Source):
     def known_readable(self, files: DataFrame) -> DataFrame:
         return files.join(self._blobs.where(f"status = {OK}"), "document_id", "left_semi")
 
-    def distribute(self, files: DataFrame) -> DataFrame:
-        count = files.count()
-        tasks = max(math.ceil(count / FILES_PER_TASK), files.sparkSession.sparkContext.defaultParallelism)
-        blobs = prefilter(self._blobs, files, "document_id", count)
-        return files.repartition(tasks, "document_id").join(blobs, "document_id", "left")
+    def distribute(self, files: DataFrame) -> Iterator[DataFrame]:
+        blobs = _with_place(self._blobs)
+        orders = materialize(files.join(blobs.drop("content"), "document_id", "left"), "copies")
+        readable, others = orders.where(f"status = {OK}"), orders.where(f"NOT status <=> {OK}")
+        # One row per landed file is collected, as Spark itself does to plan a scan.
+        loads = readable.groupBy("landed_path", "split").count().groupBy("landed_path").agg(F.sum("count"), F.max("count"))
+        waves = (_served(readable, blobs, scan) for scan in plan_scans(loads.collect()))
+        yield next(waves, others.limit(0)).unionByName(others, allowMissingColumns=True)
+        yield from waves
 
     def downloads(self) -> Downloads:
         return Downloads(lambda: _landed_content)
@@ -48,6 +76,43 @@ class LandedPagesSource(LandedSource):
         return read_pages(self._listings).listing()
 
 
+def plan_scans(loads: Iterable[tuple[str, int, int]]) -> list[Scan]:
+    """Gather landed files into jobs, given each file's path, its orders, and the most orders in one of its splits."""
+    scans, filling = [], {}
+    for path, orders, densest in sorted(loads):
+        turns = math.ceil(orders / ORDERS_PER_SCAN)
+        readers = 1 << (math.ceil(densest / turns / FILES_PER_TASK) - 1).bit_length()
+        if turns > 1:
+            scans += [Scan([path], orders // turns, readers, turn, turns) for turn in range(turns)]
+        elif readers in filling and filling[readers].orders + orders <= ORDERS_PER_SCAN:
+            filling[readers].paths.append(path)
+            filling[readers].orders += orders
+        else:
+            filling[readers] = Scan([path], orders, readers)
+            scans.append(filling[readers])
+    return scans
+
+
+def _with_place(blobs: DataFrame) -> DataFrame:
+    """Add each content's file, by which a scan can be pruned, and its split. Other tables count as one file."""
+    try:
+        place = blobs.metadataColumn("_metadata")
+    except AnalysisException:
+        return blobs.selectExpr("*", "'' AS landed_path", "0L AS split")
+    return blobs.select("*", place.file_path.alias("landed_path"), place.file_block_start.alias("split"))
+
+
+def _served(orders: DataFrame, blobs: DataFrame, scan: Scan) -> DataFrame:
+    def share(count: int) -> Column:
+        return F.pmod(F.xxhash64("document_id"), count)
+
+    in_paths = F.col("landed_path").isin(scan.paths)
+    shares = range(scan.turn, scan.turns * scan.readers, scan.turns)
+    contents = reduce(DataFrame.union, (blobs.where(in_paths & (share(shares.stop) == number)) for number in shares))
+    due = orders.where(in_paths & (share(scan.turns) == scan.turn))
+    return contents.select("document_id", "content").join(F.broadcast(due), "document_id")
+
+
 def _landed_content(file: Record) -> Iterator[bytes]:
     if file["status"] != OK:
         raise ServiceError(file["status"])

@@ -7,12 +7,13 @@ page, and stop before its first bad one: what comes after a gap can't be trusted
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.operators.rows import lookup_table
-from docferry.runtime import materialize
+from docferry.runtime import materialize, measured
 from docferry.sources.base import Listing
 from docferry.sources.calls import OK
 
@@ -20,17 +21,23 @@ from docferry.sources.calls import OK
 BODY_SCHEMA = "struct<entries: array<string>>"
 ENTRY_SCHEMA = "id string, type string, name string, size bigint, content_type string, modified_at string"
 
+_IDS_PER_BROADCAST = 4_000_000
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _IDENTIFIED = "item_id IS NOT NULL AND type IS NOT NULL AND name IS NOT NULL"
 
 
 @dataclass(frozen=True)
 class Pages:
-    """The final reply to every page: ``folder_id``, ``page_offset``, ``page_size``, ``status``, the
-    number of ``requests`` it took, and its ``entries`` and their ``entry_count``, null if it is bad.
+    """The source's replies, with their bodies parsed.
+
+    Attributes:
+        replies: The final reply to every page: ``folder_id``, ``page_offset``, ``page_size``, ``status``, the
+            number of ``requests`` it took, its ``row_id``, and its ``entry_count``, null if it is bad.
+        bodies: The ``entries`` of every reply, final or not, by ``row_id``.
     """
 
     replies: DataFrame
+    bodies: DataFrame
 
     def bad_pages(self) -> DataFrame:
         """The pages that failed for good or whose body is unusable."""
@@ -38,8 +45,7 @@ class Pages:
 
     def entries(self) -> DataFrame:
         """One typed row per entry of a page that counts."""
-        counted = self._with_last_offset().where("counted")
-        listed = counted.selectExpr("folder_id", "page_offset", "posexplode(entries) AS (position, entry)")
+        listed = self._counted_bodies().selectExpr("folder_id", "page_offset", "posexplode(entries) AS (position, entry)")
         parsed = listed.withColumn("entry", F.from_json("entry", ENTRY_SCHEMA, _STRICT_JSON))
         return parsed.select("folder_id", "page_offset", "position", "entry.*").withColumnRenamed("id", "item_id")
 
@@ -74,6 +80,17 @@ class Pages:
             "folder_id", f"{outcome} AS outcome", "pages", "entries", "failed_offset", "failed_status", "requests"
         )
 
+    def _counted_bodies(self) -> DataFrame:
+        """Few good pages don't count. Their ids are broadcast, a bounded slice at a time, and the bodies stay put."""
+        good = self.bodies.where("entry_count > 0")
+        ignored = good.select("row_id").join(self._with_last_offset().where("counted"), "row_id", "left_anti")
+        ignored, found = measured(ignored, pages="count(*)")
+        ignored = materialize(ignored, "ignored-pages")
+        count = found.get["pages"] // _IDS_PER_BROADCAST + 1
+        slices = (f"row_id % {count} = {number}" for number in range(count))
+        kept = (good.where(own).join(F.broadcast(ignored.where(own)), "row_id", "left_anti") for own in slices)
+        return reduce(DataFrame.union, kept)
+
     def _with_last_offset(self) -> DataFrame:
         closing = self.replies.where("entry_count IS NULL OR entry_count < page_size")
         ends = lookup_table(closing, ["folder_id"], last_offset="min(page_offset)")
@@ -81,19 +98,20 @@ class Pages:
         return self.replies.join(ends, "folder_id", "left").withColumn("counted", counted)
 
 
-def read_pages(listing_pages: DataFrame) -> Pages:
-    """Pick and parse each page's final reply. The result is stored, so each body is parsed once."""
-    final = listing_pages.groupBy("folder_id", "page_offset").agg(
-        F.expr("max(struct(attempt, request_id, page_size, status, body)) AS reply")
+def read_pages(listing_pages: DataFrame, keep_entries: bool = True) -> Pages:
+    """Parse each body once, in the scan, and then pick each page's final reply from narrow columns alone.
+
+    Without ``keep_entries``, a body is reduced to its number of entries, which is enough for the outcomes.
+    """
+    parsed = listing_pages.withColumn("entries", F.when(F.col("status") == OK, _entries("body"))).withColumns(
+        {"entry_count": F.array_size("entries"), "row_id": F.monotonically_increasing_id()}
     )
-    requests = listing_pages.groupBy("folder_id", "page_offset").agg(F.count_distinct("request_id").alias("requests"))
-    replies = (
-        final.join(requests, ["folder_id", "page_offset"])
-        .select("folder_id", "page_offset", "requests", "reply.*")
-        .withColumn("entries", F.when(F.col("status") == OK, _entries("body")))
-        .withColumn("entry_count", F.array_size("entries"))
+    bodies = materialize(parsed.drop("body", *([] if keep_entries else ["entries"])), "pages")
+    final = bodies.groupBy("folder_id", "page_offset").agg(
+        F.expr("max(struct(attempt, request_id, row_id, page_size, status, entry_count)) AS reply"),
+        F.expr("bigint(size(collect_set(request_id))) AS requests"),
     )
-    return Pages(materialize(replies.drop("body", "attempt", "request_id"), "pages"))
+    return Pages(final.select("folder_id", "page_offset", "requests", "reply.*"), bodies)
 
 
 def _entries(body: str) -> Column:

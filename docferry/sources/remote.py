@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docferry.runtime import Record, map_records, materialize, measured, scratch_path
 from docferry.schemas import LISTING_PAGES, Table
-from docferry.sources.base import Downloads, Listing, Source
+from docferry.sources.base import Downloads, Listing, Source, spread
 from docferry.sources.calls import OK, SOURCE_CALL_SPACING, SOURCE_POLICY, Clock, Pacer, RetryPolicy, ServiceError
 from docferry.sources.pages import read_pages
 from docferry.sources.tables import VersionedTable
@@ -68,8 +68,8 @@ class RemoteSource(Source):
     def listing(self, root_id: str) -> Listing:
         return read_pages(self.crawl(root_id)).listing()
 
-    def distribute(self, files: DataFrame) -> DataFrame:
-        return files.repartition(self._connection.tasks, "id")
+    def distribute(self, files: DataFrame) -> Iterator[DataFrame]:
+        return spread(files, self._connection.tasks)
 
     def downloads(self) -> Downloads:
         connection = self._connection

@@ -10,7 +10,7 @@ from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
-from docferry.sources.calls import ServiceError
+from docferry.sources.calls import NOT_FOUND, ServiceError
 
 CREDENTIALS_VARIABLE = "DOCFERRY_CREDENTIALS"
 
@@ -25,13 +25,14 @@ class RestClient:
 
     The token request's form fields (``client_id=...&client_secret=...`` and whatever else the service
     wants) come from the executor's ``DOCFERRY_CREDENTIALS`` variable, so they never enter a Spark plan.
+    A token is fetched as part of the call that needs it, and so is paced and retried with that call.
     """
 
     def __init__(self, base_url: str, token_url: str, send: Callable[..., HTTPResponse] = urlopen):
         self._base_url = base_url.rstrip("/")
         self._token_url = token_url
         self._send = send
-        self._token = self._new_token()
+        self._token: str | None = None
 
     def list_page(self, folder_id: str, offset: int, limit: int) -> str:
         query = urlencode({"offset": offset, "limit": limit, "fields": _FIELDS})
@@ -46,7 +47,7 @@ class RestClient:
         except ServiceError as error:
             if error.status != _UNAUTHORIZED:
                 raise
-            self._token = self._new_token()
+            self._token = None
             response = self._open(self._authorized(resource))
         with response:
             received = 0
@@ -60,6 +61,7 @@ class RestClient:
                 raise ConnectionError("the reply was cut off")
 
     def _authorized(self, resource: str) -> Request:
+        self._token = self._token or self._new_token()
         request = Request(f"{self._base_url}/{resource}")
         # Downloads redirect to other hosts, which must not see the token.
         request.add_unredirected_header("Authorization", f"Bearer {self._token}")
@@ -67,8 +69,14 @@ class RestClient:
 
     def _new_token(self) -> str:
         form = f"grant_type=client_credentials&{os.environ[CREDENTIALS_VARIABLE]}"
-        with self._open(Request(self._token_url, form.encode())) as response:
-            return json.load(response)["access_token"]
+        try:
+            with self._open(Request(self._token_url, form.encode())) as response:
+                return json.load(response)["access_token"]
+        except ServiceError as error:
+            # Passed on, this status would say that the file being asked for is gone.
+            if error.status == NOT_FOUND:
+                raise ConnectionError("the token URL was not found") from None
+            raise
 
     def _open(self, request: Request) -> HTTPResponse:
         try:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docferry.locations import Location
 from docferry.runtime import concurrently, write_parquet
-from docferry.schemas import APPLICATION_TABLES, STAGING_TABLES, STATE_TABLES, Table
+from docferry.schemas import APPLICATION_TABLES, STAGING_TABLES, STATE_TABLES, TRANSFER_CALLS, Table
 from docferry.sources.tables import SUCCESS_MARKER, DataFolder, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -27,13 +28,21 @@ class StateStore:
     """The state tables below one location, each kept as a ``VersionedTable``.
 
     ``seed`` gives the rows of tables that haven't been written here yet, such as an export of the
-    application's database. A staging table that is in neither place is empty.
+    application's database. A staging table that is in neither place is empty. With ``earlier`` locations,
+    oldest first, the state goes on from theirs, and stores here only what changes.
     """
 
-    def __init__(self, spark: SparkSession, location: str, seed: Mapping[Table, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        seed: Mapping[Table, DataFrame] | None = None,
+        earlier: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self.seed = dict(seed or {})
+        self._earlier = earlier
 
     def __getitem__(self, table: Table) -> DataFrame:
         stored = self._stored(table)
@@ -54,25 +63,30 @@ class StateStore:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         return self._stored(table).replace(rows)
 
-    def replace_unfinished(self, table: Table, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of the table's unfinished rows.
+    def replace_unfinished(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of the table's unfinished rows, and return them as written.
 
         Most rows were finished long ago. They are written again only to take over a seeded table,
-        or to gather one that has come to lie in many pieces.
+        or to gather one that has come to lie in many pieces. Further columns of ``rows`` are written
+        and returned too, so that nobody has to store the rows twice, but are no part of the table.
         """
-        stored = self._stored(table)
+        stored, further = self._stored(table), tuple(column for column in rows.columns if column not in table.types)
         if 0 < len(stored.tags()) < MAX_PIECES:
-            stored.replace_unfinished(rows)
-        else:
-            stored.replace(table.finished(self[table]).unionByName(table.conform(rows)))
+            return stored.replace_unfinished(rows, further)
+        return _write_beside(stored, table.finished(self[table]), rows, further)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without rewriting the stored ones. A seeded table is taken over on its first write."""
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as written. A seeded table is taken over on its first write."""
         stored = self._stored(table)
         if table in self.seed and not stored.exists():
-            stored.replace(self.seed[table].unionByName(table.conform(rows)))
-        else:
-            stored.append(rows)
+            return _write_beside(stored, self.seed[table], rows)
+        return stored.append(rows)
+
+    def commit(self) -> None:
+        """Called when the tables are consistent. Every write has lasted here already; a database takes them now."""
+
+    def path(self, table: Table) -> str:
+        return f"{self.location}/{table.name}"
 
     def create_missing_tables(self) -> None:
         """Write each staging table that doesn't exist yet, empty and with its schema."""
@@ -80,7 +94,14 @@ class StateStore:
         concurrently(self.spark, *(partial(self.replace, table, table.empty(self.spark)) for table in missing))
 
     def _stored(self, table: Table) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.location}/{table.name}", table)
+        return VersionedTable(self.spark, self.path(table), table, [f"{past}/{table.name}" for past in self._earlier])
+
+
+def _write_beside(stored: VersionedTable, others: DataFrame, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``others`` and ``rows`` as the whole table, and return the latter."""
+    marked = stored.table.conform(rows, keep).withColumn("just_written", F.lit(True))
+    written = stored.replace(others.unionByName(marked, allowMissingColumns=True), keep=(*keep, "just_written"))
+    return written.where("just_written").drop("just_written")
 
 
 class _Rule(NamedTuple):
@@ -95,11 +116,10 @@ class _Rule(NamedTuple):
         return f"string(`{self.column}`)" if self.fault == "repeated" else f"if(`{self.column}` IS NULL, '', NULL)"
 
 
-def validate(tables: Mapping[Table, DataFrame], strict: bool = False) -> None:
-    """Raise ``InvalidState`` for a null in a required column or a repeated primary key.
+def validate(tables: Mapping[Table, DataFrame], strict: bool = True) -> None:
+    """Raise ``InvalidState`` for a null in a required column or a repeated unique key.
 
-    An item that was staged twice does less harm, as lookups use its first row. It causes a warning,
-    or the same error if ``strict`` is set.
+    Without ``strict``, an item that was staged twice causes only a warning, and lookups use its first row.
     """
     refusals = []
     for rule, count in _offences(tables).items():
@@ -127,10 +147,15 @@ def _offences(tables: Mapping[Table, DataFrame]) -> dict[_Rule, int]:
     return {rules[number]: count for number, count in sorted(offending.collect())}
 
 
-def save_snapshot(state: StateStore, location: str, strict: bool = False) -> DataFolder:
-    """Validate the state and save all of it as one new version, which counts only once it is complete."""
+def save_snapshot(state: StateStore, location: str, strict: bool = True) -> DataFolder:
+    """Validate the state and save all of it as one new version, which counts only once it is complete.
+
+    The log of calls is saved too, if there is one, so that the audits of past runs work on the snapshot.
+    """
     tables = state.tables()
     validate(tables, strict)
+    if state.has_written(TRANSFER_CALLS):
+        tables[TRANSFER_CALLS] = state[TRANSFER_CALLS]
     earlier = Location(state.spark, f"{location}/v[0-9]*").matches()
     number = int(earlier[-1].rpartition("/v")[2]) + 1 if earlier else 1
     snapshot = DataFolder(state.spark, f"{location}/v{number:08d}")

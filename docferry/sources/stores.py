@@ -2,34 +2,63 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import os
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable
-from contextlib import suppress
-from typing import Protocol
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
+from itertools import accumulate
+from typing import NamedTuple, Protocol
 
 from pyarrow import fs
 
+from docferry.sources.calls import ServiceError
+
+# The extended attribute in which desktop tools and web servers look for a file's type.
+TYPE_ATTRIBUTE = "user.mime_type"
+# Objects that can't lie under their keys lie in this folder, under a hash of the key.
+DISPLACED_FOLDER = ".%displaced"
+
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BUCKET_TYPES = {"s3", "gcs", "abfs"}
+_PARTIAL_PREFIX = ".%partial-"
+
+# The limits of POSIX file systems on a name and a path, and of buckets on a key.
 _MAX_NAME_BYTES = 255
-_MAX_FOLDER_BYTES = 1536
-_FILE_ESCAPES = str.maketrans({"%": "%25", "\0": "%00"})
-_FOLDER_ESCAPES = str.maketrans({"%": "%25", "\0": "%00", ".": "%2E"})
+_MAX_PATH_BYTES = 4095
+_MAX_KEY_BYTES = 1024
 
-# The extended attribute in which desktop tools and web servers look for a file's type.
-TYPE_ATTRIBUTE = "user.mime_type"
+# How Arrow's S3, GCS and Azure clients word a passing fault, by the HTTP status that it stands for.
+_PASSING_FAULTS = {
+    429: r"AWS Error THROTTLING|Status\(RESOURCE_EXHAUSTED",
+    500: r"AWS Error INTERNAL_FAILURE|Status\(INTERNAL",
+    503: r"AWS Error (SLOW_DOWN|SERVICE_UNAVAILABLE|NETWORK_CONNECTION)|Status\(UNAVAILABLE",
+    504: r"AWS Error REQUEST_TIMEOUT|Status\(DEADLINE_EXCEEDED",
+}
+_STATED_STATUS = re.compile(r"(?:HTTP status |Azure Error: \[\w*\] )(\d{3})\b")
+_PASSING_ERRNOS = {errno.EAGAIN: 503, errno.EBUSY: 503, errno.ECONNRESET: 503, errno.ESTALE: 503, errno.ETIMEDOUT: 504}
+
+
+class Placement(NamedTuple):
+    """Where an object went, relative to the store's root, and whether it carries its type itself."""
+
+    stored_path: str
+    has_type: bool
 
 
 class ObjectStore(Protocol):
-    """What the sync needs of a store. Both calls must be safe to repeat, and may raise ``ServiceError``."""
+    """What the sync needs of a store. Both calls must be safe to repeat, and raise ``ServiceError`` to be retried.
+
+    They may return nothing if the object is under its key, with its type.
+    """
 
-    def put(self, key: str, chunks: Iterable[bytes], content_type: str) -> None:
-        """Replace the object. If ``chunks`` raises, the key must keep what it had."""
+    def put(self, key: str, chunks: Iterable[bytes], content_type: str) -> Placement | None:
+        """Replace the object. The download is complete by then, so ``chunks`` doesn't break off with the source."""
 
-    def create_folder(self, key: str) -> None:
+    def create_folder(self, key: str) -> Placement | None:
         """Make sure that the folder, whose key ends in a slash, exists."""
 
 
@@ -44,70 +73,126 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return files, path.rstrip("/")
 
 
-def open_store(uri: str) -> FileStore:
-    """The store for a URI: keys are used as they are in a bucket, and escaped on a file system."""
+def open_store(uri: str) -> BucketStore | DiskStore:
     files, root = file_system(uri)
-    return FileStore(files, root, escape=files.type_name not in _BUCKET_TYPES)
+    return (BucketStore if files.type_name in _BUCKET_TYPES else DiskStore)(files, root)
 
 
-class FileStore:
-    """Objects as files below a root, on any Arrow file system.
+class BucketStore:
+    """Objects of any size, uploaded straight to their keys with their type as metadata.
 
-    An object is written under a temporary name and then renamed, so nobody sees part of one. Its
-    type becomes the object's metadata in a bucket, and an extended attribute on a local disk.
+    Only a key that can't be addressed is displaced: one that is too long, or has an empty or dot segment.
     """
 
-    def __init__(self, files: fs.FileSystem, root: str, escape: bool):
+    def __init__(self, files: fs.FileSystem, root: str):
         self._files = files
         self._root = root
-        self._escape = escape
-
-    def path(self, key: str) -> str:
-        """Where the object with this key is."""
-        return f"{self._root}/{_escaped(key) if self._escape else key}"
-
-    def put(self, key: str, chunks: Iterable[bytes], content_type: str) -> None:
-        target = self.path(key)
-        folder = posixpath.dirname(target)
-        partial = f"{folder}/.%partial-{uuid.uuid4().hex}"
-        if self._files.type_name not in _BUCKET_TYPES:
-            self._files.create_dir(folder)
-        metadata = {"Content-Type": content_type}
-        try:
-            with self._files.open_output_stream(partial, compression=None, metadata=metadata) as out:
-                for chunk in chunks:
-                    out.write(chunk)
-            if self._files.type_name == "local":
-                with suppress(OSError, AttributeError):
-                    os.setxattr(partial, TYPE_ATTRIBUTE, content_type.encode())
-            self._files.move(partial, target)
-        except Exception:
-            with suppress(OSError):
-                self._files.delete_file(partial)
-            raise
-
-    def create_folder(self, key: str) -> None:
-        self._files.create_dir(posixpath.dirname(self.path(key)))
-
-
-def _escaped(key: str) -> str:
-    """A relative path of its own for every key, equal to the key for ordinary names.
-
-    Keys can be of any length, can have empty or ``..`` segments, and one can be the folder of another.
-    So that a file never needs a folder's name, file names always get a dot and folder names never do.
+
+    def put(self, key: str, chunks: Iterable[bytes], content_type: str) -> Placement:
+        name = self._name(key)
+        with _passing_faults_as_service_errors():
+            _write(self._files, f"{self._root}/{name}", chunks, content_type)
+        return Placement(name, True)
+
+    def create_folder(self, key: str) -> Placement:
+        name = self._name(key[:-1])
+        with _passing_faults_as_service_errors():
+            self._files.create_dir(f"{self._root}/{name}")
+        return Placement(f"{name}/", False)
+
+    def _name(self, key: str) -> str:
+        _, _, within_bucket = f"{self._root}/{key}".partition("/")
+        return key if _is_plain(key) and len(within_bucket.encode()) <= _MAX_KEY_BYTES else _displaced(key)
+
+
+class DiskStore:
+    """Objects as files below a root, under their keys. Each is renamed into place, so nobody sees part of one.
+
+    A key is displaced only if it can't be a path there, or if it needs a file to be a folder or the
+    reverse. The type becomes an extended attribute where the disk has those.
     """
-    *folders, name = key.split("/")
-    folder = "".join(_shortened(segment.translate(_FOLDER_ESCAPES) or "%", "") + "/" for segment in folders)
-    if len(folder.encode()) > _MAX_FOLDER_BYTES:
-        folder = f"%deep/{hashlib.sha256(folder.encode()).hexdigest()}/"
-    name = name.translate(_FILE_ESCAPES)
-    if "." not in name or name in (".", ".."):
-        name += ".%"
-    return folder + _shortened(name, ".%")
-
-
-def _shortened(name: str, ending: str) -> str:
-    encoded = name.encode()
-    if len(encoded) <= _MAX_NAME_BYTES:
-        return name
-    return f"{encoded[:150].decode(errors='ignore')}%~{hashlib.sha256(encoded).hexdigest()}{ending}"
+
+    def __init__(self, files: fs.FileSystem, root: str):
+        self._files = files
+        self._root = root
+
+    def put(self, key: str, chunks: Iterable[bytes], content_type: str) -> Placement:
+        def make_room(path: str) -> None:
+            self._files.create_dir(posixpath.dirname(path))
+
+        def move_to(path: str) -> None:
+            if posixpath.dirname(path) != posixpath.dirname(partial):
+                make_room(path)
+            self._files.move(partial, path)
+
+        with _passing_faults_as_service_errors():
+            name = self._at_key_or_displaced(key, key, make_room)
+            partial = posixpath.join(self._root, posixpath.dirname(name), _PARTIAL_PREFIX + uuid.uuid4().hex)
+            if len(partial.encode()) > _MAX_PATH_BYTES:
+                partial = f"{self._root}/{posixpath.basename(partial)}"
+            try:
+                _write(self._files, partial, chunks, content_type)
+                has_type = self._label(partial, content_type)
+                return Placement(self._at_key_or_displaced(key, key, move_to), has_type)
+            except Exception:
+                with suppress(OSError):
+                    self._files.delete_file(partial)
+                raise
+
+    def create_folder(self, key: str) -> Placement:
+        with _passing_faults_as_service_errors():
+            return Placement(self._at_key_or_displaced(key, key[:-1], self._files.create_dir) + "/", False)
+
+    def _at_key_or_displaced(self, key: str, name: str, act: Callable[[str], None]) -> str:
+        """Act on the key's own path if that can be had, else on its displaced one, and return which it was."""
+        path, segments = f"{self._root}/{name}", name.split("/")
+        longest_name = max(len(segment.encode()) for segment in segments)
+        if _is_plain(name) and longest_name <= _MAX_NAME_BYTES and len(path.encode()) <= _MAX_PATH_BYTES:
+            try:
+                act(path)
+                return name
+            except OSError:
+                *above, own = self._files.get_file_info(list(accumulate([self._root, *segments], posixpath.join)))
+                in_the_way = fs.FileType.File if key.endswith("/") else fs.FileType.Directory
+                if own.type != in_the_way and not any(entry.is_file for entry in above):
+                    raise
+        act(f"{self._root}/{_displaced(key)}")
+        return _displaced(key)
+
+    def _label(self, path: str, content_type: str) -> bool:
+        if self._files.type_name == "local":
+            with suppress(OSError, AttributeError):
+                os.setxattr(path, TYPE_ATTRIBUTE, content_type.encode())
+                return True
+        return False
+
+
+def _is_plain(name: str) -> bool:
+    """Whether the name is a path that means just itself, and lies outside the folder of displaced objects."""
+    segments = name.split("/")
+    return "\0" not in name and segments[0] != DISPLACED_FOLDER and {"", ".", ".."}.isdisjoint(segments)
+
+
+def _displaced(key: str) -> str:
+    digest = hashlib.sha256(key.encode()).hexdigest()
+    return f"{DISPLACED_FOLDER}/{digest[:2]}/{digest}"
+
+
+def _write(files: fs.FileSystem, path: str, chunks: Iterable[bytes], content_type: str) -> None:
+    with files.open_output_stream(path, compression=None, metadata={"Content-Type": content_type}) as out:
+        for chunk in chunks:
+            out.write(chunk)
+
+
+@contextmanager
+def _passing_faults_as_service_errors() -> Iterator[None]:
+    """Arrow raises ``OSError`` for everything, so the status has to be read from its number or its words."""
+    try:
+        yield
+    except OSError as error:
+        worded = (status for status, wording in _PASSING_FAULTS.items() if re.search(wording, str(error)))
+        stated = _STATED_STATUS.search(str(error))
+        status = _PASSING_ERRNOS.get(error.errno) or next(worded, stated and int(stated[1]))
+        if status in _PASSING_FAULTS:
+            raise ServiceError(status) from error
+        raise

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,11 @@ SUCCESS_MARKER = "_SUCCESS"
 GATHER_AFTER = 256
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing a table there."""
+    return Location(spark, f"{path}/{SUCCESS_MARKER}").exists()
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds each table as ``<name>.parquet``, a file or a directory."""
@@ -58,15 +63,17 @@ class VersionedTable:
 
     A directory holds the ``whole`` table, rows ``added`` to it, or what became of its ``unfinished``
     rows, and counts only once Spark has marked it successful. Nothing is overwritten or removed.
-    There must be one writer at a time.
+    There must be one writer at a time. The table goes on from those in the ``earlier`` locations, oldest
+    first, which it only reads.
     """
 
     _NAME = re.compile(r"/v(\d+)-(whole|added|unfinished)-?([^/]*)$")
 
-    def __init__(self, spark: SparkSession, location: str, table: Table):
+    def __init__(self, spark: SparkSession, location: str, table: Table, earlier: Sequence[str] = ()):
         self.spark = spark
         self.location = location
         self.table = table
+        self._earlier = earlier
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -81,9 +88,9 @@ class VersionedTable:
             return self._scan(writes)
         return self.table.finished(self._scan(writes[:cut])).union(self._scan(writes[cut:]))
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        return self._write(rows, "whole", tag)
+    def replace(self, rows: DataFrame, tag: str = "", keep: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written, with any further columns to ``keep``."""
+        return self._write(rows, "whole", tag, keep)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows`` to the table, and return them as written. A table in too many pieces is gathered first."""
@@ -91,9 +98,19 @@ class VersionedTable:
             self.replace(self.read(), tags[-1])
         return self._write(rows, "added", tag)
 
-    def replace_unfinished(self, rows: DataFrame) -> None:
+    def append_each(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Add one part after another, and return them all as one scan."""
+        files = [path for part in parts for path in self.append(part).inputFiles()]
+        folders = {f"{self.location}/{path.rsplit('/', 2)[1]}" for path in files}
+        return self.spark.read.schema(self.table.ddl).parquet(*folders) if folders else self.table.empty(self.spark)
+
+    def replace_unfinished(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Put ``rows`` in the place of all unfinished rows, without writing the finished ones again."""
-        self._write(rows, "unfinished", "")
+        return self._write(rows, "unfinished", "", keep)
+
+    def version(self) -> str | None:
+        """Names the newest write."""
+        return next((write.path for write in reversed(self._current())), None)
 
     def tags(self) -> list[str]:
         """The tag of each write that is part of the table now, oldest first."""
@@ -102,18 +119,22 @@ class VersionedTable:
     def _scan(self, writes: list[_Write]) -> DataFrame:
         return self.spark.read.schema(self.table.ddl).parquet(*(write.path for write in writes))
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        number = max((write.number for write in self._writes()), default=0) + 1
+    def _write(self, rows: DataFrame, kind: str, tag: str, keep: Sequence[str] = ()) -> DataFrame:
+        number = max((write.number for write in self._writes(self.location)), default=0) + 1
         name = f"v{number:08d}-{kind}-{tag}".rstrip("-")
-        return write_parquet(self.table.conform(rows), f"{self.location}/{name}")
+        return write_parquet(self.table.conform(rows, tuple(keep)), f"{self.location}/{name}")
 
-    def _writes(self, marker: str = "") -> list[_Write]:
-        paths = (path.removesuffix(marker) for path in Location(self.spark, f"{self.location}/v*{marker}").matches())
+    def _writes(self, location: str, marker: str = "") -> list[_Write]:
+        paths = (path.removesuffix(marker) for path in Location(self.spark, f"{location}/v*{marker}").matches())
         names = ((path, self._NAME.search(path)) for path in paths)
         return [_Write(path, int(name[1]), name[2], name[3]) for path, name in names if name]
 
     def _current(self) -> list[_Write]:
-        complete = self._writes(f"/{SUCCESS_MARKER}")
+        complete = []
+        for location in reversed([*self._earlier, self.location]):
+            complete = self._writes(location, f"/{SUCCESS_MARKER}") + complete
+            if any(write.kind == "whole" for write in complete):
+                break
         return complete[_last_of_kind(complete, "whole") :]
 
 

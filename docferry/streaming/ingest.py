@@ -62,7 +62,7 @@ class FileTransfers(StreamJob):
         self._outcomes = self.table(FILE_OUTCOMES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("NOT processed").select("id", "document_id", "folder_path", "filename")
+        return stream.where("NOT processed").select("id", "document_id", "folder_path", "filename", "size_bytes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self._outcomes.has(batch_id):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docferry.operators.listings import files_and_folders
 from docferry.operators.rows import first_by, ranking
+from docferry.runtime import materialize
 from docferry.schemas import Table
 from docferry.streaming.job import StreamJob
 
@@ -30,8 +31,11 @@ class FirstSightings(StreamJob):
         self._sightings = self.table(FIRST_SIGHTINGS, self._earliest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = self._earliest(FIRST_SIGHTINGS.conform(files_and_folders(batch)))
-        self._sightings.add(earliest.join(self._known, list(_ITEM), "left_anti"), batch_id)
+        # Nearly all items are known, so only their ids are compared, and only the others' sightings are ranked.
+        sightings = FIRST_SIGHTINGS.conform(files_and_folders(batch))
+        unknown = sightings.select(*_ITEM).distinct().join(self._known, list(_ITEM), "left_anti")
+        new = sightings.join(materialize(unknown, "unknown-items"), list(_ITEM), "left_semi")
+        self._sightings.add(self._earliest(new), batch_id)
 
     def result(self) -> DataFrame:
         return self._sightings.read()

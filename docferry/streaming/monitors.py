@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.expressions import named
 from docferry.functions.paths import object_key
-from docferry.functions.times import MICROSECOND, elapsed, utc_day
+from docferry.functions.times import MICROSECOND, elapsed, from_micros, utc_day
 from docferry.operators.prefixes import files_to_accounts
 from docferry.operators.rows import first_by
 from docferry.reports.calls import CALL_TOTALS
@@ -64,16 +64,14 @@ class AccountIntake(StreamJob):
 class CallHealth(StreamJob):
     """Totals calls, retries, throttling, errors and bytes per operation and time window.
 
-    By default no call is too late, so the ids of all calls stay in the state. With a ``lateness``
-    such as ``"7 days"`` the state stays bounded, and calls later than that are ignored.
+    No call is too late, so the ids of all calls stay in the state.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, window: str = "10 minutes", lateness: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, window: str = "10 minutes"):
         super().__init__(spark, location)
         self._window = window
-        self._lateness = lateness
         self._windows = self.table(CALL_HEALTH, self._combined)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -81,8 +79,6 @@ class CallHealth(StreamJob):
 
         Unlike ``dropDuplicates``, an aggregation merges a call's copies before it shuffles them.
         """
-        if self._lateness:
-            stream = stream.withWatermark("started_at", self._lateness)
         calls = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
         return calls.agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("latest_batch"))
 
@@ -122,8 +118,12 @@ class CopyConfirmations(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         files, notices = batch.where("id IS NOT NULL"), WRITE_NOTICES.conform(batch.where("id IS NULL"))
         self._notices.add(notices, batch_id)
-        revised = self._confirmed(self._verdicts.unmerged(), notices)
-        verdicts = files.unionByName(self._confirmed(files, self._notices.read())).unionByName(revised)
+        # Only stored rows within the limit of this batch's times can match, however late the batch is.
+        times = [f"{extreme}(unix_micros({column}))" for column in ("exported_at", "written_at") for extreme in ("min", "max")]
+        first_staged, last_staged, first_written, last_written = map(from_micros, batch.selectExpr(*times).fillna(0).first())
+        waiting = self._verdicts.unmerged().where(F.col("exported_at").between(first_written - self._limit, last_written))
+        noticed = self._notices.read().where(F.col("written_at").between(first_staged, last_staged + self._limit))
+        verdicts = files.unionByName(self._confirmed(files, noticed)).unionByName(self._confirmed(waiting, notices))
         self._verdicts.add(self._earliest_write(verdicts), batch_id)
 
     def result(self) -> DataFrame:

@@ -8,11 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.functions.paths import object_key
 from docferry.functions.times import from_micros
+from docferry.operators.rows import lookup_table
+from docferry.operators.transfer import transfer_files
 from docferry.operators.walk import Tree, walk
+from docferry.plans import steps
 from docferry.plans.sync import run_sync
-from docferry.runtime import concurrently
-from docferry.schemas import DOC_REGISTRY, SOURCE_ITEMS, Table
+from docferry.runtime import concurrently, materialize
+from docferry.schemas import DOC_REGISTRY, FILE_MANIFEST, SOURCE_ITEMS, Table
 from docferry.settings import RunSettings
 from docferry.sources.base import Source
 from docferry.sources.destination import Destination
@@ -23,12 +27,12 @@ RUNS = Table("runs", {"listed_micros": "bigint", "batch_id": "bigint"})
 
 
 class ContinuousSync(StreamJob):
-    """Runs the sync for each listing as it lands, keeping the state after every listing.
+    """Runs the sync for each listing as it lands, keeping what each listing changed apart.
 
     Nothing marks a listing as complete, so rows can come after it has been run. The job then goes
     back to the state before that listing and runs it and all later ones again, which ends as if the
-    rows had been on time. Objects can't be taken back: one that only the discarded run wrote stays
-    in the store as a stray.
+    rows had been on time. New rows get the same ids again. An object that only a discarded run wrote
+    is copied again from the file that owns its key, or is reported as a stray if none does.
 
     Args:
         initial: The state before the first listing. It is only read.
@@ -63,13 +67,16 @@ class ContinuousSync(StreamJob):
             return
         finished = self._finished_runs()
         due = sorted(touched | {micros for micros in finished if micros > min(touched)})
-        state = self._state_after({micros: run for micros, run in finished.items() if micros < due[0]})
+        kept = {micros: run for micros, run in finished.items() if micros < due[0]}
+        receipts = self._destination.file_receipts.read()
         # Walks don't depend on the state, so only the runs have to wait for each other.
         trees = concurrently(self.spark, *(partial(self._walk, micros) for micros in due))
-        for micros, tree in zip(due, trees):
-            state = StateStore(self.spark, self._run_location(micros, batch_id), state.tables())
+        for count, (micros, tree) in enumerate(zip(due, trees), start=1):
+            state = self._state_after(kept | dict.fromkeys(due[:count], batch_id))
             settings = replace(self._settings, run_at=from_micros(micros))
             run_sync(state, self._source, self._destination, settings, tree=tree)
+        if len(kept) < len(finished):
+            self._undo_writes(receipts, due[0], kept, state, settings)
         runs = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(due)).alias("listed_micros"))
         self._runs.add(runs.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
@@ -80,6 +87,37 @@ class ContinuousSync(StreamJob):
     def result(self) -> DataFrame:
         return self.state()[DOC_REGISTRY]
 
+    def _undo_writes(
+        self, receipts: DataFrame, since: int, kept: dict[int, int], state: StateStore, settings: RunSettings
+    ) -> None:
+        """Put right the keys that the runs from ``since`` on wrote before they were discarded, and not when run again."""
+
+        def copied(tables: StateStore) -> DataFrame:
+            return tables[FILE_MANIFEST].where("processed").withColumn("object_key", object_key())
+
+        before = copied(self._state_after(kept))
+        written = receipts.where("result = 'written'").withColumn("discarded", F.col("run_at") >= from_micros(since))
+        rewritten = copied(state).join(before, "id", "left_anti")
+        stale = written.where("discarded").select("object_key").distinct().join(rewritten, "object_key", "left_anti")
+        stale = materialize(stale, "stale-keys")
+
+        # A key belongs to the file that wrote it last before, or failing any receipt to its highest id.
+        times = lookup_table(written.where("discarded IS NOT TRUE"), ["object_key", "document_id"], at="max(written_at)")
+        claims = before.join(stale, "object_key").join(times, ["object_key", "document_id"], "left")
+        owners = lookup_table(claims, ["object_key"], id="max_by(id, struct(at, id))")
+        outcomes = transfer_files(
+            before.join(owners, "id", "left_semi"),
+            self._source,
+            self._destination,
+            settings.formats,
+            run_at=from_micros(max(kept)) if kept else None,
+        )
+        steps.report_uncopied(state, outcomes, settings)
+        strays = stale.join(owners, "object_key", "left_anti").selectExpr(
+            "object_key AS path", "'only a discarded run wrote this object' AS cause"
+        )
+        steps.report_issues(state, "replay", strays, settings.run_at)
+
     def _walk(self, micros: int) -> Tree:
         listing = self._landed.read().where(F.col("listed_at") == from_micros(micros))
         return walk(listing, self._settings.root_id, self._settings.prefix)
@@ -91,7 +129,8 @@ class ContinuousSync(StreamJob):
     def _state_after(self, runs: dict[int, int]) -> StateStore:
         if not runs:
             return self._initial
-        return StateStore(self.spark, self._run_location(*max(runs.items())), self._initial.tables())
+        *earlier, last = (self._run_location(*run) for run in sorted(runs.items()))
+        return StateStore(self.spark, last, self._initial.tables(), earlier)
 
     def _run_location(self, micros: int, batch_id: int) -> str:
         return f"{self.location}/state/listing-{from_micros(micros):%Y%m%dT%H%M%S.%f}-batch-{batch_id}"

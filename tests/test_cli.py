@@ -5,12 +5,23 @@ import pytest
 
 from docferry import cli
 from docferry.queries.reports import STORAGE_ROLLUP_SQL
-from docferry.schemas import ACCOUNTS, DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, SOURCE_BLOBS, SOURCE_ITEMS, SYNC_STATE
+from docferry.schemas import (
+    ACCOUNTS,
+    DOC_FOLDERS,
+    DOC_REGISTRY,
+    FILE_MANIFEST,
+    FOLDER_MANIFEST,
+    SOURCE_BLOBS,
+    SOURCE_ITEMS,
+    STORE_OBJECTS,
+    SYNC_STATE,
+    TRANSFER_CALLS,
+)
 from docferry.sources.rest import CREDENTIALS_VARIABLE
 from docferry.sources.state import StateStore, latest_snapshot
 from tests.support import office
 from tests.support.services import PDF, files_below
-from tests.support.tables import assert_matches_sql, read_rows, write_table
+from tests.support.tables import NIGHT, assert_matches_sql, lookup, read_rows, write_table
 
 
 @pytest.fixture
@@ -43,7 +54,8 @@ def test_sync_from_a_directory_then_roll_back_backfill_and_snapshot(spark, run,
     assert office.documents(state) == filed
 
     run("snapshot", *options, "--to", tmp_path / "snapshots")
-    assert latest_snapshot(spark, str(tmp_path / "snapshots"))[DOC_REGISTRY].count() == 1
+    snapshot = latest_snapshot(spark, str(tmp_path / "snapshots"))
+    assert (snapshot[DOC_REGISTRY].count(), snapshot[TRANSFER_CALLS].count()) == (1, 4)
 
 
 def test_sync_from_landed_pages_can_stop_after_staging(spark, run, sample_dir, tmp_path):
@@ -92,7 +104,42 @@ def test_a_query_writes_its_result(spark, run, sample_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), STORAGE_ROLLUP_SQL, sample_dir)
 
 
-@pytest.mark.parametrize("line", ["rollback --state s", "sync --state s --destination d --api a", "query nonsense d"])
+def test_a_query_takes_the_deployments_root_prefix_and_time(spark, run, seed, tmp_path):
+    items = [("d1", "12345", "folder", "Acme"), ("f1", "d1", "file", "same.pdf"), ("f2", "d1", "file", "new name.pdf")]
+    staged = [(n, f"f{n}", "same.pdf", "Cases/Acme", None, None, None, NIGHT, n == 1) for n in (1, 2)]
+    for table, rows in ((SOURCE_ITEMS, office.listed(items)), (FILE_MANIFEST, staged), (FOLDER_MANIFEST, [])):
+        write_table(seed / f"{table.name}.parquet", table, rows)
+    run("query", "file_drift", seed, "--root-id", 12345, "--prefix", "Cases", "--output", tmp_path / "drift.parquet")
+    run("query", "carry_over_work", seed, "--run-at", "2026-03-13T02:00Z", "--output", tmp_path / "work.parquet")
+    assert lookup(spark.read.parquet(f"{tmp_path}/drift.parquet"), "document_id", "renamed", "moved") == {"f2": (True, False)}
+    assert lookup(spark.read.parquet(f"{tmp_path}/work.parquet"), "item_id", "age_days") == {"f1": 10, "f2": 10}
+
+
+def test_a_phone_photo_is_queued_and_the_repairs_have_commands(spark, run, seed, tmp_path):
+    (tmp_path / "share/Acme/Tax").mkdir(parents=True)
+    photo = tmp_path / "share/Acme/Tax/photo"
+    photo.write_bytes(b"\0\0\0\x18ftypheic\0\0\0\0mif1heic")
+    state, options = office.new_state(spark, tmp_path), ("--state", tmp_path / "state", "--seed", seed)
+    ends = ("--directory", tmp_path / "share", "--destination", tmp_path / "bucket")
+    run("sync", *options, *ends)
+    assert office.documents(state) == Counter([("/Acme/Tax/photo", "A", "image/heic", "Tax", "G1", True)])
+
+    photo.write_bytes(PDF)
+    run("sync-changed", *options, *ends)
+    run("rollback", *options, "--account", "A")
+    for command in ("backfill-batches", "create-wanted-folders", "adopt-replaced-folders"):
+        run(command, *options)
+    assert office.documents(state) == Counter([("/Acme/Tax/photo", "A", "application/pdf", "Tax", "G1", True)])
+
+    write_table(seed / "store_objects.parquet", STORE_OBJECTS, [])
+    run("reopen-damaged", *options, "--inventory", seed)
+    assert lookup(state[FILE_MANIFEST], "filename", "processed") == {"photo": False}
+
+
+@pytest.mark.parametrize(
+    "line",
+    ["rollback --state s", "sync --state s --destination d --api a", "query nonsense d", "query file_drift d --account a"],
+)
 def test_incomplete_commands_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(*line.split())

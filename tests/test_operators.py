@@ -10,7 +10,7 @@ from docferry.audits.ownership import near_miss_roots
 from docferry.operators import chains
 from docferry.operators.numbering import number_rows
 from docferry.operators.prefixes import prefix_join
-from docferry.operators.rows import MAX_BROADCAST_KEYS, first_by, prefilter, row_changes
+from docferry.operators.rows import first_by, join_where_set, row_changes
 from docferry.operators.walk import walk
 from docferry.runtime import materialize
 from docferry.schemas import ACCOUNTS, FOLDER_MANIFEST, SOURCE_ITEMS, Table
@@ -79,10 +79,14 @@ def test_first_by_sorts_nulls_last(spark):
     assert lookup(first_by(rows, ["id"], ["parent_id"]), "id", "parent_id") == {1: 5, 2: None, None: 2}
 
 
-def test_prefilter_broadcasts_only_a_counted_few(spark):
-    wide, wanted = spark.range(100), spark.range(3)
-    assert prefilter(wide, wanted, "id", 3).count() == 3
-    assert prefilter(wide, spark.range(MAX_BROADCAST_KEYS + 1), "id", MAX_BROADCAST_KEYS + 1) is wide
+def test_rows_without_a_key_match_nothing_and_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(4000).selectExpr("id", "if(id < 2, string(id), NULL) AS key")
+    # Every stand-in is among the keys on offer.
+    offered = rows.selectExpr("coalesce(key, string(xxhash64(id, key))) AS key", "id AS found")
+    joined = join_where_set(rows, offered, "key")
+    assert bag(joined, "found") == Counter({(0,): 1, (1,): 1, (None,): 3998})
+    assert max(bag(joined, "spark_partition_id()", "found").values()) < 700
 
 
 def test_row_changes_tell_null_values_from_absent_rows(spark):

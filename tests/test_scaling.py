@@ -1,8 +1,10 @@
 """Plans for tables too large to broadcast, in which one key holds a third of the rows."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from docferry.audits.retries import retry_verdicts
 from docferry.estimates.sampling import sample_by_account
@@ -11,9 +13,11 @@ from docferry.operators.hierarchy import find_live_folders
 from docferry.operators.listings import latest_listing
 from docferry.operators.prefixes import files_to_accounts
 from docferry.operators.walk import Tree, walk
-from docferry.schemas import DOC_REGISTRY, FILE_MANIFEST, SOURCE_ITEMS, TRANSFER_CALLS
+from docferry.queries import copying, discovery, estimates, streams
+from docferry.schemas import DOC_REGISTRY, FILE_MANIFEST, SOURCE_BLOBS, SOURCE_ITEMS, TRANSFER_CALLS
+from docferry.sources import base, landed
 from docferry.sources.tables import DataFolder
-from tests.support.tables import physical_plan
+from tests.support.tables import bag, physical_plan, write_table
 
 KEY_COLUMNS = ["document_id", "account_id", "parent_id", "item_id", "path", "wanted_path", "folder_path"]
 
@@ -73,3 +77,64 @@ def test_finding_new_files_reads_only_the_ids_of_the_newest_listing(spark, sampl
     plan = physical_plan(walk(latest_listing(DataFolder(spark, sample_dir)[SOURCE_ITEMS])).file_ids())
     assert "EqualTo(listed_at," in plan
     assert "ReadSchema: struct<item_id:string,parent_id:string,type:string,listed_at:timestamp>" in plan
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans, in their long form, of the tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(long_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def long_plan(rows):
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("query", [copying.transfer_files, discovery.scan_listing_pages, discovery.listing_outcomes])
+def test_contents_and_page_bodies_are_never_shuffled_sorted_or_broadcast(
+    spark, sample_dir, configure, written_plans, query, threshold
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    plans = long_plan(query(spark, sample_dir)) + "".join(written_plans)
+    moved = re.findall(r"\(\d+\) (?:Exchange|BroadcastExchange|Sort)\nInput.*", plans)
+    assert moved and not [node for node in moved if re.search(r"\b(content|body|entries)#", node)]
+
+
+def test_landed_copies_are_cut_into_bounded_scans_that_read_only_their_own_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "ORDERS_PER_SCAN", 100)
+    monkeypatch.setattr(landed, "FILES_PER_TASK", 40)
+    for name, ids in {"a": range(30), "b b": range(30, 60), "dense": range(60, 300), "unwanted": range(900, 910)}.items():
+        write_table(tmp_path / f"source_blobs.parquet/{name}.parquet", SOURCE_BLOBS, [(str(n), b"%d" % n, 200) for n in ids])
+    source = landed.LandedSource(SOURCE_ITEMS.empty(spark), DataFolder(spark, str(tmp_path))[SOURCE_BLOBS])
+    waves = list(source.distribute(spark.range(301).selectExpr("string(id) AS document_id")))
+    # This file is corrupted on purpose: a scan that opened it would fail.
+    (tmp_path / "source_blobs.parquet/unwanted.parquet").write_bytes(b"unreadable")
+
+    served = [bag(wave, "document_id", "string(content)") for wave in waves]
+    assert sum(served, Counter()) == Counter([*((str(n), str(n)) for n in range(300)), ("300", None)])
+    assert len(waves) == 4 and max(wave.total() for wave in served) <= 100
+    assert max(max(bag(wave, "spark_partition_id()").values()) for wave in waves) <= 60
+
+
+@pytest.mark.parametrize(("files", "size", "waves"), [(100, 1, 1), (10_000, 1, 3), (100, base.BYTES_PER_TASK // 5, 5)])
+def test_live_copy_tasks_grow_with_files_and_bytes_under_the_connection_limit(spark, files, size, waves):
+    dealt = list(base.spread(spark.range(files).selectExpr("id", f"{size} AS size_bytes", "xxhash64(id) AS lane"), 4))
+    assert [wave.rdd.getNumPartitions() for wave in dealt] == [4] * waves
+    assert sum(wave.count() for wave in dealt) == files
+
+
+@pytest.mark.parametrize("name", ["size_quantiles", "enqueue_delay", "listing_census", "hot_folders"])
+def test_sketches_scan_at_full_width(spark, sample_dir, name):
+    assert "Coalesce" not in physical_plan(getattr(estimates, f"approx_{name}")(spark, sample_dir))
+
+
+def test_copy_confirmations_read_only_notices_near_the_batchs_times(spark, sample_dir, written_plans):
+    streams.stream_copy_confirmations(spark, sample_dir)
+    assert any(re.search(r"PushedFilters:.*GreaterThanOrEqual\(written_at", plan) for plan in written_plans)

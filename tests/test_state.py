@@ -6,7 +6,7 @@ import pytest
 
 from docferry.queries.discovery import stage_files, stage_folders
 from docferry.queries.operations import record_checkpoint
-from docferry.runtime import scratch_path
+from docferry.runtime import SCRATCH_VARIABLE, scratch_path
 from docferry.schemas import ACCOUNTS, FILE_MANIFEST, SOURCE_ITEMS, STATE_TABLES, SYNC_STATE
 from docferry.sources.state import InvalidState, StateStore, latest_snapshot, save_snapshot, validate
 from docferry.sources.tables import DataFolder, VersionedTable
@@ -96,13 +96,13 @@ def test_validation_names_every_broken_rule(spark):
     ]
 
 
-def test_a_file_staged_twice_is_refused_only_when_strict(spark, caplog):
+def test_a_file_staged_twice_is_refused_unless_that_is_allowed(spark, caplog):
     rows = [(id_, "7", "a.pdf", "", None, None, None, NIGHT, True) for id_ in (1, 2)]
     tables = {FILE_MANIFEST: frame(spark, FILE_MANIFEST, rows)}
-    validate(tables)
+    validate(tables, strict=False)
     assert "file_manifest.document_id is repeated" in caplog.text
     with pytest.raises(InvalidState, match="document_id"):
-        validate(tables, strict=True)
+        validate(tables)
 
 
 def test_a_snapshot_reads_back_exactly(spark, odd_dir, tmp_path):
@@ -131,3 +131,21 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
     assert scratch_path(configured, "x").startswith("hdfs:///shared/docferry-app-1/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_a_single_machine_falls_back_on_a_variable_and_then_on_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", applicationId="app-1", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
+    monkeypatch.setenv(SCRATCH_VARIABLE, "/scratch")
+    assert scratch_path(session, "x").startswith("/scratch/docferry-app-1/")
+    monkeypatch.delenv(SCRATCH_VARIABLE)
+    assert scratch_path(session, "x").startswith("file:/warehouse/docferry-app-1/")
+
+
+def test_a_state_goes_on_from_earlier_ones_without_copying_or_changing_them(spark, tmp_path):
+    first = StateStore(spark, str(tmp_path / "first"))
+    first.replace(ACCOUNTS, accounts(spark, "ab"))
+    second = StateStore(spark, str(tmp_path / "second"), earlier=[first.location])
+    second.append(ACCOUNTS, accounts(spark, "c"))
+    assert (ids(first[ACCOUNTS]), ids(second[ACCOUNTS])) == ("ab", "abc")
+    assert ids(spark.read.parquet(f"{tmp_path}/second/accounts/*")) == "c"

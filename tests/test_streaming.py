@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from docferry.queries import sql_parts, streams
 from docferry.queries.workspace import REHEARSAL, Workspace
 from docferry.schemas import ACCOUNTS, FILE_MANIFEST, FOLDER_MANIFEST, SOURCE_ITEMS, TRANSFER_CALLS, Table
 from docferry.sources.destination import Destination
+from docferry.sources.stores import file_system
 from docferry.sources.tables import DataFolder, VersionedTable
 from docferry.streaming.ingest import FileTransfers, FolderHierarchy, Registrations
 from docferry.streaming.job import COMPACT_AFTER, MergedTable
@@ -20,7 +22,7 @@ from docferry.streaming.listings import FirstSightings, LatestItems
 from docferry.streaming.monitors import AccountIntake, CallHealth, CopyConfirmations
 from docferry.streaming.sync import ContinuousSync
 from tests.support import office
-from tests.support.services import PDF
+from tests.support.services import JPEG, PDF, PNG, files_below
 from tests.support.tables import NIGHT, assert_matches_sql, bag, frame, lookup, read_rows, write_table
 
 PIECES = 3
@@ -99,9 +101,9 @@ def test_file_transfers(spark, work, odd_dir, run_in_pieces):
     outcomes = new_job().outcomes().select("id", "outcome")
     assert_matches_sql(outcomes, f"SELECT id, outcome FROM ({sql_parts.transfers()})", odd_dir)
     contents = {blob["document_id"]: blob["content"] or b"" for blob in read_rows(odd_dir, schemas.SOURCE_BLOBS)}
-    for key, document_id in lookup(held, "object_key", "document_id").items():
-        with open(work.destination().store.path(key), "rb") as stored:
-            assert stored.read() == contents[document_id]
+    paths = dict(bag(work.destination().file_receipts.read().where("result = 'written'"), "object_key", "stored_path").keys())
+    expected = {paths[key]: contents[document_id] for key, document_id in lookup(held, "object_key", "document_id").items()}
+    assert files_below(Path(file_system(work.location)[1], "destination/objects")) == expected
 
 
 def test_registrations(spark, work, odd_dir, run_in_pieces):
@@ -150,12 +152,11 @@ def test_call_health(spark, work, odd_dir, run_in_pieces):
     assert_matches_sql(result, streams.STREAM_CALL_HEALTH_SQL, odd_dir)
 
 
-@pytest.mark.parametrize(("lateness", "counted"), [(None, 3), ("2 days", 2)])
-def test_a_very_late_call_counts_unless_lateness_is_bounded(spark, landing, tmp_path, lateness, counted):
+def test_a_very_late_call_counts(spark, landing, tmp_path):
     for call_id, days_late in enumerate([0, 1, 400]):
         landing.add(TRANSFER_CALLS, [(call_id, NIGHT, "upload", "7", 0, NIGHT - timedelta(days=days_late))])
-        windows = CallHealth(spark, str(tmp_path / "job"), lateness=lateness).drain(landing.stream(TRANSFER_CALLS))
-    assert bag(windows, "calls") == Counter({(1,): counted})
+        windows = CallHealth(spark, str(tmp_path / "job")).drain(landing.stream(TRANSFER_CALLS))
+    assert bag(windows, "calls") == Counter({(1,): 3})
 
 
 def test_copy_confirmations(spark, work, odd_dir, run_in_pieces):
@@ -198,3 +199,30 @@ def test_a_late_row_of_an_earlier_listing_is_synced_as_if_it_had_been_on_time(sp
     assert office.documents(state) == office.DOCUMENTS + Counter([late])
     assert lookup(state[schemas.SYNC_STATE], "key", "updated_at") == {"last_sync_completed_at": third}
     assert len(list((tmp_path / "job/state").iterdir())) == 3 + 2
+
+
+def test_a_replay_restores_overwritten_objects_keeps_ids_and_writes_only_changes(spark, landing, tmp_path):
+    first, second, third = (NIGHT + timedelta(days=days) for days in range(3))
+    source, destination = office.landed(spark, [], {"f1": PDF, "f2": PNG, "f3": JPEG}), Destination(spark, str(tmp_path))
+    job = ContinuousSync(spark, str(tmp_path / "job"), office.new_state(spark, tmp_path), source, destination, REHEARSAL)
+    folders = [("d1", "0", "folder", "Acme"), ("d2", "d1", "folder", "Tax")]
+
+    def listing(listed_at, *more, **names):
+        return office.listed([*folders, *more, *((file, "d2", "file", name) for file, name in names.items())], listed_at)
+
+    def ids_after(rows):
+        landing.add(SOURCE_ITEMS, rows)
+        documents = lookup(job.drain(landing.stream(SOURCE_ITEMS)), "document_id", "id")
+        return documents, lookup(job.state()[schemas.DOC_FOLDERS], "path", "id")
+
+    overwriting = listing(third, ("d3", "d1", "folder", "New"), f1="a.pdf", f2="a.pdf", f3="stray.jpg")
+    ids = ids_after(listing(first, f1="a.pdf") + overwriting)
+    assert (tmp_path / "objects/Clients/Acme/Tax/a.pdf").read_bytes() == PNG
+
+    assert ids_after(listing(second, f1="a.pdf", f2="b.pdf", f3="c.jpg")) == ids
+    stored = files_below(tmp_path / "objects/Clients/Acme/Tax")
+    assert stored == {"a.pdf": PDF, "b.pdf": PNG, "c.jpg": JPEG, "stray.jpg": JPEG}
+    assert bag(job.state()[schemas.RUN_ISSUES], "step", "path") == Counter([("replay", "Clients/Acme/Tax/stray.jpg")])
+    for table in (FILE_MANIFEST, schemas.DOC_REGISTRY):
+        later = spark.read.schema(table.ddl).parquet(f"{tmp_path}/job/state/listing-2026030[45]*/{table.name}/*")
+        assert set(bag(later, "document_id")) == {("f2",), ("f3",)}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from docferry.locations import Location
 from docferry.plans import repair, steps
+from docferry.plans.batched_backfill import BatchedBackfill
 from docferry.plans.sync import Milestone, run_sync
 from docferry.queries.workspace import Workspace, with_folder_path
 from docferry.runtime import materialize, scratch_path
@@ -20,7 +21,7 @@ from docferry.sources.landed import LandedSource
 from docferry.sources.state import InvalidState, StateStore
 from tests.support import office
 from tests.support.office import BLOBS, DOCUMENTS, ITEMS
-from tests.support.services import PDF, files_below, folders_below
+from tests.support.services import PDF, PNG, files_below, folders_below
 from tests.support.tables import NIGHT, bag, frame, lookup
 
 NEXT_NIGHT = NIGHT + timedelta(days=1)
@@ -162,6 +163,78 @@ def test_a_reopened_file_is_copied_again_but_not_registered_again(spark, state,
     assert office.documents(state) == DOCUMENTS
 
 
+def test_repairing_comes_to_an_end_and_keeps_a_file_that_cannot_be_recovered(spark, state, tmp_path):
+    destination = Destination(spark, str(tmp_path))
+    state.replace(FILE_MANIFEST, state[FILE_MANIFEST].withColumn("size_bytes", F.lit(999)))
+
+    def reopen(objects):
+        return bag(repair.reopen_damaged_copies(state, objects, destination.file_receipts.read()), "document_id")
+
+    truncated = F.expr("if(object_key RLIKE 'return|logo', 1, size_bytes)")
+    assert reopen(destination.objects().withColumn("size_bytes", truncated)) == Counter([("f1",), ("f2",)])
+    report = office.sync(state, blobs={"f1": PDF * 2, "f2": 404}, run_at=NEXT_NIGHT, discover=False)
+    assert not reopen(destination.objects())
+    assert lookup(state[FILE_MANIFEST], "document_id", "processed").items() >= {"f1": True, "f2": False}.items()
+    assert lookup(report.issues(), "item_id", "cause")["f2"] == "lost, source: status 404"
+
+
+def test_changed_files_are_copied_again_even_after_a_stop(spark, state, tmp_path):
+    class StoppingState(StateStore):
+        def replace(self, table, rows):
+            if table is FILE_MANIFEST:
+                raise ConnectionError
+            return super().replace(table, rows)
+
+    moves = [("f1", "d4", "file", "final.png"), ("f2", "d1", "file", "gone.txt"), ("f7", "d1", "file", "pending.pdf")]
+    items = [item for item in ITEMS if item[0] not in ("f1", "f2", "f3", "f7")] + moves
+    job = (office.landed(spark, items, {"f1": PNG, "f2": 404}), Destination(spark, str(tmp_path)), RunSettings(NEXT_NIGHT))
+    with pytest.raises(ConnectionError):
+        repair.recopy_changed_files(StoppingState(spark, state.location, state.seed), *job)
+    assert lookup(repair.recopy_changed_files(state, *job), "document_id", "outcome") == {"f1": "copied", "f2": "gone"}
+    assert lookup(repair.recopy_changed_files(state, *job), "document_id", "outcome") == {"f2": "gone"}
+    assert office.documents(state) - DOCUMENTS == Counter([("f1", "A", "image/png", "Tax/2024", "G1", True)])
+    assert state[FILE_MANIFEST].count() == 6
+    stored = files_below(tmp_path / "objects/Clients/Acme")
+    assert (stored["Empty/final.png"], stored["Tax/2024/return.pdf"]) == (PNG, PDF)
+
+
+def test_wanted_folders_are_created_with_their_ancestors_and_only_once(spark, state):
+    staged = [(100, "f8", "a.pdf", "Clients/Acme/Tax/Old/Q1", 1, "text/plain", None, NIGHT, True)]
+    state.append(FILE_MANIFEST, frame(spark, FILE_MANIFEST, staged))
+    steps.register_documents(state, RunSettings(NEXT_NIGHT))
+    before = hierarchy(state)
+    assert bag(repair.create_wanted_folders(state), "name") == Counter([("Old",), ("Q1",)])
+    assert hierarchy(state) - before == Counter([("A", "Tax/Old", "Tax"), ("A", "Tax/Old/Q1", "Tax/Old")])
+    assert office.documents(state) - DOCUMENTS == Counter([("f8", "A", "text/plain", "Tax/Old/Q1", None, False)])
+    assert repair.create_wanted_folders(state).isEmpty()
+
+
+def test_a_path_whose_folder_was_renamed_by_hand_gets_another_id(state):
+    state.replace(DOC_FOLDERS, state[DOC_FOLDERS].replace("Empty", "Renamed", "path"))
+    steps.build_hierarchy(state)
+    ids = lookup(state[DOC_FOLDERS].where("account_id = 'A'"), "path", "id")
+    assert ids["Empty"] != ids["Renamed"]
+
+
+def test_batches_in_turn_equal_one_pass_and_lose_no_count_in_a_crash(spark, state):
+    class CrashingState(StateStore):
+        def commit(self):
+            raise ConnectionError
+
+    folders = hierarchy(state)
+    repair.rollback_account(state, "A")
+    with pytest.raises(ConnectionError):
+        BatchedBackfill(CrashingState(spark, state.location, state.seed), size=3).apply("folders", 1, 1)
+    backfill = BatchedBackfill(state)
+    assert backfill.report().isEmpty()
+    backfill.finish(batches_per_pass=1)
+    backfill.apply("folders", 1, 3)
+    assert (hierarchy(state), office.documents(state)) == (folders, DOCUMENTS)
+    assert bag(backfill.report()) == Counter(
+        [("folders", 1, 2, 0, 0, 0, 0), ("folders", 2, 1, 1, 0, 0, 1), ("folders", 3, 0, 0, 0, 0, 1), ("documents", 1, 0, 0, 2, 0, 2)]
+    )
+
+
 def test_rolling_back_and_backfilling_account_by_account_restores_everything(state):
     folders = hierarchy(state)
     for account in "AB":
@@ -190,7 +263,7 @@ def test_a_crash_in_the_middle_of_a_write_is_recovered_from(spark, tmp_path, fir
     class CrashingState(StateStore):
         def replace_unfinished(self, written, rows):
             crash = F.expr(f"if({table.key} IS NULL, true, raise_error('power cut'))")
-            super().replace_unfinished(written, rows.where(crash) if written is table else rows)
+            return super().replace_unfinished(written, rows.where(crash) if written is table else rows)
 
     state = office.new_state(spark, tmp_path)
     with pytest.raises(Exception, match="power cut"):
