@@ -4,4 +4,4 @@ docferry lists a remote folder tree, stages what is new, copies it to an object
 registers, files and queues each document for the account that owns its path.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -115,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--account", required=needs_account, help="the id of the one account to work on")
         command.set_defaults(run=partial(_for_account, jobs))
 
-    batched = commands.add_parser("backfill-batches", parents=[stateful], help="run both backfills in resumable batches")
+    batched = commands.add_parser("backfill-batches", parents=[stateful], help="run both backfills batch by batch")
     batched.add_argument("--name", default="backfill", help="the backfill to start or to go on with")
     batched.add_argument("--account", help="the id of the one account to work on")
     for job in JOBS:

@@ -59,7 +59,8 @@ def missing_folders(paths: DataFrame, doc_folders: DataFrame) -> DataFrame:
     taken = doc_folders.selectExpr("id", "true AS taken")
     waiting, named = without_live_folder(paths, doc_folders), DOC_FOLDERS.empty(paths.sparkSession)
     for generation in itertools.count():
-        proposed = waiting.select("account_id", "path", derived_uuid(f"folder {generation}", "account_id", "path").alias("id"))
+        new_id = derived_uuid(f"folder {generation}", "account_id", "path")
+        proposed = waiting.select("account_id", "path", new_id.alias("id"))
         proposed, found = measured(proposed.join(taken, "id", "left"), taken="count(taken)")
         proposed = materialize(proposed, "new-folders")
         named = named.union(DOC_FOLDERS.conform(proposed.where("taken IS NULL").withColumn("name", leaf_name("path"))))

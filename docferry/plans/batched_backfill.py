@@ -99,8 +99,9 @@ class BatchedBackfill:
         folders = stored.unionByName(inserted, allowMissingColumns=True)
         parents = lookup_table(folders, ["account_id", "path"], parent_batch="min(batch_no)")
         children = folders.where(hierarchy.lacks_parent()).withColumn("path", parent_path("path"))
-        linked = children.join(parents, ["account_id", "path"]).selectExpr("greatest(batch_no, parent_batch)", "'linked'")
-        return inserted.selectExpr("batch_no", "'inserted' AS event").union(linked)
+        linked = children.join(parents, ["account_id", "path"])
+        links = linked.selectExpr("greatest(batch_no, parent_batch)", "'linked'")
+        return inserted.selectExpr("batch_no", "'inserted' AS event").union(links)
 
     def _document_events(self, members: DataFrame) -> DataFrame:
         state = self._state

@@ -68,8 +68,8 @@ def reopen_damaged_copies(state: StateStore, store_objects: DataFrame, receipts:
     findings = object_findings(manifest, store_objects).where("finding IN ('missing', 'size_differs', 'type_differs')")
     if receipts is not None:
         held = store_objects.selectExpr("object_key", "size_bytes", "md5 AS held_md5", "content_type AS held_type")
-        as_written = "result = 'written' AND coalesce(held_md5, md5) = md5 AND (held_type <=> content_type OR NOT has_type)"
-        sound = receipts.join(held, ["object_key", "size_bytes"]).where(as_written)
+        as_written = "coalesce(held_md5, md5) = md5 AND (held_type <=> content_type OR NOT has_type)"
+        sound = receipts.where("result = 'written'").join(held, ["object_key", "size_bytes"]).where(as_written)
         findings = findings.join(sound, ["object_key", "document_id"], "left_anti")
     findings = materialize(findings, "damaged")
     state.append(REOPENED_FILES, findings)
@@ -88,7 +88,8 @@ def create_wanted_folders(state: StateStore) -> DataFrame:
         The folders that the repair added.
     """
     causes = unresolved_causes(backfill(state).rows, state[ACCOUNTS], state[FOLDER_MANIFEST])
-    causes = materialize(causes.withColumn("repairable", F.expr("cause IN ('folder_not_staged', 'at_deep_root')")), "causes")
+    repairable = F.col("cause").isin("folder_not_staged", "at_deep_root")
+    causes = materialize(causes.withColumn("repairable", repairable), "causes")
     wanted = causes.where("repairable").select("account_id", "wanted_path").distinct()
     prefixes = "transform(split(wanted_path, '/'), (name, depth) -> substring_index(wanted_path, '/', depth + 1))"
     added = steps.add_folders(state, wanted.selectExpr("account_id", f"explode({prefixes}) AS path").distinct())
@@ -98,7 +99,9 @@ def create_wanted_folders(state: StateStore) -> DataFrame:
     return added.rows.where("is_new").select(*DOC_FOLDERS.columns)
 
 
-def recopy_changed_files(state: StateStore, source: Source, destination: Destination, settings: RunSettings) -> DataFrame:
+def recopy_changed_files(
+    state: StateStore, source: Source, destination: Destination, settings: RunSettings
+) -> DataFrame:
     """Copy the files that were renamed, moved or edited since their copy to their current keys, and update their rows.
 
     Objects are written first, then the live documents, and the manifest last, so a rerun after a stop

@@ -172,7 +172,7 @@ def build_hierarchy(state: StateStore, account_id: str | None = None, among: Dat
 
 
 def add_folders(state: StateStore, paths: DataFrame, account_id: str | None = None) -> StepResult:
-    """Add a folder for each distinct ``account_id`` and ``path`` that has no live one, and link all unlinked folders."""
+    """Add a folder for each distinct ``account_id`` and ``path`` that has no live one, and link the unlinked."""
     stored = state[DOC_FOLDERS]
     new = hierarchy.missing_folders(paths, stored)
 

@@ -101,7 +101,8 @@ SYNC_CHANGED_FILES_SQL = sql.chain(
     tried=f"SELECT *, detected_type AS content_type FROM ({sql.transfers('changed')})",
     select=f"""
         SELECT id, t.document_id, object_key, outcome,
-               if(outcome = 'copied', md5(arg_max(bytes, id) OVER (PARTITION BY object_key, outcome)), NULL) AS stored_md5,
+               if(outcome = 'copied', md5(arg_max(bytes, id) OVER (PARTITION BY object_key, outcome)), NULL)
+                   AS stored_md5,
                {", ".join(f"if(outcome = 'copied', t.{column}, m.{column}) AS {column}" for column in _FILE_COLUMNS)},
                (SELECT count(*) FROM doc_registry r
                 WHERE outcome = 'copied' AND r.document_id = t.document_id AND deleted_at IS NULL) AS documents

@@ -71,7 +71,8 @@ class RetryPolicy:
         """Return what ``call`` returns, or raise its last error. Each attempt is added to ``log``."""
         for attempt in itertools.count():
             started = clock.now()
-            entry = {"operation": operation, "attempt": attempt, "started_at": datetime.fromtimestamp(started, timezone.utc)}
+            entry = {"operation": operation, "attempt": attempt}
+            entry["started_at"] = datetime.fromtimestamp(started, timezone.utc)
             if log is not None:
                 log.append(entry)
             try:

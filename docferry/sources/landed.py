@@ -60,7 +60,8 @@ class LandedSource(Source):
         orders = materialize(files.join(blobs.drop("content"), "document_id", "left"), "copies")
         readable, others = orders.where(f"status = {OK}"), orders.where(f"NOT status <=> {OK}")
         # One row per landed file is collected, as Spark itself does to plan a scan.
-        loads = readable.groupBy("landed_path", "split").count().groupBy("landed_path").agg(F.sum("count"), F.max("count"))
+        splits = readable.groupBy("landed_path", "split").count()
+        loads = splits.groupBy("landed_path").agg(F.sum("count"), F.max("count"))
         waves = (_served(readable, blobs, scan) for scan in plan_scans(loads.collect()))
         yield next(waves, others.limit(0)).unionByName(others, allowMissingColumns=True)
         yield from waves

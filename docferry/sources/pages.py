@@ -45,7 +45,8 @@ class Pages:
 
     def entries(self) -> DataFrame:
         """One typed row per entry of a page that counts."""
-        listed = self._counted_bodies().selectExpr("folder_id", "page_offset", "posexplode(entries) AS (position, entry)")
+        counted = self._counted_bodies()
+        listed = counted.selectExpr("folder_id", "page_offset", "posexplode(entries) AS (position, entry)")
         parsed = listed.withColumn("entry", F.from_json("entry", ENTRY_SCHEMA, _STRICT_JSON))
         return parsed.select("folder_id", "page_offset", "position", "entry.*").withColumnRenamed("id", "item_id")
 

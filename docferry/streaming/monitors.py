@@ -119,10 +119,10 @@ class CopyConfirmations(StreamJob):
         files, notices = batch.where("id IS NOT NULL"), WRITE_NOTICES.conform(batch.where("id IS NULL"))
         self._notices.add(notices, batch_id)
         # Only stored rows within the limit of this batch's times can match, however late the batch is.
-        times = [f"{extreme}(unix_micros({column}))" for column in ("exported_at", "written_at") for extreme in ("min", "max")]
-        first_staged, last_staged, first_written, last_written = map(from_micros, batch.selectExpr(*times).fillna(0).first())
-        waiting = self._verdicts.unmerged().where(F.col("exported_at").between(first_written - self._limit, last_written))
-        noticed = self._notices.read().where(F.col("written_at").between(first_staged, last_staged + self._limit))
+        times = (extreme(F.unix_micros(time)) for time in ("exported_at", "written_at") for extreme in (F.min, F.max))
+        first_file, last_file, first_notice, last_notice = map(from_micros, batch.agg(*times).fillna(0).first())
+        waiting = self._verdicts.unmerged().where(F.col("exported_at").between(first_notice - self._limit, last_notice))
+        noticed = self._notices.read().where(F.col("written_at").between(first_file, last_file + self._limit))
         verdicts = files.unionByName(self._confirmed(files, noticed)).unionByName(self._confirmed(waiting, notices))
         self._verdicts.add(self._earliest_write(verdicts), batch_id)
 

@@ -90,7 +90,7 @@ class ContinuousSync(StreamJob):
     def _undo_writes(
         self, receipts: DataFrame, since: int, kept: dict[int, int], state: StateStore, settings: RunSettings
     ) -> None:
-        """Put right the keys that the runs from ``since`` on wrote before they were discarded, and not when run again."""
+        """Put right the keys that the discarded runs, those from ``since`` on, wrote and their replays did not."""
 
         def copied(tables: StateStore) -> DataFrame:
             return tables[FILE_MANIFEST].where("processed").withColumn("object_key", object_key())
@@ -102,7 +102,8 @@ class ContinuousSync(StreamJob):
         stale = materialize(stale, "stale-keys")
 
         # A key belongs to the file that wrote it last before, or failing any receipt to its highest id.
-        times = lookup_table(written.where("discarded IS NOT TRUE"), ["object_key", "document_id"], at="max(written_at)")
+        surviving = written.where("discarded IS NOT TRUE")
+        times = lookup_table(surviving, ["object_key", "document_id"], at="max(written_at)")
         claims = before.join(stale, "object_key").join(times, ["object_key", "document_id"], "left")
         owners = lookup_table(claims, ["object_key"], id="max_by(id, struct(at, id))")
         outcomes = transfer_files(

@@ -33,13 +33,20 @@ def given(tmp_path):
 def test_file_and_folder_drift(spark, given):
     names = {"same": "a", "renamed": "A", "resized": "a", "later": "a", "earlier": "a"}
     times = {"later": "2026-03-03T02:00:01Z", "earlier": "2026-03-03T02:30+01:00"}
-    listing = [seen("d1", "0", "folder", "Acme"), seen("d2", "0", "folder", "New"), seen("moved", "d2"), seen("new", "d2")]
-    listing += [seen(id_, "d1", name=name, size=2 if id_ == "resized" else None, time=times.get(id_)) for id_, name in names.items()]
+    listing = [
+        seen("d1", "0", "folder", "Acme"), seen("d2", "0", "folder", "New"), seen("moved", "d2"), seen("new", "d2")
+    ]
+    listing += [
+        seen(id_, "d1", name=name, size=2 if id_ == "resized" else None, time=times.get(id_))
+        for id_, name in names.items()
+    ]
     paths = dict.fromkeys([*names, "missing"], "Clients/Acme") | {"moved": "Clients/Old"}
     data = given(
         {
             SOURCE_ITEMS: [*listing, seen("missing", "d1", at=EVE)],
-            FILE_MANIFEST: [file(n, path, "a", 1, document_id=id_, modified_at=NIGHT) for n, (id_, path) in enumerate(paths.items())],
+            FILE_MANIFEST: [
+                file(n, path, "a", 1, document_id=id_, modified_at=NIGHT) for n, (id_, path) in enumerate(paths.items())
+            ],
             FOLDER_MANIFEST: [folder(1, "Clients/Acme"), folder(2, "Clients/Old"), folder(3, "Clients/Gone")],
         }
     )
@@ -51,7 +58,11 @@ def test_file_and_folder_drift(spark, given):
         ("resized", False, False, False, True, "a", "Clients/Acme"),
         ("later", False, False, False, True, "a", "Clients/Acme"),
     )
-    assert_rows(source_audits.folder_drift(spark, data), ("d2", "Clients/Old", "Clients/New", 2, 1), ("d3", "Clients/Gone", None, 0, 0))
+    assert_rows(
+        source_audits.folder_drift(spark, data),
+        ("d2", "Clients/Old", "Clients/New", 2, 1),
+        ("d3", "Clients/Gone", None, 0, 0),
+    )
 
 
 def test_listing_changes(spark, given):
@@ -112,7 +123,9 @@ def test_object_key_collisions(spark, given):
 def test_object_findings(spark, given):
     copied = [file(n, "", key, 5, content_type="t") for n, key in enumerate(["sound", "missing", "short", "retyped"])]
     pending = [file(n, "", key, 9, processed=False) for n, key in enumerate(["sound", "unmarked", "waiting"], start=4)]
-    objects = [("sound", 5, "t"), ("short", 4, None), ("retyped", 5, None), ("unmarked", 1), ("stray", 2), ("folder/", 0)]
+    objects = [
+        ("sound", 5, "t"), ("short", 4, None), ("retyped", 5, None), ("unmarked", 1), ("stray", 2), ("folder/", 0)
+    ]
     assert_rows(
         store_audits.reconcile_objects(spark, given({FILE_MANIFEST: copied + pending, STORE_OBJECTS: objects})),
         ("missing", "missing", "f1", 5, None),
@@ -163,7 +176,14 @@ def test_type_mismatches(spark, given):
 def test_ownership(spark, given):
     data = given(
         {
-            ACCOUNTS: [("A", "C/Beta"), ("B", "C/BetaMax/"), ("C", "C/BetaMax/"), ("D", "C/Beta/Tax/"), ("E", None), ("F", "C/_")],
+            ACCOUNTS: [
+                ("A", "C/Beta"),
+                ("B", "C/BetaMax/"),
+                ("C", "C/BetaMax/"),
+                ("D", "C/Beta/Tax/"),
+                ("E", None),
+                ("F", "C/_"),
+            ],
             FILE_MANIFEST: [
                 file(1, "C/BetaMax"),
                 file(2, "C/Beta"),
@@ -221,7 +241,9 @@ def test_broken_references(spark, given):
         document("r4", "f1", None, folder_id="top"),
         document("r5", "f1", None),
     ]
-    data = given({ACCOUNTS: [("A",)], DOC_FOLDERS: [*folders, ("deleted", "A", "n", "p", "?", NIGHT)], DOC_REGISTRY: documents})
+    data = given(
+        {ACCOUNTS: [("A",)], DOC_FOLDERS: [*folders, ("deleted", "A", "n", "p", "?", NIGHT)], DOC_REGISTRY: documents}
+    )
     assert_rows(
         catalogue_audits.check_state_references(spark, data),
         ("doc_registry", "r2", "unknown_folder"),
@@ -246,7 +268,12 @@ def test_folder_chains(spark, given):
         ("lost", "A", "y", "y", "?"),
     ]
     documents = [document(f"in {id_}", "f1", "A", folder_id=id_) for id_ in ("new", "case", "bin", "self", "lost")]
-    data = given({DOC_FOLDERS: folders, DOC_REGISTRY: [*documents, document("deleted", "f1", "A", folder_id="old", deleted_at=NIGHT)]})
+    data = given(
+        {
+            DOC_FOLDERS: folders,
+            DOC_REGISTRY: [*documents, document("deleted", "f1", "A", folder_id="old", deleted_at=NIGHT)],
+        }
+    )
     assert_rows(
         catalogue_audits.audit_folder_paths(spark, data),
         ("new", "A", "Tax", "Tax", "ok"),
@@ -260,7 +287,9 @@ def test_folder_chains(spark, given):
 
 
 def test_causes_of_unresolved_documents(spark, given):
-    cases = [("X", "C/A/Tax"), ("B", "C/A/Tax"), ("A", "C/A/Renamed"), ("B", "C/B/Deep"), ("A", "C/A/Tax"), ("A", "C/A")]
+    cases = [
+        ("X", "C/A/Tax"), ("B", "C/A/Tax"), ("A", "C/A/Renamed"), ("B", "C/B/Deep"), ("A", "C/A/Tax"), ("A", "C/A")
+    ]
     tables = {
         ACCOUNTS: [("A", "C/A/"), ("B", "C/B/Deep/")],
         FOLDER_MANIFEST: [folder(1, "C/A/Tax"), folder(2, "C/B/Deep")],

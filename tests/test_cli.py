@@ -111,7 +111,8 @@ def test_a_query_takes_the_deployments_root_prefix_and_time(spark, run, seed, tm
         write_table(seed / f"{table.name}.parquet", table, rows)
     run("query", "file_drift", seed, "--root-id", 12345, "--prefix", "Cases", "--output", tmp_path / "drift.parquet")
     run("query", "carry_over_work", seed, "--run-at", "2026-03-13T02:00Z", "--output", tmp_path / "work.parquet")
-    assert lookup(spark.read.parquet(f"{tmp_path}/drift.parquet"), "document_id", "renamed", "moved") == {"f2": (True, False)}
+    found = lookup(spark.read.parquet(f"{tmp_path}/drift.parquet"), "document_id", "renamed", "moved")
+    assert found == {"f2": (True, False)}
     assert lookup(spark.read.parquet(f"{tmp_path}/work.parquet"), "item_id", "age_days") == {"f1": 10, "f2": 10}
 
 
@@ -138,7 +139,12 @@ def test_a_phone_photo_is_queued_and_the_repairs_have_commands(spark, run, seed,
 
 @pytest.mark.parametrize(
     "line",
-    ["rollback --state s", "sync --state s --destination d --api a", "query nonsense d", "query file_drift d --account a"],
+    [
+        "rollback --state s",
+        "sync --state s --destination d --api a",
+        "query nonsense d",
+        "query file_drift d --account a",
+    ],
 )
 def test_incomplete_commands_are_refused(run, line):
     with pytest.raises(SystemExit):

@@ -35,7 +35,9 @@ def test_status(spark, given, checkpoint, last_sync):
     tables = {
         SYNC_STATE: [("last_sync_completed_at", checkpoint, NIGHT), ("other", "2020-01-01", NIGHT)],
         FILE_MANIFEST: [file(1), file(2, processed=False, exported_at=NIGHT - 9 * DAY)],
-        FOLDER_MANIFEST: [folder(1, "a"), folder(2, "refused/", False), folder(3, "a/b/c", False), folder(4, "a/b/c/d", False)],
+        FOLDER_MANIFEST: [
+            folder(1, "a"), folder(2, "refused/", False), folder(3, "a/b/c", False), folder(4, "a/b/c/d", False)
+        ],
         STORE_ERRORS: [("refused/", 403)],
     }
     assert_rows(operations.sync_status(spark, given(tables)), (last_sync, NIGHT, 1, 3, 2))
@@ -86,7 +88,9 @@ def test_file_batches(spark, given):
 def test_folder_batches(spark, given):
     folders = [folder(number, f"a/{number}", False) for number in range(10, 111)]
     folders += [folder(1, "a/b/c/d", False), folder(2, "done"), folder(3, "refused", False), folder(500, "top", False)]
-    planned = operations.plan_folder_batches(spark, given({FOLDER_MANIFEST: folders, STORE_ERRORS: [("refused/", 403)]}))
+    planned = operations.plan_folder_batches(
+        spark, given({FOLDER_MANIFEST: folders, STORE_ERRORS: [("refused/", 403)]})
+    )
     assert_rows(
         planned,
         (500, "top", 0, 1, 1),
@@ -121,7 +125,9 @@ def test_progress_storage_and_queue(spark, given):
     data = given(
         {
             ACCOUNTS: [("A", "C/A/", "G"), ("idle", None)],
-            FILE_MANIFEST: [file(1, "C/A", size=9), file(2, "C/A/x", size=4, processed=False), file(3, "C/A", processed=False)],
+            FILE_MANIFEST: [
+                file(1, "C/A", size=9), file(2, "C/A/x", size=4, processed=False), file(3, "C/A", processed=False)
+            ],
             DOC_FOLDERS: [("live", "A", "x", "x"), ("deleted", "A", "y", "y", None, NIGHT)],
             DOC_REGISTRY: [
                 document("due", "f1", "A", file_size_bytes=9, folder_id="live", **DUE),
@@ -142,7 +148,9 @@ def test_progress_storage_and_queue(spark, given):
         ("type", None, None, 1, 1, 0),
         ("total", None, None, 3, 10, 1),
     )
-    assert_rows(reports.queue_by_match_group(spark, data), ("G", 2, 2, 1, 1, 9, NIGHT - DAY), (None, None, 1, 0, 0, 1, NIGHT))
+    assert_rows(
+        reports.queue_by_match_group(spark, data), ("G", 2, 2, 1, 1, 9, NIGHT - DAY), (None, None, 1, 0, 0, 1, NIGHT)
+    )
 
 
 def test_daily_intake(spark, given):
@@ -162,7 +170,9 @@ def test_daily_intake(spark, given):
 
 def test_subtree_totals(spark, given):
     folders = [seen(item, parent, "folder") for item, parent in ("10", "21", "32", "40")]
-    files = [seen("f", "1", size=5), seen("f", "3", size=5), seen("g", "3", size=2), seen("h", "3"), seen("i", "0", size=9)]
+    files = [
+        seen("f", "1", size=5), seen("f", "3", size=5), seen("g", "3", size=2), seen("h", "3"), seen("i", "0", size=9)
+    ]
     assert_rows(
         reports.subtree_totals(spark, given({SOURCE_ITEMS: folders + files})),
         ("1", "Clients/a", 1, 3, 2, 7, 2),
@@ -178,13 +188,17 @@ def test_run_history(spark, given):
         (n, NIGHT, "create_folder", item, attempt, NIGHT + timedelta(seconds=n), status, None, 250)
         for n, (item, attempt, status) in enumerate(attempts)
     ]
-    history = reports.run_history(spark, given({TRANSFER_CALLS: [*calls, *calls, (9, NIGHT, "upload", "f", 0, NIGHT, 409)]}))
+    history = reports.run_history(
+        spark, given({TRANSFER_CALLS: [*calls, *calls, (9, NIGHT, "upload", "f", 0, NIGHT, 409)]})
+    )
     assert_rows(history, (NIGHT, "create_folder", 3, 1, 1, 3250), (NIGHT, "upload", 1, 0, 1, 0))
 
 
 def test_audit_sample(spark, given):
     documents = [document(id_, None, "A") for id_ in "abcdef"] + [document("g", "f1", "B"), document("h", None, None)]
-    sample = estimates.audit_sample(spark, given({DOC_REGISTRY: [*documents, document("i", None, "B", deleted_at=NIGHT)]}))
+    sample = estimates.audit_sample(
+        spark, given({DOC_REGISTRY: [*documents, document("i", None, "B", deleted_at=NIGHT)]})
+    )
     # The MD5 digests of a to f start with 0c, 92, 4a, 82, e1 and 8f.
     picks = ((id_, "A", None, place, 1.2) for place, id_ in enumerate("acdfb", start=1))
     assert_rows(sample, *picks, ("g", "B", "f1", 1, 1.0))

@@ -110,8 +110,10 @@ def test_contents_and_page_bodies_are_never_shuffled_sorted_or_broadcast(
 def test_landed_copies_are_cut_into_bounded_scans_that_read_only_their_own_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landed, "ORDERS_PER_SCAN", 100)
     monkeypatch.setattr(landed, "FILES_PER_TASK", 40)
-    for name, ids in {"a": range(30), "b b": range(30, 60), "dense": range(60, 300), "unwanted": range(900, 910)}.items():
-        write_table(tmp_path / f"source_blobs.parquet/{name}.parquet", SOURCE_BLOBS, [(str(n), b"%d" % n, 200) for n in ids])
+    files = {"a": range(30), "b b": range(30, 60), "dense": range(60, 300), "unwanted": range(900, 910)}
+    for name, ids in files.items():
+        blobs = [(str(n), b"%d" % n, 200) for n in ids]
+        write_table(tmp_path / f"source_blobs.parquet/{name}.parquet", SOURCE_BLOBS, blobs)
     source = landed.LandedSource(SOURCE_ITEMS.empty(spark), DataFolder(spark, str(tmp_path))[SOURCE_BLOBS])
     waves = list(source.distribute(spark.range(301).selectExpr("string(id) AS document_id")))
     # This file is corrupted on purpose: a scan that opened it would fail.

@@ -39,7 +39,9 @@ def failing_twice(method, fault):
     return flaky
 
 
-@pytest.mark.parametrize("key", ["Clients/Acme Inc./README", "100%.pdf", "é" * 127, ("d" * 200 + "/") * 15 + "deep.pdf"])
+@pytest.mark.parametrize(
+    "key", ["Clients/Acme Inc./README", "100%.pdf", "é" * 127, ("d" * 200 + "/") * 15 + "deep.pdf"]
+)
 def test_a_key_that_is_a_legal_path_is_used_as_it_is(tmp_path, key):
     store = open_store(str(tmp_path))
     assert store.put(key, [PDF], "application/pdf").stored_path == key
@@ -85,7 +87,9 @@ def test_a_bucket_gets_objects_straight_under_their_keys_with_types_as_metadata(
 @pytest.mark.parametrize("fault", PASSING_FAULTS, ids=["slow down", "stated status", "unavailable", "timeout"])
 def test_a_store_that_fails_twice_succeeds_on_the_third_attempt(tmp_path, kind, fault):
     root, clock, calls = tmp_path / "store", NotingClock(Journal(tmp_path / "journal")), []
-    folders, objects = (kind(failing_twice(method, fault), str(root)) for method in ("create_dir", "open_output_stream"))
+    folders, objects = (
+        kind(failing_twice(method, fault), str(root)) for method in ("create_dir", "open_output_stream")
+    )
     FOLDER_POLICY.run(lambda: folders.create_folder("a/"), clock, calls)
     UPLOAD_POLICY.run(lambda: objects.put("a/b.pdf", [PDF], "application/pdf"), clock, calls)
     assert [call["status"] == 200 for call in calls] == [False, False, True] * 2

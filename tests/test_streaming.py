@@ -101,8 +101,12 @@ def test_file_transfers(spark, work, odd_dir, run_in_pieces):
     outcomes = new_job().outcomes().select("id", "outcome")
     assert_matches_sql(outcomes, f"SELECT id, outcome FROM ({sql_parts.transfers()})", odd_dir)
     contents = {blob["document_id"]: blob["content"] or b"" for blob in read_rows(odd_dir, schemas.SOURCE_BLOBS)}
-    paths = dict(bag(work.destination().file_receipts.read().where("result = 'written'"), "object_key", "stored_path").keys())
-    expected = {paths[key]: contents[document_id] for key, document_id in lookup(held, "object_key", "document_id").items()}
+    paths = dict(
+        bag(work.destination().file_receipts.read().where("result = 'written'"), "object_key", "stored_path").keys()
+    )
+    expected = {
+        paths[key]: contents[document_id] for key, document_id in lookup(held, "object_key", "document_id").items()
+    }
     assert files_below(Path(file_system(work.location)[1], "destination/objects")) == expected
 
 
@@ -203,12 +207,15 @@ def test_a_late_row_of_an_earlier_listing_is_synced_as_if_it_had_been_on_time(sp
 
 def test_a_replay_restores_overwritten_objects_keeps_ids_and_writes_only_changes(spark, landing, tmp_path):
     first, second, third = (NIGHT + timedelta(days=days) for days in range(3))
-    source, destination = office.landed(spark, [], {"f1": PDF, "f2": PNG, "f3": JPEG}), Destination(spark, str(tmp_path))
-    job = ContinuousSync(spark, str(tmp_path / "job"), office.new_state(spark, tmp_path), source, destination, REHEARSAL)
+    source = office.landed(spark, [], {"f1": PDF, "f2": PNG, "f3": JPEG})
+    initial, destination = office.new_state(spark, tmp_path), Destination(spark, str(tmp_path))
+    job = ContinuousSync(spark, str(tmp_path / "job"), initial, source, destination, REHEARSAL)
     folders = [("d1", "0", "folder", "Acme"), ("d2", "d1", "folder", "Tax")]
 
     def listing(listed_at, *more, **names):
-        return office.listed([*folders, *more, *((file, "d2", "file", name) for file, name in names.items())], listed_at)
+        return office.listed(
+            [*folders, *more, *((file, "d2", "file", name) for file, name in names.items())], listed_at
+        )
 
     def ids_after(rows):
         landing.add(SOURCE_ITEMS, rows)

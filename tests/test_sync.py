@@ -187,7 +187,9 @@ def test_changed_files_are_copied_again_even_after_a_stop(spark, state, tmp_path
 
     moves = [("f1", "d4", "file", "final.png"), ("f2", "d1", "file", "gone.txt"), ("f7", "d1", "file", "pending.pdf")]
     items = [item for item in ITEMS if item[0] not in ("f1", "f2", "f3", "f7")] + moves
-    job = (office.landed(spark, items, {"f1": PNG, "f2": 404}), Destination(spark, str(tmp_path)), RunSettings(NEXT_NIGHT))
+    job = (
+        office.landed(spark, items, {"f1": PNG, "f2": 404}), Destination(spark, str(tmp_path)), RunSettings(NEXT_NIGHT)
+    )
     with pytest.raises(ConnectionError):
         repair.recopy_changed_files(StoppingState(spark, state.location, state.seed), *job)
     assert lookup(repair.recopy_changed_files(state, *job), "document_id", "outcome") == {"f1": "copied", "f2": "gone"}
@@ -231,7 +233,12 @@ def test_batches_in_turn_equal_one_pass_and_lose_no_count_in_a_crash(spark, stat
     backfill.apply("folders", 1, 3)
     assert (hierarchy(state), office.documents(state)) == (folders, DOCUMENTS)
     assert bag(backfill.report()) == Counter(
-        [("folders", 1, 2, 0, 0, 0, 0), ("folders", 2, 1, 1, 0, 0, 1), ("folders", 3, 0, 0, 0, 0, 1), ("documents", 1, 0, 0, 2, 0, 2)]
+        [
+            ("folders", 1, 2, 0, 0, 0, 0),
+            ("folders", 2, 1, 1, 0, 0, 1),
+            ("folders", 3, 0, 0, 0, 0, 1),
+            ("documents", 1, 0, 0, 2, 0, 2),
+        ]
     )
 
 
