@@ -18,7 +18,7 @@ Batches = Iterator[pa.RecordBatch]
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Each byte lower-cased, or 0 if it separates words. This is columns.WORD on UTF-8.
-_WORD_BYTES = bytes(ord(chr(code).lower()) if chr(code).isalnum() else 0 for code in range(128)) + bytes(range(128, 256))
+_WORD_BYTES = bytes(code if code > 0x7F or chr(code).isalnum() else 0 for code in range(256)).lower()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:

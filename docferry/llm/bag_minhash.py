@@ -62,9 +62,11 @@ class Bags:
             times = clock - np.cumsum(np.log(((bits >> 32) + 0.5) * 2.0**-32), axis=0) / units
             slots = ((bits & 0xFFFFFFFF) * size >> 32).view(np.int64)
             counted = (bits * GOLDEN >> 32).view(np.int64) & (units - 1) < units_within
-            np.minimum.at(first_points.ravel(), (owner * size + slots).ravel(), np.where(counted, times, np.inf).ravel())
+            cells = owner * size + slots
+            np.minimum.at(first_points.ravel(), cells.ravel(), np.where(counted, times, np.inf).ravel())
             alive = np.flatnonzero(times[-1] < first_points.max(axis=1)[owner])
-            seed, owner, clock, units, units_within = (state[alive] for state in (seed, owner, times[-1], units, units_within))
+            seed, owner, clock = seed[alive], owner[alive], times[-1][alive]
+            units, units_within = units[alive], units_within[alive]
             emitted += len(burst)
         # Rounding hides the last digit of the logarithms, in which machines can differ.
         return first_points.astype(np.float32)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.paths import lower_ascii
+
 # A word of a lower-cased text: a run of digits, small letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -50,16 +50,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_words(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by the array ``words``. Only A to Z are lower-cased, so no locale has a say."""
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    return computed_once(rows, words=F.regexp_extract_all(lowered, F.lit(WORD), 0)).drop("text")
+    return computed_once(rows, words=F.regexp_extract_all(lower_ascii("text"), F.lit(WORD), 0)).drop("text")
 
 
 def running(values: Column, combine) -> Column:
     """An array's running sums, maxima or the like, by doubling: n log n steps where appending would take n²."""
 
-    def widen(partial: Column, level: Column) -> Column:
+    def widen(sums: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(sums, lambda own, at: F.when(at < reach, own).otherwise(combine(sums[at - reach], own)))
 
     levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
     return F.aggregate(levels, values, widen)

@@ -117,7 +117,11 @@ def _probe(tokenized: DataFrame, windows: DataFrame, opening_words: int) -> Data
         .where("widths IS NOT NULL OR coalesce(start, 0) = 0")
         .selectExpr("key", "words", "start", "explode_outer(widths) AS width")
         .selectExpr(
-            "key", "bigint(size(words)) AS n_words", "start", "width", "array_join(slice(words, start + 1, width), ' ') AS seen"
+            "key",
+            "bigint(size(words)) AS n_words",
+            "start",
+            "width",
+            "array_join(slice(words, start + 1, width), ' ') AS seen",
         )
     )
     verified = promising.join(F.broadcast(known), F.expr("seen = known"), "left")

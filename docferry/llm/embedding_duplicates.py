@@ -24,8 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm.arrays import Batches, list_array, map_batches, map_groups, offsets_of, row_lists, smallest_connected
-from docferry.llm.flat_graph import Search, build_graph, chunks, dot_products, from_edges, k_means, medoids, squared_distances
+from docferry.llm.flat_graph import (
+    Search,
+    build_graph,
+    chunks,
+    dot_products,
+    from_edges,
+    k_means,
+    medoids,
+    squared_distances,
+)
 from docferry.operators.chains import connected_components
+from docferry.operators.rows import lookup_table
 from docferry.runtime import materialize, measured
 
 _USABLE = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -118,20 +128,21 @@ def _summarise(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
 def _find_links(nodes: DataFrame, count: int, sample: pa.Table, search: GraphSearch) -> DataFrame:
     """Per linked node and task: its ``partners`` there, copies included, and the ``root`` of its component there."""
     n_clusters = count * search.overlap // search.cluster_size + 1
-    codebooks = {
-        points.shape[1]: _fit_codebooks(points.astype(np.float32), n_clusters * len(points) / len(sample), search.overlap)
-        for _, points in _unit_vectors(sample["vector"].combine_chunks())
-    }
+    codebooks = {}
+    for _, points in _unit_vectors(sample["vector"].combine_chunks()):
+        share = len(points) / len(sample)
+        codebooks[points.shape[1]] = _fit_codebooks(points.astype(np.float32), n_clusters * share, search.overlap)
 
     def assign(batches: Batches) -> Batches:
         for batch in batches:
             for rows, points in _unit_vectors(batch["vector"]):
-                nearest = partial(_nearest_clusters, codebooks=codebooks.get(points.shape[1], []), count=search.overlap)
-                yield batch.take(rows).append_column("clusters", row_lists(np.vstack(list(map(nearest, chunks(points))))))
+                levels = codebooks.get(points.shape[1], [])
+                nearest = np.vstack([_nearest_clusters(some, levels, search.overlap) for some in chunks(points)])
+                yield batch.take(rows).append_column("clusters", row_lists(nearest))
 
     assigned = map_batches(nodes, assign, "node long, copies long, vector array<double>, clusters array<long>")
     members = materialize(assigned, "clustered").selectExpr("*", "explode(clusters) AS cluster")
-    sizes = members.groupBy("cluster").agg(F.expr(f"count(*) DIV {_CLUSTERS_PER_BLOCK * search.cluster_size} + 1 AS blocks"))
+    sizes = lookup_table(members, ["cluster"], blocks=f"count(*) DIV {_CLUSTERS_PER_BLOCK * search.cluster_size} + 1")
     members = members.join(sizes, "cluster").selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
 
     def per_group(rows: DataFrame, keys: list[str], work, schema: str) -> DataFrame:
@@ -140,7 +151,8 @@ def _find_links(nodes: DataFrame, count: int, sample: pa.Table, search: GraphSea
         return map_groups(dealt, keys, partial(work, search=search), schema)
 
     lists = per_group(members, ["cluster", "block"], _adjacency_lists, "node long, neighbours array<long>")
-    graph = lists.groupBy("node").agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"))
+    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
+    graph = lists.groupBy("node").agg(united.alias("neighbours"))
     tiles = (
         members.join(graph, "node")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
@@ -160,8 +172,10 @@ def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _fit_codebooks(sample: np.ndarray, n_clusters: float, overlap: int) -> list[np.ndarray]:
-    """Levels of centres, each fitted to what the levels before leave over. A cluster is one centre of each level,
-    so a bounded sample and a few small tables yield any number of clusters."""
+    """Levels of centres, each fitted to what the levels before leave over.
+
+    A cluster is one centre of each level, so a bounded sample and a few small tables yield any number of clusters.
+    """
     if n_clusters <= 2 * overlap:
         return []
     similar_first = [(some @ sample.T >= _SAME_CLUMP).argmax(axis=1) for some in chunks(sample)]
@@ -206,8 +220,8 @@ def _search_tile(tile: pa.Table, search: GraphSearch) -> dict:
 
     linked = np.zeros((len(nodes), len(nodes)), bool)
     for asking, answering in {(low, high), (high, low)}:
-        indexed = np.flatnonzero(blocks == answering)
-        for queries, hits in _range_search(tile.take(indexed), points[indexed], points, np.flatnonzero(blocks == asking), search):
+        indexed, askers = np.flatnonzero(blocks == answering), np.flatnonzero(blocks == asking)
+        for queries, hits in _range_search(tile.take(indexed), points[indexed], points, askers, search):
             hits = indexed[hits]
             ours = ~(earlier[queries][:, :, None] == earlier[hits][:, None, :]).any(axis=(1, 2))
             queries, hits = queries[ours], hits[ours]

@@ -49,7 +49,7 @@ class Training:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log-odds are ``bias``, plus a weight per feature, plus the dot product of the factors of each pair of features."""
+    """Log-odds are ``bias``, plus a weight per feature, plus the dot product of each pair of features' factors."""
 
     bias: np.ndarray
     weights: np.ndarray
@@ -60,7 +60,8 @@ class FactorizationMachine:
         """Minimise the logistic loss by proximal AdaGrad on random batches."""
         random = np.random.default_rng(training.seed)
         prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-        model = cls(np.full((1, 1), prior), np.zeros((1, n_features)), random.normal(0, 0.01, (training.rank, n_features)))
+        factors = random.normal(0, 0.01, (training.rank, n_features))
+        model = cls(np.full((1, 1), prior), np.zeros((1, n_features)), factors)
         parameters = (model.bias, model.weights, model.factors)
         squares = [np.full(block.shape[1], 1e-4) for block in parameters]
         rates = (training.rate, training.rate, training.rate / 5)

@@ -47,7 +47,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np
 
 
 def robust_prune(vectors: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
-    """Keep each node's nearest candidate, drop those that are ``alpha`` times nearer to that than to the node, and repeat."""
+    """Keep each node's nearest candidate, drop those ``alpha`` times nearer to it than to the node, and repeat."""
     pruned = []
     for nodes in chunks(np.arange(len(vectors))):
         options = _without_repeats(candidates[nodes], nodes)

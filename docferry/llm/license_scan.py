@@ -58,7 +58,9 @@ NOTICE_TEMPLATES = (
     Template("agpl", "under the terms of the gnu [affero general public license]"),
     Template("apache-2.0", "licensed under the [apache license], version [2.0]"),
     Template("apache-2.0", "[spdx-license-identifier: apache-2.0]"),
-    Template("bsd", "[redistribution and use in source and binary forms], with or without modification, [are permitted]"),
+    Template(
+        "bsd", "[redistribution and use in source and binary forms], with or without modification, [are permitted]"
+    ),
     Template("cc-by-nc", "licensed under [cc by-nc]"),
     Template("cc-by-nc", "[creative commons attribution-noncommercial] license"),
     Template("cc-by-nd", "licensed under [cc by-nd]"),
@@ -67,13 +69,22 @@ NOTICE_TEMPLATES = (
     Template("cc0", "[cc0 1.0] universal public domain dedication"),
     Template("epl", "under the terms of the [eclipse public license]"),
     Template("gpl-2.0", "licensed under the [gnu general public license], [version 2]"),
-    Template("gpl-2.0", "[gnu general public license] as published by the free software foundation, either [version 2]"),
+    Template(
+        "gpl-2.0", "[gnu general public license] as published by the free software foundation, either [version 2]"
+    ),
     Template("gpl-3.0", "licensed under the [gnu general public license], [version 3]"),
-    Template("gpl-3.0", "[gnu general public license] as published by the free software foundation, either [version 3]"),
-    Template("isc", "[permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]"),
+    Template(
+        "gpl-3.0", "[gnu general public license] as published by the free software foundation, either [version 3]"
+    ),
+    Template(
+        "isc",
+        "[permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]",
+    ),
     Template("lgpl", "under the terms of the gnu [lesser general public license]"),
     Template("mit", "released under the [mit license]"),
-    Template("mit", "[permission is hereby granted, free of charge], to any person [obtaining a copy] of this software"),
+    Template(
+        "mit", "[permission is hereby granted, free of charge], to any person [obtaining a copy] of this software"
+    ),
     Template("mit", "[spdx-license-identifier: mit]"),
     Template("mpl-2.0", "subject to the terms of the [mozilla public license], v. [2.0]"),
     Template("unlicense", "this is [free and unencumbered software] released into the [public domain]"),

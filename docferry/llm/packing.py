@@ -81,13 +81,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, evolution: E
     slotted = materialize(slotted, "pieces")
     if found.get["fitting"] < found.get["pieces"]:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    placed = _place(slotted.select("slot", "size"), found.get["pieces"] // evolution.shard_pieces + 1, capacity, evolution)
+    n_shards = found.get["pieces"] // evolution.shard_pieces + 1
+    placed = _place(slotted.select("slot", "size"), n_shards, capacity, evolution)
     return slotted.join(placed, "slot").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``, with its pieces' ``doc_ids`` and ``lengths`` in order and their ``ids`` joined."""
-    sequences = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.selectExpr(
         "sequence_id",
         "parts.doc_id AS doc_ids",
@@ -112,7 +114,8 @@ def _place(items: DataFrame, n_shards: int, capacity: int, evolution: Evolution)
     n_tasks = n_shards * evolution.islands // _ISLANDS_PER_TASK + evolution.islands
     for epoch in range(evolution.epochs):
         breed = partial(_run_epoch, epoch=epoch, capacity=capacity, evolution=evolution)
-        islands = map_groups(islands.repartition(n_tasks, "shard", "island"), ["shard", "island"], breed, _ISLAND_SCHEMA)
+        migrated = islands.repartition(n_tasks, "shard", "island")
+        islands = map_groups(migrated, ["shard", "island"], breed, _ISLAND_SCHEMA)
 
     best = islands.where("slots IS NOT NULL").groupBy("shard").agg(
         F.expr("min_by(arrays_zip(slots, sizes, packings[0]), struct(cost, island)) AS items")
@@ -131,6 +134,7 @@ def _run_epoch(group: pa.Table, epoch: int, capacity: int, evolution: Evolution)
     random = np.random.default_rng([evolution.seed, home["shard"], home["island"], epoch])
     island = Island(np.array(home["sizes"]), capacity, random)
     packings = [np.array(packing) for row in (home, *immigrants) for packing in row["packings"]]
-    packings = island.evolve(packings or island.founders(evolution.population), evolution.population, evolution.children)
+    packings = packings or island.founders(evolution.population)
+    packings = island.evolve(packings, evolution.population, evolution.children)
     emigrant = {"shard": home["shard"], "island": (home["island"] + 1) % evolution.islands, "packings": packings[:1]}
     return [home | {"packings": packings, "cost": island.cost(packings[0])}, emigrant]

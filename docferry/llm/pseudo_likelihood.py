@@ -49,7 +49,8 @@ class Units:
 
     @classmethod
     def of(cls, lexicon: DataFrame, n_units: int, min_count: float) -> Units:
-        frequent = lexicon.where(F.col("count") >= min_count).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        frequent = lexicon.where(F.col("count") >= min_count).toArrow()
+        frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         words, counts = frequent["word"].to_numpy(), frequent["count"].to_numpy()
         n_classes = n_units // 2
         totals = np.zeros(n_units, np.int64)

@@ -18,7 +18,7 @@ from docferry.llm.token_files import read_token_files, write_token_files
 from docferry.llm.tokenizing import tokenizer_path
 from docferry.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from docferry.llm.unigram_trie import Vocabulary, sentencepiece_log_probs
-from docferry.runtime import scratch_path
+from docferry.runtime import output_path
 
 END_ID = 0
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -37,7 +37,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many words lie in 13-word windows of the benchmark, of which items, and if that is 5% or more."""
+    """Per document, the words in 13-word windows of the benchmark, their items, and if they are 5% or more."""
     findings = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return findings.selectExpr(
         "doc_id",
@@ -68,8 +68,10 @@ ahead AS (
 phrases AS (
     SELECT doc_id, place, width, array_to_string(words[1:width], ' ') AS phrase
     FROM ahead, (SELECT DISTINCT width FROM windows)),
-hits AS (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (width, phrase)),
-found AS (SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids FROM hits GROUP BY ALL)
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (width, phrase)),
+found AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id))) AS ids FROM hits GROUP BY ALL)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
        coalesce(20 * n_hit >= len(words), false) AS contaminated
@@ -90,7 +92,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, a count of each base kind of secret, a digest of their spans, and all spans as ``kind:start:end``."""
+    """Per document, counts and a digest of the base kinds of secret, and all spans as ``kind:start:end``."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -124,7 +126,7 @@ def token_file_index(spark: SparkSession, data_dir: str, location: str | None =
 
     The files go to the new folder ``location``, or else to scratch space.
     """
-    location = location or scratch_path(spark, "token-files")
+    location = output_path(spark, location, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), location, tokenizer_path(FILE_TOKENIZER), END_ID)
     stored = read_token_files(spark, location)
     return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")

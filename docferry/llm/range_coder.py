@@ -167,7 +167,8 @@ class _MixingModel:
         passed = np.minimum(np.maximum(points, stake_starts) - stake_starts, self._stakes)
         if self._symbol_at is None:
             self._symbol_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        return self._symbol_at.take((points - passed[0] - passed[1]).view(np.uint32) // self._base_weight.view(np.uint32))
+        within_order_0 = (points - passed[0] - passed[1]).view(np.uint32)
+        return self._symbol_at.take(within_order_0 // self._base_weight.view(np.uint32))
 
     def _predict(self) -> None:
         self._entries = self._slots.take(self._contexts)

@@ -14,7 +14,7 @@ _SPACE, _NEWLINE = b" \n"
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, trie_bytes: int = 4 << 20) -> DataFrame:
-    """One row per input row, whether its id is null or repeats: ``doc_id``, ``n_pre_tokens``, ``n_tokens`` and ``log_prob``.
+    """For each row, even with a null or repeated id: ``doc_id``, ``n_pre_tokens``, ``n_tokens`` and ``log_prob``.
 
     A text gets a space in front, as in SentencePiece. Its pre-tokens are each newline, and each run of
     spaces with what follows up to the next space or newline. ``n_tokens`` and ``log_prob`` are those of
@@ -31,10 +31,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, trie_bytes: int = 4 <<
             cuts = _pre_token_cuts(data, text_offsets)
             pre_tokens = cut_strings(data, cuts).dictionary_encode()
             bounds, occurrences = np.searchsorted(cuts, text_offsets), pre_tokens.indices.to_numpy()
-            counts, costs = (np.diff(offsets_of(each[occurrences])[bounds]) for each in shared.value.segment(pre_tokens.dictionary))
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_pre_tokens": np.diff(bounds), "n_tokens": counts, "log_prob": -costs / COST_UNITS}
-            )
+            terminals = shared.value.segment(pre_tokens.dictionary)
+            counts, costs = (np.diff(offsets_of(each[occurrences])[bounds]) for each in terminals)
+            totals = {"n_pre_tokens": np.diff(bounds), "n_tokens": counts, "log_prob": -costs / COST_UNITS}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **totals})
 
     marked = texts(docs).selectExpr("doc_id", "if(text = '', '', ' ' || text) AS text")
     return map_batches(marked, count, "doc_id long, n_pre_tokens long, n_tokens long, log_prob double")

@@ -27,7 +27,9 @@ _KEY_PADDING = (np.triu(np.ones((_KEY_BYTES + 1, _KEY_BYTES), np.uint8)) * 0xFF)
 
 # Byte-level vocabularies spell visible bytes as themselves, and the others with the characters from U+0100 on.
 _HIDDEN_BYTES = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
-_BYTE_SPELLING = "".join(chr(0x100 + _HIDDEN_BYTES.index(code) if code in _HIDDEN_BYTES else code) for code in range(256))
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _HIDDEN_BYTES.index(code) if code in _HIDDEN_BYTES else code) for code in range(256)
+)
 
 # The settings of the two kinds of tokenizer whose cuts are known: one keeps spaces, the other marks word ends.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}

@@ -74,8 +74,9 @@ def fit_toxicity(
             used for the fit. Only their counts of the chosen terms are collected.
         n_terms: How many hashed terms become features: those that depend most on the label.
     """
-    verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.expr("bigint(doc_id) AS doc_id"))
-    sample = verdicts.agg(F.expr("int(max(int(toxic)) > 0) AS toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    usable = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
+    verdicts = usable.groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) AS toxic"))
+    sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     labelled = texts(docs).join(F.broadcast(sample), "doc_id").distinct()
     labelled, totals = measured(labelled, total="count(*)", toxic="count_if(toxic = 1)")
     labelled = materialize(labelled, "labelled")
@@ -147,7 +148,8 @@ def _choose_terms(labelled: DataFrame, n_rows: int, n_toxic: int, n_terms: int)
     """Rank the buckets by their mutual information with the label, which is greatest where least entropy remains."""
 
     def entropy(clean: str, toxic: str) -> str:
-        return " + ".join(f"({part}) * ln(greatest({clean} + {toxic}, 1) / greatest({part}, 1))" for part in (clean, toxic))
+        total = f"greatest({clean} + {toxic}, 1)"
+        return " + ".join(f"({part}) * ln({total} / greatest({part}, 1))" for part in (clean, toxic))
 
     remaining = f"{entropy('clean', 'toxic')} + {entropy(f'{n_rows - n_toxic} - clean', f'{n_toxic} - toxic')}"
     partial = map_batches(labelled, _count_terms, "bucket long, clean int, toxic int")

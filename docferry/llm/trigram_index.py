@@ -68,7 +68,8 @@ def build_index(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
 
 def candidates(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     """Each ``doc_id`` that satisfies a query, with the names of those it does as ``candidate_for``."""
-    shards = index.groupBy("shard").agg(F.map_from_entries(F.collect_list(F.struct("trigram", "doc_ids"))).alias("lists"))
+    lists = F.map_from_entries(F.collect_list(F.struct("trigram", "doc_ids")))
+    shards = index.groupBy("shard").agg(lists.alias("lists"))
     answers = [
         F.struct(F.lit(name).alias("name"), query.documents(F.col("lists")).alias("doc_ids"))
         for name, query in queries.items()

@@ -28,7 +28,8 @@ class Vocabulary:
 
     def __init__(self, log_probs: Mapping[str, float]):
         fallback = min(log_probs.values(), default=0.0) - _FALLBACK_PENALTY
-        pieces = {bytes([code]): fallback for code in range(256)} | {text.encode(): score for text, score in log_probs.items()}
+        pieces = {bytes([code]): fallback for code in range(256)}
+        pieces |= {text.encode(): score for text, score in log_probs.items()}
         edges, costs = {}, [_NO_PIECE]
         for piece, log_prob in pieces.items():
             state = 0

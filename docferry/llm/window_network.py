@@ -33,7 +33,7 @@ class Shape:
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
-        """Embeddings, with one for the edge of a text; then weights and biases of the hidden layer, groups and members."""
+        """Embeddings, one of them for a text's edge; weights and biases of the hidden layer, groups and members."""
         hidden, fan = self.hidden, self.fan
         embeddings, inputs = (self.n_units + 1, self.embedding), 2 * self.reach * self.embedding
         return [embeddings, (inputs, hidden), (hidden,), (hidden, fan), (fan,), (fan, hidden, fan), (fan, fan)]
@@ -111,8 +111,9 @@ class WindowNetwork:
         return gradient
 
     def _forward(self, windows: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The input and hidden layers, the odds of all groups and of the members of each unit's group, and their sums."""
-        embeddings, mixing, hidden_bias, group_weights, group_bias, member_weights, member_bias = self._layers(self.parameters)
+        """The input and hidden layers, the odds of all groups and within each unit's group, and their sums."""
+        embeddings, mixing, hidden_bias, *output = self._layers(self.parameters)
+        group_weights, group_bias, member_weights, member_bias = output
         inputs = embeddings.take(windows, axis=0).reshape(len(units), -1)
         hidden = np.minimum(np.maximum(inputs @ mixing + hidden_bias, -1), 1)
         logits = np.empty((2, len(units), self.shape.fan), np.float32)

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 # Names that the operators use inside, which a caller's table may have as well.
-CLASHING = ["row", "key", "words", "spans", "size", "slot", "score", "new_text", "class_id", "candidate_for", "column_0"]
+CLASHING = [
+    "row", "key", "words", "spans", "size", "slot", "score", "new_text", "class_id", "candidate_for", "column_0"
+]
 
 
 def words(text: str | None) -> list[str]:

@@ -9,7 +9,15 @@ from tests.support.tables import assert_matches_sql, bag
 
 PASSAGE = prose(1, 20)
 WINDOW = " ".join(PASSAGE.split()[3:16])
-ITEMS = [(10, PASSAGE), (10, PASSAGE), (9, WINDOW.upper().replace("É", "é")), (3, "Short item!"), (4, "..."), (5, None), (None, "lone")]
+ITEMS = [
+    (10, PASSAGE),
+    (10, PASSAGE),
+    (9, WINDOW.upper().replace("É", "é")),
+    (3, "Short item!"),
+    (4, "..."),
+    (5, None),
+    (None, "lone"),
+]
 ROWS = [
     (1, f"{prose(2, 30)} {PASSAGE.replace(' ', ', ')}"),
     (2, f"{prose(3, 247)} {WINDOW}"),
@@ -34,7 +42,8 @@ def brute_force(text, items):
         for at in (at for at in range(len(found)) if tuple(found[at : at + width]) in windows):
             hit.update(range(at, at + width))
             ids.add(item_id)
-    return len(found), tuple(sorted(hit)), tuple(sorted(map(str, ids - {None}))), bool(hit) and 20 * len(hit) >= len(found)
+    contaminated = bool(hit) and 20 * len(hit) >= len(found)
+    return len(found), tuple(sorted(hit)), tuple(sorted(map(str, ids - {None}))), contaminated
 
 
 @pytest.mark.parametrize(("items", "limit"), [(ITEMS, 1 << 20), (ITEMS[:3], 700), ([], 1 << 20)])
@@ -52,7 +61,9 @@ def test_documents_go_from_exactly_a_twentieth_and_others_stay_untouched(spark):
 
 
 def test_spans_are_cut_out_and_the_length_follows(spark):
-    docs = documents(spark, [(1, f"« Keep »: {PASSAGE}. And, short item; this."), (2, "(lone)"), (3, None), (4, "Clean.")])
+    docs = documents(
+        spark, [(1, f"« Keep »: {PASSAGE}. And, short item; this."), (2, "(lone)"), (3, None), (4, "Clean.")]
+    )
     cleaned = remove_spans(docs, find_contamination(docs, benchmark(spark)), "… ")
     assert bag(cleaned) == bag(documents(spark, [(1, "« Keep »: … And, … this."), (2, "… "), (3, None), (4, "Clean.")]))
 
@@ -64,4 +75,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.benchmark_contamination(spark, sample_dir), queries.BENCHMARK_CONTAMINATION_SQL, sample_dir)
+    assert_matches_sql(
+        queries.benchmark_contamination(spark, sample_dir), queries.BENCHMARK_CONTAMINATION_SQL, sample_dir
+    )

@@ -26,7 +26,9 @@ def planted():
     dice = np.random.default_rng(0)
     base = unit(dice.normal(size=(800, 32)))
     partners = base[:200] + dice.normal(0, 0.055, (200, 32))
-    return np.vstack([base, partners * 7, base[300] + dice.normal(0, 0.035, (520, 32)), np.repeat(base[:2], 20, axis=0)])
+    return np.vstack(
+        [base, partners * 7, base[300] + dice.normal(0, 0.035, (520, 32)), np.repeat(base[:2], 20, axis=0)]
+    )
 
 
 def test_links_are_true_and_nearly_complete_even_when_a_clump_is_split(spark):
@@ -45,15 +47,27 @@ def test_links_are_true_and_nearly_complete_even_when_a_clump_is_split(spark):
 
 def test_a_search_that_misses_too_much_is_refused(spark):
     with pytest.raises(RuntimeError, match="audited recall"):
-        embedding_duplicates(embeddings(spark, enumerate(planted())), GraphSearch(overlap=1, degree=1, beam=1, attempts=1))
+        embedding_duplicates(
+            embeddings(spark, enumerate(planted())), GraphSearch(overlap=1, degree=1, beam=1, attempts=1)
+        )
 
 
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, None), (2, [1e300, 1e299]), (3, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [-1.0, 0.0])]
+    usable = [
+        (1, [1.0, 0.0]),
+        (1, [1.0, 0.0]),
+        (1, None),
+        (2, [1e300, 1e299]),
+        (3, [1.0, 0.0]),
+        (4, [1.0, 0.0, 0.0]),
+        (5, [-1.0, 0.0]),
+    ]
     result = embedding_duplicates(embeddings(spark, [*enumerate(unusable, 10), *usable, (None, [1.0, 0.0])])).vectors
     alone = {vec_id: (0, vec_id, True) for vec_id in (None, 4, 5, *range(10, 18))}
-    assert lookup(result, "vec_id", "n_links", "component_id", "kept") == {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), **alone}
+    assert lookup(result, "vec_id", "n_links", "component_id", "kept") == {
+        1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), **alone
+    }
 
 
 @pytest.mark.parametrize("rows", [[], [(7, [1.0])]])
@@ -80,5 +94,7 @@ def test_two_levels_of_centres_make_many_clusters_that_keep_near_copies_together
     dice = np.random.default_rng(0)
     points = unit(dice.normal(size=(4000, 32)))
     codebooks = _fit_codebooks(points[:1000], 900, 3)
-    own, nearby = (_nearest_clusters(some, codebooks, 3) for some in (points, unit(points + dice.normal(0, 0.03, points.shape))))
+    own, nearby = (
+        _nearest_clusters(some, codebooks, 3) for some in (points, unit(points + dice.normal(0, 0.03, points.shape)))
+    )
     assert len(np.unique(own)) > 700 and (own[:, :, None] == nearby[:, None, :]).any(axis=(1, 2)).mean() > 0.95

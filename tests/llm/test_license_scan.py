@@ -10,9 +10,11 @@ PHRASES = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "rese
 
 def brute_force(text):
     found = words(text)
-    places = [(at, label) for at in range(len(found)) for label, own in PHRASES.items() if found[at : at + len(own)] == own]
-    starts = [at for at, _ in places]
-    return len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))
+    places = [
+        (at, label) for at in range(len(found)) for label, own in PHRASES.items() if found[at : at + len(own)] == own
+    ]
+    starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
+    return len(found), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
 def test_base_phrases_match_a_scan_of_every_word(spark, tmp_path):
@@ -32,7 +34,9 @@ def test_base_phrases_match_a_scan_of_every_word(spark, tmp_path):
 
 
 def test_each_notice_is_recognised_in_full(spark):
-    docs = documents(spark, [(number, f"Preface. {own.notice.title()} End.") for number, own in enumerate(NOTICE_TEMPLATES)])
+    docs = documents(
+        spark, [(number, f"Preface. {own.notice.title()} End.") for number, own in enumerate(NOTICE_TEMPLATES)]
+    )
     found = set(bag(find_licenses(docs).selectExpr("doc_id", "inline(notices)")))
     assert {(number, 1, template.label, 1.0) for number, template in enumerate(NOTICE_TEMPLATES)} <= found
 

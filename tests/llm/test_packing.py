@@ -34,13 +34,20 @@ def filled_sequences(packed, capacity):
 def test_the_sample_is_cut_exactly_and_packed_into_the_fewest_sequences(spark, sample_dir):
     packed = queries.packed_pieces(spark, sample_dir)
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    assert bag(packed.drop("sequence_id", "offset")) == Counter((*head, zlib.crc32(ids)) for *head, ids in expected_pieces(rows, 2048))
+    assert bag(packed.drop("sequence_id", "offset")) == Counter(
+        (*head, zlib.crc32(ids)) for *head, ids in expected_pieces(rows, 2048)
+    )
     filled = filled_sequences(packed, 2048)
     assert len(filled) == -(-sum(filled.values()) // 2048)
 
 
 def test_odd_rows_are_packed_across_shards_and_assembled(spark):
-    rows = [*odd_rows(), (1, "a " * 63), (2, "a " * 64), *((number, prose(number, number % 20)) for number in range(10, 200))]
+    rows = [
+        *odd_rows(),
+        (1, "a " * 63),
+        (2, "a " * 64),
+        *((number, prose(number, number % 20)) for number in range(10, 200)),
+    ]
     pieces = cut_pieces(documents(spark, rows), tokenizer_path(queries.PACKING_TOKENIZER), 0, 64)
     clashing = pieces.selectExpr("*", "'kept' AS slot", "'replaced' AS offset")
     packed = pack_pieces(clashing, 64, Evolution(shard_pieces=500, islands=2, children=3))

@@ -27,13 +27,16 @@ def random_network():
 
 def test_predictions_add_up_to_one_and_depend_on_both_sides():
     network = random_network()
-    plain, other_left, other_right = (network.log_probs(np.array([window] * 9), np.arange(9)) for window in ([1, 2], [3, 2], [1, 3]))
+    plain, other_left, other_right = (
+        network.log_probs(np.array([window] * 9), np.arange(9)) for window in ([1, 2], [3, 2], [1, 3])
+    )
     assert np.exp(plain).sum() == pytest.approx(1)
     assert not np.allclose(plain, other_left) and not np.allclose(plain, other_right)
 
 
 def test_windows_hide_their_centre_and_end_with_their_text():
-    assert SMALL.windows(np.array([1, 2, 3, 4]), np.array([3, 0, 1]), slice(None)).tolist() == [[9, 2], [1, 3], [2, 9], [9, 9]]
+    windows = SMALL.windows(np.array([1, 2, 3, 4]), np.array([3, 0, 1]), slice(None))
+    assert windows.tolist() == [[9, 2], [1, 3], [2, 9], [9, 9]]
 
 
 def test_the_gradient_matches_finite_differences():
@@ -51,7 +54,9 @@ def test_unseen_fluent_text_beats_its_own_words_shuffled(spark):
     model = fit_language_model(corpus.repartition(34), averagings=2, mask_share=1)
     fluent = sentences(-1)
     shuffled = " ".join(random.Random(0).sample(fluent.split(), 90))
-    perplexity = lookup(score_pseudo_likelihood(documents(spark, [(1, fluent), (2, shuffled)]), model), "doc_id", "perplexity")
+    perplexity = lookup(
+        score_pseudo_likelihood(documents(spark, [(1, fluent), (2, shuffled)]), model), "doc_id", "perplexity"
+    )
     # Frequencies alone would give both a perplexity of 36.
     assert perplexity[1] < 6 and perplexity[2] > 36
 
@@ -60,11 +65,15 @@ def test_unseen_fluent_text_beats_its_own_words_shuffled(spark):
 def test_an_untrained_model_gives_exact_word_frequencies_whether_broadcast_or_joined(spark, max_broadcast_words):
     rows = [*odd_rows(), *((number, sentences(number)) for number in range(20))]
     docs, counts = documents(spark, rows), Counter(word for _, text in rows for word in words(text))
-    scored = score_pseudo_likelihood(docs, fit_language_model(docs, SMALL, epochs=0, max_broadcast_words=max_broadcast_words))
+    scored = score_pseudo_likelihood(
+        docs, fit_language_model(docs, SMALL, epochs=0, max_broadcast_words=max_broadcast_words)
+    )
     total = counts.total()
     expected = [sum(math.log(counts[word] / total) for word in words(text)) for _, text in rows]
     assert sorted(row.log_likelihood for row in scored.collect()) == pytest.approx(sorted(expected), rel=1e-4)
-    assert bag(scored, "doc_id", "n_words", "perplexity IS NULL") == Counter((n, len(words(text)), not words(text)) for n, text in rows)
+    assert bag(scored, "doc_id", "n_words", "perplexity IS NULL") == Counter(
+        (n, len(words(text)), not words(text)) for n, text in rows
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

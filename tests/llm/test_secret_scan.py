@@ -67,7 +67,8 @@ def test_no_documents_give_no_rows(spark):
 def test_postings_are_intersected_across_shards(spark):
     query = trigram_query("abcd|xyz")
     docs = documents(spark, [(1, "ABCD"), (2, "abc"), (5000, "bcd abc"), (-7, "é xyz"), (9, "bcd")])
-    assert bag(candidates(build_index(docs, query.trigrams()), {"rule": query}), "doc_id") == Counter([(1,), (5000,), (-7,)])
+    found = bag(candidates(build_index(docs, query.trigrams()), {"rule": query}), "doc_id")
+    assert found == Counter([(1,), (5000,), (-7,)])
 
 
 @pytest.mark.parametrize("pattern", ["[0-9a-f]{24,}", "abc|d", "(abc)*", "ab.cd", r"\p{L}abc", "äöü"])
@@ -79,5 +80,9 @@ def test_patterns_without_mandatory_trigrams_have_no_query(pattern):
 @given(st.data())
 def test_every_match_satisfies_the_query_of_its_pattern(data):
     indexed = [rule.pattern for rule in RULES if rule.kind in ("assign", "access", "private_key")]
-    pattern = data.draw(st.sampled_from([*indexed, "ab(cd|e)?fg+h{2}", "(abc)+x[yz]w", "[ab][cd][ef][gh][ij]k", "(abc.|.def)"]))
-    assert satisfies(trigram_query(pattern), data.draw(st.from_regex(pattern, alphabet=st.characters(codec="ascii"))).lower())
+    pattern = data.draw(
+        st.sampled_from([*indexed, "ab(cd|e)?fg+h{2}", "(abc)+x[yz]w", "[ab][cd][ef][gh][ij]k", "(abc.|.def)"])
+    )
+    assert satisfies(
+        trigram_query(pattern), data.draw(st.from_regex(pattern, alphabet=st.characters(codec="ascii"))).lower()
+    )

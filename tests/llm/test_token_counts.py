@@ -36,14 +36,18 @@ def log_probs():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-4, -1)), st.lists(st.text("abcé", max_size=9)))
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-4, -1)), st.lists(st.text("abcé", max_size=9))
+)
 def test_the_trie_gives_what_segmenting_each_word_alone_would(pieces, pre_tokens):
     counts, costs = Vocabulary(pieces).segment(pa.array(pre_tokens, pa.string()))
     assert list(zip(costs, counts)) == [viterbi(word, piece_costs(pieces)) for word in pre_tokens]
 
 
 def test_documents_match_brute_force(spark, log_probs):
-    rows = [(1, "The quick  brown fox.\n\n  Jumps "), *((number, prose(number, 50)) for number in range(2, 30)), *odd_rows()]
+    rows = [
+        (1, "The quick  brown fox.\n\n  Jumps "), *((number, prose(number, 50)) for number in range(2, 30)), *odd_rows()
+    ]
     costs, expected = piece_costs(log_probs), Counter()
     for doc_id, text in rows:
         best = [viterbi(word, costs) for word in re.findall(r"\n| +[^ \n]*|[^ \n]+", f" {text}" if text else "")]
@@ -60,4 +64,5 @@ def test_merge_ranks_become_a_distribution(log_probs):
 @pytest.mark.parametrize("rows", [[], [(1, "the quick brown dog")]])
 def test_the_query_counts_common_words_as_one_token(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    assert bag(queries.unigram_token_counts(spark, str(tmp_path)), "doc_id", "n_tokens") == Counter([(1, 4)] * len(rows))
+    found = bag(queries.unigram_token_counts(spark, str(tmp_path)), "doc_id", "n_tokens")
+    assert found == Counter([(1, 4)] * len(rows))

@@ -53,7 +53,9 @@ def test_ids_stay_right_when_the_table_is_tiny_and_the_pool_overflows(monkeypatc
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition = json.loads(both_encoders(queries.FILE_TOKENIZER)[1].to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
-    assert_same_ids(Encoder(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition)), ["a.\nb c", "", "a", "a"])
+    assert_same_ids(
+        Encoder(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition)), ["a.\nb c", "", "a", "a"]
+    )
 
 
 @pytest.mark.parametrize("count", [1, 2, 511, 513, 400_000])
@@ -80,7 +82,9 @@ def test_any_damaged_byte_is_noticed():
 def test_files_hold_every_odd_row_without_gaps_in_order_of_ids(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [*odd_rows(), *((number * 7 % 101, prose(number, 40)) for number in range(101))]
-    write_token_files(documents(spark, rows), str(tmp_path / "ids"), tokenizer_path(queries.FILE_TOKENIZER), 0, block_ids=900)
+    write_token_files(
+        documents(spark, rows), str(tmp_path / "ids"), tokenizer_path(queries.FILE_TOKENIZER), 0, block_ids=900
+    )
     stored = sorted(read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda row: row.start)
     _, library = both_encoders(queries.FILE_TOKENIZER)
     expected = Counter((doc_id, *library.encode(text or "").ids, 0) for doc_id, text in rows)
