@@ -84,23 +84,34 @@ def ancestors(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``id`` that undirected edges (``a``, ``b``) link to another with its component's smallest id.
+    """Label each ``id`` that undirected edges (``a``, ``b``) link to another with its component's smallest id."""
+    members = absorbed_nodes(edges)
+    return members.unionByName(members.selectExpr("component AS id", "component").distinct())
+
+
+def absorbed_nodes(edges: DataFrame) -> DataFrame:
+    """As ``connected_components``, without the nodes that are their component's smallest.
 
     In each pass every node joins its smallest neighbour, if that is smaller, and the resulting trees
     shrink to their roots. The nodes that still have edges halve at least every second pass.
     """
-    merges = edges.limit(0).selectExpr("a AS id", "b AS parent_id")
+    passes = []
     while True:
-        ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-        ordered, remaining = measured(ordered, edges="count(*)")
+        ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+        # Repeats do no harm, and pile up only as trees shrink.
+        ordered, remaining = measured(ordered.distinct() if passes else ordered, edges="count(*)")
         edges = materialize(ordered, "edges")
         if not remaining.get["edges"]:
             break
         hooks = edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("parent_id"))
-        roots = climb(materialize(hooks, "hooks"))
-        merges = merges.unionByName(roots.selectExpr("id", "top AS parent_id"))
-        for end in ("a", "b"):
-            relabelled = edges.join(roots.selectExpr(f"id AS {end}", "top"), end, "left")
-            edges = relabelled.withColumn(end, F.coalesce("top", end)).drop("top")
-    members = climb(merges).selectExpr("id", "top AS component")
-    return members.unionByName(members.selectExpr("component AS id", "component").distinct())
+        passes.append(climb(materialize(hooks, "hooks")).selectExpr("id", "top AS component"))
+        edges = _relabelled(_relabelled(edges, "a", passes[-1]), "b", passes[-1])
+    members = passes.pop() if passes else edges.toDF("id", "component")
+    for earlier in reversed(passes):
+        members = materialize(_relabelled(earlier, "component", members).unionByName(members), "members")
+    return members.select("id", "component")
+
+
+def _relabelled(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    matched = rows.join(members.selectExpr(f"id AS {column}", "component AS label"), column, "left")
+    return matched.withColumn(column, F.coalesce("label", column)).drop("label")
