@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import logging
-import os
 import sys
 import threading
 import uuid
@@ -30,8 +29,6 @@ log = logging.getLogger(__name__)
 
 Record = dict[str, Any]
 
-SCRATCH_VARIABLE = "DOCFERRY_SCRATCH_DIR"
-
 _CONCURRENT_ACTIONS = 8
 _RECORDS_PER_BATCH = 512
 _shipped: set[tuple[str, str]] = set()
@@ -66,14 +63,14 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 def _application_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder.
 
-    Only a single-machine session needn't name one. It then uses ``DOCFERRY_SCRATCH_DIR``, or else its warehouse.
+    Only a single-machine session needn't name one. It then uses its warehouse.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = os.environ.get(SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/docferry-{context.applicationId}"
 
 

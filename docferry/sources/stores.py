@@ -95,14 +95,14 @@ class BucketStore:
         return Placement(name, True)
 
     def create_folder(self, key: str) -> Placement:
-        name = self._name(key[:-1])
+        name = self._name(key[:-1], is_folder=True)
         with _passing_faults_as_service_errors():
             self._files.create_dir(f"{self._root}/{name}")
         return Placement(f"{name}/", False)
 
-    def _name(self, key: str) -> str:
+    def _name(self, key: str, is_folder: bool = False) -> str:
         _, _, within_bucket = f"{self._root}/{key}".partition("/")
-        return key if _is_plain(key) and len(within_bucket.encode()) <= _MAX_KEY_BYTES else _displaced(key)
+        return key if _is_plain(key) and len(within_bucket.encode()) <= _MAX_KEY_BYTES else _displaced(key, is_folder)
 
 
 class DiskStore:
@@ -126,14 +126,14 @@ class DiskStore:
             self._files.move(partial, path)
 
         with _passing_faults_as_service_errors():
-            name = self._at_key_or_displaced(key, key, make_room)
+            name = self._at_key_or_displaced(key, make_room)
             partial = posixpath.join(self._root, posixpath.dirname(name), _PARTIAL_PREFIX + uuid.uuid4().hex)
             if len(partial.encode()) > _MAX_PATH_BYTES:
                 partial = f"{self._root}/{posixpath.basename(partial)}"
             try:
                 _write(self._files, partial, chunks, content_type)
                 has_type = self._label(partial, content_type)
-                return Placement(self._at_key_or_displaced(key, key, move_to), has_type)
+                return Placement(self._at_key_or_displaced(key, move_to), has_type)
             except Exception:
                 with suppress(OSError):
                     self._files.delete_file(partial)
@@ -141,9 +141,10 @@ class DiskStore:
 
     def create_folder(self, key: str) -> Placement:
         with _passing_faults_as_service_errors():
-            return Placement(self._at_key_or_displaced(key, key[:-1], self._files.create_dir) + "/", False)
+            name = self._at_key_or_displaced(key[:-1], self._files.create_dir, is_folder=True)
+        return Placement(f"{name}/", False)
 
-    def _at_key_or_displaced(self, key: str, name: str, act: Callable[[str], None]) -> str:
+    def _at_key_or_displaced(self, name: str, act: Callable[[str], None], is_folder: bool = False) -> str:
         """Act on the key's own path if that can be had, else on its displaced one, and return which it was."""
         path, segments = f"{self._root}/{name}", name.split("/")
         longest_name = max(len(segment.encode()) for segment in segments)
@@ -153,11 +154,12 @@ class DiskStore:
                 return name
             except OSError:
                 *above, own = self._files.get_file_info(list(accumulate([self._root, *segments], posixpath.join)))
-                in_the_way = fs.FileType.File if key.endswith("/") else fs.FileType.Directory
+                in_the_way = fs.FileType.File if is_folder else fs.FileType.Directory
                 if own.type != in_the_way and not any(entry.is_file for entry in above):
                     raise
-        act(f"{self._root}/{_displaced(key)}")
-        return _displaced(key)
+        name = _displaced(name, is_folder)
+        act(f"{self._root}/{name}")
+        return name
 
     def _label(self, path: str, content_type: str) -> bool:
         if self._files.type_name == "local":
@@ -173,9 +175,9 @@ def _is_plain(name: str) -> bool:
     return "\0" not in name and segments[0] != DISPLACED_FOLDER and {"", ".", ".."}.isdisjoint(segments)
 
 
-def _displaced(key: str) -> str:
-    digest = hashlib.sha256(key.encode()).hexdigest()
-    return f"{DISPLACED_FOLDER}/{digest[:2]}/{digest}"
+def _displaced(name: str, is_folder: bool) -> str:
+    digest = hashlib.sha256(name.encode()).hexdigest()
+    return f"{DISPLACED_FOLDER}/{digest[:2]}/{digest}{'.folder' if is_folder else ''}"
 
 
 def _write(files: fs.FileSystem, path: str, chunks: Iterable[bytes], content_type: str) -> None:

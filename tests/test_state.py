@@ -6,7 +6,7 @@ import pytest
 
 from docferry.queries.discovery import stage_files, stage_folders
 from docferry.queries.operations import record_checkpoint
-from docferry.runtime import SCRATCH_VARIABLE, scratch_path
+from docferry.runtime import scratch_path
 from docferry.schemas import ACCOUNTS, FILE_MANIFEST, SOURCE_ITEMS, STATE_TABLES, SYNC_STATE
 from docferry.sources.state import InvalidState, StateStore, latest_snapshot, save_snapshot, validate
 from docferry.sources.tables import DataFolder, VersionedTable
@@ -133,12 +133,9 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
 
 
-def test_a_single_machine_falls_back_on_a_variable_and_then_on_its_warehouse(monkeypatch):
+def test_a_single_machine_falls_back_on_its_warehouse():
     context = SimpleNamespace(master="local[2]", applicationId="app-1", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/warehouse"}, sparkContext=context)
-    monkeypatch.setenv(SCRATCH_VARIABLE, "/scratch")
-    assert scratch_path(session, "x").startswith("/scratch/docferry-app-1/")
-    monkeypatch.delenv(SCRATCH_VARIABLE)
     assert scratch_path(session, "x").startswith("file:/warehouse/docferry-app-1/")
 
 

@@ -57,6 +57,12 @@ def test_only_the_later_of_a_clashing_file_and_folder_is_displaced(tmp_path):
     assert files_below(tmp_path) == {place.stored_path: key.encode() for place, key in zip(placed, keys[:4])}
 
 
+def test_a_file_without_a_name_has_its_folders_key_but_a_place_of_its_own(tmp_path):
+    store = open_store(str(tmp_path))
+    store.create_folder("a/./")
+    assert (tmp_path / store.put("a/./", [PDF], "application/pdf").stored_path).read_bytes() == PDF
+
+
 @settings(deadline=None, max_examples=50)
 @given(st.lists(KEYS, min_size=2, max_size=20, unique=True))
 def test_any_keys_keep_their_own_bytes_below_the_root(tmp_path_factory, keys):
