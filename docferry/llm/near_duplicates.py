@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from docferry.llm.arrays import list_array, map_groups, map_texts, offsets_of
 from docferry.llm.bag_minhash import Bags, band_keys
 from docferry.llm.columns import texts, unwrapped, wrapped
-from docferry.operators.chains import connected_components
+from docferry.operators.chains import absorbed_nodes
+from docferry.operators.rows import lookup_table
 from docferry.runtime import materialize, measured
 
 # With more blocks than this outside its largest class, a group is thinned out before it is tiled.
@@ -45,40 +46,42 @@ class Similarity:
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per distinct ``doc_id``, with ``class_id``, the smallest id that links lead to, and whether it is ``kept``.
+    """One row per distinct ``doc_id``, with ``class_id`` (the smallest id that links lead to) and ``kept``.
 
-    Rows that share an id are one document, which any of its texts can link. Rows without an id link
-    with nothing and are reported as one kept row. Texts without words link only if they are equal, as
-    null and empty ones are.
+    Rows that share an id are one document, which gets the smallest class of any of its texts. Rows
+    without an id link with nothing and are reported as one kept row. Texts without words link only if
+    they are equal, as null and empty ones are.
     """
     rows = texts(docs)
-    named = rows.where("doc_id IS NOT NULL")
     signed = map_texts(
-        named.withColumn("digest", F.unhex(F.sha2("text", 224))),
+        rows.withColumn("digest", F.unhex(F.sha2("text", 224))),
         partial(_sign, similarity=similarity),
         "doc_id long, digest binary, size long, buckets array<long>",
     )
     signed = materialize(signed, "signatures")
-    distinct = signed.groupBy("digest").agg(
+    distinct = signed.where("doc_id IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("buckets").alias("buckets")
     )
     distinct = materialize(distinct, "distinct-texts")
-    copies = signed.selectExpr("digest", "doc_id AS a").join(distinct.selectExpr("digest", "doc_id AS b"), "digest")
 
     entries = distinct.selectExpr("doc_id", "size", "explode(buckets) AS bucket")
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
-    members = materialize(entries.join(shared.where("members > 1").drop("members"), "bucket"), "bucket-members")
-    contents = named.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-    contents = materialize(contents, "candidate-texts")
-
-    stars = members.selectExpr("first AS group", "doc_id", "doc_id AS class_id", "size", "doc_id = first AS probe")
-    links = _verify(stars.distinct(), contents, similarity)
-    merges = [connected_components(copies.select("a", "b").union(links))]
-    disputed, found = measured(_disputed(_classified(members, merges)), total="count(*)")
-    disputed = materialize(disputed, "disputed")
-    if found.get["total"]:
-        merges.append(connected_components(_verify(_contenders(disputed, contents, similarity), contents, similarity)))
-    return _classified(rows.select("doc_id").distinct(), merges).selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")
+    blocks = f"sum(size) DIV {similarity.block_shingles} + 1"
+    shared = lookup_table(entries, ["bucket"], first="min(doc_id)", last="max(doc_id)", blocks=blocks)
+    members = materialize(entries.join(shared.where("first != last").drop("last"), "bucket"), "bucket-members")
+    stars = lookup_table(members, ["doc_id"], stars="collect_set(struct(first, blocks))")
+    contents = materialize(rows.join(stars, "doc_id").distinct(), "candidate-texts")
+
+    merges = [absorbed_nodes(_verify_against_firsts(contents, similarity))]
+    contenders = _contenders(_classified(members, merges), contents.drop("stars"), similarity)
+    if contenders is not None:
+        merges.append(absorbed_nodes(_verify_in_tiles(contenders, contents.drop("stars"), similarity)))
+    classes = _classified(distinct.select("digest", "doc_id"), merges).drop("doc_id")
+    return (
+        signed.join(classes, "digest", "left")
+        .groupBy("doc_id")
+        .agg(F.expr("if(doc_id IS NULL, NULL, min(class_id)) AS class_id"))
+        .selectExpr("*", "doc_id <=> class_id AS kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -105,60 +108,77 @@ def _classified(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
     return rows
 
 
-def _disputed(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes. Buckets with the same first class, mostly repeats, form one group."""
-    buckets = members.groupBy("bucket").agg(F.min("class_id").alias("group"), F.max("class_id").alias("last"))
-    return members.join(buckets.where("group != last"), "bucket").select("group", "doc_id", "class_id", "size").distinct()
+def _verify_against_firsts(contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (``a``, ``b``) from members to their buckets' firsts. A member is in one block, and the first in all."""
+    widest = "filter(stars, own -> NOT exists(stars, other -> other.first = own.first AND other.blocks > own.blocks))"
+    blocks = "if(doc_id = first, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
+    tiled = contents.selectExpr("doc_id", "text", f"inline({widest})").selectExpr(
+        "first", f"explode({blocks}) AS block", "doc_id AS class_id", "doc_id = first AS probe", "text"
+    )
+    return map_groups(tiled, ["first", "block"], partial(_link_tile, similarity=similarity), "a long, b long")
 
 
-def _contenders(disputed: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Mark those outside their group's largest class as probes, and thin out the crowded groups.
+def _contenders(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame | None:
+    """The members of buckets with several classes, if any. Buckets with the same first class form one ``group``.
 
-    Boilerplate can crowd a bucket with unrelated texts. A text that shares less than the threshold
-    with all other classes together can't be similar to any one of them, which takes linear work to see.
+    Those outside a group's largest class are its probes.
     """
+    buckets = lookup_table(members, ["bucket"], group="min(class_id)", last="max(class_id)")
+    mixed = members.join(buckets.where("group != last"), "bucket")
+    disputed = mixed.select("group", "doc_id", "class_id", "size").distinct()
     classes = disputed.groupBy("group", "class_id").agg(F.sum("size").alias("size"))
-    groups = classes.groupBy("group").agg(
-        F.expr("max(struct(size, class_id)).class_id AS largest"),
-        F.expr(f"sum(size) - max(size) > {_CROWDED_BLOCKS * similarity.block_shingles} AS crowded"),
-    )
-    marked, found = measured(disputed.join(groups, "group").selectExpr("*", "class_id != largest AS probe"), crowded="count_if(crowded)")
+    crowded = f"sum(size) - max(size) > {_CROWDED_BLOCKS * similarity.block_shingles}"
+    groups = lookup_table(classes, ["group"], largest="max(struct(size, class_id)).class_id", crowded=crowded)
+    marked = disputed.join(groups, "group").selectExpr("*", "class_id != largest AS probe")
+    marked, found = measured(marked, total="count(*)", crowded="count_if(crowded)")
     marked = materialize(marked, "contenders")
-    if not found.get["crowded"]:
-        return marked
+    if not found.get["total"]:
+        return None
+    return _thinned(marked, contents, similarity) if found.get["crowded"] else marked
+
+
+def _thinned(contenders: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop from the crowded groups the texts that can have no link.
+
+    Boilerplate can crowd a bucket with unrelated texts. A text that shares less than the threshold
+    with all other classes together can't be similar to any one of them, which takes linear work to see.
+    """
 
     def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         bags = Bags.of(batch["text"], similarity.shingle_words)
         owners = {name: batch[name].take(bags.owners) for name in ("doc_id", "class_id")}
         return pa.record_batch(owners | {"shingle": bags.shingles.view(np.int64), "weight": bags.weights})
 
-    crowd = marked.where("crowded").select("doc_id", "class_id").distinct().join(contents, "doc_id")
+    crowd = contenders.where("crowded").select("doc_id", "class_id").distinct().join(contents, "doc_id")
     shingles = map_texts(crowd, list_shingles, "doc_id long, class_id long, shingle long, weight long")
-    common = shingles.groupBy("shingle").agg(F.expr("min(class_id) != max(class_id) AS common")).where("common")
+    common = lookup_table(shingles, ["shingle"], common="min(class_id) != max(class_id)").where("common")
     shares = shingles.join(common, "shingle").groupBy("doc_id").agg(F.sum("weight").alias("shared"))
-    return marked.join(shares, "doc_id", "left").where(f"NOT crowded OR shared / size >= {similarity.threshold}D")
+    hopeful = f"NOT crowded OR shared / size >= {similarity.threshold}D"
+    return materialize(contenders.join(shares, "doc_id", "left").where(hopeful), "thinned")
 
 
-def _verify(groups: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify_in_tiles(groups: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (``a``, ``b``) between classes, enough to join each probe with all of its group that are similar to it.
 
     A group is dealt into blocks, those of the probes first. A tile is a block of probes with any block.
     """
     block = similarity.block_shingles
-    layout = groups.groupBy("group").agg(
-        F.expr(f"sum(if(probe, size, 0)) DIV {block} + 1 AS probe_blocks"),
-        F.expr(f"sum(if(probe, 0, size)) DIV {block} AS other_blocks"),
+    layout = lookup_table(
+        groups,
+        ["group"],
+        probe_blocks=f"sum(if(probe, size, 0)) DIV {block} + 1",
+        other_blocks=f"sum(if(probe, 0, size)) DIV {block}",
     )
+    own_block = """if(probe OR other_blocks = 0,
+                      pmod(xxhash64(doc_id), probe_blocks),
+                      pmod(xxhash64(doc_id), other_blocks) + probe_blocks)"""
+    partners = "sequence(0, probe_blocks + if(block < probe_blocks, other_blocks, 0) - 1)"
+    tile = ("group", "least(block, partner) AS low", "greatest(block, partner) AS high")
     tiled = (
         groups.join(layout, "group")
-        .selectExpr(
-            "*",
-            """if(probe OR other_blocks = 0,
-                  pmod(xxhash64(doc_id), probe_blocks),
-                  pmod(xxhash64(doc_id), other_blocks) + probe_blocks) AS block""",
-        )
-        .selectExpr("*", "explode(sequence(0, probe_blocks + if(block < probe_blocks, other_blocks, 0) - 1)) AS partner")
-        .selectExpr("group", "least(block, partner) AS low", "greatest(block, partner) AS high", "doc_id", "class_id", "probe")
+        .selectExpr("*", f"{own_block} AS block")
+        .selectExpr("*", f"explode({partners}) AS partner")
+        .selectExpr(*tile, "doc_id", "class_id", "probe")
     )
     link = partial(_link_tile, similarity=similarity)
     return map_groups(tiled.join(contents, "doc_id"), ["group", "low", "high"], link, "a long, b long")
