@@ -145,7 +145,7 @@ def _without_repeats(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 
 def _reversed(graph: np.ndarray) -> np.ndarray:
-    """The edges turned round. A node with too many keeps those whose sources rank it highest."""
+    """The reversed edges. A node with too many keeps those whose sources rank it highest."""
     ranks, sources = np.nonzero((graph != np.arange(len(graph))[:, None]).T)
     order = np.argsort(graph[sources, ranks], kind="stable")
     return from_edges(len(graph), graph[sources, ranks][order], sources[order], graph.shape[1])
