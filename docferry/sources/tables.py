@@ -100,9 +100,11 @@ class VersionedTable:
 
     def append_each(self, parts: Iterable[DataFrame]) -> DataFrame:
         """Add one part after another, and return them all as one scan."""
-        files = [path for part in parts for path in self.append(part).inputFiles()]
-        folders = {f"{self.location}/{path.rsplit('/', 2)[1]}" for path in files}
-        return self.spark.read.schema(self.table.ddl).parquet(*folders) if folders else self.table.empty(self.spark)
+        paths = []
+        for part in parts:
+            self.append(part)
+            paths.append(self.version())
+        return self.spark.read.schema(self.table.ddl).parquet(*paths) if paths else self.table.empty(self.spark)
 
     def replace_unfinished(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Put ``rows`` in the place of all unfinished rows, without writing the finished ones again."""
