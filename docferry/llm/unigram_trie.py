@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ _WORD_MARK = "▁"
 _FALLBACK_PENALTY = 10.0
 _NO_PIECE = -1
 _UNREACHED = np.iinfo(np.int64).max
+# With no more branches than this on a level, array operations cost more than they save.
+_FEW_BRANCHES = 4
 
 
 class Vocabulary:
@@ -55,7 +58,7 @@ class Vocabulary:
         nodes, depth = np.zeros(len(words), np.int64), 0
         # A piece being read has a node, a state in the vocabulary, and the count and cost of the prefix before it.
         reading = np.zeros((4, 1), np.int64)
-        while len(words):
+        while len(words) > _FEW_BRANCHES:
             next_bytes = data[offsets[words] + depth]
             branches = is_first(nodes, next_bytes)
             best, reading = self._descend(reading, nodes[branches], next_bytes[branches])
@@ -63,8 +66,29 @@ class Vocabulary:
             ended = offsets[words] + depth == offsets[words + 1]
             terminal[:, order[words[ended]]] = best[:, nodes[ended]]
             words, nodes = words[~ended], nodes[~ended]
+        for word, node in zip(words, nodes):
+            rest = data[offsets[word] + depth : offsets[word + 1]].tobytes()
+            terminal[:, order[word]] = self._follow_branch(reading[1:, reading[0] == node].T.tolist(), rest)
         return terminal[0], terminal[1]
 
+    @cached_property
+    def _steps(self) -> dict[int, tuple[int, int]]:
+        """Each edge's target, and the cost of the piece that ends there."""
+        return dict(zip(self._edges.tolist(), zip(self._targets.tolist(), self._costs[self._targets].tolist())))
+
+    def _follow_branch(self, reading: list, rest: bytes) -> tuple[int, int]:
+        """Carry a node's pieces down a single branch, however long, and return the count and cost at its end."""
+        for byte in rest:
+            going_on, ending = [], []
+            for state, count, cost in reading:
+                if step := self._steps.get(state << 8 | byte):
+                    going_on.append((step[0], count, cost))
+                    if step[1] != _NO_PIECE:
+                        ending.append((cost + step[1], count + 1))
+            best_cost, best_count = min(ending)
+            reading = [*going_on, (0, best_count, best_cost)]
+        return best_count, best_cost
+
     def _descend(self, reading: np.ndarray, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each new node's best count and cost, and the pieces being read at the new nodes."""
         n_children = np.bincount(parents, minlength=reading[0].max() + 1)

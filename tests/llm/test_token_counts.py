@@ -56,6 +56,11 @@ def test_documents_match_brute_force(spark, log_probs):
     assert bag(counted, "doc_id", "n_pre_tokens", "n_tokens", f"bigint(-log_prob * {COST_UNITS})") == expected
 
 
+def test_a_huge_text_without_spaces_is_one_pre_token_counted_whole():
+    counts, _ = Vocabulary({"a": -2, "aaa": -3}).segment(pa.array(["a" * 600_001, *("a" * n for n in range(1, 7))]))
+    assert counts.tolist() == [200_001, 1, 2, 1, 2, 3, 2]
+
+
 def test_merge_ranks_become_a_distribution(log_probs):
     assert sum(map(math.exp, log_probs.values())) == pytest.approx(1)
     assert log_probs[" the"] > log_probs[" quick"] and "<s>" not in log_probs
