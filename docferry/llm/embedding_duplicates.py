@@ -89,7 +89,9 @@ def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearc
     Raises:
         RuntimeError: If the audited recall stays below ``min_recall`` in all attempts.
     """
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    # Single precision travels as it is, at half the bytes; tasks widen it.
+    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS {kind}) AS vector")
     rows = rows.groupBy("vec_id").agg(F.expr(f"max(if(vec_id IS NOT NULL AND {_USABLE}, vector, NULL)) AS vector"))
     # An unusable vector gets a digest of its own, so that they don't all meet in one task.
     digest = "struct(xxhash64(vector), if(vector IS NULL, vec_id, xxhash64(1, vector))) AS digest"
@@ -140,21 +142,25 @@ def _find_links(nodes: DataFrame, count: int, sample: pa.Table, search: GraphSea
                 nearest = np.vstack([_nearest_clusters(some, levels, search.overlap) for some in chunks(points)])
                 yield batch.take(rows).append_column("clusters", row_lists(nearest))
 
-    assigned = map_batches(nodes, assign, "node long, copies long, vector array<double>, clusters array<long>")
-    members = materialize(assigned, "clustered").selectExpr("*", "explode(clusters) AS cluster")
-    sizes = lookup_table(members, ["cluster"], blocks=f"count(*) DIV {_CLUSTERS_PER_BLOCK * search.cluster_size} + 1")
-    members = members.join(sizes, "cluster").selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+    clustered = materialize(map_batches(nodes, assign, f"{nodes.schema.toDDL()}, clusters array<long>"), "clustered")
+    blocks = f"count(*) DIV {_CLUSTERS_PER_BLOCK * search.cluster_size} + 1"
+    sizes = lookup_table(clustered.selectExpr("explode(clusters) AS cluster"), ["cluster"], blocks=blocks)
+    sizes = materialize(sizes, "cluster-sizes")
+
+    def members(rows: DataFrame) -> DataFrame:
+        sized = rows.selectExpr("*", "explode(clusters) AS cluster").join(sizes, "cluster")
+        return sized.selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
 
     def per_group(rows: DataFrame, keys: list[str], work, schema: str) -> DataFrame:
         # Graphs are small but slow, so the number of tasks mustn't follow their bytes.
         dealt = rows.repartition(n_clusters // _CLUSTERS_PER_TASK + 2, *keys)
         return map_groups(dealt, keys, partial(work, search=search), schema)
 
-    lists = per_group(members, ["cluster", "block"], _adjacency_lists, "node long, neighbours array<long>")
+    lists = per_group(members(clustered), ["cluster", "block"], _adjacency_lists, "node long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     graph = lists.groupBy("node").agg(united.alias("neighbours"))
     tiles = (
-        members.join(graph, "node")
+        members(clustered.join(graph, "node"))
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
@@ -166,7 +172,7 @@ def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lengths = vectors.value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        points = vectors.take(rows).flatten().to_numpy().reshape(len(rows), length)
+        points = vectors.take(rows).flatten().to_numpy().reshape(len(rows), length).astype(np.float64)
         points = points / np.abs(points).max(axis=1, keepdims=True)
         yield rows, points / np.linalg.norm(points, axis=1, keepdims=True)
 
