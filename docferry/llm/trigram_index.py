@@ -21,6 +21,9 @@ from docferry.llm.columns import computed_once, texts
 _SHARD_BITS = 10
 # A part of a pattern with more spellings than this is treated as matching anything.
 _MAX_SPELLINGS = 16
+# What Python accepts but reads otherwise than Java: nested or intersected classes, some escapes, and flags u and x.
+_MISREAD_SYNTAX = re.compile(r"\[\^?\]?[^\]]*(\[|&&)|\\(v|b\{|0|\d\d)|\(\?[a-z]*[ux]")
+_ESCAPED_PUNCTUATION = re.compile(r"\\\W")
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,10 @@ class Query:
 def trigram_query(pattern: str) -> Query | None:
     """A query that every text with a match satisfies, or None if no trigram is mandatory.
 
-    A pattern with syntax that Java has and Python lacks gets no query either.
+    Patterns are Java's. One with syntax that Python lacks or reads differently gets no query either.
     """
+    if _MISREAD_SYNTAX.search(_ESCAPED_PUNCTUATION.sub("_", pattern)):
+        return None
     try:
         return _as_query(*_sequence(syntax.parse(pattern)))
     except re.error:

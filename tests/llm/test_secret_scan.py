@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docferry.llm import queries
-from docferry.llm.secret_scan import BASE_RULES, RULES, find_secrets, redact_secrets
+from docferry.llm.secret_scan import BASE_RULES, RULES, Rule, find_secrets, redact_secrets
 from docferry.llm.trigram_index import build_index, candidates, trigram_query
 from tests.llm.support import assert_native, documents, odd_rows
 from tests.support.tables import bag
@@ -76,6 +76,18 @@ def test_patterns_without_mandatory_trigrams_have_no_query(pattern):
     assert trigram_query(pattern) is None
 
 
+def test_rules_in_syntax_that_only_java_reads_this_way_miss_nothing(spark):
+    matches = {"[a[b]]cde": "bcde", "[f-h&&[^g]]ijk": "hijk", r"lm\vno": "lm\nno", r"\0120qr": "Pqr", "(?iu)sun": "ſun"}
+    rules = [Rule(str(number), pattern) for number, pattern in enumerate(matches)]
+    found = find_secrets(documents(spark, enumerate(matches.values())), rules).select("doc_id", "spans.kind")
+    assert bag(found) == Counter((number, (str(number),)) for number in range(len(rules)))
+
+
+def test_only_the_hex_rule_scans_every_text():
+    assert [rule.kind for rule in RULES if trigram_query(rule.pattern) is None] == ["hex"]
+    assert trigram_query(r"\[a\[").trigrams() == {"[a["}
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.data())
 def test_every_match_satisfies_the_query_of_its_pattern(data):
