@@ -47,16 +47,16 @@ def find_contamination(
     """
     windows, size = measured(
         _windows(benchmark, window_words),
-        shortest=f"coalesce(min(size(phrase)), {window_words})",
+        opening_sizes=f"sort_array(collect_set(least(size(phrase), {_OPENING_WORDS})))",
         bytes=f"coalesce(sum(octet_length(concat_ws(' ', item_id, phrase)) + {_BYTES_PER_ENTRY}), 0)",
     )
     windows = materialize(windows, "benchmark-windows")
-    opening_words = min(size.get["shortest"], _OPENING_WORDS)
+    opening_sizes = size.get["opening_sizes"] or [_OPENING_WORDS]
     n_slices = size.get["bytes"] // max_broadcast_bytes + 1
     slices = (windows.where(F.pmod(F.xxhash64("item_id", "phrase"), n_slices) == n) for n in range(n_slices))
 
     tokenized = with_words(texts(docs).select(document_key().alias("key"), "text"))
-    hits = reduce(DataFrame.union, (_probe(tokenized, part, opening_words) for part in slices))
+    hits = reduce(DataFrame.union, (_probe(tokenized, part, opening_sizes) for part in slices))
     found = hits.groupBy("key", "n_words").agg(
         F.collect_set("span").alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
@@ -101,21 +101,28 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _opening(words: str, start: Column, count: int) -> Column:
+    """The hash of ``count`` words from ``start`` on, or of as many as there are."""
     return F.xxhash64(*(F.get(words, start + step) for step in range(count))).alias("opening")
 
 
-def _probe(tokenized: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
-    """One row per verified occurrence and item, and one for each document's start so that none goes missing."""
-    openings = windows.groupBy(_opening("phrase", F.lit(0), opening_words)).agg(
+def _probe(tokenized: DataFrame, windows: DataFrame, opening_sizes: list[int]) -> DataFrame:
+    """One row per verified occurrence and item, and one for each document's start so that none goes missing.
+
+    Openings of each size are looked up on their own, so an item of one word doesn't blunt the filter for the others.
+    """
+    openings = windows.groupBy(_opening("phrase", F.lit(0), _OPENING_WORDS)).agg(
         F.collect_set(F.size("phrase")).alias("widths")
     )
-    known = windows.selectExpr("item_id", "array_join(phrase, ' ') AS known")
+    known = windows.selectExpr("item_id", "array_join(phrase, ' ') AS known", "size(phrase) AS known_width")
     places = tokenized.selectExpr("*", "posexplode_outer(words) AS (start, word)")
+    widths = [f"widths_{count}" for count in opening_sizes]
+    for count, name in zip(opening_sizes, widths):
+        hashed = places.select("*", _opening("words", F.col("start"), count))
+        places = hashed.join(F.broadcast(openings), "opening", "left").withColumnRenamed("widths", name).drop("opening")
+    all_widths = F.concat(*(F.coalesce(name, F.array()) for name in widths))
     promising = (
-        places.select("*", _opening("words", F.col("start"), opening_words))
-        .join(F.broadcast(openings), "opening", "left")
-        .where("widths IS NOT NULL OR coalesce(start, 0) = 0")
-        .selectExpr("key", "words", "start", "explode_outer(widths) AS width")
+        places.where(F.coalesce(*widths).isNotNull() | F.expr("coalesce(start, 0) = 0"))
+        .select("key", "words", "start", F.explode_outer(all_widths).alias("width"))
         .selectExpr(
             "key",
             "bigint(size(words)) AS n_words",
@@ -124,5 +131,6 @@ def _probe(tokenized: DataFrame, windows: DataFrame, opening_words: int) -> Data
             "array_join(slice(words, start + 1, width), ' ') AS seen",
         )
     )
-    verified = promising.join(F.broadcast(known), F.expr("seen = known"), "left")
+    # Cut short by the end of the text, a wide window can read just like a short item.
+    verified = promising.join(F.broadcast(known), F.expr("seen = known AND width = known_width"), "left")
     return verified.selectExpr("key", "n_words", "item_id", "if(known IS NULL, NULL, struct(start, width)) AS span")

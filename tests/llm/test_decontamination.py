@@ -53,6 +53,13 @@ def test_findings_match_brute_force_however_the_windows_are_sliced(spark, items,
     assert bag(findings.drop("key")) == Counter((doc_id, *brute_force(text, items)) for doc_id, text in set(ROWS))
 
 
+def test_short_items_that_open_longer_ones_are_all_found(spark):
+    items = [(count, " ".join(PASSAGE.split()[:count])) for count in (1, 2, 3, 4, 5, 14)]
+    rows = [*items, *((-count, f"before {text} after") for count, text in items)]
+    findings = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert bag(findings.drop("key")) == Counter((doc_id, *brute_force(text, items)) for doc_id, text in rows)
+
+
 def test_documents_go_from_exactly_a_twentieth_and_others_stay_untouched(spark):
     docs = documents(spark, ROWS)
     kept = drop_contaminated(docs, find_contamination(docs, benchmark(spark)))
