@@ -77,9 +77,9 @@ def test_patterns_without_mandatory_trigrams_have_no_query(pattern):
 
 
 def test_rules_in_syntax_that_only_java_reads_this_way_miss_nothing(spark):
-    matches = {"[a[b]]cde": "bcde", "[f-h&&[^g]]ijk": "hijk", r"lm\vno": "lm\nno", r"\0120qr": "Pqr", "(?iu)sun": "ſun"}
-    rules = [Rule(str(number), pattern) for number, pattern in enumerate(matches)]
-    found = find_secrets(documents(spark, enumerate(matches.values())), rules).select("doc_id", "spans.kind")
+    cases = {"[a[b]]cde": "bcde", "[f-h&&[^g]]ijk": "hijk", r"lm\vno": "lm\nno", r"\0120qr": "Pqr", "(?iu)sun": "ſun"}
+    rules = [Rule(str(number), pattern) for number, pattern in enumerate(cases)]
+    found = find_secrets(documents(spark, enumerate(cases.values())), rules).select("doc_id", "spans.kind")
     assert bag(found) == Counter((number, (str(number),)) for number in range(len(rules)))
 
 
