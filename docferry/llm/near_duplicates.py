@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docferry.llm.arrays import list_array, map_groups, map_texts, offsets_of
 from docferry.llm.bag_minhash import Bags, band_keys
-from docferry.llm.columns import texts, unwrapped, wrapped
+from docferry.llm.columns import document_key, texts, unwrapped, wrapped
 from docferry.operators.chains import absorbed_nodes
 from docferry.operators.rows import lookup_table
 from docferry.runtime import materialize, measured
@@ -52,6 +52,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     without an id link with nothing and are reported as one kept row. Texts without words link only if
     they are equal, as null and empty ones are.
     """
+    return _classes(docs, similarity).drop("n_rows")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of the document with the smallest id in each class. Of rows with one id and text, one stays.
+
+    Only rows whose id repeats are grouped for that. All others just pass a filter on their ids.
+    """
+    exceptions = _classes(docs, similarity).where("NOT kept OR n_rows > 1").selectExpr("doc_id AS listed_id", "kept")
+    exceptions, found = measured(exceptions, repeated="count_if(kept)")
+    exceptions = materialize(exceptions, "copies")
+    rows, listed = wrapped(docs), F.expr("doc_id <=> listed_id")
+    single = unwrapped(rows.join(exceptions, listed, "left_anti"))
+    if not found.get["repeated"]:
+        return single
+    repeated = rows.join(exceptions.where("kept"), listed, "left_semi").select("row", document_key().alias("key"))
+    return single.union(unwrapped(repeated.dropDuplicates(["key"])))
+
+
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The result of :func:`near_duplicate_classes`, with each id's number of rows as ``n_rows``."""
     rows = texts(docs)
     signed = map_texts(
         rows.withColumn("digest", F.unhex(F.sha2("text", 224))),
@@ -79,18 +100,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     return (
         signed.join(classes, "digest", "left")
         .groupBy("doc_id")
-        .agg(F.expr("if(doc_id IS NULL, NULL, min(class_id)) AS class_id"))
+        .agg(F.expr("if(doc_id IS NULL, NULL, min(class_id)) AS class_id"), F.count("*").alias("n_rows"))
         .selectExpr("*", "doc_id <=> class_id AS kept")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of the document with the smallest id in each class. Of rows with one id and text, one stays."""
-    dropped = near_duplicate_classes(docs, similarity).where("NOT kept").select("doc_id")
-    kept = wrapped(docs).join(materialize(dropped, "near-copies"), "doc_id", "left_anti")
-    return unwrapped(kept.withColumn("text", F.xxhash64("text")).dropDuplicates(["doc_id", "text"]))
-
-
 def _sign(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     bags = Bags.of(batch["text"], similarity.shingle_words)
     sizes = np.bincount(bags.owners, bags.weights, len(batch)).astype(np.int64)

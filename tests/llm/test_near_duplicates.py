@@ -66,6 +66,16 @@ def test_one_document_of_each_class_stays_among_odd_rows(spark):
     assert bag(kept) == bag(documents(spark, {*odd, (8, "?!")} - {odd[1]}))
 
 
+def test_rows_are_grouped_only_if_an_id_repeats(spark):
+    rows = [(1, prose(1, 20)), (2, prose(1, 20)), (3, prose(3, 20))]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert "Aggregate" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert bag(kept) == bag(documents(spark, rows[::2]))
+    nameless = [(None, "one"), (None, "other")]
+    kept = drop_near_duplicates(documents(spark, (rows + nameless) * 2))
+    assert bag(kept) == bag(documents(spark, rows[::2] + nameless))
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
