@@ -6,7 +6,8 @@
    the cluster. The search widens for as long as it meets vectors in range.
 4. Hits are verified in double precision. A pair is settled only in the first cluster that it shares,
    so tasks report counts and spanning links instead of pairs.
-5. Recall is audited against brute force, and the search is repeated more widely if it falls short.
+5. Recall is audited against brute force, on vectors kept out of the clusters' fit, and the search is
+   repeated more widely if it falls short.
 
 A cluster too large for a task is dealt into blocks, and each block searches every other.
 """
@@ -53,9 +54,10 @@ class GraphSearch:
     """How the index is built and searched.
 
     Attributes:
-        overlap: The clusters that each vector joins.
+        overlap: The clusters that each vector joins, for each level of centres that the table needs.
         sample_size: The bound on the vectors, drawn by a hash of their ids, that the clusters are fitted on.
-        audit_size: How many of that sample are compared with all vectors to measure recall.
+        audit_size: How many further vectors are compared with all vectors to measure recall. The two draws
+            share vectors only as far as the table is too small for both.
     """
 
     threshold: float = 0.95
@@ -101,11 +103,14 @@ def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearc
     )
     nodes, size = measured(nodes, total="count(*)")
     nodes = materialize(nodes, "distinct-vectors")
-    sample = nodes.select("node", "vector").orderBy(F.xxhash64("node")).limit(search.sample_size).toArrow()
+    shuffled = nodes.select("node", "vector").orderBy(F.xxhash64("node"))
+    drawn = shuffled.limit(search.audit_size + search.sample_size).toArrow()
+    # Fitted vectors pull their centres towards them, and so keep their partners more often than the others do.
+    audited, sample = drawn[: search.audit_size], drawn[max(len(drawn) - search.sample_size, 0) :]
 
     for _ in range(search.attempts):
         links = materialize(_find_links(nodes.drop("digest"), size.get["total"], sample, search), "vector-links")
-        recall = _audit(nodes, links, sample[: search.audit_size], search.threshold)
+        recall = _audit(nodes, links, audited, search.threshold)
         if recall >= search.min_recall:
             return Duplicates(_summarise(rows, nodes, links), recall)
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
@@ -129,17 +134,17 @@ def _summarise(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
 
 def _find_links(nodes: DataFrame, count: int, sample: pa.Table, search: GraphSearch) -> DataFrame:
     """Per linked node and task: its ``partners`` there, copies included, and the ``root`` of its component there."""
-    n_clusters = count * search.overlap // search.cluster_size + 1
+    n_clusters, overlap = _cluster_layout(count, search)
     codebooks = {}
     for _, points in _unit_vectors(sample["vector"].combine_chunks()):
         share = len(points) / len(sample)
-        codebooks[points.shape[1]] = _fit_codebooks(points.astype(np.float32), n_clusters * share, search.overlap)
+        codebooks[points.shape[1]] = _fit_codebooks(points.astype(np.float32), n_clusters * share, overlap)
 
     def assign(batches: Batches) -> Batches:
         for batch in batches:
             for rows, points in _unit_vectors(batch["vector"]):
                 levels = codebooks.get(points.shape[1], [])
-                nearest = np.vstack([_nearest_clusters(some, levels, search.overlap) for some in chunks(points)])
+                nearest = np.vstack([_nearest_clusters(some, levels, overlap) for some in chunks(points)])
                 yield batch.take(rows).append_column("clusters", row_lists(nearest))
 
     clustered = materialize(map_batches(nodes, assign, f"{nodes.schema.toDDL()}, clusters array<long>"), "clustered")
@@ -167,6 +172,14 @@ def _find_links(nodes: DataFrame, count: int, sample: pa.Table, search: GraphSea
     return per_group(tiles, ["cluster", "low", "high"], _search_tile, "node long, partners long, root long")
 
 
+def _cluster_layout(count: int, search: GraphSearch) -> tuple[int, int]:
+    """The number of clusters, and how many each vector joins. Every level of centres can part a pair anew."""
+    levels = 1
+    while (n_clusters := count * search.overlap * levels // search.cluster_size + 1) > _MAX_CENTRES**levels:
+        levels += 1
+    return n_clusters, search.overlap * levels
+
+
 def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, the rows that have it and their vectors scaled to norm 1."""
     lengths = vectors.value_lengths().to_numpy()

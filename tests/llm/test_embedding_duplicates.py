@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from docferry.llm import embedding_duplicates as linking
 from docferry.llm import queries
 from docferry.llm.embedding_duplicates import GraphSearch, _fit_codebooks, _nearest_clusters, embedding_duplicates
 from docferry.llm.flat_graph import Search, build_graph, medoids, robust_prune
@@ -31,6 +32,13 @@ def planted():
     )
 
 
+def twins(count, cosine):
+    """Random vectors, and for each a partner at just that cosine."""
+    points, aside = (unit(some) for some in np.random.default_rng(0).normal(size=(2, count, 64)))
+    aside = unit(aside - points * (points * aside).sum(axis=1, keepdims=True))
+    return points, cosine * points + (1 - cosine**2) ** 0.5 * aside
+
+
 def test_links_are_true_and_nearly_complete_even_when_a_clump_is_split(spark):
     points = planted()
     close = (unit(points) @ unit(points).T >= 0.95) & ~np.eye(len(points), dtype=bool)
@@ -52,6 +60,23 @@ def test_a_search_that_misses_too_much_is_refused(spark):
         )
 
 
+def test_the_audit_tells_the_recall_of_vectors_that_the_centres_were_not_fitted_on(spark):
+    # With a centre for every sampled vector, these keep their partners while many of the others lose theirs.
+    search = GraphSearch(cluster_size=20, overlap=1, sample_size=100, audit_size=100, min_recall=0)
+    result = embedding_duplicates(embeddings(spark, enumerate(np.vstack(twins(1000, 0.955)))), search)
+    recall = np.mean([row.n_links for row in result.vectors.collect()])
+    assert recall < 0.8 and result.recall == pytest.approx(recall, abs=0.12)
+
+
+@pytest.mark.parametrize("count", [100_000, 2_000_000, 20_000_000])
+def test_pairs_outside_the_sample_share_a_cluster_in_large_tables(count):
+    n_clusters, overlap = linking._cluster_layout(count, GraphSearch())
+    sample = unit(np.random.default_rng(1).normal(size=(GraphSearch.sample_size, 64))).astype(np.float32)
+    codebooks = _fit_codebooks(sample, n_clusters, overlap)
+    own, nearby = (_nearest_clusters(some, codebooks, overlap) for some in twins(1000, 0.97))
+    assert (own[:, :, None] == nearby[:, None, :]).any(axis=(1, 2)).mean() > 0.95
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [
