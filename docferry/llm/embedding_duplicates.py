@@ -4,8 +4,9 @@
 2. A pruned graph is built on each cluster, and a vector's adjacency lists are united into one.
 3. In each cluster, every vector is searched for from the medoids along the united edges that stay in
    the cluster. The search widens for as long as it meets vectors in range.
-4. Hits are verified in double precision. A pair is settled only in the first cluster that it shares,
-   so tasks report counts and spanning links instead of pairs.
+4. Hits are verified in double precision, and those of all clusters make the components. Tasks report
+   spanning links instead of pairs. The links within a component are then counted exactly, each in the
+   first cluster that its ends share, so a pair counts once whichever clusters found it.
 5. Recall is audited against brute force, on vectors kept out of the clusters' fit, and the search is
    repeated more widely if it falls short.
 
@@ -47,6 +48,8 @@ _CLUSTERS_PER_BLOCK = 3
 _CLUSTERS_PER_TASK = 4
 # The range is searched this much beyond the threshold, which also covers the rounding of single precision.
 _RANGE_MARGIN = 0.02
+# More than two orders of summing a cosine can differ by in double precision.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -118,9 +121,8 @@ def embedding_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearc
 
 
 def _summarise(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    counts = links.groupBy("node").agg(F.sum("partners").alias("partners"))
-    components = connected_components(links.selectExpr("node AS a", "root AS b")).withColumnRenamed("id", "node")
-    resolved = nodes.drop("vector").join(counts, "node", "left").join(components, "node", "left")
+    counts = links.groupBy("node").agg(F.sum("partners").alias("partners"), F.min("component").alias("component"))
+    resolved = nodes.drop("vector").join(counts, "node", "left")
     return (
         rows.join(resolved, "digest", "left")
         .selectExpr(
@@ -133,7 +135,7 @@ def _summarise(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
 
 
 def _find_links(nodes: DataFrame, count: int, sample: pa.Table, search: GraphSearch) -> DataFrame:
-    """Per linked node and task: its ``partners`` there, copies included, and the ``root`` of its component there."""
+    """Per linked node and task: its ``partners`` there, copies included, and its ``component``."""
     n_clusters, overlap = _cluster_layout(count, search)
     codebooks = {}
     for _, points in _unit_vectors(sample["vector"].combine_chunks()):
@@ -161,15 +163,20 @@ def _find_links(nodes: DataFrame, count: int, sample: pa.Table, search: GraphSea
         dealt = rows.repartition(n_clusters // _CLUSTERS_PER_TASK + 2, *keys)
         return map_groups(dealt, keys, partial(work, search=search), schema)
 
+    def per_tile(rows: DataFrame, work, schema: str) -> DataFrame:
+        tiles = (
+            members(rows)
+            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
+            .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        )
+        return per_group(tiles, ["cluster", "low", "high"], work, schema)
+
     lists = per_group(members(clustered), ["cluster", "block"], _adjacency_lists, "node long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     graph = lists.groupBy("node").agg(united.alias("neighbours"))
-    tiles = (
-        members(clustered.join(graph, "node"))
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    )
-    return per_group(tiles, ["cluster", "low", "high"], _search_tile, "node long, partners long, root long")
+    spanning = per_tile(clustered.join(graph, "node"), _search_tile, "a long, b long")
+    components = connected_components(spanning).withColumnRenamed("id", "node")
+    return per_tile(clustered.join(components, "node"), _count_links, "node long, partners long, component long")
 
 
 def _cluster_layout(count: int, search: GraphSearch) -> tuple[int, int]:
@@ -231,28 +238,40 @@ def _adjacency_lists(block: pa.Table, search: GraphSearch) -> dict:
 
 
 def _search_tile(tile: pa.Table, search: GraphSearch) -> dict:
+    """Edges that connect whatever the tile's verified hits connect."""
     tile, nodes, points = _ordered(tile)
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    clusters = tile["clusters"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    # Only the clusters before this one are kept; the others become a negative number that no two nodes share.
-    earlier = np.where(clusters < tile["cluster"][0].as_py(), clusters, -1 - np.arange(len(nodes))[:, None])
-
-    linked = np.zeros((len(nodes), len(nodes)), bool)
+    roots = np.arange(len(nodes))
     for asking, answering in {(low, high), (high, low)}:
         indexed, askers = np.flatnonzero(blocks == answering), np.flatnonzero(blocks == asking)
         for queries, hits in _range_search(tile.take(indexed), points[indexed], points, askers, search):
-            hits = indexed[hits]
-            ours = ~(earlier[queries][:, :, None] == earlier[hits][:, None, :]).any(axis=(1, 2))
-            queries, hits = queries[ours], hits[ours]
+            apart = roots[queries] != roots[indexed[hits]]
+            queries, hits = queries[apart], indexed[hits[apart]]
             verified = dot_products(points, queries, points, hits) >= search.threshold
-            linked[queries[verified], hits[verified]] = linked[hits[verified], queries[verified]] = True
+            roots = smallest_connected(len(nodes), roots[queries[verified]], roots[hits[verified]])[roots]
+    absorbed = roots != np.arange(len(nodes))
+    return {"a": nodes[absorbed], "b": nodes[roots[absorbed]]}
+
+
+def _count_links(tile: pa.Table, search: GraphSearch) -> dict:
+    """Each node's links within its component, of those whose ends share this cluster and none before it."""
+    tile, nodes, points = _ordered(tile)
+    blocks, components, copies = (tile[name].to_numpy() for name in ("block", "component", "copies"))
+    opposite = tile["low"][0].as_py() + tile["high"][0].as_py() - blocks
+    clusters = tile["clusters"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    # Only the clusters before this one are kept; the others become a negative number that no two nodes share.
+    earlier = np.where(clusters < tile["cluster"][0].as_py(), clusters, -1 - np.arange(len(nodes))[:, None])
 
-    copies, partners, roots = tile["copies"].to_numpy(), np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for rows in chunks(np.flatnonzero(linked.any(axis=1))):
-        partners[rows] = linked[rows] @ copies
-        left, right = np.nonzero(linked[rows])
-        roots = smallest_connected(len(nodes), roots[rows[left]], roots[right])[roots]
-    return {"node": nodes[partners > 0], "partners": partners[partners > 0], "root": nodes[roots[partners > 0]]}
+    partners = np.zeros(len(nodes), np.int64)
+    for rows in chunks(np.arange(len(nodes))):
+        paired = (nodes[rows, None] < nodes) & (opposite[rows, None] == blocks) & (components[rows, None] == components)
+        left, right = np.nonzero(paired & (points[rows] @ points.T >= search.threshold - _ROUNDING))
+        ours = ~(earlier[rows[left]][:, :, None] == earlier[right][:, None, :]).any(axis=(1, 2))
+        left, right = rows[left[ours]], right[ours]
+        verified = dot_products(points, left, points, right) >= search.threshold
+        np.add.at(partners, left[verified], copies[right[verified]])
+        np.add.at(partners, right[verified], copies[left[verified]])
+    return {"node": nodes, "partners": partners, "component": components}
 
 
 def _range_search(
@@ -289,6 +308,6 @@ def _audit(nodes: DataFrame, links: DataFrame, audited: pa.Table, threshold: flo
         yield pa.record_batch({"node": ids[expected > 0], "expected": expected[expected > 0]})
 
     truth = map_batches(nodes.select("node", "copies", "vector"), count_partners, "node long, expected long")
-    both = truth.unionByName(links.drop("root"), allowMissingColumns=True).groupBy("node")
+    both = truth.unionByName(links.drop("component"), allowMissingColumns=True).groupBy("node")
     shares = both.agg(F.expr("coalesce(sum(partners), 0) / sum(expected) AS share"))
     return shares.selectExpr("coalesce(avg(share), 1D)").first()[0]

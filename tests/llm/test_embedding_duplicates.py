@@ -77,6 +77,18 @@ def test_pairs_outside_the_sample_share_a_cluster_in_large_tables(count):
     assert (own[:, :, None] == nearby[:, None, :]).any(axis=(1, 2)).mean() > 0.95
 
 
+def blind_in_first_clusters(tile, search):
+    later = tile.filter(np.min(tile["clusters"].to_pylist(), axis=1) != tile["cluster"].to_numpy())
+    return linking._search_tile(later, search) if len(later) else []
+
+
+def test_a_pair_that_only_later_clusters_find_is_linked_once(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_search_tile", blind_in_first_clusters)
+    table = embeddings(spark, enumerate(np.vstack(twins(150, 0.999999))))
+    result = embedding_duplicates(table, GraphSearch(cluster_size=100, attempts=1)).vectors
+    assert lookup(result, "vec_id", "n_links", "component_id") == {n: (1, n % 150) for n in range(300)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [
