@@ -87,8 +87,7 @@ class RemoteSource(Source):
         waiting = 1
         while waiting:
             busy = replace(self._connection, tasks=min(waiting, self._connection.tasks))
-            spread = visits.repartition(busy.tasks, "folder_id", "page_offset")
-            requests = map_records(spread, partial(_visit_folders, busy), _REQUESTS.ddl)
+            requests = self._make_visits(visits, busy, _visit_folders)
             made = log.append(requests.withColumn("request_id", F.xxhash64("folder_id", "page_offset", "attempt")))
             found = made.select(F.explode("subfolders").alias("folder_id")).distinct()
             unlisted = found.join(log.read().where("page_offset = 0"), "folder_id", "left_anti")
@@ -97,6 +96,11 @@ class RemoteSource(Source):
             waiting = progress.get["visits"]
         return LISTING_PAGES.conform(log.read())
 
+    def _make_visits(self, visits: DataFrame, connection: Connection, visit: Callable) -> DataFrame:
+        """Deal the visits out to the connection's tasks, and return the requests that ``visit`` makes there."""
+        dealt = visits.repartition(connection.tasks, "folder_id", "page_offset")
+        return map_records(dealt, partial(visit, connection), _REQUESTS.ddl)
+
     def _first_visits(self, folders: DataFrame) -> DataFrame:
         return folders.selectExpr("folder_id", "0L AS page_offset", f"{self._connection.page_size} AS page_size")
 
