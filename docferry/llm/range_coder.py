@@ -19,7 +19,7 @@ from docferry.llm.arrays import offsets_of, ranges
 
 # Magic with version, number of ids, CRC-32 of the ids, bytes of the alphabet.
 _HEADER = struct.Struct("<4sQII")
-_MAGIC = b"DFT1"
+_MAGIC = b"DFT2"
 _LANE_IDS = 512
 _WORD_BITS = np.uint64(32)
 _MIN_RANGE = np.uint64(1 << 32)
@@ -31,9 +31,10 @@ _MAX_TRUST = (1 << _TRUST_BITS) - 1
 _TRUST_PER_HIT = 5
 _WEIGHT_BITS = 8
 _STEPS_PER_REFRESH = 64
-# After this many ids the model has mostly settled, and learns from only some of the steps.
+# The model learns from every step. Stored blocks of version 1 stay readable: after their first ids, theirs
+# learnt from every fourth.
+_STEPS_PER_LESSON = {b"DFT1": 4, _MAGIC: 1}
 _SETTLING_IDS = 1 << 18
-_STEPS_PER_LESSON = 4
 
 
 class CorruptBlockError(ValueError):
@@ -50,7 +51,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     symbols = np.zeros(n_lanes * n_steps, np.int32)
     symbols[: len(ids)] = (np.cumsum(present, dtype=np.int32) - 1)[ids]
 
-    model = _MixingModel(len(alphabet), n_lanes)
+    model = _MixingModel(len(alphabet), n_lanes, _STEPS_PER_LESSON[_MAGIC])
     low, width = np.zeros(n_lanes, np.uint64), ~np.zeros(n_lanes, np.uint64)
     lane_starts = np.arange(n_lanes) * (n_steps + 2)
     shifted_out, cursors = np.empty(n_lanes * (n_steps + 2), np.uint64), lane_starts.copy()
@@ -79,16 +80,16 @@ def encode_block(ids: np.ndarray) -> bytes:
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block, as little-endian unsigned 32-bit integers. Both of its checksums are verified."""
     body = block[:-4]
-    if not body.startswith(_MAGIC) or zlib.crc32(body) != int.from_bytes(block[-4:], "little"):
+    if not body.startswith(tuple(_STEPS_PER_LESSON)) or zlib.crc32(body) != int.from_bytes(block[-4:], "little"):
         raise CorruptBlockError("the block's bytes don't match their checksum")
-    _, n_ids, ids_crc, listed = _HEADER.unpack_from(body)
+    magic, n_ids, ids_crc, listed = _HEADER.unpack_from(body)
     n_lanes, n_steps = _shape(n_ids)
     counts_at = _HEADER.size + listed
     alphabet = np.cumsum(np.frombuffer(zlib.decompress(body[_HEADER.size : counts_at]), "<u4"), dtype="<u4")
     words = np.frombuffer(body, "<u4", offset=counts_at + 2 * n_lanes).astype(np.uint64)
     cursors = offsets_of(np.frombuffer(body, "<u2", n_lanes, counts_at))[:-1] + 2
 
-    model = _MixingModel(len(alphabet), n_lanes)
+    model = _MixingModel(len(alphabet), n_lanes, _STEPS_PER_LESSON[magic])
     above_low, width = words[cursors - 2] << _WORD_BITS | words[cursors - 1], ~np.zeros(n_lanes, np.uint64)
     symbols = np.empty((n_steps, n_lanes), np.int32)
     for step in symbols:
@@ -133,7 +134,8 @@ class _MixingModel:
     and agreement or not.
     """
 
-    def __init__(self, n_symbols: int, n_lanes: int):
+    def __init__(self, n_symbols: int, n_lanes: int, steps_per_lesson: int):
+        self._steps_per_lesson = steps_per_lesson
         self._frequency_bits = min(n_symbols.bit_length() + 5, 22)
         self.total_bits = np.uint64(self._frequency_bits + _WEIGHT_BITS)
         self._counts = np.ones(n_symbols, np.int64)
@@ -153,7 +155,7 @@ class _MixingModel:
         index = symbols.astype(np.int64)
         start = self._base_weight * self._starts.take(index) + below[0] + below[1]
         size = self._base_weight * self._frequencies.take(index) + own[0] + own[1]
-        if self._steps * len(symbols) < _SETTLING_IDS or self._steps % _STEPS_PER_LESSON == 0:
+        if self._steps * len(symbols) < _SETTLING_IDS or self._steps % self._steps_per_lesson == 0:
             self._learn(symbols, index, hits)
         self._advance(symbols)
         return start.astype(np.uint64), size.astype(np.uint64)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from docferry.llm import queries, tokenizing
+from docferry.llm import queries, range_coder, tokenizing
 from docferry.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from docferry.llm.token_files import read_token_files, write_token_files
 from docferry.llm.tokenizing import Encoder, tokenizer_path
@@ -72,6 +72,24 @@ def test_the_coder_learns_what_only_two_earlier_ids_predict():
     assert 8 * len(encode_block(np.array(ids))) / len(ids) < 0.5
 
 
+def late_cycle():
+    """A full block whose lanes hold zeros at first, and then a cycle of four other ids."""
+    return np.tile(np.r_[np.zeros(128, np.uint32), np.tile(np.uint32([1, 2, 3, 4]), 96)], 4096)
+
+
+def test_the_coder_still_learns_from_every_step_late_in_a_full_block():
+    ids = late_cycle()
+    block = encode_block(ids)
+    assert 8 * len(block) / len(ids) < 0.5 and (decode_block(block) == ids).all()
+
+
+def test_blocks_of_the_first_version_stay_readable(monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(range_coder, "_MAGIC", b"DFT1")
+        block = encode_block(late_cycle())
+    assert block[-4:].hex() == "a7a4fbc8" and (decode_block(block) == late_cycle()).all()
+
+
 def test_any_damaged_byte_is_noticed():
     block = encode_block(np.arange(40))
     for at in range(len(block)):
