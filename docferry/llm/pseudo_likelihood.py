@@ -85,17 +85,18 @@ def fit_language_model(
     shape: Shape = Shape(),
     averagings: int = 3,
     epochs: int = 1,
-    mask_share: float = 0.15,
+    mask_share: float = 1.0,
     rate: float = 0.1,
     max_broadcast_words: int = 1 << 22,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count every word and train the network on every document, repeated ones as often as they occur.
+    """Count and train on every word of every document, repeated ones as often as they occur.
 
     Args:
         averagings: An epoch deals the documents into this many parts. For each in turn, every task trains
             a copy of the network, and the copies are averaged. The fit thus depends a little on the partitioning.
-        mask_share: The share of a document's words that an epoch masks and predicts.
+        mask_share: The share of a document's words that an epoch masks and predicts. A window hides only its own
+            centre, so less than all of them only saves work.
         max_broadcast_words: Words that make up at least one in this many are broadcast. It changes no score.
     """
     rows = texts(docs)

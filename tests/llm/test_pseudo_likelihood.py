@@ -61,6 +61,14 @@ def test_unseen_fluent_text_beats_its_own_words_shuffled(spark):
     assert perplexity[1] < 6 and perplexity[2] > 36
 
 
+def test_every_word_is_a_training_target(spark):
+    # A word's embedding moves only when its one neighbour is predicted.
+    corpus = documents(spark, ((number, f"left{number} right{number}") for number in range(100))).coalesce(1)
+    untrained, trained = (fit_language_model(corpus, averagings=1, epochs=epochs).network for epochs in (0, 2))
+    moved = (trained.parameters != untrained.parameters)[: 200 * trained.shape.embedding]
+    assert moved.reshape(200, -1).any(axis=1).all()
+
+
 @pytest.mark.parametrize("max_broadcast_words", [1, 1 << 22])
 def test_an_untrained_model_gives_exact_word_frequencies_whether_broadcast_or_joined(spark, max_broadcast_words):
     rows = [*odd_rows(), *((number, sentences(number)) for number in range(20))]
