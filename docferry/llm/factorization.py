@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -29,6 +31,29 @@ class SparseRows:
         entries = ranges(self.offsets[rows], sizes)
         return SparseRows(offsets_of(sizes), self.features[entries].astype(np.int64), self.values[entries])
 
+    def packed(self) -> list[bytes]:
+        """Each row deflated: the differences of its features, and then its values in single precision."""
+        features, values = self.features.astype(np.int32), self.values.astype(np.float32).view(np.int32)
+        return [
+            zlib.compress(np.concatenate([np.diff(features[start:end], prepend=np.int32(0)), values[start:end]]), 1)
+            for start, end in pairwise(self.offsets)
+        ]
+
+
+@dataclass(frozen=True)
+class PackedRows:
+    """Rows from :meth:`SparseRows.packed`. They take little memory, as only a batch at a time is unpacked."""
+
+    packed: list[bytes]
+
+    def __len__(self) -> int:
+        return len(self.packed)
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        gaps, values = zip(*(np.frombuffer(zlib.decompress(self.packed[row]), np.int32).reshape(2, -1) for row in rows))
+        features = np.concatenate([some.cumsum() for some in gaps])
+        return SparseRows(offsets_of([len(some) for some in gaps]), features, np.concatenate(values).view(np.float32))
+
 
 @dataclass(frozen=True)
 class Training:
@@ -56,7 +81,9 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, n_features: int, training: Training) -> FactorizationMachine:
+    def fit(
+        cls, rows: SparseRows | PackedRows, labels: np.ndarray, n_features: int, training: Training
+    ) -> FactorizationMachine:
         """Minimise the logistic loss by proximal AdaGrad on random batches."""
         random = np.random.default_rng(training.seed)
         prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))

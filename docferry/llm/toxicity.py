@@ -2,7 +2,8 @@
 
 A text's terms are its words and their first few bytes, which tie inflected forms together. Besides a
 weight per term, the machine learns how terms interact: an insult next to the mention of a group can
-weigh more than the two do apart.
+weigh more than the two do apart. The terms that tell most about the label are features of their own,
+and all others are hashed into shared features, so every term can get a weight and factors.
 """
 
 from __future__ import annotations
@@ -15,37 +16,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.arrays import Batches, Words, is_first, list_array, map_batches, map_texts, offsets_of, slices
+from docferry.llm.arrays import Batches, Words, is_first, map_batches, map_texts, offsets_of, slices
 from docferry.llm.columns import texts
-from docferry.llm.factorization import FactorizationMachine, SparseRows, Training
+from docferry.llm.factorization import FactorizationMachine, PackedRows, SparseRows, Training
 from docferry.runtime import materialize, measured
 
 THRESHOLD = 0.5
 
 _HASH_BITS = 22
 _PREFIX_BYTES = (4, 5, 6, 7)
+_SHARED_FEATURES = 1 << 14
+# A term that explains this much of all labels' entropy does so by chance about once in 10,000 times (G-test).
+_TELLING_NATS = 7.6
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The hash buckets that serve as features."""
+    """The hash buckets that are features of their own. The features that the other buckets share follow them."""
 
     buckets: np.ndarray
 
+    @property
+    def n_features(self) -> int:
+        return len(self.buckets) + _SHARED_FEATURES
+
     @cached_property
     def _feature_of(self) -> np.ndarray:
-        features = np.full(1 << _HASH_BITS, -1, np.int32)
+        features = len(self.buckets) + np.arange(1 << _HASH_BITS, dtype=np.int32) % _SHARED_FEATURES
         features[self.buckets] = np.arange(len(self.buckets))
         return features
 
     def rows(self, batch: pa.Array) -> SparseRows:
-        """One row per text. A feature's value is the logarithm of one more than its count."""
+        """One row per text. A feature's value is the logarithm of one more than its count.
+
+        A text's shared features are scaled to a length of at most 1. There are hundreds of them, and at
+        full size the fit would learn the labelled texts by heart.
+        """
         owners, buckets = _term_occurrences(batch)
-        features = self._feature_of[buckets]
-        known = features >= 0
-        pairs, counts = np.unique(owners[known] << _HASH_BITS | features[known], return_counts=True)
-        offsets = offsets_of(np.bincount(pairs >> _HASH_BITS, minlength=len(batch)))
-        return SparseRows(offsets, pairs & ((1 << _HASH_BITS) - 1), np.log1p(counts))
+        pairs, counts = np.unique(owners << _HASH_BITS | self._feature_of[buckets], return_counts=True)
+        owners, features, values = pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1), np.log1p(counts)
+        shared = features >= len(self.buckets)
+        lengths = np.sqrt(np.maximum(np.bincount(owners, shared * values**2, len(batch)), 1))
+        offsets = offsets_of(np.bincount(owners, minlength=len(batch)))
+        return SparseRows(offsets, features, np.where(shared, values / lengths[owners], values))
 
 
 @dataclass(frozen=True)
@@ -71,8 +84,9 @@ def fit_toxicity(
 
     Args:
         max_rows: The bound on the sample of labelled documents, drawn by a hash of their ids, that is
-            used for the fit. Only their counts of the chosen terms are collected.
-        n_terms: How many hashed terms become features: those that depend most on the label.
+            used for the fit. Only their features are collected.
+        n_terms: How many hashed terms are features of their own: those that depend most on the label. If
+            more than that clearly depend on it, all of those are.
     """
     usable = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").dropna()
     verdicts = usable.groupBy("doc_id").agg(F.expr("int(max(toxic) > 0) AS toxic"))
@@ -83,16 +97,13 @@ def fit_toxicity(
     terms = _choose_terms(labelled, totals.get["total"], totals.get["toxic"], n_terms)
 
     def featurize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = terms.rows(batch["text"])
-        features, values = rows.features.astype(np.int32), rows.values.astype(np.float32)
-        lists = {"features": list_array(features, rows.offsets), "values": list_array(values, rows.offsets)}
-        return pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], **lists})
-
-    table = map_texts(labelled, featurize, "doc_id long, toxic int, features array<int>, values array<float>").toArrow()
-    features, values = (table[name].combine_chunks() for name in ("features", "values"))
-    rows = SparseRows(offsets_of(features.value_lengths()), features.flatten().to_numpy(), values.flatten().to_numpy())
-    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
-    machine = FactorizationMachine.fit(rows.take(order), table["toxic"].to_numpy()[order], len(terms.buckets), training)
+        entries = pa.array(terms.rows(batch["text"]).packed(), pa.binary())
+        return pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "entries": entries})
+
+    table = map_texts(labelled, featurize, "doc_id long, toxic int, entries binary").toArrow()
+    entries, order = table["entries"].to_pylist(), np.argsort(table["doc_id"].to_numpy(), kind="stable")
+    rows = PackedRows([entries[row] for row in order])
+    machine = FactorizationMachine.fit(rows, table["toxic"].to_numpy()[order], terms.n_features, training)
     return ToxicityModel(terms, machine)
 
 
@@ -154,5 +165,8 @@ def _choose_terms(labelled: DataFrame, n_rows: int, n_toxic: int, n_terms: int)
     remaining = f"{entropy('clean', 'toxic')} + {entropy(f'{n_rows - n_toxic} - clean', f'{n_toxic} - toxic')}"
     partial = map_batches(labelled, _count_terms, "bucket long, clean int, toxic int")
     counts = partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    chosen = counts.where("clean + toxic > 1").orderBy(F.expr(remaining), "bucket").limit(n_terms)
+    telling = f"count_if({entropy(str(n_rows - n_toxic), str(n_toxic))} - ({remaining}) >= {_TELLING_NATS})"
+    counts, found = measured(counts.where("clean + toxic > 1"), telling=telling)
+    ranked = materialize(counts, "term-counts").orderBy(F.expr(remaining), "bucket")
+    chosen = ranked.limit(max(n_terms, found.get["telling"]))
     return Terms(np.array([row.bucket for row in chosen.collect()], np.int64))

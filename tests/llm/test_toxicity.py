@@ -49,6 +49,22 @@ def test_interactions_are_learnt_that_no_linear_model_can_express(spark):
     assert [round(scores[number]) for number in range(4)] == list(pairs.values())
 
 
+def test_a_toxic_vocabulary_wider_than_n_terms_is_learnt(spark):
+    # The insults are made up for the test.
+    insults = [f"{number}zx" for number in range(30)]
+    rows = [(n, f"{prose(n, 10)} {insults[n // 4 % 30] if n % 4 == 0 else ''}") for n in range(2400)]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, ((n, int(n % 4 == 0)) for n, _ in rows)), n_terms=5)
+    unseen = [(n, f"{prose(5000 + n, 10)} {word}") for n, word in enumerate([*insults, *[""] * 30])]
+    assert bag(drop_toxic(documents(spark, unseen), fitted), "doc_id") == Counter((n,) for n in range(30, 60))
+
+
+def test_terms_without_a_feature_of_their_own_interact(spark):
+    pairs = {"zorbax tribe": 1, "wabbac clan": 1, "zorbax clan": 0, "wabbac tribe": 0}
+    docs, verdicts = documents(spark, enumerate([*pairs] * 500)), labels(spark, enumerate([*pairs.values()] * 500))
+    kept = drop_toxic(documents(spark, enumerate(pairs)), fit_toxicity(docs, verdicts, n_terms=0))
+    assert bag(kept, "text") == Counter([("zorbax clan",), ("wabbac tribe",)])
+
+
 def test_odd_rows_are_scored_once_each(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model)
     assert bag(scored, "doc_id", "score BETWEEN 0 AND 0.5") == Counter((doc_id, True) for doc_id, _ in odd_rows())
