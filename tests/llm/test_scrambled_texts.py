@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from docferry.llm import queries
 from docferry.llm.decontamination import find_contamination
 from docferry.llm.near_duplicates import near_duplicate_classes
-from docferry.llm.secret_scan import redact_secrets
+from docferry.llm.secret_scan import RULES, redact_secrets
 from docferry.llm.tokenizing import tokenizer_path
 from tests.llm import test_decontamination, test_secret_scan
 from tests.llm.support import components, documents, words
@@ -59,8 +60,10 @@ def test_secrets(spark, tmp_path):
     found = lookup(queries.secret_spans(spark, folder_of(spark, tmp_path, rows)), "doc_id", "spans")
     assert found == {doc_id: ",".join(own) for doc_id, own in spans.items()}
     redacted = lookup(redact_secrets(documents(spark, rows), marker=""), "doc_id", "text")
+    value_rules = [replace(rule, whole_match=False) for rule in RULES]
     for doc_id, text in rows:
-        hidden = {at for span in spans[doc_id] for at in range(*map(int, span.split(":")[1:]))}
+        values = test_secret_scan.brute_force(text, value_rules)
+        hidden = {at for span in values for at in range(*map(int, span.split(":")[1:]))}
         assert redacted[doc_id] == "".join(character for at, character in enumerate(text) if at not in hidden)
 
 

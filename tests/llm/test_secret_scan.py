@@ -28,7 +28,7 @@ ROWS = [
 
 def brute_force(text, rules=RULES):
     found = (
-        (match.start(rule.group), rank, match.end(), rule.kind)
+        (match.start(0 if rule.whole_match else rule.group), rank, match.end(), rule.kind)
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -51,7 +51,13 @@ def test_spans_and_digests_match_a_scan_of_every_text(spark, tmp_path):
         counts = (sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex"))
         expected[doc_id, *counts, hashlib.sha256(",".join(base).encode()).hexdigest(), ",".join(brute_force(text))] += 1
     assert bag(result) == expected
-    assert brute_force(ROWS[0][1]) == ["assign:13:37", "hex:13:37", "assign:53:60"]
+    assert brute_force(ROWS[0][1]) == ["assign:4:37", "hex:13:37", "assign:43:60"]
+
+
+def test_an_assignment_is_reported_with_its_name_but_judged_and_redacted_by_its_value(spark):
+    docs = documents(spark, [(1, "é token=sixsix password = 'five5'")])
+    assert bag(find_secrets(docs).selectExpr("inline(spans)")) == Counter([(2, 14, "assign")])
+    assert bag(redact_secrets(docs, marker="#"), "text") == Counter([("é token=# password = 'five5'",)])
 
 
 def test_redaction_merges_overlaps_and_leaves_clean_rows_alone(spark):
