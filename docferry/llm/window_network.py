@@ -6,8 +6,10 @@ first over groups of units and then within the unit's group, so probabilities ar
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -38,12 +40,18 @@ class Shape:
         embeddings, inputs = (self.n_units + 1, self.embedding), 2 * self.reach * self.embedding
         return [embeddings, (inputs, hidden), (hidden,), (hidden, fan), (fan,), (fan, hidden, fan), (fan, fan)]
 
+    def split(self, vector: np.ndarray) -> list[np.ndarray]:
+        """The layers as views of a vector of parameters."""
+        bounds = pairwise(accumulate(map(math.prod, self.layers), initial=0))
+        return [vector[start:end].reshape(layer) for (start, end), layer in zip(bounds, self.layers)]
+
     def windows(self, units: np.ndarray, counts: np.ndarray, places: np.ndarray | slice) -> np.ndarray:
         """The neighbours of the units at some places, in texts that lie end to end and have ``counts`` units each."""
         spots = ranges(offsets_of(counts + self.reach)[:-1] + self.reach, counts)
-        padded = np.full(len(units) + (len(counts) + 1) * self.reach, self.n_units)
+        padded = np.full(len(units) + (len(counts) + 1) * self.reach, self.n_units, np.min_scalar_type(self.n_units))
         padded[spots] = units
-        return padded[spots[places, None] + np.r_[-self.reach : 0, 1 : self.reach + 1]]
+        spots = spots[places]
+        return np.stack([padded.take(spots + step) for step in range(-self.reach, self.reach + 1) if step], axis=1)
 
 
 @dataclass(frozen=True)
@@ -57,7 +65,7 @@ class WindowNetwork:
     def initial(cls, shape: Shape, unit_counts: np.ndarray, seed: int) -> WindowNetwork:
         """A network that predicts the units' frequencies, whatever the context."""
         network = cls(shape, np.zeros(sum(np.prod(layer) for layer in shape.layers), np.float32))
-        embeddings, mixing, _, _, group_bias, _, member_bias = network._layers(network.parameters)
+        embeddings, mixing, _, _, group_bias, _, member_bias = shape.split(network.parameters)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
@@ -68,73 +76,117 @@ class WindowNetwork:
 
     def log_probs(self, windows: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The log-probability of each unit, given its window."""
-        scores, order = np.empty(len(units)), self._by_group(units)
+        scores, order, passes = np.empty(len(units)), self._by_group(units), _Passes(self, _SCORING_BATCH)
         for start in range(0, len(units), _SCORING_BATCH):
             rows = order[start : start + _SCORING_BATCH]
-            _, _, odds, totals = self._forward(windows.take(rows, axis=0), units[rows])
-            scores[rows] = np.log(odds[self._answers(units[rows])] / totals + 1e-30).sum(axis=0)
+            scores[rows] = passes.log_probs(windows.take(rows, axis=0), units.take(rows))
         return scores
 
     def trained(self, examples: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> tuple[WindowNetwork, int]:
         """A copy after one AdaGrad pass over batches of windows and units, and the number of units it saw."""
         network = WindowNetwork(self.shape, self.parameters.copy())
+        passes, scale = _Passes(network, _MAX_BATCH), np.empty_like(self.parameters)
         squares, seen = np.full_like(self.parameters, 1.0), 0
         for windows, units in examples:
             while len(units):
                 # Steps start small, so that little data still makes many of them.
                 size = min(32 + seen // 64, _MAX_BATCH)
                 rows = self._by_group(units[:size])
-                gradient = network.gradient(windows[rows], units[rows])
-                squares += gradient**2
-                network.parameters[:] -= rate * gradient / np.sqrt(squares)
+                step = passes.gradient(windows.take(rows, axis=0), units.take(rows))
+                squares += np.square(step, out=scale)
+                step *= rate
+                step /= np.sqrt(squares, out=scale)
+                np.subtract(network.parameters, step, out=network.parameters)
                 windows, units, seen = windows[size:], units[size:], seen + len(rows)
         return network, seen
 
     def gradient(self, windows: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The gradient of the units' summed negative log-probabilities. Units must be ordered by group."""
-        _, mixing, _, group_weights, _, member_weights, _ = self._layers(self.parameters)
-        inputs, hidden, odds, totals = self._forward(windows, units)
-        errors = odds / totals[..., None]
-        errors[self._answers(units)] -= 1
-
-        gradient = np.zeros_like(self.parameters)
-        d_embeddings, d_mixing, d_hidden_bias, d_groups, d_group_bias, d_members, d_member_bias = self._layers(gradient)
-        d_groups[:], d_group_bias[:] = hidden.T @ errors[0], errors[0].sum(axis=0)
-        back = errors[0] @ group_weights.T
-        for group, rows in self._group_rows(units):
-            d_members[group], d_member_bias[group] = hidden[rows].T @ errors[1, rows], errors[1, rows].sum(axis=0)
-            back[rows] += errors[1, rows] @ member_weights[group].T
-        back *= np.abs(hidden) < 1
-        d_mixing[:], d_hidden_bias[:] = inputs.T @ back, back.sum(axis=0)
-        cells = windows.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
-        np.add.at(d_embeddings.ravel(), cells.ravel(), (back @ mixing.T).ravel())
-        return gradient
-
-    def _forward(self, windows: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The input and hidden layers, the odds of all groups and within each unit's group, and their sums."""
-        embeddings, mixing, hidden_bias, *output = self._layers(self.parameters)
-        group_weights, group_bias, member_weights, member_bias = output
-        inputs = embeddings.take(windows, axis=0).reshape(len(units), -1)
-        hidden = np.minimum(np.maximum(inputs @ mixing + hidden_bias, -1), 1)
-        logits = np.empty((2, len(units), self.shape.fan), np.float32)
-        np.add(hidden @ group_weights, group_bias, out=logits[0])
-        for group, rows in self._group_rows(units):
-            np.add(hidden[rows] @ member_weights[group], member_bias[group], out=logits[1, rows])
-        odds = np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
-        return inputs, hidden, odds, odds @ np.ones(self.shape.fan, np.float32)
-
-    def _layers(self, vector: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum([np.prod(layer) for layer in self.shape.layers])
-        return [part.reshape(layer) for part, layer in zip(np.split(vector, ends), self.shape.layers)]
+        return _Passes(self, len(units)).gradient(windows, units)
 
     def _by_group(self, units: np.ndarray) -> np.ndarray:
         return np.argsort((units // self.shape.fan).astype(np.uint16), kind="stable")
 
-    def _group_rows(self, units: np.ndarray) -> Iterator[tuple[int, slice]]:
-        sizes = np.bincount(units // self.shape.fan)
-        offsets = offsets_of(sizes)
-        return ((group, slice(offsets[group], offsets[group + 1])) for group in np.flatnonzero(sizes))
 
-    def _answers(self, units: np.ndarray) -> tuple:
-        """Where each unit's group and its place in the group are among the odds."""
-        return [[0], [1]], np.arange(len(units)), np.stack(np.divmod(units, self.shape.fan))
+class _Passes:
+    """Forward and backward passes over up to ``size`` units, which must be ordered by group.
+
+    All passes work in the same arrays, because fresh memory for each would cost more than the arithmetic.
+    """
+
+    def __init__(self, network: WindowNetwork, size: int):
+        shape = self._shape = network.shape
+        self._gradient = np.empty_like(network.parameters)
+        self._layers, self._slopes = shape.split(network.parameters), shape.split(self._gradient)
+        self._inputs = np.empty((size, 2 * shape.reach, shape.embedding), np.float32)
+        self._hidden, self._back = np.empty((2, size, shape.hidden), np.float32)
+        self._odds = np.empty((2 * size, shape.fan), np.float32)
+        self._ones = np.ones(max(size, shape.fan), np.float32)
+        # Adding complex numbers adds two neighbouring floats at once, which halves the scattered additions.
+        self._cell_type = np.float32 if shape.embedding % 2 else np.complex64
+        cells = self._slopes[0].view(self._cell_type)
+        self._cells_of_unit = np.arange(cells.size).reshape(cells.shape)
+        self._cells = np.empty((size, 2 * shape.reach, cells.shape[1]), np.intp)
+
+    def log_probs(self, windows: np.ndarray, units: np.ndarray) -> np.ndarray:
+        _, _, odds, totals = self._forward(windows, units, self._group_rows(units))
+        return np.log(odds.take(self._answers(units)) / totals + 1e-30).sum(axis=0)
+
+    def gradient(self, windows: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """The next call overwrites the result."""
+        _, mixing, _, group_weights, _, member_weights, _ = self._layers
+        d_embeddings, d_mixing, d_hidden_bias, d_groups, d_group_bias, d_members, d_member_bias = self._slopes
+        groups, ones, back = self._group_rows(units), self._ones[: len(units)], self._back[: len(units)]
+        inputs, hidden, errors, totals = self._forward(windows, units, groups)
+        errors /= totals[..., None]
+        errors.ravel()[self._answers(units)] -= 1
+        group_errors, member_errors = errors
+        unsaturated = np.abs(hidden, out=back) < 1
+
+        self._gradient.fill(0)
+        hidden.T.dot(group_errors, out=d_groups)
+        ones.dot(group_errors, out=d_group_bias)
+        for group, rows in groups:
+            own = member_errors[rows]
+            hidden[rows].T.dot(own, out=d_members[group])
+            ones[rows].dot(own, out=d_member_bias[group])
+            own.dot(member_weights[group].T, out=back[rows])
+        # Once a layer has been used for the last time, its array takes what flows back to it.
+        back += np.matmul(group_errors, group_weights.T, out=hidden)
+        back *= unsaturated
+        inputs.T.dot(back, out=d_mixing)
+        ones.dot(back, out=d_hidden_bias)
+        d_inputs = np.matmul(back, mixing.T, out=inputs).view(self._cell_type)
+        cells = self._cells_of_unit.take(windows, axis=0, out=self._cells[: len(units)], mode="clip")
+        np.add.at(d_embeddings.view(self._cell_type).ravel(), cells.ravel(), d_inputs.ravel())
+        return self._gradient
+
+    def _forward(self, windows: np.ndarray, units: np.ndarray, groups: list[tuple[int, slice]]) -> tuple:
+        """The input and hidden layers, the odds of all groups and within each unit's group, and their sums."""
+        embeddings, mixing, hidden_bias, group_weights, group_bias, member_weights, member_bias = self._layers
+        size, fan = len(units), self._shape.fan
+        # In its default mode, ``take`` fills a copy of ``out`` first.
+        inputs = embeddings.take(windows, axis=0, out=self._inputs[:size], mode="clip").reshape(size, -1)
+        hidden = np.matmul(inputs, mixing, out=self._hidden[:size])
+        hidden += hidden_bias
+        hidden.clip(-1, 1, out=hidden)
+        group_logits, member_logits = logits = self._odds[: 2 * size].reshape(2, size, fan)
+        for group, rows in groups:
+            hidden[rows].dot(member_weights[group], out=member_logits[rows])
+        member_logits += member_bias.take(units // fan, axis=0, out=group_logits, mode="clip")
+        np.matmul(hidden, group_weights, out=group_logits)
+        group_logits += group_bias
+        if logits.max() > _MAX_LOGIT:
+            np.minimum(logits, _MAX_LOGIT, out=logits)
+        odds = np.exp(logits, out=logits)
+        return inputs, hidden, odds, odds @ self._ones[:fan]
+
+    def _group_rows(self, units: np.ndarray) -> list[tuple[int, slice]]:
+        bounds = pairwise(offsets_of(np.bincount(units // self._shape.fan)).tolist())
+        return [(group, slice(start, end)) for group, (start, end) in enumerate(bounds) if end > start]
+
+    def _answers(self, units: np.ndarray) -> np.ndarray:
+        """Where each unit's group and its place in the group are among the flattened odds."""
+        fan = self._shape.fan
+        groups = units // fan
+        return np.arange(0, 2 * len(units) * fan, fan).reshape(2, -1) + [groups, units - groups * fan]

@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -49,6 +50,37 @@ def test_the_gradient_matches_finite_differences():
     assert network.gradient(windows, units) == pytest.approx([(loss(by) - loss(-by)) / 2e-3 for by in shifts], abs=5e-3)
 
 
+@pytest.mark.parametrize("shape", [SMALL, Shape(reach=2, embedding=4, hidden=5, fan=3)])
+def test_training_takes_adagrad_steps_on_the_summed_gradients_of_single_units(shape):
+    draw = np.random.default_rng(2)
+    windows = draw.integers(0, 10, (50, 2 * shape.reach))
+    # The second step is shorter than the first and lacks a group, so leftovers of the first would show.
+    units = np.r_[draw.integers(0, 9, 32), draw.integers(0, 6, 18)]
+    start = draw.normal(0, 0.4, sum(map(math.prod, shape.layers))).astype(np.float32)
+    expected, squares = start, 1
+    for step in (range(32), range(32, 50)):
+        gradient = sum(WindowNetwork(shape, expected).gradient(windows[[at]], units[[at]]) for at in step)
+        squares = squares + gradient**2
+        expected = expected - 0.1 * gradient / np.sqrt(squares)
+    trained, seen = WindowNetwork(shape, start).trained([(windows, units)], 0.1)
+    assert seen == 50 and trained.parameters == pytest.approx(expected, abs=1e-5)
+
+
+def test_full_training_steps_allocate_no_layers():
+    shape, units, peaks = Shape(), np.random.default_rng(3).integers(0, 1024, (140_000, 5)), []
+
+    def examples():
+        yield units[:, 1:].copy(), units[:, 0]
+        last = units[:4096, 1:].copy(), units[:4096, 0].copy()
+        tracemalloc.start()
+        yield last
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    WindowNetwork.initial(shape, np.ones(1024), 0).trained(examples(), 0.1)
+    assert peaks[0] < 2048 * shape.hidden * 4
+
+
 def test_unseen_fluent_text_beats_its_own_words_shuffled(spark):
     corpus = documents(spark, ((number, sentences(number)) for number in range(3000)))
     model = fit_language_model(corpus.repartition(34), averagings=2, mask_share=1)
