@@ -125,6 +125,17 @@ def test_landed_copies_are_cut_into_bounded_scans_that_read_only_their_own_files
     assert max(max(bag(wave, "spark_partition_id()").values()) for wave in waves) <= 60
 
 
+def test_a_dense_split_is_scanned_by_a_few_tasks_per_core_however_many_contents_it_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "FILES_PER_TASK", 1)
+    cores = spark.sparkContext.defaultParallelism
+    ids = range(8 * cores)
+    write_table(tmp_path / "source_blobs.parquet", SOURCE_BLOBS, [(str(n), b"%d" % n, 200) for n in ids])
+    source = landed.LandedSource(SOURCE_ITEMS.empty(spark), DataFolder(spark, str(tmp_path))[SOURCE_BLOBS])
+    (wave,) = source.distribute(spark.range(len(ids)).selectExpr("string(id) AS document_id"))
+    assert cores <= len(re.findall(r"ReadSchema:.*content:binary", long_plan(wave))) <= 3 * cores
+    assert bag(wave, "document_id", "string(content)") == Counter((str(n), str(n)) for n in ids)
+
+
 @pytest.mark.parametrize(("files", "size", "waves"), [(100, 1, 1), (10_000, 1, 3), (100, base.BYTES_PER_TASK // 5, 5)])
 def test_live_copy_tasks_grow_with_files_and_bytes_under_the_connection_limit(spark, files, size, waves):
     dealt = list(base.spread(spark.range(files).selectExpr("id", f"{size} AS size_bytes", "xxhash64(id) AS lane"), 4))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 
-from docferry.sources.calls import FOLDER_POLICY, UPLOAD_POLICY
+from docferry.sources.calls import FOLDER_POLICY, UPLOAD_POLICY, ServiceError
 from docferry.sources.stores import DISPLACED_FOLDER, TYPE_ATTRIBUTE, BucketStore, DiskStore, open_store
 from tests.support.services import PDF, PNG, Journal, NotingClock, files_below
 
@@ -79,6 +79,25 @@ def test_a_local_object_carries_its_type_or_says_that_it_does_not(tmp_path, monk
     assert store.put("b.txt", [PNG], "image/png") == ("b.txt", False)
 
 
+def test_an_object_for_an_existing_local_folder_makes_no_folder(tmp_path, monkeypatch):
+    disk = MagicMock(wraps=fs.LocalFileSystem(), type_name="local")
+    monkeypatch.setattr(fs, "LocalFileSystem", lambda: disk)
+    store = open_store(str(tmp_path))
+    for name in "abc":
+        store.put(f"folder/{name}", [PDF, PNG], "application/pdf")
+    assert disk.create_dir.call_count == 1
+    assert files_below(tmp_path) == {f"folder/{name}": PDF + PNG for name in "abc"}
+
+
+def test_a_local_write_that_times_out_can_be_retried_and_leaves_the_earlier_object(tmp_path, monkeypatch):
+    store = open_store(str(tmp_path))
+    store.put("a", [PDF], "application/pdf")
+    with monkeypatch.context() as patch, pytest.raises(ServiceError, match="504"):
+        patch.setattr(os, "replace", MagicMock(side_effect=PASSING_FAULTS[-1]))
+        store.put("a", [PNG], "image/png")
+    assert os.listdir(tmp_path) == ["a"] and files_below(tmp_path) == {"a": PDF}
+
+
 def test_a_bucket_gets_objects_straight_under_their_keys_with_types_as_metadata():
     assert isinstance(pickle.loads(pickle.dumps(open_store("gs://anonymous@bucket/root/"))), BucketStore)
     bucket = MagicMock()
