@@ -121,7 +121,6 @@ class _Passes:
         self._inputs = np.empty((size, 2 * shape.reach, shape.embedding), np.float32)
         self._hidden, self._back = np.empty((2, size, shape.hidden), np.float32)
         self._odds = np.empty((2 * size, shape.fan), np.float32)
-        self._ones = np.ones(max(size, shape.fan), np.float32)
         # Adding complex numbers adds two neighbouring floats at once, which halves the scattered additions.
         self._cell_type = np.float32 if shape.embedding % 2 else np.complex64
         cells = self._slopes[0].view(self._cell_type)
@@ -136,7 +135,7 @@ class _Passes:
         """The next call overwrites the result."""
         _, mixing, _, group_weights, _, member_weights, _ = self._layers
         d_embeddings, d_mixing, d_hidden_bias, d_groups, d_group_bias, d_members, d_member_bias = self._slopes
-        groups, ones, back = self._group_rows(units), self._ones[: len(units)], self._back[: len(units)]
+        groups, back = self._group_rows(units), self._back[: len(units)]
         inputs, hidden, errors, totals = self._forward(windows, units, groups)
         errors /= totals[..., None]
         errors.ravel()[self._answers(units)] -= 1
@@ -145,17 +144,17 @@ class _Passes:
 
         self._gradient.fill(0)
         hidden.T.dot(group_errors, out=d_groups)
-        ones.dot(group_errors, out=d_group_bias)
+        np.add.reduce(group_errors, out=d_group_bias)
         for group, rows in groups:
             own = member_errors[rows]
             hidden[rows].T.dot(own, out=d_members[group])
-            ones[rows].dot(own, out=d_member_bias[group])
+            np.add.reduce(own, out=d_member_bias[group])
             own.dot(member_weights[group].T, out=back[rows])
         # Once a layer has been used for the last time, its array takes what flows back to it.
         back += np.matmul(group_errors, group_weights.T, out=hidden)
         back *= unsaturated
         inputs.T.dot(back, out=d_mixing)
-        ones.dot(back, out=d_hidden_bias)
+        np.add.reduce(back, out=d_hidden_bias)
         d_inputs = np.matmul(back, mixing.T, out=inputs).view(self._cell_type)
         cells = self._cells_of_unit.take(windows, axis=0, out=self._cells[: len(units)], mode="clip")
         np.add.at(d_embeddings.view(self._cell_type).ravel(), cells.ravel(), d_inputs.ravel())
@@ -179,7 +178,7 @@ class _Passes:
         if logits.max() > _MAX_LOGIT:
             np.minimum(logits, _MAX_LOGIT, out=logits)
         odds = np.exp(logits, out=logits)
-        return inputs, hidden, odds, odds @ self._ones[:fan]
+        return inputs, hidden, odds, odds @ np.ones(fan, np.float32)
 
     def _group_rows(self, units: np.ndarray) -> list[tuple[int, slice]]:
         bounds = pairwise(offsets_of(np.bincount(units // self._shape.fan)).tolist())
