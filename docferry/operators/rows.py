@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from docferry.functions.expressions import named
 
+# A Bloom filter has at most this many words of 64 bits, which bounds its broadcast however many keys it holds.
+_FILTER_WORDS = 1 << 19
+
 
 def live(rows: DataFrame) -> DataFrame:
     """The rows that aren't soft-deleted."""
@@ -60,6 +63,26 @@ def join_where_set(rows: DataFrame, lookup: DataFrame, key: str, *more_keys: str
     return keyed.join(offered, F.expr(" AND ".join(equal)), "left").select(*rows.columns, *found)
 
 
+def screen(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose keys may be among ``wanted`` and those whose keys aren't.
+
+    A Bloom filter decides, so the first part has some rows too many, and whatever follows must be exact.
+    The key columns must have the same types in both tables.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The first part of ``screen``: what has to be shuffled of a large table that is joined with few ``wanted``."""
+    return screen(rows, wanted, *keys)[0]
+
+
 def upsert(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     """The stored rows, with ``newer`` replacing those that have its keys and adding the others."""
     return stored.join(newer.select(key), key, "left_anti").unionByName(newer).select(*stored.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.operators.chains import climb
-from docferry.operators.rows import first_by, lookup_table
+from docferry.operators.rows import first_by, lookup_table, screen
 from docferry.runtime import materialize, measured
 from docferry.settings import PATH_PREFIX, ROOT_ID
 
@@ -40,8 +40,12 @@ class Tree:
 
     def files(self, among: DataFrame | None = None) -> DataFrame:
         """All files, or those with the given ``item_id``s. A file has its folder's path."""
-        sightings = self.file_sightings if among is None else self.file_sightings.join(among, "item_id", "left_semi")
-        return first_by(self._reached(sightings), ["item_id"], ["depth", "path", "name", "parent_id", *_DETAILS])
+        if among is not None:
+            return self._chosen(self.file_sightings.join(among, "item_id", "left_semi"))
+        # A file that was seen once needs no choice, so it isn't shuffled again with its path.
+        repeated = self.file_sightings.groupBy("item_id").count().where("count > 1")
+        rivals, sole = screen(self.file_sightings, repeated, "item_id")
+        return self._chosen(rivals).union(self._reached(sole))
 
     def file_ids(self) -> DataFrame:
         """The ``item_id`` of each file, for which no name or path has to be shuffled."""
@@ -53,6 +57,9 @@ class Tree:
         folders = self.folders.selectExpr("'folder' AS type", *files.columns)
         return folders.union(files.selectExpr("'file' AS type", "*"))
 
+    def _chosen(self, sightings: DataFrame) -> DataFrame:
+        return first_by(self._reached(sightings), ["item_id"], ["depth", "path", "name", "parent_id", *_DETAILS])
+
     def _reached(self, sightings: DataFrame) -> DataFrame:
         parents = self.folders.selectExpr("item_id AS parent_id", "path", "depth")
         place = [F.coalesce("path", F.lit(self.prefix)).alias("path"), F.expr("coalesce(depth, 0) + 1 AS depth")]

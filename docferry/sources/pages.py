@@ -33,7 +33,7 @@ class Pages:
     Attributes:
         replies: The final reply to every page: ``folder_id``, ``page_offset``, ``page_size``, ``status``, the
             number of ``requests`` it took, its ``row_id``, and its ``entry_count``, null if it is bad.
-        bodies: The ``entries`` of every reply, final or not, by ``row_id``.
+        bodies: The typed ``entries`` of every reply, final or not, by ``row_id``.
     """
 
     replies: DataFrame
@@ -47,12 +47,11 @@ class Pages:
         """One typed row per entry of a page that counts."""
         counted = self._counted_bodies()
         listed = counted.selectExpr("folder_id", "page_offset", "posexplode(entries) AS (position, entry)")
-        parsed = listed.withColumn("entry", F.from_json("entry", ENTRY_SCHEMA, _STRICT_JSON))
-        return parsed.select("folder_id", "page_offset", "position", "entry.*").withColumnRenamed("id", "item_id")
+        return listed.select("folder_id", "page_offset", "position", "entry.*").withColumnRenamed("id", "item_id")
 
     def listing(self) -> Listing:
         """The usable entries as a listing, with the bad pages and the other entries as its issues."""
-        entries = materialize(self.entries(), "entries")
+        entries = self.entries()
         items = entries.where(_IDENTIFIED).drop("page_offset", "position").withColumnRenamed("folder_id", "parent_id")
         nameless = entries.where(f"NOT ({_IDENTIFIED})").selectExpr(
             "folder_id AS item_id",
@@ -107,7 +106,9 @@ def read_pages(listing_pages: DataFrame, keep_entries: bool = True) -> Pages:
     parsed = listing_pages.withColumn("entries", F.when(F.col("status") == OK, _entries("body"))).withColumns(
         {"entry_count": F.array_size("entries"), "row_id": F.monotonically_increasing_id()}
     )
-    bodies = materialize(parsed.drop("body", *([] if keep_entries else ["entries"])), "pages")
+    typed = F.transform("entries", lambda entry: F.from_json(entry, ENTRY_SCHEMA, _STRICT_JSON))
+    parsed = parsed.withColumn("entries", typed) if keep_entries else parsed.drop("entries")
+    bodies = materialize(parsed.drop("body"), "pages")
     final = bodies.groupBy("folder_id", "page_offset").agg(
         F.expr("max(struct(attempt, request_id, row_id, page_size, status, entry_count)) AS reply"),
         F.expr("bigint(size(collect_set(request_id))) AS requests"),

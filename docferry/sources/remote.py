@@ -12,6 +12,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.operators.rows import narrowed
 from docferry.runtime import Record, map_records, materialize, measured, scratch_path
 from docferry.schemas import LISTING_PAGES, Table
 from docferry.sources.base import Downloads, Listing, Source, spread
@@ -84,22 +85,24 @@ class RemoteSource(Source):
         """
         log = VersionedTable(self._spark, scratch_path(self._spark, "crawl"), _REQUESTS)
         visits = self._first_visits(self._spark.range(1, numPartitions=1).select(F.lit(root_id).alias("folder_id")))
+        request_id = F.xxhash64("folder_id", "page_offset", "attempt")
         waiting = 1
         while waiting:
             busy = replace(self._connection, tasks=min(waiting, self._connection.tasks))
-            requests = self._make_visits(visits, busy, _visit_folders)
-            made = log.append(requests.withColumn("request_id", F.xxhash64("folder_id", "page_offset", "attempt")))
-            found = made.select(F.explode("subfolders").alias("folder_id")).distinct()
-            unlisted = found.join(log.read().where("page_offset = 0"), "folder_id", "left_anti")
+            waves = self._make_visits(visits, busy, _visit_folders)
+            made = log.append_each(requests.withColumn("request_id", request_id) for requests in waves)
+            found = made.select(F.explode("subfolders").alias("folder_id"))
+            listed = narrowed(log.read().where("page_offset = 0"), found, "folder_id")
+            unlisted = found.join(listed, "folder_id", "left_anti").distinct()
             visits, progress = measured(self._first_visits(unlisted).union(self._next_visits(made)), visits="count(*)")
             visits = materialize(visits, "visits")
             waiting = progress.get["visits"]
         return LISTING_PAGES.conform(log.read())
 
-    def _make_visits(self, visits: DataFrame, connection: Connection, visit: Callable) -> DataFrame:
-        """Deal the visits out to the connection's tasks, and return the requests that ``visit`` makes there."""
+    def _make_visits(self, visits: DataFrame, connection: Connection, visit: Callable) -> Iterator[DataFrame]:
+        """Deal the visits out to the connection's tasks, and yield the requests that ``visit`` makes, wave by wave."""
         dealt = visits.repartition(connection.tasks, "folder_id", "page_offset")
-        return map_records(dealt, partial(visit, connection), _REQUESTS.ddl)
+        yield map_records(dealt, partial(visit, connection), _REQUESTS.ddl)
 
     def _first_visits(self, folders: DataFrame) -> DataFrame:
         return folders.selectExpr("folder_id", "0L AS page_offset", f"{self._connection.page_size} AS page_size")

@@ -82,6 +82,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_so_far(spark: SparkSession) -> int:
+    """The bytes that a local session has written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def assert_scalable(rows: DataFrame) -> None:
     """No plan may pair all rows with all others, or call Python for a column."""
     assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython", physical_plan(rows))

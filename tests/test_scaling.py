@@ -1,5 +1,6 @@
 """Plans for tables too large to broadcast, in which one key holds a third of the rows."""
 
+import random
 import re
 from collections import Counter
 
@@ -12,12 +13,13 @@ from docferry.operators import registry
 from docferry.operators.hierarchy import find_live_folders
 from docferry.operators.listings import latest_listing
 from docferry.operators.prefixes import files_to_accounts
+from docferry.operators.rows import screen
 from docferry.operators.walk import Tree, walk
 from docferry.queries import copying, discovery, estimates, streams
 from docferry.schemas import DOC_REGISTRY, FILE_MANIFEST, SOURCE_BLOBS, SOURCE_ITEMS, TRANSFER_CALLS
 from docferry.sources import base, landed
 from docferry.sources.tables import DataFolder
-from tests.support.tables import bag, physical_plan, write_table
+from tests.support.tables import bag, frame, physical_plan, shuffled_so_far, write_table
 
 KEY_COLUMNS = ["document_id", "account_id", "parent_id", "item_id", "path", "wanted_path", "folder_path"]
 
@@ -67,6 +69,30 @@ def test_a_hot_key_is_split_over_tasks(spark, large_cluster, join):
     assert "skew=true" in physical_plan(joined)
 
 
+def noise(seed):
+    """A made-up name of 20 kB that can't be compressed much."""
+    return random.Random(seed).randbytes(10_000).hex()
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 3001), (1 << 10, 320)])
+def test_a_screen_loses_no_row_however_full_its_filter_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr("docferry.operators.rows._FILTER_WORDS", words)
+    rows = spark.range(-1, 3000).selectExpr("if(id < 0, NULL, string(id % 1500)) AS key")
+    wanted = rows.where("key IS NULL OR endswith(key, '7')")
+    passed, rest = map(bag, screen(rows, wanted, "key"))
+    assert passed + rest == bag(rows)
+    assert bag(wanted) <= passed and passed.total() <= most
+
+
+def test_files_that_were_seen_once_are_not_shuffled_with_their_paths(spark, large_cluster):
+    folders = spark.createDataFrame([("d", noise(0), 1)], "item_id string, path string, depth int")
+    sightings = [*((str(n), "d", "file", "b.pdf") for n in range(500)), ("7", "d", "file", "a.pdf")]
+    before = shuffled_so_far(spark)
+    files = bag(Tree(folders, frame(spark, SOURCE_ITEMS, sightings), "0", "").files(), "item_id", "name", "path")
+    assert files == Counter((str(n), "a.pdf" if n == 7 else "b.pdf", noise(0)) for n in range(500))
+    assert shuffled_so_far(spark) - before < 300_000
+
+
 def test_sampling_limits_each_task_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(sample_by_account(DataFolder(spark, sample_dir)[DOC_REGISTRY]))
     assert re.search(r"Exchange hashpartitioning\(account_id.*\n.*WindowGroupLimit.*Partial", plan)
