@@ -11,7 +11,7 @@ from docferry.functions.ids import derived_uuid
 from docferry.functions.paths import leaf_name, parent_path, relative_path
 from docferry.operators.chains import ancestors
 from docferry.operators.prefixes import folders_to_accounts
-from docferry.operators.rows import in_account, join_where_set, live, lookup_table
+from docferry.operators.rows import in_account, join_where_set, live, lookup_table, narrowed
 from docferry.runtime import materialize, measured
 from docferry.schemas import DOC_FOLDERS
 
@@ -80,6 +80,7 @@ def link_parents(folders: DataFrame, parents: DataFrame, account_id: str | None
     A missing ancestor isn't invented: its children wait for a later run.
     """
     wanted = folders.withColumn("wanted_path", F.when(lacks_parent(account_id), parent_path("path")))
+    parents = narrowed(parents, wanted.selectExpr("account_id", "wanted_path AS path"), "account_id", "path")
     return (
         find_live_folders(wanted, parents.where(in_account(account_id)))
         .withColumns({"parent_id": F.coalesce("parent_id", "found_id"), "linked": F.col("found_id").isNotNull()})

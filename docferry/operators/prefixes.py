@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.paths import leaf_name, slash_count, with_slash
-from docferry.operators.rows import lookup_table
+from docferry.operators.rows import lookup_table, narrowed
 
 
 def candidate_prefixes(rows: DataFrame, path: Column | str, prefixes: DataFrame, prefix: str) -> DataFrame:
@@ -37,7 +37,7 @@ def prefix_join(rows: DataFrame, path: Column | str, prefixes: DataFrame, prefix
 
     A prefix may end inside a name; an empty one matches everything and a null one nothing.
     """
-    return candidate_prefixes(rows, path, prefixes, prefix).join(prefixes, prefix)
+    return narrowed(candidate_prefixes(rows, path, prefixes, prefix), prefixes, prefix).join(prefixes, prefix)
 
 
 def account_roots(accounts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.operators.chains import climb
-from docferry.operators.rows import first_by, lookup_table, screen
+from docferry.operators.rows import first_by, lookup_table, narrowed, screen
 from docferry.runtime import materialize, measured
 from docferry.settings import PATH_PREFIX, ROOT_ID
 
@@ -41,7 +41,7 @@ class Tree:
     def files(self, among: DataFrame | None = None) -> DataFrame:
         """All files, or those with the given ``item_id``s. A file has its folder's path."""
         if among is not None:
-            return self._chosen(self.file_sightings.join(among, "item_id", "left_semi"))
+            return self._chosen(narrowed(self.file_sightings, among, "item_id").join(among, "item_id", "left_semi"))
         # A file that was seen once needs no choice, so it isn't shuffled again with its path.
         repeated = self.file_sightings.groupBy("item_id").count().where("count > 1")
         rivals, sole = screen(self.file_sightings, repeated, "item_id")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.operators import hierarchy, manifests, registry, store_folders, transfer
+from docferry.operators.rows import narrowed
 from docferry.operators.walk import Tree, walk
 from docferry.runtime import concurrently, materialize, measured
 from docferry.schemas import (
@@ -226,14 +227,17 @@ def enqueue_documents(state: StateStore, settings: RunSettings) -> StepResult:
 
 def catalogue_documents(state: StateStore, settings: RunSettings) -> StepResult:
     """Register, file, group and queue, as those four steps would in turn, but writing the registry once."""
+    needs_file = registry.lacks_folder() | registry.awaits_queue()
 
     def catalogue(unfinished: DataFrame) -> DataFrame:
-        documents = _with_new(with_staging(state, unfinished), _new_documents(state, settings))
+        documents = _with_new(with_staging(state, unfinished.where(needs_file)), _new_documents(state, settings))
         documents = registry.file_documents(documents, state[DOC_FOLDERS])
+        # The others wait, perhaps for ever, only for their account to get a group.
+        ungrouped = unfinished.where(~needs_file).selectExpr("*", "false AS is_new", "'untouched' AS outcome")
+        documents = documents.unionByName(ungrouped, allowMissingColumns=True)
         return registry.enqueue(registry.propagate_groups(documents, state[ACCOUNTS]), settings)
 
-    scope = registry.lacks_folder() | registry.lacks_group() | registry.awaits_queue()
-    result = _revise(state, DOC_REGISTRY, scope, catalogue, **_REGISTERED, **_FILED, **_GROUPED, **_QUEUED)
+    result = _revise(state, DOC_REGISTRY, None, catalogue, **_REGISTERED, **_FILED, **_GROUPED, **_QUEUED)
     _report_unresolved(state, result, settings.run_at)
     return result
 
@@ -252,18 +256,23 @@ def record_checkpoint(state: StateStore, settings: RunSettings) -> StepResult:
 
 def with_staging(state: StateStore, documents: DataFrame) -> DataFrame:
     """Unfinished documents are few, so the manifest is narrowed to them before it is aggregated."""
-    staged = state[FILE_MANIFEST].join(documents.select("document_id").distinct(), "document_id", "left_semi")
-    return registry.with_staging(documents, staged)
+    return registry.with_staging(documents, narrowed(state[FILE_MANIFEST], documents, "document_id"))
 
 
 def _revise(
-    state: StateStore, table: Table, scope: Column, change: Callable[[DataFrame], DataFrame], **metrics: str
+    state: StateStore, table: Table, scope: Column | None, change: Callable[[DataFrame], DataFrame], **metrics: str
 ) -> StepResult:
-    """Replace the rows in ``scope``, which must all be unfinished, by what ``change`` makes of them."""
+    """Replace the rows in ``scope``, which must all be unfinished, by what ``change`` makes of them.
+
+    Without a scope, all unfinished rows are revised, and the table isn't scanned again for others.
+    """
     stored = state[table]
-    revised, untouched = change(stored.where(scope)), stored.where(~scope)
-    marked = revised.withColumn("revised", F.lit(True))
-    unfinished, counts = measured(marked.unionByName(untouched.where(table.unfinished), True), **metrics)
+    due = F.expr(f"({table.unfinished}) IS TRUE") if scope is None else scope
+    revised, untouched = change(stored.where(due)), stored.where(~due)
+    unfinished = revised.withColumn("revised", F.lit(True))
+    if scope is not None:
+        unfinished = unfinished.unionByName(untouched.where(table.unfinished), True)
+    unfinished, counts = measured(unfinished, **metrics)
     written = state.replace_unfinished(table, unfinished)
     return StepResult(written.where("revised").select(*revised.columns), counts.get, untouched)
 

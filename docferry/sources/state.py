@@ -133,7 +133,7 @@ def validate(tables: Mapping[Table, DataFrame], strict: bool = True) -> None:
 
 
 def _offences(tables: Mapping[Table, DataFrame]) -> dict[_Rule, int]:
-    """The number of offending rows for each rule that is broken, from one job over all tables."""
+    """The number of offending rows for each rule that is broken, over all tables at once."""
     rules = [_Rule(table, key, "repeated") for table in tables for key in (table.key, table.source_key) if key]
     key_rules = len(rules)
     rules += [_Rule(table, column, "null") for table in tables for column in table.required]
@@ -142,8 +142,12 @@ def _offences(tables: Mapping[Table, DataFrame]) -> dict[_Rule, int]:
         pairs = [f"{number}, {rule.evidence()}" for number, rule in enumerate(rules) if rule.table is table]
         return tables[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule_no, value)")
 
-    values = reduce(DataFrame.union, map(evidence, tables)).dropna().groupBy("rule_no", "value").count()
-    offending = values.where(f"count > 1 OR rule_no >= {key_rules}").groupBy("rule_no").sum("count")
+    values = reduce(DataFrame.union, map(evidence, tables)).dropna()
+    broken = f"count > 1 OR rule_no >= {key_rules}"
+    # Hashes are cheaper to group, and if none of them repeats, no key does.
+    if not values.groupBy("rule_no", F.xxhash64("value")).count().where(broken).count():
+        return {}
+    offending = values.groupBy("rule_no", "value").count().where(broken).groupBy("rule_no").sum("count")
     return {rules[number]: count for number, count in sorted(offending.collect())}
 
 

@@ -24,6 +24,8 @@ from docferry.sources.state import StateStore
 from docferry.streaming.job import StreamJob
 
 RUNS = Table("runs", {"listed_micros": "bigint", "batch_id": "bigint"})
+# Unlike a timestamp in Parquet's default encoding, a number has statistics, by which a scan skips other listings.
+LANDED_ITEMS = Table(SOURCE_ITEMS.name, {**SOURCE_ITEMS.types, "listed_micros": "bigint"})
 
 
 class ContinuousSync(StreamJob):
@@ -54,15 +56,17 @@ class ContinuousSync(StreamJob):
         self._source = source
         self._destination = destination
         self._settings = settings
-        self._landed = self.table(SOURCE_ITEMS)
+        self._landed = self.table(LANDED_ITEMS)
         self._runs = self.table(RUNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self._runs.has(batch_id):
             return
-        self._landed.add(batch.sortWithinPartitions("listed_at"), batch_id)
+        batch = batch.withColumn("listed_micros", F.unix_micros("listed_at"))
+        # Within a listing, folders lie apart from files. One number sorts faster than two columns.
+        self._landed.add(batch.sortWithinPartitions(F.expr("2 * listed_micros + int(type = 'file')")), batch_id)
         # One value per listing is collected, as each takes a run of its own.
-        touched = {micros for (micros,) in batch.select(F.unix_micros("listed_at")).distinct().collect()}
+        touched = {micros for (micros,) in batch.select("listed_micros").distinct().collect()}
         if not touched:
             return
         finished = self._finished_runs()
@@ -120,7 +124,9 @@ class ContinuousSync(StreamJob):
         steps.report_issues(state, "replay", strays, settings.run_at)
 
     def _walk(self, micros: int) -> Tree:
-        listing = self._landed.read().where(F.col("listed_at") == from_micros(micros))
+        # Rows that an earlier version landed have no number.
+        landed = self._landed.read().where(f"listed_micros = {micros} OR listed_micros IS NULL")
+        listing = landed.where(F.col("listed_at") == from_micros(micros))
         return walk(listing, self._settings.root_id, self._settings.prefix)
 
     def _finished_runs(self) -> dict[int, int]:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,16 +11,20 @@ from pyspark.sql import DataFrameWriter
 from docferry.audits.retries import retry_verdicts
 from docferry.estimates.sampling import sample_by_account
 from docferry.operators import registry
-from docferry.operators.hierarchy import find_live_folders
+from docferry.operators.hierarchy import find_live_folders, link_parents
 from docferry.operators.listings import latest_listing
-from docferry.operators.prefixes import files_to_accounts
+from docferry.operators.prefixes import files_to_accounts, folders_to_accounts
 from docferry.operators.rows import screen
 from docferry.operators.walk import Tree, walk
 from docferry.queries import copying, discovery, estimates, streams
-from docferry.schemas import DOC_REGISTRY, FILE_MANIFEST, SOURCE_BLOBS, SOURCE_ITEMS, TRANSFER_CALLS
+from docferry.queries.workspace import REHEARSAL
+from docferry.schemas import DOC_FOLDERS, DOC_REGISTRY, FILE_MANIFEST, SOURCE_BLOBS, SOURCE_ITEMS, TRANSFER_CALLS
 from docferry.sources import base, landed
-from docferry.sources.tables import DataFolder
-from tests.support.tables import bag, frame, physical_plan, shuffled_so_far, write_table
+from docferry.sources.destination import Destination
+from docferry.sources.tables import DataFolder, VersionedTable
+from docferry.streaming.sync import ContinuousSync
+from tests.support import office
+from tests.support.tables import NIGHT, bag, frame, physical_plan, shuffled_so_far, write_table
 
 KEY_COLUMNS = ["document_id", "account_id", "parent_id", "item_id", "path", "wanted_path", "folder_path"]
 
@@ -93,6 +98,59 @@ def test_files_that_were_seen_once_are_not_shuffled_with_their_paths(spark, larg
     assert shuffled_so_far(spark) - before < 300_000
 
 
+def test_staging_a_new_file_shuffles_no_other_files_name(spark, large_cluster):
+    folders = spark.createDataFrame([("d", "Clients/d", 1)], "item_id string, path string, depth int")
+    tree = Tree(folders, frame(spark, SOURCE_ITEMS, [(str(n), "d", "file", noise(n)) for n in range(100)]), "0", "")
+    before = shuffled_so_far(spark)
+    assert bag(tree.files(spark.createDataFrame([("7",)], "item_id string")), "name") == Counter([(noise(7),)])
+    assert shuffled_so_far(spark) - before < 300_000
+
+
+def test_linking_a_folder_shuffles_no_folder_but_its_parent(spark, large_cluster):
+    parents = frame(spark, DOC_FOLDERS, [(str(n), "A", "name", noise(n)) for n in range(100)])
+    child = frame(spark, DOC_FOLDERS, [("child", "A", "Tax", f"{noise(7)}/Tax")])
+    before = shuffled_so_far(spark)
+    assert bag(link_parents(child, parents), "id", "parent_id") == Counter([("child", "7")])
+    assert shuffled_so_far(spark) - before < 300_000
+
+
+def test_paths_that_start_with_no_root_are_not_shuffled(spark, large_cluster):
+    folders = spark.createDataFrame([(f"Clients/{n:03d}/{noise(n)}",) for n in range(100)], "folder_path string")
+    accounts = spark.createDataFrame([("A", "Clients/007/")], "id string, root_path string")
+    before = shuffled_so_far(spark)
+    owned = bag(folders_to_accounts(folders, accounts), "account_id", "folder_path")
+    assert owned == Counter([("A", f"Clients/007/{noise(7)}")])
+    assert shuffled_so_far(spark) - before < 300_000
+
+
+def streamed_trees(spark, folder, monkeypatch, items):
+    """The tree of each run that a continuous sync below the folder starts for the given rows."""
+    trees = []
+    monkeypatch.setattr("docferry.streaming.sync.run_sync", lambda *_, tree: trees.append(tree))
+    write_table(folder / "source_items.parquet", SOURCE_ITEMS, items)
+    initial, destination = office.new_state(spark, folder), Destination(spark, str(folder))
+    job = ContinuousSync(spark, str(folder / "job"), initial, office.landed(spark), destination, REHEARSAL)
+    job.drain(DataFolder(spark, str(folder)).stream(SOURCE_ITEMS))
+    return trees
+
+
+def test_a_continuous_run_skips_other_listings_in_the_scan(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
+    files = [(str(n), "0", "file", "a.pdf") for n in range(40_000)]
+    listings = office.listed(files) + office.listed(files, NIGHT + timedelta(days=1))
+    first, _ = streamed_trees(spark, tmp_path, monkeypatch, listings)
+    assert first.file_sightings.toArrow().num_rows == 40_000
+    scan = first.file_sightings._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 40_000 <= scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
+def test_a_continuous_run_reads_rows_that_were_landed_without_a_listing_number(spark, tmp_path, monkeypatch):
+    earlier, late = office.listed([("f1", "0", "file", "a.pdf"), ("f2", "0", "file", "b.pdf")])
+    VersionedTable(spark, f"{tmp_path}/job/source_items", SOURCE_ITEMS).append(frame(spark, SOURCE_ITEMS, [earlier]))
+    (tree,) = streamed_trees(spark, tmp_path, monkeypatch, [late])
+    assert bag(tree.file_sightings, "item_id") == Counter([("f1",), ("f2",)])
+
+
 def test_sampling_limits_each_task_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(sample_by_account(DataFolder(spark, sample_dir)[DOC_REGISTRY]))
     assert re.search(r"Exchange hashpartitioning\(account_id.*\n.*WindowGroupLimit.*Partial", plan)
